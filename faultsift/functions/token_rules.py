@@ -1,0 +1,49 @@
+"""The rules that turn segmented terms into words.
+
+A term is a struct as the segmenter returns it: its text and tag, and what the word lists say about
+it (`stop`, `whitelisted`, `synonym`).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Parts of speech that say nothing about a fault: punctuation, place, person, time, pronoun,
+# auxiliary, interjection, modal word and sound word.
+DROPPED_TAGS = ("w", "ns", "nr", "t", "r", "u", "e", "y", "o")
+
+# Characters stripped from both ends of a term: controls and the space.
+BLANKS = "".join(map(chr, range(0x21)))
+
+
+def stripped(term: Column) -> Column:
+    """The term's text without outer blanks."""
+    return F.btrim(term["term"], F.lit(BLANKS))
+
+
+def _reason_to_drop(term: Column, dropped_tags: Sequence[str]) -> Column:
+    """The first filter that drops the term; null if it passes them all."""
+    return (
+        F.when(term["tag"].isin(*dropped_tags), "part_of_speech")
+        .when(term["stop"], "stop_word")
+        .when(~term["whitelisted"] & (F.length(stripped(term)) < 2), "too_short")
+    )
+
+
+def outcome(term: Column, dropped_tags: Sequence[str] = DROPPED_TAGS) -> Column:
+    """What becomes of a term: part_of_speech, stop_word, too_short, replaced or kept."""
+    return (
+        _reason_to_drop(term, dropped_tags)
+        .when(term["synonym"].isNotNull(), "replaced")
+        .otherwise("kept")
+    )
+
+
+def words(terms: Column, dropped_tags: Sequence[str] = DROPPED_TAGS) -> Column:
+    """Filter the terms, put in their synonyms (once, without chaining) and join them by spaces."""
+    kept = F.filter(terms, lambda term: _reason_to_drop(term, dropped_tags).isNull())
+    replaced = F.transform(kept, lambda term: F.coalesce(term["synonym"], stripped(term)))
+    return F.array_join(replaced, " ")
