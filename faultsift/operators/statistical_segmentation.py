@@ -32,9 +32,10 @@ from faultsift.operators.text_audits import unknown_runs
 MAX_WORD_LENGTH = 6
 MIN_VARIETY = 3
 
-# The frequency assumed for an atom that no dictionary explains, and for a name never seen before.
+# The frequency assumed for an atom that no dictionary explains, and for each character of a name
+# never seen before. Such a name thus beats loose characters, but not a known word.
 _UNSEEN_FREQUENCY = 0.5
-_UNSEEN_NAME_FREQUENCY = 0.1
+_NAME_CHARACTER_FREQUENCY = 2.0
 
 
 class _WeightedDictionary(Dictionary):
@@ -45,7 +46,7 @@ class _WeightedDictionary(Dictionary):
         self.is_word = self.preferred | (self.tags >= 0)
         self.costs = np.log(total / np.maximum(entries["frequency"].fill_null(1).to_numpy(), 1))
         self.atom_cost = math.log(total / _UNSEEN_FREQUENCY)
-        self.name_cost = math.log(total / _UNSEEN_NAME_FREQUENCY)
+        self.name_character_cost = math.log(total / _NAME_CHARACTER_FREQUENCY)
 
 
 def _cheapest_cover(size: int, spans: Matches, savings: np.ndarray) -> Matches:
@@ -73,10 +74,12 @@ def cut_by_likelihood(dictionary: _WeightedDictionary, texts: pa.Array) -> pa.Ar
     words = matches.where(dictionary.is_word[matches.entries])
     spans = Matches(*map(np.concatenate, zip(words, cutting.possible_names(matches))))
     atoms_before = cutting.opens.cumsum()
-    as_atoms = (atoms_before[spans.ends] - atoms_before[spans.starts]) * dictionary.atom_cost
-    costs = np.append(dictionary.costs, dictionary.name_cost)[spans.entries]
+    atoms = atoms_before[spans.ends] - atoms_before[spans.starts]
+    costs = atoms * dictionary.name_character_cost
+    costs[: len(words.entries)] = dictionary.costs[words.entries]
     # Whole numbers add up exactly, so a tie falls the same way wherever a text lies in its batch.
-    chosen = _cheapest_cover(cutting.size, spans, np.rint((as_atoms - costs) * 2**20))
+    savings = np.rint((atoms * dictionary.atom_cost - costs) * 2**20)
+    chosen = _cheapest_cover(cutting.size, spans, savings)
     tags = np.append(np.where(dictionary.preferred, USER, dictionary.tags), NAME)
     cutting.take(chosen, tags[chosen.entries])
     cutting.join_amounts()
