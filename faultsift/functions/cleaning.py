@@ -9,36 +9,62 @@ and constant stack, which matters for hex dumps of a hundred thousand characters
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+class CleaningRule(NamedTuple):
+    """A pattern to delete. Texts without the caseless character `needs` are not searched."""
+
+    name: str
+    pattern: str
+    needs: str = ""
+
+    def matches(self, text: Column) -> Column:
+        """The number of matches in the text."""
+        count = F.regexp_count(text, F.lit(self.pattern))
+        return F.when(text.contains(self.needs), count).otherwise(0)
+
+    def apply(self, text: Column, raw_text: Column) -> Column:
+        """Delete the matches from `text`, which is what earlier rules left of `raw_text`."""
+        cleaned = F.regexp_replace(text, self.pattern, "")
+        if not self.needs:
+            return cleaned
+        return F.when(raw_text.contains(self.needs), cleaned).otherwise(text)
+
+
+_RUN = "[-—0-9a-z]"
 _WORD = "[0-9_a-z]++"
 _ADDRESS_START = r"(?<![0-9_a-z])(?:(?<![0-9_a-z][-+.])|(?<=\G[-+.]))"
+_DOMAIN = rf"{_WORD}(?:-{_WORD})*+\.{_WORD}(?:[-.]{_WORD})*+"
 
 # The noise patterns, in the order in which they apply.
-CLEANING_RULES: Mapping[str, str] = {
-    "colon_run": r"(?:\G|(?<![-—0-9a-z]))[-—0-9a-z]++:++[0-9a-z]++:?",
-    "date_count": r"(?<![0-9])[0-9]++[年月日天号次]",
-    "url": r"https?://[a-z0-9./?=_-]++",
-    "email": (
-        rf"{_ADDRESS_START}{_WORD}(?:[-+.]{_WORD})*+"
-        rf"@{_WORD}(?:-{_WORD})*+\.{_WORD}(?:[-.]{_WORD})*+"
-    ),
-}
+CLEANING_RULES = (
+    CleaningRule("colon_run", rf"{_RUN}(?:(?<!{_RUN}.)|(?<=\G.)){_RUN}*+:++[0-9a-z]++:?", ":"),
+    CleaningRule("date_count", r"[0-9](?<![0-9].)[0-9]*+[年月日天号次]"),
+    CleaningRule("url", r"https?://[a-z0-9./?=_-]++", "/"),
+    CleaningRule("email", rf"{_ADDRESS_START}{_WORD}(?:[-+.]{_WORD})*+@{_DOMAIN}", "@"),
+)
+
+
+def _as_text(text: Column, null_text: str) -> Column:
+    return F.coalesce(text.cast("string"), F.lit(null_text))
 
 
-def lower_text(text: Column, null_text: str = "") -> Column:
-    """Read a column of any type as lower-case text, with `null_text` in place of null."""
-    return F.lower(F.coalesce(text.cast("string"), F.lit(null_text)))
+def lower_text(text: Column) -> Column:
+    """Read a column of any type as lower-case text, and null as empty."""
+    return F.lower(_as_text(text, ""))
 
 
 def clean_text(
-    text: Column, rules: Mapping[str, str] = CLEANING_RULES, null_text: str = ""
+    text: Column, rules: Sequence[CleaningRule] = CLEANING_RULES, null_text: str = ""
 ) -> Column:
     """Lower-case the text, then let each rule delete its matches from what is left."""
-    cleaned = lower_text(text, null_text)
-    for pattern in rules.values():
-        cleaned = F.regexp_replace(cleaned, pattern, "")
+    raw_text = _as_text(text, null_text)
+    cleaned = F.lower(raw_text)
+    for rule in rules:
+        cleaned = rule.apply(cleaned, raw_text)
     return cleaned

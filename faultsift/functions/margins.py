@@ -1,4 +1,4 @@
-"""From an array of class margins to probabilities, predictions and loss."""
+"""From a named array column of class margins to probabilities, predictions and loss."""
 
 from __future__ import annotations
 
@@ -6,42 +6,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _below_top(margins: Column) -> Column:
-    """The margins less their maximum, so that `exp` cannot overflow."""
-    top = F.array_repeat(F.array_max(margins), F.size(margins))
-    return F.zip_with(margins, top, lambda margin, highest: margin - highest)
+def _with_top(margins: str, result: str) -> Column:
+    """Evaluate the SQL `result` with `top` bound, once per row, to the largest margin."""
+    return F.expr(f"transform(array(array_max(`{margins}`)), top -> {result})[0]")
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _with_total(margins: str, result: str) -> Column:
+    """The same, with `total` bound to the sum of exp(margin - top), which cannot overflow."""
+    add = "(total, margin) -> total + exp(margin - top)"
+    return _with_top(margins, f"aggregate(`{margins}`, 0D, {add}, total -> {result})")
 
 
-def _odds(margins: Column) -> Column:
-    return F.transform(_below_top(margins), lambda margin: F.exp(margin))
-
-
-def probabilities(margins: Column) -> Column:
+def probabilities(margins: str = "margins") -> Column:
     """The softmax of the margins."""
-    odds = _odds(margins)
-    totals = F.array_repeat(_total(odds), F.size(margins))
-    return F.zip_with(odds, totals, lambda part, total: part / total)
+    return _with_total(margins, f"transform(`{margins}`, margin -> exp(margin - top) / total)")
 
 
-def confidence(margins: Column) -> Column:
+def confidence(margins: str = "margins") -> Column:
     """The highest probability."""
-    return 1.0 / _total(_odds(margins))
+    return _with_total(margins, "1 / total")
 
 
-def best_class(margins: Column, tolerance: float = 0.0) -> Column:
+def best_class(margins: str = "margins", tolerance: float = 0.0) -> Column:
     """The index of the largest margin. Margins within `tolerance` tie, and the first wins."""
     if tolerance == 0:
         place = F.array_position(margins, F.array_max(margins))
     else:
-        tied = F.transform(_below_top(margins), lambda margin: margin >= -tolerance)
-        place = F.array_position(tied, True)
+        tied = f"transform(`{margins}`, margin -> top - margin <= {tolerance!r}D)"
+        place = F.array_position(_with_top(margins, tied), True)
     return (place - 1).cast("int")
 
 
-def log_loss(margins: Column, class_index: Column) -> Column:
+def log_loss(class_index: Column, margins: str = "margins") -> Column:
     """Minus the logarithm of one class's probability, unclipped; null for a null index."""
-    return F.log(_total(_odds(margins))) + F.array_max(margins) - F.get(margins, class_index)
+    return _with_total(margins, "ln(total) + top") - F.get(margins, class_index)

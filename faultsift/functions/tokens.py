@@ -11,8 +11,9 @@ from faultsift.functions.cleaning import clean_text, lower_text
 
 NUMBER = r"[0-9]++(?:\.[0-9]++)?"
 
-_NOT_ASCII_SPACE = r"[^\t-\r ]++"
-_LONG_NUMBER_OR_WORD = r"[0-9]++\.[0-9]++|[0-9]{2,}+|[a-z[\p{L}&&\P{IsHan}]]{2,}+"
+# To Java, white space is U+0009 to U+000D and U+0020.
+_NOT_ASCII_SPACE = r"\S+"
+_LONG_NUMBER_OR_WORD = r"[a-z[\p{L}&&\P{IsHan}]]{2,}|[0-9]++\.[0-9]++|[0-9]{2,}"
 
 
 def split_words(text: Column) -> Column:
@@ -37,11 +38,9 @@ def ngrams(tokens: Column, n: int, separator: str = " ") -> Column:
     if n == 1:
         return tokens
     count = F.greatest(F.size(tokens) - (n - 1), F.lit(0))
-    grams = F.slice(tokens, 1, count)
-    for start in range(2, n + 1):
-        following = F.slice(tokens, start, count)
-        grams = F.zip_with(grams, following, lambda a, b: F.concat(a, F.lit(separator), b))
-    return grams
+    places = [str(place) for place in range(n)]
+    windows = F.arrays_zip(*(F.slice(tokens, place + 1, count) for place in range(n)))
+    return F.transform(windows, lambda window: F.concat_ws(separator, *map(window.getField, places)))
 
 
 def holds_ngram(tokens: Column, ngram: Column) -> Column:

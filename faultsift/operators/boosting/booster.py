@@ -18,7 +18,7 @@ from faultsift.operators.boosting.classifier import TreeClassifier, tree_table
 from faultsift.operators.boosting.forest import Forest
 from faultsift.operators.boosting.growth import TreeGrowth, TreeSpec
 from faultsift.operators.boosting.settings import BoostingSettings
-from faultsift.operators.boosting.training_set import TrainingSet
+from faultsift.operators.boosting.training_set import Cuts, TrainingSet
 from faultsift.operators.partitioning import materialize
 
 # A lost executor redoes at most so many margin updates for its partitions.
@@ -138,10 +138,13 @@ class _WeightedTrees(NamedTuple):
     weights: list[float]
     columns: list[int]
 
-    def sums(self, rows: arrays.SparseRows, width: int) -> np.ndarray:
+    def sums(self, cuts: Cuts, binned: pa.Array, width: int) -> np.ndarray:
+        """What the trees add to each margin column of the binned rows."""
         if not self.trees:
-            return np.zeros((rows.height, width))
+            return np.zeros((len(binned), width))
         forest = Forest(self.trees, absent=-np.inf)
+        offsets, listed = arrays.unpack_lists(binned)
+        rows = cuts.unbin(offsets, listed.to_numpy(), forest.feature)
         return forest.sum_by_group(rows, np.array(self.weights), np.array(self.columns), width)
 
 
@@ -155,16 +158,14 @@ class _MarginUpdate:
     next_hidden: _WeightedTrees
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(self.shrinkage)
         for batch in batches:
-            offsets, listed = arrays.unpack_lists(batch["cuts"])
-            rows = self.cuts.value.unbin(offsets, listed.to_numpy())
-            margins = arrays.unpack_matrix(batch["margins"]) + self.added.sums(rows, width)
+            rows = self.cuts.value, batch["cuts"], len(self.shrinkage)
+            margins = arrays.unpack_matrix(batch["margins"]) + self.added.sums(*rows)
             margins -= (1 - self.shrinkage) * arrays.unpack_matrix(batch["hidden"])
             yield (
                 batch.drop_columns(["margins", "hidden"])
                 .append_column("margins", arrays.pack_matrix(margins))
-                .append_column("hidden", arrays.pack_matrix(self.next_hidden.sums(rows, width)))
+                .append_column("hidden", arrays.pack_matrix(self.next_hidden.sums(*rows)))
             )
 
 
@@ -231,16 +232,15 @@ class Booster:
             .when(F.col("watched"), "watched")
             .otherwise("fitted")
         )
-        margins = F.col("margins")
         fits = (
             self._current_rows()
             .withColumn("run", F.explode(F.lit(list(range(len(self.runs))))))
-            .withColumn("margins", F.slice(margins, run * self._classes + 1, self._classes))
+            .withColumn("margins", F.slice("margins", run * self._classes + 1, self._classes))
             .groupBy("run", side)
             .agg(
                 F.count("*"),
-                F.avg(margin_functions.log_loss(margins, label)),
-                F.avg((margin_functions.best_class(margins) != label).cast("double")),
+                F.avg(margin_functions.log_loss(label)),
+                F.avg((margin_functions.best_class() != label).cast("double")),
             )
         )
         found = {row[:2]: Fit(*row[2:]) for row in fits.collect()}

@@ -165,18 +165,17 @@ class TreeClassifier:
             .drop("_stage")
         )
 
-    def predicted_label(self, margins: Column) -> Column:
+    def predicted_label(self, margins: str = "margins") -> Column:
         """The label with the largest margin; the lowest class index wins a tie."""
         return self.labels.decode(margin_functions.best_class(margins))
 
     def transform(self, frame: DataFrame, features: str = "features") -> DataFrame:
         """Add `margins`, `predicted_label`, `probabilities` and `confidence`."""
-        margins = F.col("margins")
         return self.with_margins(frame, features).withColumns(
             {
-                "predicted_label": self.predicted_label(margins),
-                "probabilities": margin_functions.probabilities(margins),
-                "confidence": margin_functions.confidence(margins),
+                "predicted_label": self.predicted_label(),
+                "probabilities": margin_functions.probabilities(),
+                "confidence": margin_functions.confidence(),
             }
         )
 

@@ -27,8 +27,10 @@ NODE = np.dtype(
 LEAF = -1
 
 _SPLIT_FIELDS = ("feature", "threshold", "below", "above")
-_PAIRS_PER_STEP = 1 << 17
-_TESTS_PER_STEP = 1 << 25
+
+# Rows are routed in stretches that keep to these numbers of (row, tree) pairs and feature values.
+_PAIRS_PER_STRETCH = 1 << 16
+_VALUES_PER_STRETCH = 1 << 22
 
 
 def pack_trees(trees: Sequence[np.ndarray]) -> pa.Array:
@@ -85,25 +87,31 @@ class Forest:
 
         self._absent = absent
         self._threshold = nodes["threshold"].copy()
-        self._tested, tests = np.unique(self.feature[inner], return_counts=True)
-        self._column = np.searchsorted(self._tested, self.feature)
-        self._testers = inner[np.argsort(self.feature[inner])]
-        self._tester_offsets = arrays.offsets_of(tests)
-
-        # The leaf that a row without any features ends in: from each node, and from the child of
-        # each node that such a row would not take.
-        self._absent_below = absent < self._threshold
-        self._default_leaf = _follow(np.where(self._absent_below, self.below, self.above))[0]
-        self._detour_leaf = self._default_leaf[np.where(self._absent_below, self.above, self.below)]
+        self._children = np.stack([self.above, self.below], axis=1).ravel()
+        self._column = np.zeros(len(nodes), np.int64)
+        self._tested, self._column[inner] = np.unique(self.feature[inner], return_inverse=True)
+
+        # The trunk of a tree is the way that a row without any features takes.
+        default_leaf = _follow(np.where(absent < self._threshold, self.below, self.above))[0]
+        self._trunk_ends = default_leaf[self.roots]
+        trunks = inner[default_leaf[inner] == self._trunk_ends[self.tree[inner]]]
+        self._trunks = trunks[np.argsort(self._column[trunks])]
+        self._trunk_tests = np.bincount(self._column[trunks], minlength=len(self._tested))
+        self._trunk_starts = arrays.offsets_of(self._trunk_tests)
 
     def walk(self, rows: SparseRows) -> Iterator[tuple[int, np.ndarray]]:
         """For one stretch of rows after another, its first row and its (row, tree) leaves."""
-        step = max(1, min(_PAIRS_PER_STEP // len(self.roots), _TESTS_PER_STEP // len(self.tree)))
-        tested = np.isin(rows.columns, self._tested).sum()
-        is_dense = 4 * tested > rows.height * len(self._tested)
-        route = self._descend if is_dense else self._jump
-        for start in range(0, max(rows.height, 1), step):
-            yield start, route(rows.slice(start, start + step)).reshape(-1, len(self.roots))
+        width, height = len(self._tested), max(rows.height, 1)
+        step = min(_PAIRS_PER_STRETCH // len(self.roots), _VALUES_PER_STRETCH // max(width, 1)) + 1
+        dense = np.full(min(step, height) * width, self._absent)
+        for start in range(0, height, step):
+            stretch = rows.slice(start, start + step)
+            owners, columns, values = stretch.entries_in(self._tested)
+            positions = self._leave_trunks(stretch.height, owners, columns, values)
+            dense[owners * width + columns] = values
+            self._descend(positions, dense)
+            dense[owners * width + columns] = self._absent
+            yield start, positions.reshape(-1, len(self.roots))
 
     def sum_by_group(
         self, rows: SparseRows, weights: np.ndarray, groups: np.ndarray, group_count: int
@@ -116,43 +124,30 @@ class Forest:
             sums.append(np.bincount(cells.ravel(), values[leaves.ravel()], len(leaves) * group_count))
         return np.concatenate(sums).reshape(-1, group_count)
 
-    def _descend(self, rows: SparseRows) -> np.ndarray:
-        """Route dense rows one level at a time."""
-        values = rows.dense(self._tested, self._absent).ravel()
-        position = np.tile(self.roots, rows.height)
-        moving = np.flatnonzero(self.is_inner[position])
-        nodes, row_starts = position[moving], moving // len(self.roots) * len(self._tested)
-        while len(moving):
-            is_below = values[row_starts + self._column[nodes]] < self._threshold[nodes]
-            position[moving] = nodes = np.where(is_below, self.below[nodes], self.above[nodes])
-            go_on = np.flatnonzero(self.is_inner[nodes])
-            moving, nodes, row_starts = moving[go_on], nodes[go_on], row_starts[go_on]
-        return position
-
-    def _jump(self, rows: SparseRows) -> np.ndarray:
-        """Route sparse rows by the few nodes at which they leave the way of an empty row.
+    def _leave_trunks(
+        self, height: int, owners: np.ndarray, columns: np.ndarray, values: np.ndarray
+    ) -> np.ndarray:
+        """For each row and tree, the node at which the row leaves the trunk, or the trunk's end.
 
-        A text passes hundreds of tests for terms that it lacks. These cost nothing here.
+        On its way there, a text passes up to hundreds of tests for terms that it lacks. These cost
+        nothing here.
         """
-        owners, columns, values = rows.entries_in(self._tested)
-        tests = np.diff(self._tester_offsets)[columns]
-        nodes = self._testers[arrays.ranges(self._tester_offsets[columns], tests)]
-        is_below = values.repeat(tests) < self._threshold[nodes]
-        detours = np.flatnonzero(is_below != self._absent_below[nodes])
-        nodes = nodes[detours]
-        pairs = owners.repeat(tests)[detours] * len(self.roots) + self.tree[nodes]
-
-        position = np.tile(self._default_leaf[self.roots], rows.height)
-        never = len(self.tree)
-        first_detour = np.empty(len(position), np.int64)
-        while len(nodes):
-            depths = self.depth[nodes]
-            on_the_way = np.flatnonzero(self._default_leaf[nodes] == position[pairs])
-            first_detour[pairs] = never
-            np.minimum.at(first_detour, pairs[on_the_way], depths[on_the_way])
-            taken_at = first_detour[pairs]
-            taken = on_the_way[depths[on_the_way] == taken_at[on_the_way]]
-            position[pairs[taken]] = self._detour_leaf[nodes[taken]]
-            deeper = np.flatnonzero(depths > taken_at)
-            nodes, pairs = nodes[deeper], pairs[deeper]
-        return position
+        tests = self._trunk_tests[columns]
+        nodes = self._trunks[arrays.ranges(self._trunk_starts[columns], tests)]
+        thresholds = self._threshold[nodes]
+        turns_off = np.flatnonzero((values.repeat(tests) < thresholds) != (self._absent < thresholds))
+        nodes = nodes[turns_off]
+        pairs = owners.repeat(tests)[turns_off] * len(self.roots) + self.tree[nodes]
+        first = np.tile(self.depth[self._trunk_ends] << 32 | self._trunk_ends, height)
+        np.minimum.at(first, pairs, self.depth[nodes] << 32 | nodes)
+        return first & 0xFFFFFFFF
+
+    def _descend(self, positions: np.ndarray, dense: np.ndarray) -> None:
+        """Move every position down to its leaf, one level at a time."""
+        moving = np.flatnonzero(self.is_inner[positions])
+        nodes, row_starts = positions[moving], moving // len(self.roots) * len(self._tested)
+        while len(moving):
+            is_below = dense[row_starts + self._column[nodes]] < self._threshold[nodes]
+            positions[moving] = nodes = self._children[2 * nodes + is_below]
+            go_on = self.is_inner[nodes].nonzero()[0]
+            moving, nodes, row_starts = moving[go_on], nodes[go_on], row_starts[go_on]

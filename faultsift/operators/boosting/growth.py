@@ -4,260 +4,60 @@ How a node is split depends on how much data it holds (after Panda et al., "PLAN
 
 * Roots and large nodes are split from histograms. Each partition sums its rows' derivatives by
   cut, the sums are added up by node, and no row moves.
-* A large node then sums its rows by which of its few best cuts they pass. That small table yields
-  many levels of splits from one pass, where text would otherwise need a pass for every term.
+* On text, a split peels off only the few rows that hold a term, and the rest would need another
+  histogram for each of hundreds of terms. A large node therefore tries its best cuts as a chain.
+  Light passes sum the rows that each link peels off, and unsound links are taken out until every
+  one left passes the tests of cover and gain exactly.
 * A node that is known to fit a task has its rows shuffled there, and is finished in one go.
 
-Only tree nodes come back from the cluster.
+Only tree nodes and their sums come back from the cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from faultsift.operators import arrays
-from faultsift.operators.boosting.forest import LEAF, NODE, Forest
-from faultsift.operators.boosting.settings import BoostingSettings
-from faultsift.operators.boosting.splits import SplitRule, grow_subtree, split_leaf, sums_above
-from faultsift.operators.boosting.training_set import Cuts, TrainingSet, task_values
-from faultsift.operators.partitioning import parallelism
-
-# `slot` is a node's place in the frontier that a job works on. Binary columns are numpy arrays.
-_INT, _LONG, _DOUBLE, _BINARY = pa.int32(), pa.int64(), pa.float64(), pa.binary()
-_HISTOGRAMS = pa.schema(
-    dict(slot=_INT, part=_INT, size=_LONG, total=_BINARY, listed=_BINARY, sums=_BINARY)
-)
-_PATTERNS = pa.schema(dict(slot=_INT, pattern=_INT, g=_DOUBLE, h=_DOUBLE))
-_ROWS = pa.schema(dict(slot=_INT, derivatives=_BINARY, lengths=_BINARY, listed=_BINARY))
-_SUBTREES = pa.schema(
-    dict(slot=_INT, nodes=_BINARY, size=_LONG, shortlist=pa.list_(_LONG), next_gain=_DOUBLE)
+from faultsift.operators.boosting import splits
+from faultsift.operators.boosting.forest import LEAF, NODE
+from faultsift.operators.boosting.frontier import (
+    HISTOGRAMS,
+    ROWS,
+    SUBTREES,
+    TOTALS,
+    Derivatives,
+    Frontier,
+    OpenNode,
+    TreeSpec,
 )
+from faultsift.operators.boosting.training_set import TrainingSet, task_values
+from faultsift.operators.partitioning import parallelism
 
-Derivatives = Callable[[pa.Table], np.ndarray]
-
-
-class TreeSpec(NamedTuple):
-    """A tree to grow: its settings, and the seed of its own sample of features."""
-
-    settings: BoostingSettings
-    seed: tuple[int, ...]
-
-    def usable_cuts(self, cuts: Cuts) -> np.ndarray:
-        """The cuts of the sampled features."""
-        opens_feature = np.diff(cuts.features, prepend=-1) > 0
-        count = int(opens_feature.sum())
-        wanted = math.ceil(self.settings.feature_share * count)
-        sampled = np.random.default_rng(self.seed).permutation(count) < wanted
-        return np.flatnonzero(sampled[opens_feature.cumsum() - 1])
-
-
-class _OpenNode(NamedTuple):
-    """A leaf that may still be split, perhaps with its best cuts and the gain of the next best."""
-
-    tree: int
-    node: int
-    shortlist: Sequence[int] = ()
-    next_gain: float = 0.0
-
-
-class _Members(NamedTuple):
-    """A partition's rows in one tree's open nodes: `rows[bounds[i]:bounds[i + 1]]` in slot i."""
-
-    slots: np.ndarray
-    bounds: np.ndarray
-    derivatives: np.ndarray
-    lengths: np.ndarray
-    listed: np.ndarray
-
-
-def _sum_by_key(keys: np.ndarray, values: np.ndarray, key_count: int) -> tuple[np.ndarray, ...]:
-    """The ascending distinct keys, and the sum of the values under each."""
-    distinct = None
-    if key_count > 8 * len(keys):
-        distinct, keys = np.unique(keys, return_inverse=True)
-        key_count = len(distinct)
-    sums = np.zeros(key_count, complex)
-    np.add.at(sums, keys, values)
-    used = np.flatnonzero(sums != 0)
-    return used if distinct is None else distinct[used], sums[used]
-
-
-@dataclass(frozen=True)
-class _Frontier:
-    """The open nodes that a job works on, and all that its tasks need to know."""
-
-    nodes: Sequence[_OpenNode]
-    trees: Sequence[np.ndarray]
-    specs: Sequence[TreeSpec]
-    cuts: Broadcast
-    derivatives: Derivatives
-
-    def scan(
-        self,
-        describe: Callable[[_Frontier, _Members], pa.RecordBatch],
-        batches: Iterator[pa.RecordBatch],
-    ) -> Iterator[pa.RecordBatch]:
-        """Route a partition's rows to the open nodes, and describe those of each tree."""
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        offsets, listed = arrays.unpack_lists(table["cuts"])
-        listed, lengths = listed.to_numpy(), np.diff(offsets)
-        forest = Forest(self.trees, absent=-np.inf)
-        slot_of = np.full(len(forest.tree), -1, np.int32)
-        slot_of[[forest.roots[o.tree] + o.node for o in self.nodes]] = range(len(self.nodes))
-        walk = forest.walk(self.cuts.value.unbin(offsets, listed))
-        slots_by_tree = np.concatenate([slot_of[leaves] for _, leaves in walk]).T
-        for slots, derivatives in zip(slots_by_tree, self.derivatives(table).T):
-            rows = np.flatnonzero((slots >= 0) & (derivatives != 0))
-            if len(rows):
-                rows = rows[slots[rows].argsort(kind="stable")]
-                present, counts = np.unique(slots[rows], return_counts=True)
-                own_cuts = listed[arrays.ranges(offsets[rows], lengths[rows])]
-                bounds = arrays.offsets_of(counts)
-                members = _Members(present, bounds, derivatives[rows], lengths[rows], own_cuts)
-                yield describe(self, members)
-
-    def histograms(self, members: _Members) -> pa.RecordBatch:
-        """Each node's size, sum of derivatives, and sums by listed cut."""
-        slots, bounds, derivatives, lengths, listed = members
-        width = max(len(self.cuts.value), 1)
-        keys = (arrays.owners(bounds) * width).repeat(lengths) + listed
-        keys, sums = _sum_by_key(keys, derivatives.repeat(lengths), len(slots) * width)
-        one_each = np.arange(len(slots) + 1)
-        edges = np.searchsorted(keys, one_each * width)
-        columns = [
-            slots,
-            np.full(len(slots), TaskContext.get().partitionId(), np.int32),
-            np.add.reduceat(lengths + 1, bounds[:-1]),
-            arrays.pack_binary(one_each, np.add.reduceat(derivatives, bounds[:-1])),
-            arrays.pack_binary(edges, (keys % width).astype(np.int32)),
-            arrays.pack_binary(edges, sums),
-        ]
-        return pa.record_batch(columns, schema=_HISTOGRAMS)
-
-    def add_histograms(self, parts: pa.Table) -> pa.Table:
-        """One histogram from several of the same node."""
-        listed, sums = _sum_by_key(
-            arrays.unpack_binary(parts["listed"], np.int32),
-            arrays.unpack_binary(parts["sums"], complex),
-            len(self.cuts.value),
-        )
-        added = {
-            "slot": parts["slot"][0].as_py(),
-            "part": parts["part"][0].as_py(),
-            "size": parts["size"].to_numpy().sum(),
-            "total": arrays.unpack_binary(parts["total"], complex).sum().tobytes(),
-            "listed": listed.astype(np.int32).tobytes(),
-            "sums": sums.tobytes(),
-        }
-        return pa.Table.from_pylist([added], _HISTOGRAMS)
-
-    def split_once(self, slot: int, parts: pa.Table) -> dict:
-        """A node's best split, and its best cuts on different features, from its histograms."""
-        tree, node = self.nodes[slot][:2]
-        spec, cuts, depth = self.specs[tree], self.cuts.value, self.trees[tree]["depth"][node]
-        total = complex(arrays.unpack_binary(parts["total"], complex).sum())
-        rule = SplitRule.for_tree(spec.settings, max(total.imag, self.trees[tree]["cover"][0]))
-        usable = spec.usable_cuts(cuts)
-        listed = arrays.unpack_binary(parts["listed"], np.int32)
-        above = sums_above(cuts, usable, listed, arrays.unpack_binary(parts["sums"], complex))
-        allowed = rule.allows(above, total)
-        usable, above = usable[allowed], above[allowed]
-        gains = rule.gains(above, total)
-
-        nodes = [rule.leaf(total, depth)]
-        if (best := rule.best(gains)) is not None:
-            children = (rule.leaf(side, depth + 1) for side in (total - above[best], above[best]))
-            split_leaf(nodes, 0, cuts, usable[best], *children)
-        ranked = np.argsort(-gains, kind="stable")[: (gains > rule.min_gain).sum()]
-        ranked = ranked[np.sort(np.unique(cuts.features[usable[ranked]], return_index=True)[1])]
-        return {
-            "nodes": np.array(nodes, NODE).tobytes(),
-            "size": parts["size"].to_numpy().sum(),
-            "shortlist": np.sort(usable[ranked[: spec.settings.shortlist]]),
-            "next_gain": gains[ranked[spec.settings.shortlist :]].max(initial=0.0),
-        }
 
-    def patterns(self, members: _Members) -> pa.RecordBatch:
-        """Sums of derivatives by node and by the set of shortlisted cuts that a row passes."""
-        slots, bounds, derivatives, lengths, listed = members
-        cuts = self.cuts.value
-        places = arrays.owners(bounds)
-        bits_by_key = {
-            place * len(cuts) + reaching: 1 << bit
-            for place, slot in enumerate(slots)
-            for bit, cut in enumerate(self.nodes[slot].shortlist)
-            for reaching in range(cut, cuts.stops[cut])
-        }
-        keys = pa.array((places * len(cuts)).repeat(lengths) + listed)
-        found = arrays.positions_in(keys, pa.array(bits_by_key.keys()))
-        bits = arrays.offsets_of(np.array([*bits_by_key.values(), 0])[found])
-        passed = np.diff(bits[arrays.offsets_of(lengths)])
-        keys, sums = _sum_by_key(places << 32 | passed, derivatives, len(slots) << 32)
-        columns = [slots[keys >> 32], keys.astype(np.int32), sums.real, sums.imag]
-        return pa.record_batch(columns, schema=_PATTERNS)
+class _Chain(NamedTuple):
+    """Cuts to try in a row at a node."""
 
-    def split_on_shortlist(self, slot: int, patterns: pa.Table) -> dict:
-        """Split by shortlisted cuts while they gain at least half as much as the next best did."""
-        _, _, shortlist, next_gain = self.nodes[slot]
-        rule, depth = self._rule_and_depth(slot)
-        passes = patterns["pattern"].to_numpy()[:, None] >> np.arange(len(shortlist)) & 1
-        nodes = grow_subtree(
-            replace(rule, min_gain=max(rule.min_gain, next_gain / 2)),
-            depth,
-            self.cuts.value.subset(np.array(shortlist)),
-            np.arange(len(shortlist)),
-            passes.sum(axis=1),
-            passes.nonzero()[1],
-            patterns["g"].to_numpy() + 1j * patterns["h"].to_numpy(),
-        )
-        return {"nodes": nodes.tobytes()}
+    at: OpenNode
+    links: np.ndarray
 
-    def rows(self, members: _Members) -> pa.RecordBatch:
-        """Each node's rows."""
-        slots, bounds, derivatives, lengths, listed = members
-        columns = [
-            slots,
-            arrays.pack_binary(bounds, derivatives),
-            arrays.pack_binary(bounds, lengths.astype(np.int32)),
-            arrays.pack_binary(arrays.offsets_of(lengths)[bounds], listed.astype(self._cut_type)),
-        ]
-        return pa.record_batch(columns, schema=_ROWS)
-
-    def finish(self, slot: int, rows: pa.Table) -> dict:
-        """The whole subtree under a node, from its rows."""
-        cuts = self.cuts.value
-        nodes = grow_subtree(
-            *self._rule_and_depth(slot),
-            cuts,
-            self.specs[self.nodes[slot].tree].usable_cuts(cuts),
-            arrays.unpack_binary(rows["lengths"], np.int32),
-            arrays.unpack_binary(rows["listed"], self._cut_type).astype(np.intp),
-            arrays.unpack_binary(rows["derivatives"], complex),
-        )
-        return {"nodes": nodes.tobytes()}
 
-    @property
-    def _cut_type(self) -> np.dtype:
-        return np.min_scalar_type(len(self.cuts.value))
-
-    def _rule_and_depth(self, slot: int) -> tuple[SplitRule, int]:
-        tree, node = self.nodes[slot][:2]
-        rule = SplitRule.for_tree(self.specs[tree].settings, self.trees[tree]["cover"][0])
-        return rule, int(self.trees[tree]["depth"][node])
+def _graft(trees: list[np.ndarray], at: OpenNode, subtree: np.ndarray) -> list[OpenNode]:
+    """Put a subtree in place of a leaf, and return where each of its nodes went."""
+    tree, subtree = trees[at.tree], subtree.copy()
+    subtree["below"] += len(tree) - 1
+    subtree["above"] += len(tree) - 1
+    trees[at.tree] = np.concatenate([tree, subtree[1:]])
+    trees[at.tree][at.node] = subtree[0]
+    return [at, *(OpenNode(at.tree, node) for node in range(len(tree), len(trees[at.tree])))]
 
 
 class TreeGrowth:
@@ -277,108 +77,112 @@ class TreeGrowth:
         derivatives: Derivatives,
         specs: Sequence[TreeSpec],
     ):
-        self._training_set = training_set
         self._rows = rows
-        self._derivatives = derivatives
-        self._specs = specs
-        self._trees = [np.array([(LEAF, 0, LEAF, LEAF, 0, 0, 0)], NODE) for _ in specs]
+        self._partitions = training_set.partitions
         self._task_values = task_values(rows.sparkSession)
-        self._tasks = max(parallelism(rows.sparkSession), training_set.partitions)
+        self._trees = [np.array([(LEAF, 0, LEAF, LEAF, 0, 0, 0)], NODE) for _ in specs]
+        self._frontier = Frontier([], self._trees, specs, training_set.cuts, derivatives)
+        self._maybe_large = [OpenNode(tree, 0) for tree in range(len(specs))]
+        self._small: list[OpenNode] = []
 
     def run(self) -> list[np.ndarray]:
         """Grow the trees to the end."""
-        unmeasured = [_OpenNode(tree, 0) for tree in range(len(self._specs))]
-        small: list[_OpenNode] = []
-        while unmeasured:
-            measured, unmeasured, shortlisted = self._split_from_histograms(unmeasured), [], []
-            for node, split in measured:
-                if split.size <= self._task_values:
-                    small += self._graft(node, split)
-                elif len(split.shortlist) < 2:
-                    unmeasured += self._graft(node, split)
-                else:
-                    self._graft(node, split, as_leaf=True)
-                    shortlisted.append(_OpenNode(*node[:2], split.shortlist, split.next_gain))
-            for node, subtree in self._split_on_shortlists(shortlisted):
-                unmeasured += self._graft(node, subtree)
-        for node, subtree in self._finish(small):
-            self._graft(node, subtree, final=True)
+        while self._maybe_large:
+            chains = self._split_from_histograms()
+            while chains:
+                chains = self._try_chains(chains)
+        if self._small:
+            frontier = self._heaviest_first(self._small)
+            rows = self._scan(frontier, Frontier.rows, ROWS)
+            for at, finished in self._by_node(frontier, rows, Frontier.finish):
+                _graft(self._trees, at, np.frombuffer(finished.nodes, NODE))
         return self._trees
 
-    def _split_from_histograms(self, nodes: list[_OpenNode]) -> list[tuple[_OpenNode, Row]]:
-        frontier = self._frontier(nodes)
-        histograms = self._scan(frontier, _Frontier.histograms, _HISTOGRAMS)
+    def _split_from_histograms(self) -> list[_Chain]:
+        """Split the nodes that may be large once, or return chains to try for them."""
+        frontier, self._maybe_large = self._heaviest_first(self._maybe_large), []
+        histograms = self._scan(frontier, Frontier.histograms, HISTOGRAMS)
         # Histograms are added up in stages, so that no task gets one from every partition.
-        parts = self._training_set.partitions
+        parts = self._partitions
         fan_in = max(2, self._task_values // max(len(frontier.cuts.value), 1))
         while parts > fan_in:
             parts = math.ceil(parts / fan_in)
             histograms = (
                 histograms.withColumn("part", F.col("part") % parts)
                 .groupBy("slot", "part")
-                .applyInArrow(lambda t: frontier.add_histograms(t), from_arrow_schema(_HISTOGRAMS))
+                .applyInArrow(lambda t: frontier.add_histograms(t), from_arrow_schema(HISTOGRAMS))
             )
-        return self._by_node(frontier, histograms, _Frontier.split_once)
-
-    def _split_on_shortlists(self, nodes: list[_OpenNode]) -> list[tuple[_OpenNode, Row]]:
-        if not nodes:
-            return []
-        frontier = self._frontier(nodes)
-        patterns = (
-            self._scan(frontier, _Frontier.patterns, _PATTERNS)
-            .groupBy("slot", "pattern")
-            .agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
-        )
-        return self._by_node(frontier, patterns, _Frontier.split_on_shortlist)
-
-    def _finish(self, nodes: list[_OpenNode]) -> list[tuple[_OpenNode, Row]]:
-        if not nodes:
-            return []
-        frontier = self._frontier(nodes)
-        return self._by_node(frontier, self._scan(frontier, _Frontier.rows, _ROWS), _Frontier.finish)
-
-    def _frontier(self, nodes: list[_OpenNode]) -> _Frontier:
-        """Heavy nodes come first, so that dealing slots out in turn evens the tasks out."""
-        nodes = sorted(nodes, key=lambda o: -self._trees[o.tree]["cover"][o.node])
-        cuts = self._training_set.cuts
-        return _Frontier(nodes, self._trees, self._specs, cuts, self._derivatives)
-
-    def _scan(self, frontier: _Frontier, describe: Callable, schema: pa.Schema) -> DataFrame:
+        chains = []
+        for at, split in self._by_node(frontier, histograms, Frontier.split_once):
+            subtree = np.frombuffer(split.nodes, NODE)
+            if split.size > self._task_values and len(split.chain) > 1:
+                self._trees[at.tree]["cover"][at.node] = subtree["cover"][0]
+                chains.append(_Chain(at, np.array(split.chain)))
+            else:
+                self._extend(at, subtree, dict.fromkeys(range(1, len(subtree)), split.size))
+        return chains
+
+    def _try_chains(self, chains: list[_Chain]) -> list[_Chain]:
+        """Add the chains that prove sound, and return the others without their unsound links."""
+        cuts, trial_trees, leaves = self._frontier.cuts.value, list(self._trees), []
+        for at, links in chains:
+            blank = np.zeros(len(links) + 1, complex)
+            trial = splits.build_chain(*self._frontier.rule_and_depth(at), cuts, links, blank)
+            placed = _graft(trial_trees, at, trial)
+            leaves += [placed[leaf] for leaf in splits.chain_leaves(len(links))]
+        ends = np.cumsum([len(chain.links) + 1 for chain in chains])
+        totals = self._totals(replace(self._frontier, nodes=leaves, trees=trial_trees))
+
+        to_retry = []
+        for (at, links), sums, sizes in zip(chains, *(np.split(t, ends) for t in totals)):
+            rule, depth = self._frontier.rule_and_depth(at)
+            sound = splits.sound_links(rule, depth, sums)
+            kept = [*sound, len(links)]
+            if sizes[kept].sum() < sizes.sum():
+                # The rows of the links taken out will now reach later ones.
+                to_retry.append(_Chain(at, links[sound]))
+            else:
+                subtree = splits.build_chain(rule, depth, cuts, links[sound], sums[kept])
+                self._extend(at, subtree, dict(zip(splits.chain_leaves(len(sound)), sizes[kept])))
+        return to_retry
+
+    def _totals(self, frontier: Frontier) -> tuple[np.ndarray, np.ndarray]:
+        """Each open node's sum of derivatives, and its size."""
+        totals = self._scan(frontier, Frontier.totals, TOTALS).groupBy("slot").sum("g", "h", "size")
+        slots, g, h, size = (column.to_numpy() for column in totals.toArrow().columns)
+        g, h, size = (np.bincount(slots, values, len(frontier.nodes)) for values in (g, h, size))
+        return g + 1j * h, size
+
+    def _extend(self, at: OpenNode, subtree: np.ndarray, max_sizes: dict[int, int]) -> None:
+        """Add a subtree, and queue its new leaves by the most data that each can hold."""
+        placed = _graft(self._trees, at, subtree)
+        rule, _ = self._frontier.rule_and_depth(at)
+        for leaf, size in max_sizes.items():
+            if leaf > 0 and rule.may_split(subtree["cover"][leaf], subtree["depth"][leaf]):
+                (self._small if size <= self._task_values else self._maybe_large).append(placed[leaf])
+
+    def _heaviest_first(self, nodes: list[OpenNode]) -> Frontier:
+        """In this order, dealing the nodes out in turn evens the tasks out."""
+        nodes = sorted(nodes, key=lambda at: -self._trees[at.tree]["cover"][at.node])
+        return replace(self._frontier, nodes=nodes)
+
+    def _scan(self, frontier: Frontier, describe: Callable, schema: pa.Schema) -> DataFrame:
         return self._rows.mapInArrow(partial(frontier.scan, describe), from_arrow_schema(schema))
 
     def _by_node(
-        self, frontier: _Frontier, parts: DataFrame, split: Callable[..., dict]
-    ) -> list[tuple[_OpenNode, Row]]:
+        self, frontier: Frontier, parts: DataFrame, split: Callable[..., dict]
+    ) -> list[tuple[OpenNode, Row]]:
         """Bring each node's parts together, and collect the subtree that `split` makes of them."""
 
         def subtree(group: pa.Table) -> pa.Table:
             slot = group["slot"][0].as_py()
-            return pa.Table.from_pylist([{"slot": slot, **split(frontier, slot, group)}], _SUBTREES)
+            found = split(frontier, frontier.nodes[slot], group)
+            return pa.Table.from_pylist([{"slot": slot, **found}], SUBTREES)
 
+        tasks = max(parallelism(parts.sparkSession), self._partitions)
         subtrees = (
-            parts.repartitionById(min(self._tasks, len(frontier.nodes)), "slot")
+            parts.repartitionById(min(tasks, len(frontier.nodes)), "slot")
             .groupBy("slot")
-            .applyInArrow(subtree, from_arrow_schema(_SUBTREES))
+            .applyInArrow(subtree, from_arrow_schema(SUBTREES))
         )
         return [(frontier.nodes[row.slot], row) for row in sorted(subtrees.collect())]
-
-    def _graft(
-        self, at: _OpenNode, subtree: Row, as_leaf: bool = False, final: bool = False
-    ) -> list[_OpenNode]:
-        """Put a subtree in place of an open node, and return its leaves that may be split."""
-        tree, nodes = self._trees[at.tree], np.frombuffer(subtree.nodes, NODE).copy()
-        if as_leaf:
-            nodes = nodes[:1]
-            nodes["feature"] = LEAF
-        nodes["below"] += len(tree) - 1
-        nodes["above"] += len(tree) - 1
-        tree[at.node] = nodes[0]
-        self._trees[at.tree] = np.concatenate([tree, nodes[1:]])
-        if final:
-            return []
-        rule = SplitRule.for_tree(self._specs[at.tree].settings, tree["cover"][0])
-        return [
-            _OpenNode(at.tree, index)
-            for index, node in enumerate(nodes[1:], start=len(tree))
-            if node["feature"] == LEAF and rule.may_split(node["cover"], node["depth"])
-        ]

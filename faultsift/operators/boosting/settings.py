@@ -30,8 +30,8 @@ class BoostingSettings:
         max_bins: The most thresholds tried for one feature.
         max_leaves: Bounds a tree on any amount of data: a child also needs one part in
             `max_leaves` of its tree's second derivatives.
-        shortlist: How many of its best cuts a node too large for one task may use before the rows
-            are summed up again. With 1, every split is the best of all and takes a pass.
+        chain_length: How many of its best cuts a node too large for one task tries in a row,
+            from one histogram. With 1, every split is the best of all and takes a pass of its own.
         seed: Fixes every draw.
     """
 
@@ -50,7 +50,7 @@ class BoostingSettings:
     skip_drop: float = 0.5
     max_bins: int = 32
     max_leaves: int = 16_384
-    shortlist: int = 16
+    chain_length: int = 256
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -70,7 +70,7 @@ class BoostingSettings:
             "drop_rate and skip_drop must lie in [0, 1]": (
                 0 <= self.drop_rate <= 1 and 0 <= self.skip_drop <= 1
             ),
-            "shortlist must lie between 1 and 20": 1 <= self.shortlist <= 20,
+            "chain_length must be at least 1": self.chain_length >= 1,
         }
         broken = [rule for rule, holds in checks.items() if not holds]
         if broken:
@@ -86,7 +86,7 @@ class BoostingSettings:
             early_stopping_rounds=0,
             drop_rate=0.0,
             max_leaves=2**62,
-            shortlist=1,
+            chain_length=1,
         )
 
 

@@ -6,6 +6,7 @@ as one complex number g + ih, which halves the number of passes over the arrays.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,9 @@ from faultsift.operators.boosting.training_set import Cuts
 _NOISE = 1e-6
 _TIE = 1e-9
 
+# With fewer cuts than this in play, narrowing them down for a small node costs more than it saves.
+_MIN_CUTS_TO_NARROW = 4096
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -72,11 +76,44 @@ def sums_above(
     return running[cuts.stops[wanted]] - running[wanted]
 
 
-def split_leaf(nodes: list[tuple], at: int, cuts: Cuts, cut: int, below: tuple, above: tuple) -> None:
-    """Turn the leaf `nodes[at]` into a test of `cut`, with two new leaves at the end."""
+def _split_leaf(
+    rule: SplitRule, nodes: list[tuple], at: int, cuts: Cuts, cut: int, *sides: complex
+) -> None:
+    """Turn the leaf `nodes[at]` into a test of `cut`, with a leaf for each side at the end."""
     test = (cuts.features[cut], cuts.thresholds[cut], len(nodes), len(nodes) + 1)
     nodes[at] = test + nodes[at][len(test) :]
-    nodes += [below, above]
+    nodes += [rule.leaf(side, depth=nodes[at][-1] + 1) for side in sides]
+
+
+def build_chain(
+    rule: SplitRule, depth: int, cuts: Cuts, links: Sequence[int], sums: Sequence[complex]
+) -> np.ndarray:
+    """The subtree in which each linked cut peels off its rows from what the earlier ones left.
+
+    `sums` are the derivatives of each link's rows, and then of the rows left at the end. The leaves
+    that these reach stand at `chain_leaves(len(links))`.
+    """
+    rest = np.cumsum(sums[::-1])[::-1]
+    nodes = [rule.leaf(rest[0], depth)]
+    for place, cut in enumerate(links):
+        _split_leaf(rule, nodes, max(2 * place - 1, 0), cuts, cut, rest[place + 1], sums[place])
+    return np.array(nodes, NODE)
+
+
+def chain_leaves(links: int) -> list[int]:
+    """Where a chain has the leaf of each link, and then the leaf at its end."""
+    return [*range(2, 2 * links + 1, 2), max(2 * links - 1, 0)]
+
+
+def sound_links(rule: SplitRule, depth: int, sums: np.ndarray) -> list[int]:
+    """The places of a chain's links that the rule accepts, given `sums` as for `build_chain`."""
+    rest, sound = sums.sum(), []
+    for place, above in enumerate(sums[:-1]):
+        has_room = depth + len(sound) < rule.settings.max_depth
+        if has_room and rule.allows(above, rest) and rule.gains(above, rest) > rule.min_gain:
+            sound.append(place)
+            rest -= above
+    return sound
 
 
 def grow_subtree(
@@ -90,63 +127,86 @@ def grow_subtree(
 ) -> np.ndarray:
     """Split a node's rows by their best cut, again and again, until no split is left.
 
-    Only the smaller child of a split is summed; the larger one gets the difference. A long chain
-    of splits that each peel off a few texts thus costs about one pass over the rows.
-
     Args:
         rule: The tree's rule.
         depth: The depth of the node in its tree.
         cuts: All cuts.
-        usable: The ascending indices of the cuts that the tree may use.
+        usable: Marks the cuts of the features that the tree may use.
         lengths: How many cuts each row lists.
         listed: Those cuts, row after row.
         derivatives: Each row's g + ih.
     """
-    total = complex(derivatives.sum())
-    above = sums_above(cuts, usable, listed, derivatives.repeat(lengths))
-    allowed = rule.allows(above, total)
-    usable, above = usable[allowed], above[allowed]
-
-    # A cut that is not allowed here is not allowed further down, so rebin the rows without those.
-    rebinned = np.full(len(cuts), -1)
-    rebinned[usable] = np.arange(len(usable))
-    np.maximum.accumulate(rebinned, out=rebinned)
-    rebinned[np.append(cuts.stops[usable], 0)[rebinned] != cuts.stops] = -1
-    cuts, listed = cuts.subset(usable), rebinned[listed]
-    kept = np.flatnonzero(listed >= 0)
-    owners, listed = np.arange(len(lengths)).repeat(lengths)[kept], listed[kept]
-    lengths = np.bincount(owners, minlength=len(lengths))
+    nodes = [rule.leaf(derivatives.sum(), depth)]
+    _grow(rule, nodes, 0, *_narrow(rule, cuts, usable, lengths, listed, derivatives), derivatives)
+    return np.array(nodes, NODE)
+
+
+def _narrow(
+    rule: SplitRule,
+    cuts: Cuts,
+    usable: np.ndarray | bool,
+    lengths: np.ndarray,
+    listed: np.ndarray,
+    derivatives: np.ndarray,
+) -> tuple[Cuts, np.ndarray, np.ndarray]:
+    """The cuts of the usable features that enough rows have, and the rows' (row, cut) entries."""
+    owners = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+    cover = np.bincount(cuts.stops[listed], derivatives.imag.repeat(lengths), len(cuts) + 1)
+    wanted = np.flatnonzero((cover >= rule.min_cover)[cuts.stops] & usable)
+    renumbered = np.full(len(cuts), -1, np.int32)
+    renumbered[wanted] = np.arange(len(wanted))
+    listed = renumbered[listed]
+    return cuts.subset(wanted), owners[listed >= 0], listed[listed >= 0]
+
+
+def _grow(
+    rule: SplitRule,
+    nodes: list[tuple],
+    root: int,
+    cuts: Cuts,
+    owners: np.ndarray,
+    listed: np.ndarray,
+    derivatives: np.ndarray,
+) -> None:
+    """Grow the subtree under `nodes[root]`.
+
+    Only the smaller child of a split is summed; the larger one gets the difference. A long chain
+    of splits that each peel off a few texts thus costs about one pass over the rows.
+    """
+    lengths = np.bincount(owners, minlength=len(derivatives))
     starts = arrays.offsets_of(lengths)
-    holders = owners[listed.astype(np.min_scalar_type(len(cuts))).argsort(kind="stable")]
+    holders = np.sort(listed.astype(np.int64) << 32 | owners) & 0xFFFFFFFF
     holder_starts = arrays.offsets_of(np.bincount(listed, minlength=len(cuts)))
-
-    nodes = [rule.leaf(total, depth)]
     last_test_passed = np.full(len(lengths), -1)
-    pending = [(0, depth, np.arange(len(lengths)), total, np.arange(len(cuts)), above)]
+
+    live = np.arange(len(cuts))
+    above = sums_above(cuts, live, listed, derivatives.repeat(lengths))
+    pending = [(root, np.arange(len(lengths)), complex(derivatives.sum()), live, above)]
     while pending:
-        at, depth, rows, total, live, above = pending.pop()
-        if not rule.may_split(total.imag, depth):
+        at, rows, total, live, above = pending.pop()
+        if not rule.may_split(total.imag, depth=nodes[at][-1]):
             continue
         allowed = rule.allows(above, total).nonzero()[0]
         live, above = live[allowed], above[allowed]
         best = rule.best(rule.gains(above, total))
         if best is None:
             continue
-        cut = live[best]
+        if len(cuts) > max(8 * len(live), _MIN_CUTS_TO_NARROW) and 2 * len(rows) < len(lengths):
+            own = listed[arrays.ranges(starts[rows], lengths[rows])]
+            narrowed = _narrow(rule, cuts, True, lengths[rows], own, derivatives[rows])
+            _grow(rule, nodes, at, *narrowed, derivatives[rows])
+            continue
+
+        cut, total_above = live[best], complex(above[best])
+        _split_leaf(rule, nodes, at, cuts, cut, total - total_above, total_above)
         last_test_passed[holders[holder_starts[cut] : holder_starts[cuts.stops[cut]]]] = at
         goes_above = last_test_passed[rows] == at
-        sides = rows[~goes_above], rows[goes_above]
-        totals = total - complex(above[best]), complex(above[best])
-        split_leaf(nodes, at, cuts, cut, *(rule.leaf(side, depth + 1) for side in totals))
-
-        few = min(sides, key=len)
+        larger = (len(nodes) - 2, rows[~goes_above], total - total_above)
+        smaller = (len(nodes) - 1, rows[goes_above], total_above)
+        if len(smaller[1]) > len(larger[1]):
+            smaller, larger = larger, smaller
+        few = smaller[1]
         entries = arrays.ranges(starts[few], lengths[few])
         of_few = sums_above(cuts, live, listed[entries], derivatives[few].repeat(lengths[few]))
-        for child, (side, side_total) in enumerate(zip(sides, totals), start=len(nodes) - 2):
-            # The smaller side is finished first, which keeps the stack short.
-            if side is few:
-                smaller = (child, depth + 1, side, side_total, live, of_few)
-            else:
-                pending.append((child, depth + 1, side, side_total, live, above - of_few))
-        pending.append(smaller)
-    return np.array(nodes, NODE)
+        # The smaller side is finished first, which keeps the stack short.
+        pending += [(*larger, live, above - of_few), (*smaller, live, of_few)]

@@ -79,9 +79,11 @@ class Cuts:
         offsets = np.searchsorted(pairs >> 32, np.arange(rows.height + 1))
         return arrays.pack_lists(offsets, pairs.astype(np.int32))
 
-    def unbin(self, offsets: np.ndarray, listed: np.ndarray) -> SparseRows:
-        """Values that pass the same cuts as the binned rows, if absent means minus infinity."""
-        return SparseRows(offsets, self.features[listed], self.thresholds[listed])
+    def unbin(self, offsets: np.ndarray, listed: np.ndarray, features: np.ndarray) -> SparseRows:
+        """Values of some features that pass the same cuts, if absent means minus infinity."""
+        found = np.flatnonzero(np.isin(self.features, features)[listed])
+        listed = listed[found]
+        return SparseRows(found.searchsorted(offsets), self.features[listed], self.thresholds[listed])
 
 
 def _count_values(vectors: DataFrame) -> DataFrame:

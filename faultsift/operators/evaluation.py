@@ -117,11 +117,11 @@ def accuracy_by_round(staged: DataFrame, labels: LabelIndex) -> DataFrame:
     The loss is taken over the rows whose label the classifier knows.
     """
     own_class = labels.encode(F.col("label"))
-    is_right = margins.best_class(F.col("margins")).eqNullSafe(own_class)
+    is_right = margins.best_class().eqNullSafe(own_class)
     return staged.groupBy("round_no").agg(
         F.count("*").alias("n_rows"),
         F.avg(is_right.cast("double")).alias("accuracy"),
-        F.avg(margins.log_loss(F.col("margins"), own_class)).alias("log_loss"),
+        F.avg(margins.log_loss(own_class)).alias("log_loss"),
     )
 
 

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsift.functions.tokens import ngrams
+from faultsift.operators import arrays
+from faultsift.session import ship_package
 
 MAX_N = 3
 MIN_DOC_FREQ = 10
@@ -16,37 +22,53 @@ MIN_DOC_FREQ = 10
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-
-def _ngram_lists(frame: DataFrame, max_n: int, by: Sequence[str] = ()) -> DataFrame:
-    """One row per text and n from 0 to `max_n`. Every text holds the empty 0-gram once."""
-    lists = [F.array(F.lit("")), *(ngrams(F.col("tokens"), n) for n in range(1, max_n + 1))]
-    return frame.select(*by, F.posexplode(F.array(*lists)).alias("n", "terms"))
-
-
-def count_ngrams(frame: DataFrame, max_n: int = MAX_N, by: Sequence[str] = ()) -> DataFrame:
-    """Count every n-gram as (*by, n, term, occurrences, doc_freq), in one pass and one shuffle.
-
-    The row with n = 0 counts the texts themselves. Repeats are removed inside each row, so both
-    counts are plain sums that every task adds up before the shuffle; a common word is no hot key.
+_COUNTS = "class_index int, n int, term string, occurrences bigint, doc_freq bigint"
+
+
+def _count_batches(max_n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each batch's n-grams as numbers, and spell out only the distinct ones."""
+
+    def counts(classes: np.ndarray, n: int, terms: pa.Array, *tallies: np.ndarray) -> pa.RecordBatch:
+        columns = [classes.astype(np.int32), np.full(len(classes), n, np.int32), terms, *tallies]
+        return pa.record_batch(columns, ["class_index", "n", "term", "occurrences", "doc_freq"])
+
+    for batch in batches:
+        classes = batch["class_index"].to_numpy()
+        present, sizes = np.unique(classes, return_counts=True)
+        yield counts(present, 0, pa.repeat("", len(present)), sizes, sizes)
+
+        offsets, tokens = arrays.unpack_lists(batch["tokens"])
+        words = tokens.dictionary_encode().indices.to_numpy()
+        starts, texts = np.arange(len(tokens)), arrays.owners(offsets)
+        grams = classes[texts].astype(np.int64)
+        for n in range(1, max_n + 1):
+            fits = starts + n <= offsets[texts + 1]
+            starts, texts = starts[fits], texts[fits]
+            grams, distinct = pd.factorize(grams[fits] * len(tokens) + words[starts + n - 1])
+            example = np.empty(len(distinct), np.int64)
+            example[grams] = starts
+            terms = pc.binary_join_element_wise(*(tokens.take(example + i) for i in range(n)), " ")
+            once_per_text = pd.unique(grams * len(batch) + texts) // len(batch)
+            own_classes = classes[arrays.owners(offsets)[example]]
+            yield counts(own_classes, n, terms, np.bincount(grams), np.bincount(once_per_text))
+
+
+def count_ngrams(
+    frame: DataFrame, max_n: int = MAX_N, class_index: Column | None = None
+) -> DataFrame:
+    """Count every n-gram as (n, term, occurrences, doc_freq), in one pass and one shuffle.
+
+    The row with n = 0 counts the texts themselves. With a `class_index`, each class is counted
+    apart. Every batch of texts is summed up before the shuffle, so a common word is no hot key,
+    and no row per occurrence is ever built.
     """
-
-    def counted(terms: str, occurrences: int, texts: int) -> Column:
-        return F.struct(
-            F.col(terms).alias("terms"),
-            F.lit(occurrences).alias("occurrences"),
-            F.lit(texts).alias("texts"),
-        )
-
-    tallies = F.when(F.size("terms") == F.size("once"), F.array(counted("terms", 1, 1))).otherwise(
-        F.array(counted("terms", 1, 0), counted("once", 0, 1))
-    )
+    ship_package(frame.sparkSession)
+    keys = ["n", "term"] if class_index is None else ["class_index", "n", "term"]
     return (
-        _ngram_lists(frame, max_n, by)
-        .withColumn("once", F.array_distinct("terms"))
-        .select(*by, "n", F.inline(tallies))
-        .withColumn("term", F.explode("terms"))
-        .groupBy(*by, "n", "term")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("texts").alias("doc_freq"))
+        frame.select((F.lit(0) if class_index is None else class_index).alias("class_index"), "tokens")
+        .mapInArrow(partial(_count_batches, max_n), _COUNTS)
+        .groupBy(*keys)
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("doc_freq").alias("doc_freq"))
     )
 
 
@@ -61,7 +83,17 @@ def idf(doc_freq: Column, texts: int, min_doc_freq: int = MIN_DOC_FREQ) -> Colum
 
 
 def _occurrences(frame: DataFrame, max_n: int) -> DataFrame:
-    return _ngram_lists(frame, max_n).where("n > 0").select("n", F.explode("terms").alias("term"))
+    """One row (n, term) for each place where an n-gram occurs."""
+    following = [F.get("tokens", F.col("start") + step) for step in range(max_n)]
+    grams = [
+        F.struct(F.lit(n).alias("n"), F.concat_ws(" ", *following[:n]).alias("term"))
+        for n in range(1, max_n + 1)
+    ]
+    return (
+        frame.select("tokens", F.posexplode_outer("tokens").alias("start", "token"))
+        .select((F.size("tokens") - F.col("start")).alias("room"), F.inline(F.array(*grams)))
+        .where(F.col("n") <= F.col("room"))
+    )
 
 
 def estimate_distinct(frame: DataFrame, max_n: int = MAX_N) -> DataFrame:

@@ -6,7 +6,7 @@ column, so a table needs no key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Protocol
 
@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from faultsift.functions import token_rules
-from faultsift.functions.cleaning import CLEANING_RULES, clean_text
+from faultsift.functions.cleaning import CLEANING_RULES, CleaningRule, clean_text
 from faultsift.functions.tokens import plain_tokens, split_words, without_words
 from faultsift.operators import arrays
 from faultsift.operators.lexicon import Lexicon
 from faultsift.operators.lookup import Lookup, broadcast_limit, fetch_if_small
 from faultsift.operators.segmentation import Segmenter
+from faultsift.operators.token_rules import DROPPED_TAGS
 
 # The longest word list that is written into the query plan.
 _MAX_LITERAL_WORDS = 2_000
@@ -80,7 +80,7 @@ class Preprocessor:
     Args:
         lexicon: The word lists and the general dictionary.
         segmenter: Replaces longest-match segmentation, for example by a statistical one.
-        cleaning_rules: The patterns to delete, by name.
+        cleaning_rules: The patterns to delete, in order.
         dropped_tags: The parts of speech to drop.
         null_text: What a null text is read as.
     """
@@ -89,8 +89,8 @@ class Preprocessor:
         self,
         lexicon: Lexicon,
         segmenter: Segmenter | None = None,
-        cleaning_rules: Mapping[str, str] = CLEANING_RULES,
-        dropped_tags: Sequence[str] = token_rules.DROPPED_TAGS,
+        cleaning_rules: Sequence[CleaningRule] = CLEANING_RULES,
+        dropped_tags: Sequence[str] = DROPPED_TAGS,
         null_text: str = "",
     ):
         self.lexicon = lexicon
@@ -100,19 +100,16 @@ class Preprocessor:
         self._dropped_tags = dropped_tags
         self._null_text = null_text
 
-    def outcome(self, term: Column) -> Column:
-        """What the token rules do with one of the segmented terms."""
-        return token_rules.outcome(term, self._dropped_tags)
+    def _cleaned(self, text: str) -> Column:
+        return clean_text(F.col(text), self._cleaning_rules, self._null_text)
 
     def with_terms(self, frame: DataFrame, text: str = "text", output: str = "terms") -> DataFrame:
         """Add all the tagged terms of the cleaned text."""
-        cleaned = clean_text(F.col(text), self._cleaning_rules, self._null_text)
-        return self._segmenter.transform(frame, cleaned, output)
+        return self._segmenter.with_terms(frame, self._cleaned(text), output, self._dropped_tags)
 
     def with_words(self, frame: DataFrame, text: str = "text", output: str = "words") -> DataFrame:
         """Add the terms that pass the token rules, joined by spaces."""
-        words = token_rules.words(F.col(output), self._dropped_tags)
-        return self.with_terms(frame, text, output).withColumn(output, words)
+        return self._segmenter.with_words(frame, self._cleaned(text), output, self._dropped_tags)
 
     def split(self, frame: DataFrame, words: str = "words") -> DataFrame:
         """Add the `tokens` of a words column. Synonyms may have brought in capitals and spaces."""

@@ -17,7 +17,7 @@ def label_tokens(
 ) -> DataFrame:
     """Add only the predicted label, as `output`, to rows that have their `tokens` already."""
     scored = classifier.with_margins(features.transform(frame, "_features"), "_features", output)
-    return scored.withColumn(output, classifier.predicted_label(F.col(output))).drop("_features")
+    return scored.withColumn(output, classifier.predicted_label(output)).drop("_features")
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,9 @@ starts and ends where atoms do, so the stop word `the` cannot cut `thereon`. In
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +24,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
-from faultsift.functions.token_rules import BLANKS
 from faultsift.functions.tokens import ngrams
 from faultsift.operators import arrays
 from faultsift.operators.lookup import Lookup
 from faultsift.operators.sequences import Matches, SequenceIndex
+from faultsift.operators.token_rules import DROPPED_TAGS, OUTCOMES, TokenRules
 
 # `start` counts characters from 1. `listed` is true for a dictionary match, and false for a term
-# that a rule made.
+# that a rule made. `stripped` and `outcome` come from the token rules.
 TERMS_TYPE = ArrayType(
     StructType()
     .add("term", StringType())
     .add("tag", StringType())
     .add("start", IntegerType())
     .add("listed", BooleanType())
-    .add("stop", BooleanType())
-    .add("whitelisted", BooleanType())
-    .add("synonym", StringType())
+    .add("stripped", StringType())
+    .add("outcome", StringType())
 )
 
 # The tags that the segmenter gives out itself. The first four are also the kinds of characters.
@@ -67,12 +67,15 @@ def _leftmost_longest(spans: Matches) -> Matches:
     longest = np.full(spans.starts.max(initial=0) + 1, -1)
     np.maximum.at(longest, spans.starts, np.arange(len(spans.starts)))
     spans = spans.where(longest[longest >= 0])
-    chosen, free_from = [], 0
-    for index, (start, end) in enumerate(zip(spans.starts.tolist(), spans.ends.tolist())):
-        if start >= free_from:
-            chosen.append(index)
-            free_from = end
-    return spans.where(np.array(chosen, np.int64))
+    # A span that no earlier one reaches into is chosen, and so is the first span after a chosen one.
+    chosen = np.ones(len(spans.starts) + 1, bool)
+    chosen[1:-1] = spans.starts[1:] >= np.maximum.accumulate(spans.ends)[:-1]
+    latest = np.flatnonzero(chosen[:-1] & ~chosen[1:])
+    while len(latest):
+        following = np.searchsorted(spans.starts, spans.ends[latest])
+        latest = following[~chosen[following]]
+        chosen[latest] = True
+    return spans.where(chosen[:-1])
 
 
 class Dictionary:
@@ -85,19 +88,17 @@ class Dictionary:
         self.tags = arrays.positions_in(tags, self.tag_names)
         self.preferred = entries["preferred"].to_numpy()
         self.surname = entries["surname"].to_numpy()
-        has_rule = pc.field("stop") | pc.field("whitelisted") | pc.field("synonym").is_valid()
-        self._rules = entries.filter(has_rule).select(["term", "stop", "whitelisted", "synonym"])
+        self.rules = TokenRules(entries)
 
-    def rules_for(self, terms: pa.Array) -> dict[str, pa.Array]:
-        """Look the terms up in the stop list, and their stripped forms in the other two lists."""
-        known, stop, whitelisted, synonym = (c.combine_chunks() for c in self._rules.columns)
-        verbatim = pc.index_in(terms, value_set=known)
-        stripped = pc.index_in(pc.ascii_trim(terms, BLANKS), value_set=known)
-        return {
-            "stop": stop.take(verbatim).fill_null(False),
-            "whitelisted": whitelisted.take(stripped).fill_null(False),
-            "synonym": synonym.take(stripped),
-        }
+
+class Terms(NamedTuple):
+    """A batch's terms end to end; those of text i lie between `offsets[i]` and `offsets[i + 1]`."""
+
+    offsets: np.ndarray
+    term: pa.Array
+    tag: pa.Array
+    start: np.ndarray
+    listed: np.ndarray
 
 
 class Cutting:
@@ -174,25 +175,23 @@ class Cutting:
         at = np.flatnonzero((tags[:-1] == DIGIT) & (tags[1:] == MEASURE) & ~self._taken[edges[:-2]])
         self._join(self._inside_a_text(Matches(edges[at], edges[at + 2], at)), AMOUNT)
 
-    def terms(self) -> pa.Array:
-        """Each text's terms, as `TERMS_TYPE`."""
+    def terms(self) -> Terms:
+        """The terms as they stand."""
         starts = np.flatnonzero(self.opens[:-1])
+        offsets = np.searchsorted(starts, self._offsets)
         content = np.frombuffer(self._text.encode(), np.uint8)
         first_bytes = np.flatnonzero(content & 0xC0 != 0x80)
         byte_offsets = np.append(first_bytes[starts], len(content))
-        terms = arrays.pack_binary(byte_offsets, content).view(pa.string())
-        first_terms = np.searchsorted(starts, self._offsets)
-        return arrays.pack_structs(
-            first_terms,
-            term=terms,
+        return Terms(
+            offsets,
+            term=arrays.pack_binary(byte_offsets, content).view(pa.string()),
             tag=self._dictionary.tag_names.take(self._tags[starts]),
-            start=(starts - self._offsets[arrays.owners(first_terms)] + 1).astype(np.int32),
+            start=(starts - self._offsets[:-1].repeat(np.diff(offsets)) + 1).astype(np.int32),
             listed=self._listed[starts],
-            **self._dictionary.rules_for(terms),
         )
 
 
-def cut_by_longest_match(dictionary: Dictionary, texts: pa.Array) -> pa.Array:
+def cut_by_longest_match(dictionary: Dictionary, texts: pa.Array) -> Terms:
     """Segment a batch of texts by the rules at the top of this module."""
     cutting = Cutting(texts, dictionary)
     matches = cutting.matches()
@@ -212,19 +211,57 @@ def _possible_openings(text: Column) -> Column:
 
 
 class Segmenter:
-    """Adds the terms of a text column, given the rows of `Lexicon.entries`."""
+    """Segments a column of cleaned text, which is never null, by the rows of `Lexicon.entries`."""
 
     def __init__(
         self,
         entries: DataFrame,
         prepare: Callable[[pa.Table], Dictionary] = Dictionary,
-        cut: Callable[[Dictionary, pa.Array], pa.Array] = cut_by_longest_match,
+        cut: Callable[[Dictionary, pa.Array], Terms] = cut_by_longest_match,
     ):
         self._lookup = Lookup(entries, F.substring("term", 1, 2), prepare)
         self._cut = cut
 
-    def transform(self, frame: DataFrame, cleaned: Column, output: str = "terms") -> DataFrame:
-        """Add the terms of `cleaned`, a text that is never null. End to end they equal it."""
+    def with_terms(
+        self,
+        frame: DataFrame,
+        cleaned: Column,
+        output: str = "terms",
+        dropped_tags: Sequence[str] = DROPPED_TAGS,
+    ) -> DataFrame:
+        """Add all the terms, as `TERMS_TYPE`. End to end they equal the text."""
+        cut = self._cut
+
+        def tagged_terms(dictionary: Dictionary, texts: pa.Array) -> pa.Array:
+            terms = cut(dictionary, texts)
+            verdicts = dictionary.rules.judge(terms.term, terms.tag, dropped_tags)
+            return arrays.pack_structs(
+                **terms._asdict(),
+                stripped=verdicts.stripped.dictionary_decode(),
+                outcome=pa.array(OUTCOMES).take(verdicts.outcomes),
+            )
+
+        return self._lookup.add_column(
+            frame, output, TERMS_TYPE, tagged_terms, cleaned, _possible_openings
+        )
+
+    def with_words(
+        self,
+        frame: DataFrame,
+        cleaned: Column,
+        output: str = "words",
+        dropped_tags: Sequence[str] = DROPPED_TAGS,
+    ) -> DataFrame:
+        """Add the words that the token rules make of the terms, joined by spaces."""
+        cut = self._cut
+
+        def joined_words(dictionary: Dictionary, texts: pa.Array) -> pa.Array:
+            terms = cut(dictionary, texts)
+            verdicts = dictionary.rules.judge(terms.term, terms.tag, dropped_tags)
+            offsets = arrays.offsets_of(verdicts.passed)[terms.offsets]
+            words = verdicts.words.filter(verdicts.passed).dictionary_decode()
+            return pc.binary_join(arrays.pack_lists(offsets, words), " ")
+
         return self._lookup.add_column(
-            frame, output, TERMS_TYPE, self._cut, cleaned, _possible_openings
+            frame, output, StringType(), joined_words, cleaned, _possible_openings
         )

@@ -4,7 +4,8 @@ Longest match cuts `ABC|D` even where `AB|CD` is far likelier, and loses every w
 dictionary lists. This segmenter cuts a text into its most probable words instead. It is fitted in
 three steps, each a scan with an aggregation:
 
-1. Cut the corpus by the dictionary's own frequencies, and collect the Han runs left unexplained.
+1. Cut the corpus by the dictionary's own frequencies, and collect the Han runs left unexplained
+   and the names that were only guessed.
 2. Take as new words the pieces of those runs that stand in many different surroundings (accessor
    variety; Feng et al., 2004), unless they are just two such pieces in a row.
 3. Cut the corpus again with the new words, and add each term's count to its frequency.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from faultsift.functions.cleaning import clean_text
 from faultsift.operators.lexicon import Lexicon
 from faultsift.operators.partitioning import materialize
-from faultsift.operators.segmentation import NAME, USER, Cutting, Dictionary, Segmenter
+from faultsift.operators.segmentation import NAME, USER, Cutting, Dictionary, Segmenter, Terms
 from faultsift.operators.sequences import Matches
 from faultsift.operators.text_audits import unknown_runs
 
@@ -67,7 +68,7 @@ def _cheapest_cover(size: int, spans: Matches, savings: np.ndarray) -> Matches:
     return spans.where(np.array(chosen, np.int64))
 
 
-def cut_by_likelihood(dictionary: _WeightedDictionary, texts: pa.Array) -> pa.Array:
+def cut_by_likelihood(dictionary: _WeightedDictionary, texts: pa.Array) -> Terms:
     """Segment a batch of texts into the words whose probabilities have the highest product."""
     cutting = Cutting(texts, dictionary)
     matches = cutting.matches()
@@ -153,7 +154,7 @@ class StatisticalModel:
         cleaned = materialize(frame.select(clean_text(F.col(text)).alias("cleaned")))
 
         def cut(entries: DataFrame) -> DataFrame:
-            return likelihood_segmenter(entries).transform(cleaned, F.col("cleaned"))
+            return likelihood_segmenter(entries).with_terms(cleaned, F.col("cleaned"))
 
         # The user's terms come without frequencies. They start level with a common general word.
         common = lexicon.base.agg(F.avg("frequency")).first()[0] or 100
@@ -161,7 +162,9 @@ class StatisticalModel:
         floor = F.when(F.col("preferred"), round(10 * common))
         known = materialize(lexicon.entries().withColumn("frequency", F.greatest(frequency, floor)))
 
-        runs = cut(known).select(F.explode(unknown_runs(F.col("terms"))).alias("run"))
+        guessed = F.filter("terms", lambda term: (term["tag"] == "nr") & ~term["listed"])["term"]
+        unexplained = F.concat(unknown_runs(F.col("terms")), guessed)
+        runs = cut(known).select(F.explode(unexplained).alias("run"))
         surnames = known.where("surname").select(F.col("term").alias("initial"))
         is_name = F.col("initial").isNotNull() & (F.length("term") <= 3)
         found = (

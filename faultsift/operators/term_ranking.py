@@ -14,8 +14,7 @@ def _counts_by_label(frame: DataFrame, max_n: int) -> tuple[DataFrame, int]:
     """N-gram counts per label, with the label's `label_rows`; and the number of all rows."""
     labels = LabelIndex.fit(frame)
     class_index = F.col("class_index")
-    indexed = frame.withColumn("class_index", labels.encode(F.col("label")))
-    counts = count_ngrams(indexed, max_n, by=["class_index"]).where(F.col("n") > 0)
+    counts = count_ngrams(frame, max_n, labels.encode(F.col("label"))).where(F.col("n") > 0)
     return counts.select(
         labels.decode(class_index).alias("label"),
         F.get(F.lit(labels.sizes).cast("array<double>"), class_index).alias("label_rows"),

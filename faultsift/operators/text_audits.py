@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsift.functions.cleaning import CLEANING_RULES, lower_text
-from faultsift.functions.token_rules import stripped
+from faultsift.functions.cleaning import CLEANING_RULES, CleaningRule, lower_text
 from faultsift.functions.tokens import NUMBER
 from faultsift.operators.lexicon import DICTIONARY, STOP, SYNONYM, USER_LISTS, WHITELIST
 from faultsift.operators.preprocessing import Preprocessor
@@ -33,7 +32,7 @@ def _rows_holding() -> Column:
 
 
 def cleaning_rule_hits(
-    frame: DataFrame, text: str = "text", rules: Mapping[str, str] = CLEANING_RULES
+    frame: DataFrame, text: str = "text", rules: Sequence[CleaningRule] = CLEANING_RULES
 ) -> DataFrame:
     """What each rule deletes, as (rule, rows_changed, n_matches, chars_removed, rows_emptied)."""
 
@@ -42,17 +41,17 @@ def cleaning_rule_hits(
 
     steps = frame.select(lower_text(F.col(text)).alias("text"))
     results = []
-    for step, (rule, pattern) in enumerate(rules.items()):
+    for step, rule in enumerate(rules):
         matches, before, after = (f"{name}_{step}" for name in ("matches", "before", "after"))
         steps = steps.withColumns(
             {
-                matches: F.size(F.regexp_extract_all("text", F.lit(pattern), 0)),
+                matches: rule.matches(F.col("text")),
                 before: F.length("text"),
-                "text": F.regexp_replace("text", pattern, ""),
+                "text": rule.apply(F.col("text"), F.col("text")),
             }
         ).withColumn(after, F.length("text"))
         result = F.struct(
-            F.lit(rule).alias("rule"),
+            F.lit(rule.name).alias("rule"),
             F.count_if(F.col(matches) > 0).alias("rows_changed"),
             total(F.col(matches)).alias("n_matches"),
             total(F.col(before) - F.col(after)).alias("chars_removed"),
@@ -88,46 +87,45 @@ def person_names(frame: DataFrame, preprocessor: Preprocessor, *key: str) -> Dat
 
 def token_filter_counts(frame: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """What becomes of each part of speech, as (tag, outcome, occurrences, n_terms, n_texts)."""
-
-    def judged(term: Column) -> Column:
-        fate = F.struct(term["tag"].alias("tag"), preprocessor.outcome(term).alias("outcome"))
-        return F.struct(fate.alias("fate"), term["term"].alias("term"))
-
-    first_in_text = ~F.col("item.fate").eqNullSafe(F.col("previous.fate"))
+    # Each text adds a row for each of its terms, and one without a term for each different fate.
+    fates = F.array_distinct(F.arrays_zip(F.col("terms.tag"), F.col("terms.outcome")))
+    rows = F.arrays_zip(
+        F.concat("terms.tag", "fates.tag").alias("tag"),
+        F.concat("terms.outcome", "fates.outcome").alias("outcome"),
+        F.col("terms.term"),
+    )
     return (
-        _explode_sorted(preprocessor.with_terms(frame), F.transform("terms", judged))
-        .groupBy("item.fate.tag", "item.fate.outcome", "item.term")
-        .agg(F.count("*").alias("occurrences"), F.count_if(first_in_text).alias("n_texts"))
+        preprocessor.with_terms(frame)
+        .withColumn("fates", fates)
+        .select(F.inline(rows))
+        .groupBy("tag", "outcome", "term")
+        .count()
         .groupBy("tag", "outcome")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("n_terms"),
-            F.sum("n_texts").alias("n_texts"),
+            F.sum(F.when(F.col("term").isNotNull(), F.col("count"))).alias("occurrences"),
+            F.count("term").alias("n_terms"),
+            F.sum(F.when(F.col("term").isNull(), F.col("count"))).alias("n_texts"),
         )
     )
 
 
 def lexicon_usage(frame: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """How often each word-list entry takes effect, as (lexicon, term, hits, n_texts)."""
-    terms = F.col("terms")
-    passed = F.filter(terms, lambda term: preprocessor.outcome(term).isin("kept", "replaced"))
-    preferred = F.filter(terms, lambda term: term["tag"] == "user")
-    saved = F.filter("passed", lambda term: term["whitelisted"] & (F.length(stripped(term)) == 1))
-    replaced = F.filter("passed", lambda term: term["synonym"].isNotNull())
-    hits_by_list = {
-        STOP: F.filter("preferred", lambda term: term["stop"])["term"],
-        DICTIONARY: F.col("preferred.term"),
-        WHITELIST: F.transform(saved, stripped),
-        SYNONYM: F.transform(replaced, stripped),
+    is_hit = {
+        STOP: lambda term: (term["outcome"] == "stop_word") & (term["tag"] == "user"),
+        DICTIONARY: lambda term: term["tag"] == "user",
+        WHITELIST: lambda term: (F.length(term["stripped"]) == 1)
+        & term["outcome"].isin("kept", "replaced"),
+        SYNONYM: lambda term: term["outcome"] == "replaced",
     }
-    lists = F.map_from_arrays(F.lit(list(hits_by_list)), F.array(*hits_by_list.values()))
-    hits = (
-        preprocessor.with_terms(frame)
-        .select(passed.alias("passed"), preferred.alias("preferred"))
-        .select(F.explode(lists).alias("lexicon", "hits"))
-    )
+    hits = [
+        F.filter("terms", test)["term" if name in (STOP, DICTIONARY) else "stripped"]
+        for name, test in is_hit.items()
+    ]
+    hits_by_list = F.explode(F.map_from_arrays(F.lit(list(is_hit)), F.array(*hits)))
+    lists = preprocessor.with_terms(frame).select(hits_by_list.alias("lexicon", "hits"))
     used = (
-        _explode_sorted(hits, F.col("hits"), "lexicon")
+        _explode_sorted(lists, F.col("hits"), "lexicon")
         .groupBy("lexicon", F.col("item").alias("term"))
         .agg(F.count("*").alias("hits"), _rows_holding().alias("n_texts"))
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultsift.functions.tokens import ngrams
@@ -22,6 +22,10 @@ from faultsift.sources import model_folders
 
 VOCABULARY_SIZE = 262_144
 
+# What the terms of one heap share. Past the alphabetic scripts, 256 characters share an initial.
+_HEAP = ["occurrences", "initial", "n"]
+_ALPHABETS_END = 0x3000
+
 
 class _Vocabulary:
     """Weighted n-grams in searchable form."""
@@ -56,16 +60,23 @@ class TfidfModel:
         terms: At least (feature_index, n, term, idf), one row per term.
         width: The length of the feature vectors; by default, taken from `terms`.
         max_n: The length of the longest n-grams.
+        may_weigh: A cheap condition that holds for every term with a weight.
     """
 
     KIND = "tfidf"
 
-    def __init__(self, terms: DataFrame, width: int | None = None, max_n: int = MAX_N):
+    def __init__(
+        self,
+        terms: DataFrame,
+        width: int | None = None,
+        max_n: int = MAX_N,
+        may_weigh: Column | str = "true",
+    ):
         self.terms = terms
         self._given_width = width
         self._max_n = max_n
         # Terms of weight 0, which are most, keep their index but never reach a task.
-        self._weighted = terms.where(F.col("idf") != 0)
+        self._weighted = terms.where(may_weigh).where(F.col("idf") != 0)
         self._lookup = Lookup(
             self._weighted.select("feature_index", "term", "idf"), F.col("term"), _Vocabulary
         )
@@ -93,7 +104,8 @@ class TfidfModel:
 
     def unweighted(self) -> TfidfModel:
         """The model that gives raw counts for the same vocabulary."""
-        return TfidfModel(self.terms.withColumn("idf", F.lit(1.0)), self.width, self._max_n)
+        terms = materialize(self.terms.withColumn("idf", F.lit(1.0)))
+        return TfidfModel(terms, self.width, self._max_n)
 
     def to_rows(self, frame: DataFrame, features: str = "features") -> DataFrame:
         """Unfold the model's vectors to one row per non-zero `value`, with its term's columns."""
@@ -119,21 +131,19 @@ class TfidfModel:
         return cls(tables["terms"], **settings)
 
 
-def _cut_offs(counts: DataFrame, size: int) -> dict[int, Row]:
-    """For each n, the fewest occurrences among its top `size` terms, and how many terms reach it.
+def _leading_heaps(counts: DataFrame, size: int) -> pa.Table:
+    """The heaps that reach into their n's first `size` places, each with the terms `ahead` of it.
 
-    This works on the number of terms per count, which grows with the square root of the corpus.
+    Every heap takes at least one place, so there are at most `size` of them for each n.
     """
-    commoner = Window.partitionBy("n").orderBy(F.desc("occurrences"))
-    cut_offs = (
-        counts.groupBy("n", "occurrences")
+    in_order = Window.partitionBy("n").orderBy(F.desc("occurrences"), "initial")
+    return (
+        counts.groupBy(*_HEAP)
         .agg(F.count("*").alias("terms"))
-        .withColumn("ahead", F.sum("terms").over(commoner) - F.col("terms"))
+        .withColumn("ahead", F.sum("terms").over(in_order) - F.col("terms"))
         .where(F.col("ahead") < size)
-        .groupBy("n")
-        .agg(F.min("occurrences").alias("occurrences"), F.sum("terms").alias("terms"))
+        .toArrow()
     )
-    return {row.n: row for row in cut_offs.collect()}
 
 
 def fit_tfidf(
@@ -145,29 +155,26 @@ def fit_tfidf(
     """Choose each n's commonest n-grams among the `tokens`, ties by term, and weigh them by idf.
 
     Features are numbered in that order, shorter n-grams first. The model's `terms` also carry
-    `term_index` (the place within their n), `occurrences` and `doc_freq`. The long tail of rare
-    n-grams is counted but never sorted.
+    `term_index` (the place within their n), `occurrences` and `doc_freq`.
+
+    Nothing is sorted as a whole. The terms are tallied in heaps of equal count and like initial,
+    which tells where each heap starts. Only the leading heaps are then sorted, each by itself.
     """
-    counts = materialize(count_ngrams(frame, max_n))
-    found = _cut_offs(counts, vocabulary_size)
-    cut_offs = [found.get(n, Row(occurrences=0, terms=0)) for n in range(max_n + 1)]
-    texts = cut_offs.pop(0).occurrences
-    *starts, width = accumulate((min(c.terms, vocabulary_size) for c in cut_offs), initial=0)
-
-    def for_own_n(values: list[int]) -> Column:
-        return F.get(F.lit(values), F.col("n") - 1)
-
-    contenders = counts.where(F.col("occurrences") >= for_own_n([c.occurrences for c in cut_offs]))
-    ranked = top_k(
-        contenders,
-        ["n"],
-        [F.desc("occurrences"), "term"],
-        vocabulary_size,
-        group_size=max(c.terms for c in cut_offs),
-    )
-    term_index = F.col("rank") - 1
-    terms = ranked.select(
-        (for_own_n(starts) + term_index).alias("feature_index"),
+    code = F.ascii("term")
+    initial = F.when(code < _ALPHABETS_END, code).otherwise(code - code % 256)
+    counts = materialize(count_ngrams(frame, max_n)).withColumn("initial", initial)
+    heaps = _leading_heaps(counts, vocabulary_size)
+    n, sizes = heaps["n"].to_numpy(), heaps["terms"].to_numpy()
+    texts = int(heaps["occurrences"].to_numpy()[n == 0].sum())
+    widths = [min(int(sizes[n == length].sum()), vocabulary_size) for length in range(1, max_n + 1)]
+
+    starts = frame.sparkSession.createDataFrame(heaps.filter(n > 0))
+    contenders = counts.join(broadcast_if_small(starts, len(heaps)), _HEAP)
+    ranked = top_k(contenders, _HEAP, ["term"], vocabulary_size, int(sizes.max(initial=0)))
+    term_index = (F.col("ahead") + F.col("rank") - 1).cast("int")
+    first_index = F.get(F.lit(list(accumulate(widths, initial=0))), F.col("n") - 1)
+    terms = ranked.where(term_index < vocabulary_size).select(
+        (first_index + term_index).alias("feature_index"),
         "n",
         "term",
         idf(F.col("doc_freq"), texts, min_doc_freq).alias("idf"),
@@ -175,7 +182,7 @@ def fit_tfidf(
         "occurrences",
         "doc_freq",
     )
-    return TfidfModel(materialize(terms), width, max_n)
+    return TfidfModel(terms, sum(widths), max_n, F.col("occurrences") >= min_doc_freq)
 
 
 def fit_word_counts(frame: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> TfidfModel:

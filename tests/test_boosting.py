@@ -109,11 +109,11 @@ def test_trees_equal_the_brute_force_ones(examples, exact_set, configure, task_v
     np.testing.assert_allclose(margins_of(classifier, examples), margins, atol=1e-9)
 
 
-def test_shortlists_save_passes_and_keep_every_leaf_exact(spark, configure, monkeypatch):
+def test_chains_save_passes_and_keep_every_leaf_exact(spark, configure, monkeypatch):
     values = np.eye(90).repeat(8, axis=0)
     classes = (np.arange(90) % 2).repeat(8)
     examples = as_examples(spark, values, classes)
-    settings = replace(EXACT, rounds=1, max_depth=300, shortlist=16)
+    settings = replace(EXACT, rounds=1, max_depth=300, chain_length=16)
     training_set = binned(examples, settings)
     configure(TASK_VALUES_SETTING, 0)
     passes, scan = [], TreeGrowth._scan

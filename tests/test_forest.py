@@ -46,6 +46,6 @@ def test_binned_rows_pass_the_same_cuts_as_their_values():
     cuts = Cuts.of(np.array([0, 0, 0, 2, 3, 3]), np.array([-1.0, 0.0, 2.0, 1.0, 0.5, 2.5]))
     matrix = np.random.default_rng(1).integers(-3, 4, (200, 5)).astype(float)
     offsets, listed = arrays.unpack_lists(cuts.bin(sparse(matrix)))
-    restored = cuts.unbin(offsets, listed.to_numpy()).dense(np.arange(5), -np.inf)
+    restored = cuts.unbin(offsets, listed.to_numpy(), cuts.features).dense(np.arange(5), -np.inf)
     passes = matrix[:, cuts.features] >= cuts.thresholds
     assert ((restored[:, cuts.features] >= cuts.thresholds) == passes).all()

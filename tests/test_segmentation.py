@@ -72,7 +72,7 @@ def test_random_texts_match_the_brute_force_segmenter(spark, either_way):
         surname=surnames,
     )
     texts = [random_text(14) for _ in range(3000)]
-    found = Segmenter(words.entries()).transform(text_frame(spark, texts), F.col("text"))
+    found = Segmenter(words.entries()).with_terms(text_frame(spark, texts), F.col("text"))
     for text, terms in zip(texts, column(found, "terms")):
         expected = brute_force.segment(text, preferred, general, surnames)
         assert [(term.term, term.tag) for term in terms] == expected, text
