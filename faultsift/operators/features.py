@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, IDFModel, VectorAssembler, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsift.operators.tfidf import TfidfModel
 from faultsift.operators.word_vectors import WordVectors
-from faultsift.sources import model_folders
+from faultsift.sources import model_folders, storage
 
 FeatureModel = TfidfModel | WordVectors
 
@@ -22,8 +25,34 @@ def feature_mode(name: str) -> str:
     return name.lower()
 
 
+def from_stock_pipeline(spark: SparkSession, pipeline: PipelineModel) -> FeatureModel:
+    """Take over the features of a fitted MLlib pipeline, so that it need not be fitted again.
+
+    It must end in `Word2Vec`, or in one or several assembled blocks of `CountVectorizer` and `IDF`.
+    Its stages for splitting and stop words are not used; the caller's tokenizer does their work.
+    """
+    last = pipeline.stages[-1]
+    if isinstance(last, Word2VecModel):
+        return WordVectors.from_stock_model(last)
+    makers = {stage.getOutputCol(): stage for stage in pipeline.stages}
+    blocks = last.getInputCols() if isinstance(last, VectorAssembler) else [last.getOutputCol()]
+    terms, weights = [], []
+    for block in blocks:
+        idf = makers.get(block)
+        counts = makers.get(idf.getInputCol()) if isinstance(idf, IDFModel) else None
+        if not isinstance(counts, CountVectorizerModel) or counts.getBinary():
+            raise ValueError(f"Column {block} of the pipeline is not term counts times IDF")
+        terms += counts.vocabulary
+        weights += idf.idf.toArray().tolist()
+    lengths = [term.count(" ") + 1 for term in terms]
+    table = pa.table({"feature_index": range(len(terms)), "n": lengths, "term": terms, "idf": weights})
+    return TfidfModel(spark.createDataFrame(table), len(terms), max(lengths))
+
+
 def load_feature_model(spark: SparkSession, path: str) -> FeatureModel:
-    """Load a saved feature model of either kind."""
+    """Load a saved feature model of either kind, or a saved MLlib pipeline that amounts to one."""
+    if storage.exists(spark, f"{path}/stages"):
+        return from_stock_pipeline(spark, PipelineModel.load(path))
     kind = model_folders.model_kind(spark, path)
     if kind not in _MODELS:
         raise ValueError(f"{path} holds a {kind} model, not a feature model")

@@ -31,7 +31,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A table with enough files or splits of its own is left alone, so a large one is not shuffled.
     """
     cores = parallelism(scan.sparkSession)
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores)
 

@@ -99,10 +99,9 @@ def fit_word_vectors(
             math.ceil(token_count / _MAX_PARTITION_TOKENS),
         ),
     ).fit(texts)
-    vectors = model.getVectors().select(
-        F.col("word").alias("term"), vector_to_array("vector", "float32").alias("vector")
-    )
+    trained = WordVectors.from_stock_model(model)
+    vectors = trained.vectors
     if trained_from > min_count:
         rare = counts.where(F.col("occurrences") < trained_from)
-        vectors = vectors.union(_from_contexts(texts, rare, WordVectors(vectors, size), window, seed))
+        vectors = vectors.union(_from_contexts(texts, rare, trained, window, seed))
     return WordVectors(counts.join(vectors, "term"), size)

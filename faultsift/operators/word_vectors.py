@@ -7,6 +7,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Word2VecModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,13 @@ class WordVectors:
         self.vectors = vectors
         self._given_width = width
 
+    @classmethod
+    def from_stock_model(cls, model: Word2VecModel) -> WordVectors:
+        """The vectors of a fitted MLlib model."""
+        vector = vector_to_array("vector", "float32").alias("vector")
+        vectors = model.getVectors().select(F.col("word").alias("term"), vector)
+        return cls(vectors, model.getVectorSize())
+
     @cached_property
     def width(self) -> int:
         """The length of the vectors."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultsift.operators.lookup import broadcast_if_small
 from faultsift.operators.monitoring import latest_revisions, month_of
-from faultsift.operators.partitioning import materialize
+from faultsift.operators.partitioning import materialize, spread
 from faultsift.operators.scoring import Scorer
 from faultsift.sources.batch_table import BatchTable
 
@@ -63,8 +63,10 @@ class CurrentPredictions:
             .groupBy(report_id)
             .agg(F.max("revision").alias("stored"))
         )
-        changed = offered.join(broadcast_if_small(stored, count), "report_id", "left").where(
-            F.col("stored").isNull() | (F.col("stored") < F.col("revision"))
+        changed = (
+            spread(offered)
+            .join(broadcast_if_small(stored, count), "report_id", "left")
+            .where(F.col("stored").isNull() | (F.col("stored") < F.col("revision")))
         )
         loaded_on = F.lit(load).cast("date")
         self._table.append(

@@ -205,6 +205,17 @@ def test_losses_fall(spark, tables):
     assert 1 - last.watch_error >= commonest_share(tables, "call_transcripts") + 0.2
 
 
+@pytest.mark.slow
+def test_early_stopping_ends_two_steps_after_the_lowest_loss(spark, tables):
+    rows = sorted(training.boost_early_stopping(spark, tables).collect())
+    assert len(rows) < 50 and np.argmin([row.watch_loss for row in rows]) == len(rows) - 3
+
+
+@pytest.mark.slow
+def test_ml_stages_learn(spark, tables):
+    assert_learned(training.train_with_ml_stages(spark, tables).collect(), "predicted_label", 0.3)
+
+
 @pytest.mark.slow
 def test_grid_search(spark, tables):
     rows = training.grid_search(spark, tables).collect()
