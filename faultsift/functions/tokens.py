@@ -40,7 +40,9 @@ def ngrams(tokens: Column, n: int, separator: str = " ") -> Column:
     count = F.greatest(F.size(tokens) - (n - 1), F.lit(0))
     places = [str(place) for place in range(n)]
     windows = F.arrays_zip(*(F.slice(tokens, place + 1, count) for place in range(n)))
-    return F.transform(windows, lambda window: F.concat_ws(separator, *map(window.getField, places)))
+    return F.transform(
+        windows, lambda window: F.concat_ws(separator, *map(window.getField, places))
+    )
 
 
 def holds_ngram(tokens: Column, ngram: Column) -> Column:

@@ -71,7 +71,9 @@ class TreeClassifier:
     @cached_property
     def _outline(self) -> list[Row]:
         """One short row per tree, that is, rounds times classes of them."""
-        sizes = self.trees.select("round_no", "class_index", "label", F.size("nodes").alias("nodes"))
+        sizes = self.trees.select(
+            "round_no", "class_index", "label", F.size("nodes").alias("nodes")
+        )
         outline = sorted(sizes.collect())
         if not outline:
             raise ValueError("The classifier has no trees")

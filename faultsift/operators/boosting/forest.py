@@ -121,7 +121,9 @@ class Forest:
         sums = []
         for _, leaves in self.walk(rows):
             cells = np.arange(len(leaves))[:, None] * group_count + groups
-            sums.append(np.bincount(cells.ravel(), values[leaves.ravel()], len(leaves) * group_count))
+            sums.append(
+                np.bincount(cells.ravel(), values[leaves.ravel()], len(leaves) * group_count)
+            )
         return np.concatenate(sums).reshape(-1, group_count)
 
     def _leave_trunks(
@@ -135,7 +137,9 @@ class Forest:
         tests = self._trunk_tests[columns]
         nodes = self._trunks[arrays.ranges(self._trunk_starts[columns], tests)]
         thresholds = self._threshold[nodes]
-        turns_off = np.flatnonzero((values.repeat(tests) < thresholds) != (self._absent < thresholds))
+        turns_off = np.flatnonzero(
+            (values.repeat(tests) < thresholds) != (self._absent < thresholds)
+        )
         nodes = nodes[turns_off]
         pairs = owners.repeat(tests)[turns_off] * len(self.roots) + self.tree[nodes]
         first = np.tile(self.depth[self._trunk_ends] << 32 | self._trunk_ends, height)

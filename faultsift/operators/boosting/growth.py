@@ -159,7 +159,8 @@ class TreeGrowth:
         rule, _ = self._frontier.rule_and_depth(at)
         for leaf, size in max_sizes.items():
             if leaf > 0 and rule.may_split(subtree["cover"][leaf], subtree["depth"][leaf]):
-                (self._small if size <= self._task_values else self._maybe_large).append(placed[leaf])
+                queue = self._small if size <= self._task_values else self._maybe_large
+                queue.append(placed[leaf])
 
     def _heaviest_first(self, nodes: list[OpenNode]) -> Frontier:
         """In this order, dealing the nodes out in turn evens the tasks out."""

@@ -73,7 +73,9 @@ class Cuts:
         values = np.concatenate([values[other], rows.dense(signed).ravel()])
 
         # Complex numbers sort by their real part, then by their imaginary part.
-        reached = np.searchsorted(self.features + 1j * self.thresholds, columns + 1j * values, "right")
+        reached = np.searchsorted(
+            self.features + 1j * self.thresholds, columns + 1j * values, "right"
+        )
         found = np.append(-1, self.features)[reached] == columns
         pairs = np.sort(owners[found] << 32 | (reached[found] - 1))
         offsets = np.searchsorted(pairs >> 32, np.arange(rows.height + 1))
@@ -83,7 +85,9 @@ class Cuts:
         """Values of some features that pass the same cuts, if absent means minus infinity."""
         found = np.flatnonzero(np.isin(self.features, features)[listed])
         listed = listed[found]
-        return SparseRows(found.searchsorted(offsets), self.features[listed], self.thresholds[listed])
+        return SparseRows(
+            found.searchsorted(offsets), self.features[listed], self.thresholds[listed]
+        )
 
 
 def _count_values(vectors: DataFrame) -> DataFrame:
@@ -174,11 +178,12 @@ class TrainingSet:
         spark = examples.sparkSession
         ship_package(spark)
         class_index = labels.encode(F.col(label))
+        watched = draws.uniform(key, "watch", settings.seed) < settings.watch_share
         examples = materialize(
             examples.where(class_index.isNotNull()).select(
                 class_index.alias("label"),
                 F.xxhash64(F.lit(f"{settings.seed}:sample"), key).alias("draw"),
-                (draws.uniform(key, "watch", settings.seed) < settings.watch_share).alias("watched"),
+                watched.alias("watched"),
                 (F.lit(False) if held_out is None else held_out).alias("held_out"),
                 "features",
             )

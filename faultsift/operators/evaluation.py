@@ -43,7 +43,9 @@ def accuracy_by(scored: DataFrame, *groups: Column | str) -> DataFrame:
 
 def count_correct(scored: DataFrame, *predicted: str) -> tuple[int, list[int]]:
     """The number of rows, and how many of them each column of predicted labels gets right."""
-    rows, *correct = scored.agg(F.count("*"), *(F.count_if(_is_right(p)) for p in predicted)).first()
+    rows, *correct = scored.agg(
+        F.count("*"), *(F.count_if(_is_right(p)) for p in predicted)
+    ).first()
     if rows == 0:
         raise ValueError("There is no labelled row to measure accuracy on")
     return rows, correct
@@ -58,9 +60,11 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
 
 def class_metrics(scored: DataFrame, labels: LabelIndex) -> DataFrame:
     """Precision, recall and F1 for every label that the classifier knows or a row carries."""
+    # Each row counts once for the label that it carries, and once for the label that it got.
     mentions = scored.selectExpr(
-        """stack(2, label, true, false, label = predicted_label, predicted_label, false, true, false)
-        AS (label, n_true, n_predicted, n_correct)"""
+        """stack(2, label, true, false, label = predicted_label,
+                    predicted_label, false, true, false)
+           AS (label, n_true, n_predicted, n_correct)"""
     )
     known = _label_table(scored, labels).select("label")
     true, predicted, correct = F.col("n_true"), F.col("n_predicted"), F.col("n_correct")

@@ -45,7 +45,9 @@ def from_stock_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Feature
         terms += counts.vocabulary
         weights += idf.idf.toArray().tolist()
     lengths = [term.count(" ") + 1 for term in terms]
-    table = pa.table({"feature_index": range(len(terms)), "n": lengths, "term": terms, "idf": weights})
+    table = pa.table(
+        {"feature_index": range(len(terms)), "n": lengths, "term": terms, "idf": weights}
+    )
     return TfidfModel(spark.createDataFrame(table), len(terms), max(lengths))
 
 

@@ -61,7 +61,9 @@ def repeat_faults(reports: DataFrame, scorer: Scorer) -> DataFrame:
         "report_id", "revision", "account_id", "received_at", "predicted_label"
     )
     latest = materialize(latest_revisions(scored).where(F.col("account_id").isNotNull()))
-    linked = number_in_order(latest, ["account_id", "predicted_label"], ["received_at", "report_id"])
+    linked = number_in_order(
+        latest, ["account_id", "predicted_label"], ["received_at", "report_id"]
+    )
     gap = F.col("received_at") - F.col("previous.received_at")
     return linked.select(
         "report_id",

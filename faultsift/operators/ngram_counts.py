@@ -28,7 +28,9 @@ _COUNTS = "class_index int, n int, term string, occurrences bigint, doc_freq big
 def _count_batches(max_n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each batch's n-grams as numbers, and spell out only the distinct ones."""
 
-    def counts(classes: np.ndarray, n: int, terms: pa.Array, *tallies: np.ndarray) -> pa.RecordBatch:
+    def counts(
+        classes: np.ndarray, n: int, terms: pa.Array, *tallies: np.ndarray
+    ) -> pa.RecordBatch:
         columns = [classes.astype(np.int32), np.full(len(classes), n, np.int32), terms, *tallies]
         return pa.record_batch(columns, ["class_index", "n", "term", "occurrences", "doc_freq"])
 
@@ -65,7 +67,9 @@ def count_ngrams(
     ship_package(frame.sparkSession)
     keys = ["n", "term"] if class_index is None else ["class_index", "n", "term"]
     return (
-        frame.select((F.lit(0) if class_index is None else class_index).alias("class_index"), "tokens")
+        frame.select(
+            (F.lit(0) if class_index is None else class_index).alias("class_index"), "tokens"
+        )
         .mapInArrow(partial(_count_batches, max_n), _COUNTS)
         .groupBy(*keys)
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("doc_freq").alias("doc_freq"))
@@ -108,7 +112,9 @@ def estimate_distinct(frame: DataFrame, max_n: int = MAX_N) -> DataFrame:
             ),
         )
     )
-    lengths = frame.sparkSession.range(1, max_n + 1, 1, 1).select(F.col("id").cast("int").alias("n"))
+    lengths = frame.sparkSession.range(1, max_n + 1, 1, 1).select(
+        F.col("id").cast("int").alias("n")
+    )
     return lengths.join(found, "n", "left").fillna(0)
 
 

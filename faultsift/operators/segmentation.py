@@ -67,7 +67,7 @@ def _leftmost_longest(spans: Matches) -> Matches:
     longest = np.full(spans.starts.max(initial=0) + 1, -1)
     np.maximum.at(longest, spans.starts, np.arange(len(spans.starts)))
     spans = spans.where(longest[longest >= 0])
-    # A span that no earlier one reaches into is chosen, and so is the first span after a chosen one.
+    # Chosen are the spans that no earlier one reaches into, and the first span after a chosen one.
     chosen = np.ones(len(spans.starts) + 1, bool)
     chosen[1:-1] = spans.starts[1:] >= np.maximum.accumulate(spans.ends)[:-1]
     latest = np.flatnonzero(chosen[:-1] & ~chosen[1:])
@@ -84,7 +84,9 @@ class Dictionary:
     def __init__(self, entries: pa.Table):
         self.index = SequenceIndex(*_code_points(entries["term"].combine_chunks())[:2])
         tags = entries["tag"].combine_chunks()
-        self.tag_names = pa.concat_arrays([pa.array(OWN_TAGS, tags.type), tags.drop_null()]).unique()
+        self.tag_names = pa.concat_arrays(
+            [pa.array(OWN_TAGS, tags.type), tags.drop_null()]
+        ).unique()
         self.tags = arrays.positions_in(tags, self.tag_names)
         self.preferred = entries["preferred"].to_numpy()
         self.surname = entries["surname"].to_numpy()

@@ -193,7 +193,9 @@ class StatisticalModel:
             materialize(
                 extended.join(counts, "term", "left")
                 .where(~F.col("is_new") | (count >= min_variety))
-                .withColumn("frequency", F.when(F.col("is_new"), count).otherwise(frequency + count))
+                .withColumn(
+                    "frequency", F.when(F.col("is_new"), count).otherwise(frequency + count)
+                )
                 .drop("count")
             )
         )

@@ -62,7 +62,7 @@ def cleaning_rule_hits(
 
 
 def amounts(frame: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    """The numbers, bare or with a measure word, as (term, number, measure, occurrences, n_texts)."""
+    """The numbers and amounts, as (term, number, measure, occurrences, n_texts)."""
     found = F.filter("terms", lambda term: term["tag"].isin("m", "mq") & ~term["listed"])["term"]
     number = F.regexp_extract("term", f"^{NUMBER}", 0)
     measure = F.nullif(F.substr("term", F.length(number) + 1), F.lit(""))

@@ -53,7 +53,9 @@ class CurrentPredictions:
             latest_revisions(reports.select("report_id", "revision", "account_id", "text"))
         )
         report_id = F.col("report_id")
-        count, lowest, highest = offered.agg(F.count("*"), F.min(report_id), F.max(report_id)).first()
+        count, lowest, highest = offered.agg(
+            F.count("*"), F.min(report_id), F.max(report_id)
+        ).first()
         if count == 0:
             return
         stored = (

@@ -38,7 +38,8 @@ def cleaned(text: str) -> str:
 
 def source(rows: str) -> str:
     """`docs`: the given rows, each under a number `doc`."""
-    return f"WITH RECURSIVE docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, * FROM ({rows}))"
+    return f"""WITH RECURSIVE
+    docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, * FROM ({rows}))"""
 
 
 def _leftmost_longest(name: str, spans: str) -> str:
@@ -57,7 +58,7 @@ def _leftmost_longest(name: str, spans: str) -> str:
         UNION
         SELECT doc, coalesce(stop, pos + 1) FROM {name}_visited
         JOIN atoms USING (doc, pos) LEFT JOIN {name}_longest USING (doc, pos)),
-    {name} AS MATERIALIZED (SELECT * FROM {name}_longest SEMI JOIN {name}_visited USING (doc, pos))"""
+    {name} AS MATERIALIZED (FROM {name}_longest SEMI JOIN {name}_visited USING (doc, pos))"""
 
 
 def _outside(spans: str, taken: str) -> str:
@@ -73,7 +74,8 @@ def terms(lines: str = "lexicon_lines") -> str:
     """`terms` (doc, pos, term, tag, listed) and `judged`, which adds stripped, synonym, outcome."""
     return rf"""
     entries AS (SELECT * FROM {lines} WHERE line <> ''),
-    preferred AS (SELECT DISTINCT line AS term FROM entries WHERE lexicon IN ('stop', 'dictionary')),
+    preferred AS (
+        SELECT DISTINCT line AS term FROM entries WHERE lexicon IN ('stop', 'dictionary')),
     prefixes AS MATERIALIZED (
         SELECT DISTINCT left(term, unnest(range(1, length(term) + 1))) AS term
         FROM (SELECT term FROM preferred UNION SELECT term FROM base_lexicon)),
@@ -91,7 +93,8 @@ def terms(lines: str = "lexicon_lines") -> str:
         SELECT s.doc, s.pos, stop + 1, term || atom
         FROM spans s JOIN atoms a ON a.doc = s.doc AND a.pos = stop
         WHERE term || atom IN (FROM prefixes)),
-    {_leftmost_longest("own", "SELECT *, 'user' AS tag FROM spans SEMI JOIN preferred USING (term)")},
+    own_spans AS (SELECT *, 'user' AS tag FROM spans SEMI JOIN preferred USING (term)),
+    {_leftmost_longest("own", "FROM own_spans")},
     general_spans AS (SELECT spans.*, tag FROM spans JOIN base_lexicon USING (term)),
     {_leftmost_longest("general", _outside("general_spans", "own"))},
     matched AS (FROM own UNION ALL FROM general),
@@ -130,7 +133,8 @@ def terms(lines: str = "lexicon_lines") -> str:
              AND stripped NOT IN (SELECT line FROM entries WHERE lexicon = 'whitelist')
             THEN 'too_short'
             WHEN synonym IS NOT NULL THEN 'replaced' ELSE 'kept' END AS outcome
-        FROM (SELECT *, regexp_replace(term, '^[\x00- ]+|[\x00- ]+$', '', 'g') AS stripped FROM terms)
+        FROM (SELECT *, regexp_replace(term, '^[\x00- ]+|[\x00- ]+$', '', 'g') AS stripped
+              FROM terms)
         LEFT JOIN synonyms USING (stripped)),
     words AS (
         SELECT doc, coalesce(string_agg(coalesce(synonym, stripped), ' ' ORDER BY pos), '') AS words
@@ -174,7 +178,8 @@ VOCABULARY = """
         FROM grams GROUP BY n, term),
     vocabulary AS (
         SELECT *, (row_number() OVER (ORDER BY n, term_index) - 1)::INT AS feature_index
-        FROM (SELECT *, (row_number() OVER (PARTITION BY n ORDER BY occurrences DESC, term) - 1)::INT
+        FROM (SELECT *,
+                     (row_number() OVER (PARTITION BY n ORDER BY occurrences DESC, term) - 1)::INT
                         AS term_index FROM gram_counts)
         WHERE term_index < 262144)"""
 
@@ -195,7 +200,7 @@ SAVED_FEATURES = {
 
 
 def scored(mode: str = "tfidf") -> str:
-    """`<mode>_steps` through the trees, `<mode>_classes`, and `<mode>_scored`: docs with results."""
+    """`<mode>_steps` through the trees, `<mode>_classes`, and the docs as `<mode>_scored`."""
     return f"""
     {SAVED_FEATURES[mode]},
     {mode}_nodes AS MATERIALIZED (

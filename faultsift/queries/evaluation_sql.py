@@ -4,7 +4,8 @@ from faultsift.queries.desk_sql import CALLS, scored, scored_calls
 
 _BOTH = f"""{scored_calls()}, {scored("word2vec")},
     compared AS (
-        SELECT a.label, a.predicted_label = a.label AS tfidf, b.predicted_label = a.label AS word2vec,
+        SELECT a.label, a.predicted_label = a.label AS tfidf,
+               b.predicted_label = a.label AS word2vec,
                a.predicted_label = b.predicted_label AS agree
         FROM tfidf_scored a JOIN word2vec_scored b USING (doc))"""
 
@@ -82,7 +83,8 @@ CONFIDENT_MISTAKES = f"""{scored_calls()}
     FROM tfidf_scored WHERE label <> predicted_label QUALIFY rank <= 20"""
 
 PREDICT_TOP_LABELS = f"""{scored_calls("FROM call_transcripts", "word2vec")}
-    SELECT call_id, row_number() OVER (PARTITION BY doc ORDER BY margin DESC, class_index)::INT AS rank,
+    SELECT call_id,
+           row_number() OVER (PARTITION BY doc ORDER BY margin DESC, class_index)::INT AS rank,
            class_index, class AS predicted_label, probability
     FROM word2vec_classes JOIN docs USING (doc) QUALIFY rank <= 3"""
 
@@ -102,8 +104,8 @@ EXPLAIN_PREDICTIONS = f"""{scored_calls(CALLS)},
         JOIN tfidf_nodes there ON there.tree_id = s.tree_id AND there.node = s.node
         WHERE here.class = predicted_label GROUP BY ALL)
     SELECT call_id,
-           row_number() OVER (PARTITION BY doc ORDER BY round(contribution, 9) DESC, feature_index)::INT
-               AS rank,
+           row_number() OVER (PARTITION BY doc
+                              ORDER BY round(contribution, 9) DESC, feature_index)::INT AS rank,
            predicted_label, term, occurrences IS NOT NULL AS present, contribution
     FROM credits JOIN model_terms USING (feature_index) LEFT JOIN grams USING (doc, term)
     WHERE contribution > 0 QUALIFY rank <= 3"""

@@ -50,18 +50,20 @@ TFIDF_FIT_SAVE_APPLY = f"""
     JOIN ({source("FROM tickets WHERE text IS NOT NULL")}, {raw_tokens()}, {VOCABULARY}
           SELECT term, feature_index, idf FROM vocabulary WHERE idf <> 0) USING (term)"""
 
-EMBED_DOCUMENTS = f"""{source("FROM call_transcripts")}, {SPACED_TOKENS}, {SAVED_FEATURES["word2vec"]}
+EMBED_DOCUMENTS = f"""
+    {source("FROM call_transcripts")}, {SPACED_TOKENS}, {SAVED_FEATURES["word2vec"]}
     SELECT call_id, len(tokens)::INT AS n_tokens, coalesce(known, 0)::INT AS n_known,
            coalesce(mean, [0::DOUBLE FOR i IN range(32)]) AS vector
     FROM docs JOIN token_lists USING (doc)
-    LEFT JOIN (SELECT doc, count(*) AS known FROM tokens JOIN word_vectors USING (term) GROUP BY doc)
-        USING (doc)
+    LEFT JOIN (SELECT doc, count(*) AS known FROM tokens JOIN word_vectors USING (term)
+               GROUP BY doc) USING (doc)
     LEFT JOIN (SELECT doc, list(value ORDER BY feature) AS mean FROM word2vec_features GROUP BY doc)
         USING (doc)"""
 
 TOP_TERMS_PER_LABEL = f"""{_LABELLED_VOCABULARY}, {_CELLS}
     SELECT label,
-           row_number() OVER (PARTITION BY label ORDER BY round(mean_tfidf, 9) DESC, term)::INT AS rank,
+           row_number() OVER (PARTITION BY label ORDER BY round(mean_tfidf, 9) DESC, term)::INT
+               AS rank,
            term, mean_tfidf
     FROM (SELECT *, occurrences * idf / label_rows AS mean_tfidf FROM cells)
     WHERE mean_tfidf > 0 QUALIFY rank <= 20"""

@@ -25,9 +25,8 @@ def repeat_faults(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month's text the feature models know, to tell when to retrain."""
     desk = Desk(spark, folder)
-    return monitoring.vocabulary_coverage(
-        desk.texts("fault_reports"), desk.preprocessor, desk.features(TFIDF), desk.features(WORD2VEC)
-    )
+    models = desk.features(TFIDF), desk.features(WORD2VEC)
+    return monitoring.vocabulary_coverage(desk.texts("fault_reports"), desk.preprocessor, *models)
 
 
 def lexicon_change_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ from faultsift.queries.desk_sql import (
 
 FAULT_TRENDS = f"""{scored_reports(LATEST_REPORTS)}
     SELECT product, date_trunc('week', sent_at)::DATE AS week, predicted_label,
-           count(*) AS n_reports, n_reports / sum(n_reports) OVER (PARTITION BY product, week) AS share,
+           count(*) AS n_reports,
+           n_reports / sum(n_reports) OVER (PARTITION BY product, week) AS share,
            avg(confidence) AS mean_confidence
     FROM tfidf_scored GROUP BY product, week, predicted_label"""
 

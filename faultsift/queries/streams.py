@@ -20,7 +20,9 @@ DELIVERIES = 3
 
 def _replay(desk: Desk, start: Callable[..., StreamingQuery], *names: str) -> None:
     """Run `start(schedule, *streams)` after each delivery of the named tables."""
-    replays = {name: Replay(desk.texts(name), f"{desk.output}/{name}", DELIVERIES) for name in names}
+    replays = {
+        name: Replay(desk.texts(name), f"{desk.output}/{name}", DELIVERIES) for name in names
+    }
     streams = [read_arrivals(desk.spark, replay.inbox, name) for name, replay in replays.items()]
     for delivery in range(DELIVERIES):
         for replay in replays.values():

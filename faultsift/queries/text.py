@@ -79,7 +79,9 @@ def preprocess_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def attach_words(spark: SparkSession, folder: str) -> DataFrame:
     """Write a copy of the fault reports with each row's words beside its own columns."""
     desk = Desk(spark, folder)
-    return tables.write_table(desk.preprocessor.with_words(desk.texts("fault_reports")), desk.output)
+    return tables.write_table(
+        desk.preprocessor.with_words(desk.texts("fault_reports")), desk.output
+    )
 
 
 def feature_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,8 @@ MERGE_QUANTIFIERS = f"""{_NOTE_TERMS}
 
 RECOGNIZE_NAMES = f"""{_TICKET_TERMS}
     SELECT ticket_id,
-           (sum(length(term)) OVER (PARTITION BY doc ORDER BY pos) - length(term) + 1)::INT AS start,
+           (sum(length(term)) OVER (PARTITION BY doc ORDER BY pos) - length(term) + 1)::INT
+               AS start,
            term AS name, if(listed, 'lexicon', 'surname') AS source
     FROM docs JOIN terms USING (doc) QUALIFY tag = 'nr'"""
 

@@ -51,7 +51,10 @@ class BatchTable:
         """The latest snapshot, if there is one, and the batches after it."""
         snapshot = self._numbers(_SNAPSHOT)[-1:]
         batches = [number for number in self._numbers(_BATCH) if number > max(snapshot, default=-1)]
-        return [self._path(_SNAPSHOT, n) for n in snapshot], [self._path(_BATCH, n) for n in batches]
+        return (
+            [self._path(_SNAPSHOT, number) for number in snapshot],
+            [self._path(_BATCH, number) for number in batches],
+        )
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is stored."""

@@ -98,7 +98,9 @@ class FaultCounts:
                 .agg(F.count("*").alias("n_reports"), F.sum("confidence").alias("confidence_sum"))
             )
 
-        return schedule.start_appending(first_deliveries(originals, "report_id"), self._table, count)
+        return schedule.start_appending(
+            first_deliveries(originals, "report_id"), self._table, count
+        )
 
     def read(self) -> DataFrame:
         """The counts as (day, predicted_label, n_reports, mean_confidence)."""
@@ -162,5 +164,5 @@ class ConfirmedAccuracy:
         return schedule.start_appending(matches, self._table, count)
 
     def read(self) -> DataFrame:
-        """Accuracy by the week in which the report came, as (week, n_tickets, n_correct, accuracy)."""
+        """Accuracy by week of receipt, as (week, n_tickets, n_correct, accuracy)."""
         return self._table.read().withColumn("accuracy", F.col("n_correct") / F.col("n_tickets"))

@@ -58,7 +58,9 @@ def fault_texts(spark: SparkSession, count: int = 300) -> DataFrame:
     rows = [(None, "power"), ("硬盘坏道", None), ("", "power")]
     for label in draw.choices(list(FAULT_WORDS), weights=[3, 2, 1.5], k=count):
         rows.append(("的".join(draw.choices(FAULT_WORDS[label], k=8)) + " 12:30", label))
-    return frame(spark, [(n, *row) for n, row in enumerate(rows)], "id int, text string, label string")
+    return frame(
+        spark, [(n, *row) for n, row in enumerate(rows)], "id int, text string, label string"
+    )
 
 
 def fault_word_files(folder: Path) -> WordListFiles:

@@ -18,7 +18,11 @@ from faultsift.operators.boosting import (
 )
 from faultsift.operators.boosting.booster import Round, classifier_of
 from faultsift.operators.boosting.growth import TreeGrowth
-from faultsift.operators.boosting.inspection import feature_importance, list_nodes, top_contributions
+from faultsift.operators.boosting.inspection import (
+    feature_importance,
+    list_nodes,
+    top_contributions,
+)
 from faultsift.operators.boosting.resuming import fit_resumably
 from faultsift.operators.boosting.training_set import TASK_VALUES_SETTING, find_cuts
 from faultsift.operators.labels import LabelIndex
@@ -152,7 +156,9 @@ def test_running_margins_survive_lost_caches_and_equal_the_model(spark, examples
     losses = np.log(np.exp(margins).sum(axis=1)) - margins[np.arange(len(CLASSES)), CLASSES]
     fits = progress.fitted, progress.watched
     assert sum(fit.rows * fit.loss for fit in fits) == pytest.approx(losses.sum())
-    assert sum(f.rows * f.error for f in fits) == pytest.approx((margins.argmax(1) != CLASSES).sum())
+    assert sum(f.rows * f.error for f in fits) == pytest.approx(
+        (margins.argmax(1) != CLASSES).sum()
+    )
 
 
 def test_neither_layout_nor_watched_rows_shape_the_trees(examples, random_model):
@@ -191,7 +197,9 @@ def test_shared_runs_score_candidates_as_runs_of_their_own_would(examples, monke
 
     monkeypatch.setattr(tuning, "_MAX_SIZE_TO_REFIT_ALONG", 0)
     refitted = tuning.grid_search(training_set, [search.best]).classifier
-    np.testing.assert_allclose(margins_of(search.classifier, examples), margins_of(refitted, examples))
+    np.testing.assert_allclose(
+        margins_of(search.classifier, examples), margins_of(refitted, examples)
+    )
 
 
 def test_a_saved_model_scores_alike_in_several_portions(

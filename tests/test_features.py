@@ -40,7 +40,9 @@ def test_tfidf_equals_the_stock_stages(spark, configure, tmp_path, broadcast_row
     for n in (1, 2, 3):
         grams = NGram(n=n, inputCol="tokens", outputCol="grams").transform(rows)
         vocabulary = [row.term for row in terms if row.n == n]
-        counts = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "counts").transform(grams)
+        counts = CountVectorizerModel.from_vocabulary(
+            vocabulary, "grams", "counts"
+        ).transform(grams)
         weighted = IDF(minDocFreq=10, inputCol="counts", outputCol="block").fit(counts)
         blocks.append([vector.toArray() for vector in column(weighted.transform(counts), "block")])
     found = [vector.toArray() for vector in column(model.transform(rows), "features")]
@@ -62,7 +64,9 @@ def test_mean_vectors_divide_by_all_tokens(spark, configure, broadcast_rows):
     model = WordVectors(frame(spark, [("a", [1.0, -3.0])], "term string, vector array<float>"))
     rows = token_frame(spark, [["a"], ["a", "qq"], ["qq"], [], ["a", "a", "a", "qq"]])
     found = sorted(model.with_known_count(model.transform(rows)).collect())
-    assert [list(r.features) for r in found] == [[1, -3], [0.5, -1.5], [0, 0], [0, 0], [0.75, -2.25]]
+    assert [list(r.features) for r in found] == [
+        [1, -3], [0.5, -1.5], [0, 0], [0, 0], [0.75, -2.25]
+    ]
     assert [row.n_known for row in found] == [1, 1, 0, 0, 3]
 
 
@@ -73,7 +77,9 @@ def test_words_used_alike_lie_closer(spark, configure, broadcast_rows):
     topics = ["abcdefgh", "stuvwxyz"]
     texts = [draw.choices(draw.choice(topics), range(8, 0, -1), k=12) for _ in range(3000)]
     texts += [["rare"] * 9, [], *[["alone"]] * 10]
-    rows = {row.term: row for row in fit_word_vectors(token_frame(spark, texts), 16).vectors.collect()}
+    rows = {
+        row.term: row for row in fit_word_vectors(token_frame(spark, texts), 16).vectors.collect()
+    }
     assert set(rows) == {*"".join(topics), "alone"}
     assert rows["a"].occurrences == sum(text.count("a") for text in texts)
     assert any(rows["alone"].vector)

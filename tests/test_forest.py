@@ -23,7 +23,9 @@ def random_tree(random: np.random.Generator, splits: int) -> np.ndarray:
 
 def sparse(matrix: np.ndarray) -> arrays.SparseRows:
     stored = matrix != 0
-    return arrays.SparseRows(arrays.offsets_of(stored.sum(axis=1)), stored.nonzero()[1], matrix[stored])
+    return arrays.SparseRows(
+        arrays.offsets_of(stored.sum(axis=1)), stored.nonzero()[1], matrix[stored]
+    )
 
 
 @pytest.mark.parametrize("density", [0, 0.05, 0.2, 1])

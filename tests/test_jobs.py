@@ -20,7 +20,9 @@ def test_training_writes_what_it_returns_and_scoring_agrees(spark, tmp_path):
     rows = result.rows.collect()
     tested = {row.id: row for row in rows if row.is_test}
     assert (len(rows), result.unlabelled_rows) == (301, 1)
-    assert {(r.label_index, r.label) for r in rows} == set(enumerate(["storage", "display", "power"]))
+    assert {(r.label_index, r.label) for r in rows} == set(
+        enumerate(["storage", "display", "power"])
+    )
     assert all(row.probabilities is None for row in rows if not row.is_test)
     right = sum(row.label == row.predicted_label for row in tested.values())
     assert result.accuracy == right / len(tested) > 0.9
@@ -46,7 +48,9 @@ def test_jobs_refuse_bad_arguments_before_they_write(spark, tmp_path):
         (ValueError, "Expected 8 classes", {"class_count": 8}),
     ]:
         with pytest.raises(error, match=message):
-            train_classifier(spark, texts, None, paths=paths, **{"feature_mode": "tfidf", **options})
+            train_classifier(
+                spark, texts, None, paths=paths, **{"feature_mode": "tfidf", **options}
+            )
     assert not list(tmp_path.iterdir())
 
     (tmp_path / "accuracy.txt").write_text("kept")
@@ -63,8 +67,9 @@ def test_a_stopped_workflow_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     to_score = text_frame(spark, ["硬盘的坏道", "屏幕闪屏", None])
 
     def run():
+        tables = texts, texts, to_score
         return workflow.pretrain_train_and_score(
-            spark, texts, texts, to_score, word_lists, str(tmp_path), candidates=[SHORT], scored_key=["id"]
+            spark, *tables, word_lists, str(tmp_path), candidates=[SHORT], scored_key=["id"]
         )
 
     def stop(*_):

@@ -41,8 +41,8 @@ def assert_likeliest_is_predicted(rows, labels):
 
 
 def label_sizes(tables, table):
-    sql = f"""SELECT label, count(*) AS size FROM {table} WHERE text IS NOT NULL AND label IS NOT NULL
-              GROUP BY label ORDER BY size DESC, label"""
+    sql = f"""SELECT label, count(*) AS size FROM {table}
+        WHERE text IS NOT NULL AND label IS NOT NULL GROUP BY label ORDER BY size DESC, label"""
     return {row["label"]: row["size"] for row in run_sql(sql, tables).to_pylist()}
 
 
@@ -54,7 +54,9 @@ def commonest_share(tables, table):
 def test_ngram_estimates_keep_their_bounds(spark, tables):
     sql = f"{desk_sql.source(desk_sql.CALLS)}, {desk_sql.SPACED_TOKENS}, {desk_sql.VOCABULARY}"
     truth = run_sql(f"{sql} FROM gram_counts", tables).to_pylist()
-    frequent = {(row.n, row.term): row for row in features.approx_frequent_ngrams(spark, tables).collect()}
+    frequent = {
+        (row.n, row.term): row for row in features.approx_frequent_ngrams(spark, tables).collect()
+    }
     for n, total, distinct in features.approx_distinct_ngrams(spark, tables).collect():
         counts = {row["term"]: row["occurrences"] for row in truth if row["n"] == n}
         assert total == sum(counts.values()) and distinct == pytest.approx(len(counts), rel=0.05)
@@ -66,7 +68,8 @@ def test_ngram_estimates_keep_their_bounds(spark, tables):
 
 
 def test_quantiles_keep_their_bounds(spark, tables):
-    sql = f"SELECT vector FROM ({features_sql.EMBED_DOCUMENTS}) SEMI JOIN ({desk_sql.CALLS}) USING (call_id)"
+    sql = f"""SELECT vector FROM ({features_sql.EMBED_DOCUMENTS})
+        SEMI JOIN ({desk_sql.CALLS}) USING (call_id)"""
     values = np.array(run_sql(sql, tables)["vector"].to_pylist())
     rows = features.approx_feature_quantiles(spark, tables).collect()
     assert len(rows) == 32 * 15
@@ -83,7 +86,9 @@ def test_nearest_words(spark, tables):
         for rank, (neighbour, _) in enumerate(found, start=1)
     }
     assert {row[:3] for row in features.nearest_words(spark, tables).collect()} == truth
-    pairs = {(row.term, row.neighbour) for row in features.approx_nearest_words(spark, tables).collect()}
+    pairs = {
+        (row.term, row.neighbour) for row in features.approx_nearest_words(spark, tables).collect()
+    }
     assert sum((term, neighbour) in pairs for term, _, neighbour in truth) >= 0.9 * len(truth)
 
 
@@ -113,7 +118,7 @@ def test_statistics_recover_more_spoken_words_than_longest_match(spark, tables):
 
 def test_discovered_words_are_new_and_mostly_spoken_words(spark, tables, data_dir):
     found = {row.term for row in text.discover_words(spark, tables).collect()}
-    sql = f"{desk_sql.source(desk_sql.CALLS)}, {desk_sql.SPACED_TOKENS} SELECT DISTINCT term FROM tokens"
+    sql = f"{desk_sql.source(desk_sql.CALLS)}, {desk_sql.SPACED_TOKENS} FROM tokens"
     spoken = set(run_sql(sql, data_dir / "sf0.1")["term"].to_pylist())
     assert found.isdisjoint(run_sql("FROM base_lexicon", tables)["term"].to_pylist())
     assert len(found & spoken) > 0.8 * len(found) > 0
@@ -127,17 +132,22 @@ def test_split_sizes(spark, tables):
 
 
 def test_audit_trees_and_their_resumed_run_equal_brute_force(spark, tables):
-    sql = rf"SELECT call_id, label, regexp_extract_all(lower(text), '[^\t-\r ]+') FROM ({desk_sql.LABELLED_CALLS})"
+    sql = rf"""SELECT call_id, label, regexp_extract_all(lower(text), '[^\t-\r ]+')
+        FROM ({desk_sql.LABELLED_CALLS})"""
     ids, own_labels, texts = run_sql(sql, tables).to_pydict().values()
     texts, labels = [set(words) for words in texts], sorted(set(own_labels))
-    terms = sorted(t for t, rows in Counter(t for words in texts for t in words).items() if rows >= 10)
+    terms = sorted(
+        t for t, rows in Counter(t for words in texts for t in words).items() if rows >= 10
+    )
     present = np.array([[term in words for term in terms] for words in texts], float)
     classes = np.array([labels.index(label) for label in own_labels])
     nodes, margins = brute_force.boost(present, classes, len(labels), training.AUDIT_SETTINGS)
 
     assert nodes == {
         (row.round_no, labels.index(row.label), row.path): (
-            pytest.approx(row.leaf_score, abs=1e-10) if row.term is None else (terms.index(row.term), 1)
+            pytest.approx(
+                row.leaf_score, abs=1e-10
+            ) if row.term is None else (terms.index(row.term), 1)
         )
         for row in training.boost_regularized(spark, tables).collect()
     }
@@ -151,7 +161,9 @@ def test_audit_trees_and_their_resumed_run_equal_brute_force(spark, tables):
 def test_languages_of_documents(spark, tables):
     rows = jobs.train_classifier_documents(spark, tables).collect()
     assert_learned(rows, "predicted_label", 0.2)
-    assert all(0.25 <= row.confidence <= 1 if row.is_test else row.confidence is None for row in rows)
+    assert all(
+        0.25 <= row.confidence <= 1 if row.is_test else row.confidence is None for row in rows
+    )
 
 
 @pytest.mark.slow
@@ -174,7 +186,9 @@ def test_cross_validation(spark, tables):
     rows = sorted(training.cross_validate(spark, tables).collect())
     assert [row[:2] for row in rows] == [(rate, fold) for rate in (0.08, 0.1) for fold in (1, 2, 3)]
     best = [row for row in rows if row.is_best]
-    assert sum(row.n_tested for row in best) == sum(label_sizes(tables, "call_transcripts").values())
+    assert sum(row.n_tested for row in best) == sum(
+        label_sizes(tables, "call_transcripts").values()
+    )
     assert best[0].mean_accuracy == max(row.mean_accuracy for row in rows)
     assert best[0].mean_accuracy >= commonest_share(tables, "call_transcripts") + 0.2
 
@@ -190,7 +204,9 @@ def test_standard_boosting(spark, tables):
 def test_final_weights_follow_from_the_hidden_rounds(spark, tables):
     rows, weights = sorted(training.boost_dart(spark, tables).collect()), {}
     for round_no, hidden, _, _ in rows:
-        weights |= {earlier: weights[earlier] * len(hidden) / (len(hidden) + 0.1) for earlier in hidden}
+        weights |= {
+            earlier: weights[earlier] * len(hidden) / (len(hidden) + 0.1) for earlier in hidden
+        }
         weights[round_no] = 1 / (len(hidden) + 0.1) if hidden else 1
     assert [row.final_weight for row in rows] == pytest.approx([weights[n] for n in range(1, 51)])
     assert 5 <= sum(bool(row.hidden_rounds) for row in rows) <= 35
@@ -201,7 +217,8 @@ def test_final_weights_follow_from_the_hidden_rounds(spark, tables):
 def test_losses_fall(spark, tables):
     first, *_, last = sorted(training.boost_holdout_history(spark, tables).collect())
     assert_share(last.n_watched, last.n_rows, 0.1)
-    assert last.round_no == 50 and last.fit_loss < first.fit_loss and last.watch_loss < first.watch_loss
+    assert last.round_no == 50
+    assert last.fit_loss < first.fit_loss and last.watch_loss < first.watch_loss
     assert 1 - last.watch_error >= commonest_share(tables, "call_transcripts") + 0.2
 
 

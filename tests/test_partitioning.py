@@ -21,7 +21,10 @@ def skewed(spark):
 def test_numbering_in_slices_equals_one_window(skewed):
     window = Window.partitionBy("account").orderBy("time", "id")
     expected = skewed.withColumns(
-        {"place": F.row_number().over(window), "previous": F.lag(F.struct("time", "id")).over(window)}
+        {
+            "place": F.row_number().over(window),
+            "previous": F.lag(F.struct("time", "id")).over(window),
+        }
     )
     found = partitioning.number_in_order(skewed, ["account"], ["time", "id"], slices=17)
     assert sorted(found.collect()) == sorted(expected.collect())

@@ -18,13 +18,18 @@ def scorer(spark, odd_desk):
 
 def reports(spark, *versions):
     """Reports made up for the tests, from (report_id, revision, month)."""
-    rows = [(key, revision, 7, datetime(2024, month, 5), "硬盘坏道") for key, revision, month in versions]
-    schema = "report_id bigint, revision int, account_id bigint, received_at timestamp_ntz, text string"
+    rows = [
+        (key, revision, 7, datetime(2024, month, 5), "硬盘坏道") for key, revision, month in versions
+    ]
+    schema = """report_id bigint, revision int, account_id bigint, received_at timestamp_ntz,
+        text string"""
     return frame(spark, rows, schema)
 
 
 @pytest.mark.parametrize("batch_was_stored", [False, True])
-def test_a_crash_neither_loses_nor_repeats_rows(spark, scorer, tmp_path, monkeypatch, batch_was_stored):
+def test_a_crash_neither_loses_nor_repeats_rows(
+    spark, scorer, tmp_path, monkeypatch, batch_was_stored
+):
     inbox, schedule = str(tmp_path / "inbox"), Schedule(str(tmp_path / "progress"))
     job, append = jobs.FaultCounts(spark, str(tmp_path / "counts"), scorer), BatchTable.append
 
