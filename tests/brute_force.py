@@ -26,9 +26,8 @@ def segment(
             for stop in range(len(pieces), start, -1):
                 span = pieces[start:stop]
                 term = "".join(piece[0] for piece in span)
-                if tag := tag_of(
-                    term, [tag if not taken else f"[{tag}]" for _, tag, taken in span]
-                ):
+                tags = [f"[{tag}]" if taken else tag for _, tag, taken in span]
+                if tag := tag_of(term, tags):
                     pieces[start:stop] = [(term, tag, True)]
                     break
             start += 1
@@ -73,9 +72,8 @@ def boost(
     def grow(key: tuple, path: str, inside: np.ndarray, g: np.ndarray, h: np.ndarray) -> np.ndarray:
         g_all, h_all = g @ inside, h @ inside
         g_above, h_above = is_above @ (g * inside), is_above @ (h * inside)
-        gains = merit(g_above, h_above) + merit(
-            g_all - g_above, h_all - h_above
-        ) - merit(g_all, h_all)
+        gains = merit(g_above, h_above) + merit(g_all - g_above, h_all - h_above)
+        gains -= merit(g_all, h_all)
         gains[np.minimum(h_above, h_all - h_above) < settings.min_child_weight] = 0
         if len(path) > settings.max_depth or gains.max() <= max(settings.min_gain, 1e-6):
             nodes[*key, path] = -settings.learning_rate * shrunk(g_all) / (h_all + settings.l2)

@@ -145,9 +145,9 @@ def test_audit_trees_and_their_resumed_run_equal_brute_force(spark, tables):
 
     assert nodes == {
         (row.round_no, labels.index(row.label), row.path): (
-            pytest.approx(
-                row.leaf_score, abs=1e-10
-            ) if row.term is None else (terms.index(row.term), 1)
+            pytest.approx(row.leaf_score, abs=1e-10)
+            if row.term is None
+            else (terms.index(row.term), 1)
         )
         for row in training.boost_regularized(spark, tables).collect()
     }
@@ -186,9 +186,8 @@ def test_cross_validation(spark, tables):
     rows = sorted(training.cross_validate(spark, tables).collect())
     assert [row[:2] for row in rows] == [(rate, fold) for rate in (0.08, 0.1) for fold in (1, 2, 3)]
     best = [row for row in rows if row.is_best]
-    assert sum(row.n_tested for row in best) == sum(
-        label_sizes(tables, "call_transcripts").values()
-    )
+    calls = sum(label_sizes(tables, "call_transcripts").values())
+    assert sum(row.n_tested for row in best) == calls
     assert best[0].mean_accuracy == max(row.mean_accuracy for row in rows)
     assert best[0].mean_accuracy >= commonest_share(tables, "call_transcripts") + 0.2
 
