@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,18 @@ _PAIRS_PER_STRETCH = 1 << 16
 _VALUES_PER_STRETCH = 1 << 22
 
 
+class Node(NamedTuple):
+    """One element of a `NODE` array, for putting trees together. By default, an empty leaf."""
+
+    feature: int = LEAF
+    threshold: float = 0.0
+    below: int = LEAF
+    above: int = LEAF
+    score: float = 0.0
+    cover: float = 0.0
+    depth: int = 0
+
+
 def pack_trees(trees: Sequence[np.ndarray]) -> pa.Array:
     """The stored form of trees: lists of nodes, in which a leaf has only a score."""
     nodes = np.concatenate(trees)

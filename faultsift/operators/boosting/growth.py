@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultsift.operators.boosting import splits
-from faultsift.operators.boosting.forest import LEAF, NODE
+from faultsift.operators.boosting.forest import NODE, Node
 from faultsift.operators.boosting.frontier import (
     HISTOGRAMS,
     ROWS,
@@ -80,7 +80,7 @@ class TreeGrowth:
         self._rows = rows
         self._partitions = training_set.partitions
         self._task_values = task_values(rows.sparkSession)
-        self._trees = [np.array([(LEAF, 0, LEAF, LEAF, 0, 0, 0)], NODE) for _ in specs]
+        self._trees = [np.array([Node()], NODE) for _ in specs]
         self._frontier = Frontier([], self._trees, specs, training_set.cuts, derivatives)
         self._maybe_large = [OpenNode(tree, 0) for tree in range(len(specs))]
         self._small: list[OpenNode] = []
@@ -94,7 +94,8 @@ class TreeGrowth:
         if self._small:
             frontier = self._heaviest_first(self._small)
             rows = self._scan(frontier, Frontier.rows, ROWS)
-            for at, finished in self._by_node(frontier, rows, Frontier.finish):
+            tasks = max(parallelism(rows.sparkSession), self._partitions)
+            for at, finished in self._by_node(frontier, rows, Frontier.finish, tasks):
                 _graft(self._trees, at, np.frombuffer(finished.nodes, NODE))
         return self._trees
 
@@ -113,7 +114,7 @@ class TreeGrowth:
                 .applyInArrow(lambda t: frontier.add_histograms(t), from_arrow_schema(HISTOGRAMS))
             )
         chains = []
-        for at, split in self._by_node(frontier, histograms, Frontier.split_once):
+        for at, split in self._by_node(frontier, histograms, Frontier.split_once, self._partitions):
             subtree = np.frombuffer(split.nodes, NODE)
             if split.size > self._task_values and len(split.chain) > 1:
                 self._trees[at.tree]["cover"][at.node] = subtree["cover"][0]
@@ -171,7 +172,7 @@ class TreeGrowth:
         return self._rows.mapInArrow(partial(frontier.scan, describe), from_arrow_schema(schema))
 
     def _by_node(
-        self, frontier: Frontier, parts: DataFrame, split: Callable[..., dict]
+        self, frontier: Frontier, parts: DataFrame, split: Callable[..., dict], tasks: int
     ) -> list[tuple[OpenNode, Row]]:
         """Bring each node's parts together, and collect the subtree that `split` makes of them."""
 
@@ -180,7 +181,6 @@ class TreeGrowth:
             found = split(frontier, frontier.nodes[slot], group)
             return pa.Table.from_pylist([{"slot": slot, **found}], SUBTREES)
 
-        tasks = max(parallelism(parts.sparkSession), self._partitions)
         subtrees = (
             parts.repartitionById(min(tasks, len(frontier.nodes)), "slot")
             .groupBy("slot")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from faultsift.operators import arrays
-from faultsift.operators.boosting.forest import LEAF, NODE
+from faultsift.operators.boosting.forest import NODE, Node
 from faultsift.operators.boosting.settings import BoostingSettings
 from faultsift.operators.boosting.training_set import Cuts
 
@@ -38,11 +38,11 @@ class SplitRule:
         min_cover = max(settings.min_child_weight, root_cover / settings.max_leaves, _NOISE)
         return cls(settings, min_cover * (1 - _TIE), max(settings.min_gain, _NOISE))
 
-    def leaf(self, total: complex, depth: int) -> tuple:
-        """The `NODE` for rows with this sum of derivatives."""
+    def leaf(self, total: complex, depth: int) -> Node:
+        """The leaf for rows with this sum of derivatives."""
         shrunk = max(abs(total.real) - self.settings.l1, 0.0) * (1 if total.real < 0 else -1)
         score = self.settings.learning_rate * shrunk / max(total.imag + self.settings.l2, _NOISE)
-        return LEAF, 0.0, LEAF, LEAF, score + 0.0, total.imag, depth
+        return Node(score=score or 0.0, cover=total.imag, depth=depth)
 
     def may_split(self, cover: float, depth: int) -> bool:
         """Whether a node is heavy and shallow enough to have children."""
@@ -77,12 +77,12 @@ def sums_above(
 
 
 def _split_leaf(
-    rule: SplitRule, nodes: list[tuple], at: int, cuts: Cuts, cut: int, *sides: complex
+    rule: SplitRule, nodes: list[Node], at: int, cuts: Cuts, cut: int, *sides: complex
 ) -> None:
     """Turn the leaf `nodes[at]` into a test of `cut`, with a leaf for each side at the end."""
-    test = (cuts.features[cut], cuts.thresholds[cut], len(nodes), len(nodes) + 1)
-    nodes[at] = test + nodes[at][len(test) :]
-    nodes += [rule.leaf(side, depth=nodes[at][-1] + 1) for side in sides]
+    feature, threshold, end = cuts.features[cut], cuts.thresholds[cut], len(nodes)
+    nodes[at] = nodes[at]._replace(feature=feature, threshold=threshold, below=end, above=end + 1)
+    nodes += [rule.leaf(side, nodes[at].depth + 1) for side in sides]
 
 
 def build_chain(
@@ -156,12 +156,13 @@ def _narrow(
     renumbered = np.full(len(cuts), -1, np.int32)
     renumbered[wanted] = np.arange(len(wanted))
     listed = renumbered[listed]
-    return cuts.subset(wanted), owners[listed >= 0], listed[listed >= 0]
+    kept = np.flatnonzero(listed >= 0)
+    return cuts.subset(wanted), owners[kept], listed[kept]
 
 
 def _grow(
     rule: SplitRule,
-    nodes: list[tuple],
+    nodes: list[Node],
     root: int,
     cuts: Cuts,
     owners: np.ndarray,
@@ -184,7 +185,7 @@ def _grow(
     pending = [(root, np.arange(len(lengths)), complex(derivatives.sum()), live, above)]
     while pending:
         at, rows, total, live, above = pending.pop()
-        if not rule.may_split(total.imag, depth=nodes[at][-1]):
+        if not rule.may_split(total.imag, nodes[at].depth):
             continue
         allowed = rule.allows(above, total).nonzero()[0]
         live, above = live[allowed], above[allowed]
@@ -199,6 +200,8 @@ def _grow(
 
         cut, total_above = live[best], complex(above[best])
         _split_leaf(rule, nodes, at, cuts, cut, total - total_above, total_above)
+        if not any(rule.may_split(child.cover, child.depth) for child in nodes[-2:]):
+            continue
         last_test_passed[holders[holder_starts[cut] : holder_starts[cuts.stops[cut]]]] = at
         goes_above = last_test_passed[rows] == at
         larger = (len(nodes) - 2, rows[~goes_above], total - total_above)

@@ -23,7 +23,9 @@ from faultsift.session import ship_package
 
 TASK_VALUES_SETTING = "spark.faultsift.boosting.valuesPerTask"
 _DEFAULT_TASK_VALUES = 8_000_000
-_MIN_PARTITION_VALUES = 80_000
+
+# Below this, starting a task costs more than its work.
+_MIN_PARTITION_VALUES = 160_000
 
 # All cuts are broadcast, at 24 bytes each. Features get fewer bins until the cuts fit.
 _MAX_CUTS = 8_000_000

@@ -141,7 +141,10 @@ class Lookup(Generic[Side]):
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
-    """Hint a broadcast for a table of at most `rows` rows if that is within the limit."""
+    """Hint a broadcast for a table of at most `rows` rows if that is within the limit.
+
+    A larger table is joined by a shuffle, whose hot keys adaptive execution splits.
+    """
     return F.broadcast(table) if rows <= broadcast_limit(table.sparkSession) else table
 
 

@@ -21,6 +21,8 @@ def parallelism(spark: SparkSession) -> int:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive executors."""
+    if frame.isStreaming:
+        raise ValueError("A stream cannot be stored halfway; do this step inside foreachBatch")
     storage.shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

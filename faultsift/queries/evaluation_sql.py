@@ -50,7 +50,7 @@ CLASS_AUC = f"""{scored_calls()},
            count(*) FILTER (NOT positive) AS n_negative,
            (sum(mid_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2)
            / nullif(n_positive * n_negative, 0) AS auc
-    FROM ranked GROUP BY class"""
+    FROM ranked RIGHT JOIN (SELECT DISTINCT class FROM tfidf_nodes) USING (class) GROUP BY class"""
 
 ACCURACY_BY_ROUND = f"""{scored_calls()},
     stages AS (

@@ -26,10 +26,12 @@ _CLEANING_STEPS = ", ".join(
 CLEANING_RULE_HITS = f"""
     WITH step_0 AS (SELECT lower(text) AS text FROM fault_reports WHERE text IS NOT NULL),
     {_CLEANING_STEPS}
-    SELECT rule, count(*) FILTER (matches > 0) AS rows_changed, sum(matches)::BIGINT AS n_matches,
-           sum(size_before - length(text))::BIGINT AS chars_removed,
+    SELECT rule, count(*) FILTER (matches > 0) AS rows_changed,
+           coalesce(sum(matches), 0)::BIGINT AS n_matches,
+           coalesce(sum(size_before - length(text)), 0)::BIGINT AS chars_removed,
            count(*) FILTER (size_before > 0 AND text = '') AS rows_emptied
     FROM (FROM step_1 UNION ALL FROM step_2 UNION ALL FROM step_3 UNION ALL FROM step_4)
+    RIGHT JOIN (SELECT unnest({list(PLAIN_CLEANING_RULES)}) AS rule) USING (rule)
     GROUP BY rule"""
 
 SEGMENT_TEXT = f"""{_TICKET_TERMS}
