@@ -20,6 +20,7 @@ from faultsift.operators.boosting.growth import TreeGrowth, TreeSpec
 from faultsift.operators.boosting.settings import BoostingSettings
 from faultsift.operators.boosting.training_set import Cuts, TrainingSet
 from faultsift.operators.partitioning import materialize
+from faultsift.sources import tables
 
 # A lost executor redoes at most so many margin updates for its partitions.
 _UPDATES_PER_CHECKPOINT = 5
@@ -281,11 +282,11 @@ class Booster:
 def classifier_of(training_set: TrainingSet, run: Run) -> TreeClassifier:
     """The classifier that a run's rounds make up."""
     labels = training_set.labels
-    tables = [
+    by_round = [
         tree_table(round_no, labels, weight, trees)
         for round_no, ((trees, _), weight) in enumerate(zip(run.rounds, run.weights()), start=1)
     ]
-    trees = training_set.rows.sparkSession.createDataFrame(pa.concat_tables(tables))
+    trees = training_set.rows.sparkSession.createDataFrame(pa.concat_tables(by_round))
     parameters = {**asdict(run.settings), "objective": "softmax", "classes": len(labels)}
     return TreeClassifier(trees, parameters)
 
@@ -312,7 +313,8 @@ def boosting_history(training_set: TrainingSet, settings: BoostingSettings) -> D
             zip(run.rounds, run.weights(), progress), start=1
         )
     ]
-    return training_set.rows.sparkSession.createDataFrame(
+    return tables.from_rows(
+        training_set.rows.sparkSession,
         history,
         """round_no int, hidden_rounds array<int>, final_weight double, n_rows bigint,
         n_watched bigint, watch_loss double, watch_error double, fit_loss double,

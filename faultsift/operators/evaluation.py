@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from faultsift.functions import margins
 from faultsift.operators.labels import LabelIndex
 from faultsift.operators.partitioning import top_k
+from faultsift.sources import tables
 
 # Probabilities are compared at so many decimals.
 _DECIMALS = 9
@@ -28,8 +29,8 @@ def _ratio_or_zero(part: Column, whole: Column) -> Column:
 
 
 def _label_table(scored: DataFrame, labels: LabelIndex) -> DataFrame:
-    one_row = scored.sparkSession.range(0, 1, 1, 1)
-    return one_row.select(F.posexplode(labels.as_array()).alias("class_index", "label"))
+    schema = "class_index int, label string"
+    return tables.from_rows(scored.sparkSession, enumerate(labels.labels), schema)
 
 
 def accuracy_by(scored: DataFrame, *groups: Column | str) -> DataFrame:

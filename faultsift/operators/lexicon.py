@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +48,7 @@ class Lexicon:
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Lexicon:
         """A lexicon with an empty general dictionary."""
-        empty = lines.sparkSession.createDataFrame([], tables.SCHEMAS["base_lexicon"]).limit(0)
-        return cls(lines, empty)
+        return cls(lines, tables.from_rows(lines.sparkSession, [], tables.SCHEMAS["base_lexicon"]))
 
     def save(self, path: str) -> None:
         """Save the lists and the general dictionary in a new folder."""
@@ -202,8 +200,8 @@ class WordListFiles:
         lines = read_word_lists(spark, {n: path for n, path in paths.items() if path is not None})
         if self.english is None:
             words = StopWordsRemover.loadDefaultStopWords("english")
-            built_in = [range(1, len(words) + 1), [ENGLISH] * len(words), words]
-            lines = lines.union(spark.createDataFrame(pa.table(built_in, lines.columns)))
+            built_in = [(line_no, ENGLISH, word) for line_no, word in enumerate(words, start=1)]
+            lines = lines.union(tables.from_rows(spark, built_in, tables.SCHEMAS["lexicon_lines"]))
         lexicon = Lexicon.of_lines(lines)
         if self.base is not None:
             lexicon = replace(lexicon, base=tables.read_table(spark, self.base))

@@ -20,6 +20,7 @@ from faultsift.functions import draws
 from faultsift.operators import arrays
 from faultsift.operators.partitioning import materialize, parallelism, spread, top_k
 from faultsift.session import ship_package
+from faultsift.sources import tables
 
 # Cosines are compared at so many decimals. The slack covers that and the error of `arccos`.
 _DECIMALS = 9
@@ -222,7 +223,7 @@ def nearest_words(vectors: DataFrame, k: int = 10, recall: float | None = None)
     units = materialize(_unit_vectors(spread(vectors.select("term", "vector"))))
     word_count = units.count()
     if word_count == 0:
-        return spark.createDataFrame([], "term string, rank int, neighbour string, cosine double")
+        return tables.from_rows(spark, [], "term string, rank int, neighbour string, cosine double")
     index = _CellIndex(units, min(math.ceil(math.sqrt(word_count) / 2), _MAX_CELLS), k)
     if recall is None:
         return index.exact(index.words)

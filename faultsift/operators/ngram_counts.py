@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faultsift.operators import arrays
 from faultsift.session import ship_package
+from faultsift.sources import tables
 
 MAX_N = 3
 MIN_DOC_FREQ = 10
@@ -112,9 +113,7 @@ def estimate_distinct(frame: DataFrame, max_n: int = MAX_N) -> DataFrame:
             ),
         )
     )
-    lengths = frame.sparkSession.range(1, max_n + 1, 1, 1).select(
-        F.col("id").cast("int").alias("n")
-    )
+    lengths = tables.from_rows(frame.sparkSession, [(n,) for n in range(1, max_n + 1)], "n int")
     return lengths.join(found, "n", "left").fillna(0)
 
 

@@ -22,7 +22,7 @@ from faultsift.operators.scoring import label_tokens
 from faultsift.operators.tfidf import fit_tfidf
 from faultsift.plans.training import fit_best
 from faultsift.session import side_by_side
-from faultsift.sources import reports, storage
+from faultsift.sources import reports, storage, tables
 
 FitFeatures = Callable[[DataFrame], FeatureModel]
 
@@ -93,4 +93,4 @@ def write_accuracies(scored: DataFrame, folder: str, *predicted: str) -> DataFra
         for name, count in zip(predicted, correct)
     ]
     schema = "model string, n_rows bigint, n_correct bigint, accuracy double"
-    return spark.createDataFrame(results, schema)
+    return tables.from_rows(spark, results, schema)

@@ -190,12 +190,13 @@ SAVED_FEATURES = {
         SELECT doc, feature_index AS feature, occurrences * idf AS value
         FROM grams JOIN model_terms USING (term))""",
     "word2vec": """
+    elements AS MATERIALIZED (
+        SELECT term, generate_subscripts(vector, 1) - 1 AS feature, unnest(vector) AS element
+        FROM word_vectors),
     word2vec_features AS MATERIALIZED (
-        SELECT doc, feature, sum(element::DOUBLE) / any_value(size) AS value
-        FROM (SELECT doc, generate_subscripts(vector, 1) - 1 AS feature, unnest(vector) AS element
-              FROM tokens JOIN word_vectors USING (term))
-        JOIN (SELECT doc, len(tokens) AS size FROM token_lists) USING (doc)
-        GROUP BY doc, feature)""",
+        SELECT doc, feature, sum(occurrences * element::DOUBLE) / any_value(size) AS value
+        FROM (SELECT *, sum(occurrences) OVER (PARTITION BY doc) AS size FROM grams WHERE n = 1)
+        JOIN elements USING (term) GROUP BY doc, feature)""",
 }
 
 

@@ -27,8 +27,9 @@ _CELLS = """
 
 NGRAM_LISTS = f"""{source(CALLS)}, {SPACED_TOKENS}
     SELECT call_id, tokens,
-           [array_to_string(tokens[i:i + 1], ' ') FOR i IN range(1, len(tokens))] AS bigrams,
-           [array_to_string(tokens[i:i + 2], ' ') FOR i IN range(1, len(tokens) - 1)] AS trigrams
+           [w[1] || ' ' || w[2] FOR w IN list_zip(tokens, tokens[2:], true)] AS bigrams,
+           [w[1] || ' ' || w[2] || ' ' || w[3]
+            FOR w IN list_zip(tokens, tokens[2:], tokens[3:], true)] AS trigrams
     FROM docs JOIN token_lists USING (doc)"""
 
 BUILD_VOCABULARY = f"{_CALL_VOCABULARY} SELECT n, term, occurrences, term_index FROM vocabulary"

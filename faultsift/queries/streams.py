@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from faultsift.operators.partitioning import parallelism
 from faultsift.queries.desk import WORD2VEC, Desk
 from faultsift.streaming import jobs
 from faultsift.streaming.arrivals import Replay, Schedule, read_arrivals
@@ -24,10 +25,11 @@ def _replay(desk: Desk, start: Callable[..., StreamingQuery], *names: str) -> No
         name: Replay(desk.texts(name), f"{desk.output}/{name}", DELIVERIES) for name in names
     }
     streams = [read_arrivals(desk.spark, replay.inbox, name) for name, replay in replays.items()]
+    schedule = Schedule(f"{desk.output}/progress", partitions=parallelism(desk.spark))
     for delivery in range(DELIVERIES):
         for replay in replays.values():
             replay.deliver(delivery)
-        start(Schedule(f"{desk.output}/progress"), *streams).awaitTermination()
+        start(schedule, *streams).awaitTermination()
 
 
 def stream_score_reports(spark: SparkSession, folder: str) -> DataFrame:

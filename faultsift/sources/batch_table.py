@@ -72,7 +72,7 @@ class BatchTable:
         """The stored rows, possibly several per key."""
         snapshot, batches = self._live_paths()
         if not snapshot + batches:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return tables.from_rows(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*snapshot, *batches)
 
     def read(self) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from faultsift.sources import storage
 
@@ -34,6 +39,13 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few given rows. Unlike one made from a list, it needs no Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
 def _is_path(table: str) -> bool:
     return "/" in table
 

@@ -7,6 +7,7 @@ for good; it holds keys and labels, never text, and lives in RocksDB rather than
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -63,6 +64,22 @@ def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
     return fold_copies(stream).drop("copies").dropDuplicates(list(key))
 
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings just long enough for a starting stream to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and when it runs.
@@ -70,24 +87,24 @@ class Schedule:
     Attributes:
         checkpoint: A folder on shared storage. It belongs to one stream and one output folder.
         every: An interval such as `1 minute`; None to work off what has arrived and then stop.
+        partitions: The number of state partitions, which is fixed at the first start. By default,
+            the session's number of shuffle partitions.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start calling `handle` with each batch and its number."""
-        conf = stream.sparkSession.conf
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _STATE_SETTINGS[name])
+        with _session_settings(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            for name in unset:
-                conf.unset(name)
 
     def start_appending(
         self, stream: DataFrame, table: BatchTable, compute: Callable[[DataFrame], DataFrame]

@@ -6,13 +6,10 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from faultsift.operators.lexicon import Lexicon, WordListFiles
-from faultsift.sources.tables import SCHEMAS
+from faultsift.sources.tables import SCHEMAS, from_rows
 
 FAULT_WORDS = {
     "storage": ["硬盘", "坏道", "ssd"],
@@ -21,13 +18,6 @@ FAULT_WORDS = {
 }
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of the given rows, built without starting Python workers."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
-
-
 def column(rows: DataFrame, name: str) -> list:
     """One column's values in the order of `id`."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row.id)]
@@ -35,20 +25,20 @@ def column(rows: DataFrame, name: str) -> list:
 
 def token_frame(spark: SparkSession, token_lists: Iterable[Sequence[str]]) -> DataFrame:
     """Numbered rows with a column `tokens`."""
-    return frame(spark, enumerate(token_lists), "id bigint, tokens array<string>")
+    return from_rows(spark, enumerate(token_lists), "id bigint, tokens array<string>")
 
 
 def text_frame(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Numbered rows with a column `text`."""
-    return frame(spark, enumerate(texts), "id bigint, text string")
+    return from_rows(spark, enumerate(texts), "id bigint, text string")
 
 
 def lexicon(spark: SparkSession, base: Iterable[tuple] = (), **lists: Sequence[str]) -> Lexicon:
     """A lexicon from lists of lines, and (term, tag, frequency) entries."""
     lines = [(name, line) for name, own_lines in lists.items() for line in own_lines]
     return Lexicon(
-        frame(spark, [(no, *line) for no, line in enumerate(lines)], SCHEMAS["lexicon_lines"]),
-        frame(spark, base, SCHEMAS["base_lexicon"]),
+        from_rows(spark, [(no, *line) for no, line in enumerate(lines)], SCHEMAS["lexicon_lines"]),
+        from_rows(spark, base, SCHEMAS["base_lexicon"]),
     )
 
 
@@ -58,7 +48,7 @@ def fault_texts(spark: SparkSession, count: int = 300) -> DataFrame:
     rows = [(None, "power"), ("硬盘坏道", None), ("", "power")]
     for label in draw.choices(list(FAULT_WORDS), weights=[3, 2, 1.5], k=count):
         rows.append(("的".join(draw.choices(FAULT_WORDS[label], k=8)) + " 12:30", label))
-    return frame(
+    return from_rows(
         spark, [(n, *row) for n, row in enumerate(rows)], "id int, text string, label string"
     )
 

@@ -11,7 +11,8 @@ from faultsift.operators.ngram_counts import estimate_distinct
 from faultsift.operators.skip_gram import fit_word_vectors
 from faultsift.operators.tfidf import fit_tfidf
 from faultsift.operators.word_vectors import WordVectors
-from tests.building import column, frame, token_frame
+from faultsift.sources.tables import from_rows
+from tests.building import column, token_frame
 
 TEXTS = [["b", "a", "a"], ["a", "c"], ["z"], []]
 
@@ -61,7 +62,7 @@ def test_a_corpus_without_tokens(spark, texts):
 @pytest.mark.parametrize("broadcast_rows", [1000, 0])
 def test_mean_vectors_divide_by_all_tokens(spark, configure, broadcast_rows):
     configure(BROADCAST_ROWS_SETTING, broadcast_rows)
-    model = WordVectors(frame(spark, [("a", [1.0, -3.0])], "term string, vector array<float>"))
+    model = WordVectors(from_rows(spark, [("a", [1.0, -3.0])], "term string, vector array<float>"))
     rows = token_frame(spark, [["a"], ["a", "qq"], ["qq"], [], ["a", "a", "a", "qq"]])
     found = sorted(model.with_known_count(model.transform(rows)).collect())
     assert [list(r.features) for r in found] == [

@@ -2,12 +2,12 @@ import numpy as np
 import pytest
 
 from faultsift.operators import neighbours
+from faultsift.sources.tables import from_rows
 from tests import brute_force
-from tests.building import frame
 
 
 def search(spark, vectors, **options):
-    table = frame(spark, vectors.items(), "term string, vector array<float>")
+    table = from_rows(spark, vectors.items(), "term string, vector array<float>")
     found = {}
     for row in sorted(neighbours.nearest_words(table, **options).collect()):
         found.setdefault(row.term, []).append((row.neighbour, pytest.approx(row.cosine, abs=1e-9)))

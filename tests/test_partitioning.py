@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from faultsift.functions import draws
 from faultsift.operators import partitioning
 from faultsift.operators.labels import LabelIndex
-from tests.building import column, frame
+from faultsift.sources.tables import from_rows
+from tests.building import column
 
 
 @pytest.fixture
@@ -15,7 +16,7 @@ def skewed(spark):
     draw = random.Random(4)
     groups = draw.choices([None, "hot", *"abcdefgh"], weights=[2, 10, *[1] * 8], k=3000)
     rows = [(n, group, draw.randint(0, 5)) for n, group in enumerate(groups)]
-    return frame(spark, rows, "id bigint, account string, time int")
+    return from_rows(spark, rows, "id bigint, account string, time int")
 
 
 def test_numbering_in_slices_equals_one_window(skewed):
@@ -61,7 +62,7 @@ def test_a_test_share_outside_the_open_interval_is_refused(spark, share):
 
 
 def test_labels_are_numbered_by_count_then_verbatim(spark, caplog):
-    rows = frame(spark, enumerate(["z", "b ", "m", "m", "", None]), "id int, label string")
+    rows = from_rows(spark, enumerate(["z", "b ", "m", "m", "", None]), "id int, label string")
     labels = LabelIndex.fit(rows)
     assert labels.labels == ["m", "", "b ", "z"]
     assert "1 rows have a null label" in caplog.text

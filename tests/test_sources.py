@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 from faultsift.operators.lexicon import WordListFiles
 from faultsift.sources import reports, storage
 from faultsift.sources.batch_table import BatchTable
+from faultsift.sources.tables import from_rows
 from faultsift.sources.word_lists import read_word_lists
-from tests.building import fault_word_files, frame, lexicon, text_frame
+from tests.building import fault_word_files, lexicon, text_frame
 from tests.conftest import ODD_TEXTS
 
 
@@ -63,6 +64,6 @@ def test_batches_merge_across_snapshots(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "table"), schema, add_up, snapshot_every=2)
     assert table.read().count() == 0
     for number in range(5):
-        table.append(frame(spark, [("a", 1), (f"w{number % 2}", number)], schema))
+        table.append(from_rows(spark, [("a", 1), (f"w{number % 2}", number)], schema))
     assert dict(table.read().collect()) == {"a": 5, "w0": 6, "w1": 4}
     assert table.read_unmerged().count() == 5

@@ -6,9 +6,9 @@ from pyspark.errors import StreamingQueryException
 from faultsift.plans.current_predictions import CurrentPredictions
 from faultsift.queries.desk import Desk
 from faultsift.sources.batch_table import BatchTable
+from faultsift.sources.tables import from_rows
 from faultsift.streaming import jobs
 from faultsift.streaming.arrivals import Schedule, read_arrivals
-from tests.building import frame
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,7 @@ def reports(spark, *versions):
     ]
     schema = """report_id bigint, revision int, account_id bigint, received_at timestamp_ntz,
         text string"""
-    return frame(spark, rows, schema)
+    return from_rows(spark, rows, schema)
 
 
 @pytest.mark.parametrize("batch_was_stored", [False, True])
@@ -54,7 +54,8 @@ def test_a_crash_neither_loses_nor_repeats_rows(
 def test_stored_predictions_feed_a_further_stream(spark, scorer, tmp_path):
     reports(spark, (1, 1, 3), (2, 1, 3)).write.parquet(str(tmp_path / "reports"))
     labels = [(1, "storage"), (1, "storage"), (1, "power"), (2, None), (3, "storage")]
-    frame(spark, labels, "report_id bigint, label string").write.parquet(str(tmp_path / "tickets"))
+    closed = from_rows(spark, labels, "report_id bigint, label string")
+    closed.write.parquet(str(tmp_path / "tickets"))
     scored = jobs.ScoredReports(spark, str(tmp_path / "scored"), scorer)
     arriving = read_arrivals(spark, str(tmp_path / "reports"), "fault_reports")
     scored.start(Schedule(str(tmp_path / "scoring")), arriving).awaitTermination()
