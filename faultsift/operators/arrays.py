@@ -49,6 +49,11 @@ def pack_lists(offsets: np.ndarray, elements: np.ndarray | pa.Array) -> pa.ListA
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), elements)
 
 
+def filter_lists(offsets: np.ndarray, elements: pa.Array, keep: np.ndarray) -> pa.ListArray:
+    """The lists with only the elements marked in `keep`."""
+    return pack_lists(offsets_of(keep)[offsets], elements.filter(keep))
+
+
 def pack_structs(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:
     """A column of lists of structs, from one flat array per field."""
     return pack_lists(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))

@@ -16,7 +16,8 @@ from faultsift.functions import margins as margin_functions
 from faultsift.operators import arrays
 from faultsift.operators.boosting.classifier import TreeClassifier, tree_table
 from faultsift.operators.boosting.forest import Forest
-from faultsift.operators.boosting.growth import TreeGrowth, TreeSpec
+from faultsift.operators.boosting.frontier import TreeSpec
+from faultsift.operators.boosting.growth import TreeGrowth
 from faultsift.operators.boosting.settings import BoostingSettings
 from faultsift.operators.boosting.training_set import Cuts, TrainingSet
 from faultsift.operators.partitioning import materialize

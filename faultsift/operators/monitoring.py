@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faultsift.operators.lookup import look_up_tokens
 from faultsift.operators.partitioning import materialize, number_in_order
-from faultsift.operators.preprocessing import Tokenizer
+from faultsift.operators.preprocessing import Tokenizer, share_tokens
 from faultsift.operators.scoring import Scorer, label_tokens
 from faultsift.operators.tfidf import TfidfModel
 from faultsift.operators.word_vectors import WordVectors
@@ -82,7 +82,7 @@ def vocabulary_coverage(
     in_tfidf = tfidf.terms.where("n = 1 AND idf > 0").select("term", F.lit(True).alias("tfidf"))
     in_vectors = vectors.vectors.select("term", F.lit(True).alias("vector"))
     rows = look_up_tokens(
-        tokenizer.with_tokens(reports),
+        share_tokens(tokenizer.with_tokens(reports)),
         in_tfidf.join(in_vectors, "term", "full"),
         F.struct("tfidf", "vector"),
         "known",
@@ -119,10 +119,14 @@ def lexicon_change_impact(reports: DataFrame, scorer: Scorer, changed: Tokenizer
 
     Returns (label_before, label_after, n_reports, n_retokenized).
     """
-    models = scorer.features, scorer.classifier
-    before = label_tokens(scorer.tokenizer.with_tokens(reports), *models, "label_before")
-    before = before.withColumnRenamed("tokens", "tokens_before")
-    both = label_tokens(changed.with_tokens(before), *models, "label_after").select(
+
+    def labelled(rows: DataFrame, tokenizer: Tokenizer, output: str) -> DataFrame:
+        rows = share_tokens(tokenizer.with_tokens(rows))
+        return label_tokens(rows, scorer.features, scorer.classifier, output)
+
+    before = labelled(reports, scorer.tokenizer, "label_before")
+    both = labelled(before.withColumnRenamed("tokens", "tokens_before"), changed, "label_after")
+    outcomes = both.select(
         "report_id",
         "revision",
         "label_before",
@@ -130,7 +134,7 @@ def lexicon_change_impact(reports: DataFrame, scorer: Scorer, changed: Tokenizer
         (F.col("tokens") != F.col("tokens_before")).alias("retokenized"),
     )
     return (
-        latest_revisions(both)
+        latest_revisions(outcomes)
         .groupBy("label_before", "label_after")
         .agg(F.count("*").alias("n_reports"), F.count_if("retokenized").alias("n_retokenized"))
     )

@@ -47,32 +47,45 @@ def _word_array(entries: pa.Table) -> pa.Array:
 
 def _drop_words(words: pa.Array, token_lists: pa.Array) -> pa.Array:
     offsets, tokens = arrays.unpack_lists(token_lists)
-    keep = arrays.positions_in(tokens, words) < 0
-    return arrays.pack_lists(arrays.offsets_of(keep)[offsets], tokens.filter(keep))
+    return arrays.filter_lists(offsets, tokens, arrays.positions_in(tokens, words) < 0)
 
 
-class SpacedTokenizer:
-    """For text whose words stand between white space: splits it and drops the function words."""
+class _FunctionWords:
+    """Two ways to add `tokens`: some pieces without the words of the `english` list."""
 
     def __init__(self, lexicon: Lexicon):
-        self._english = lexicon.english_words()
-        self._long_list = Lookup(self._english, F.col("term"), _word_array)
+        self._words = lexicon.english_words()
+        self._lookup = Lookup(self._words, F.col("term"), _word_array)
 
     @cached_property
-    def _short_list(self) -> set[str] | None:
-        limit = min(_MAX_LITERAL_WORDS, broadcast_limit(self._english.sparkSession))
-        words = fetch_if_small(self._english, limit)
+    def _literal(self) -> set[str] | None:
+        limit = min(_MAX_LITERAL_WORDS, broadcast_limit(self._words.sparkSession))
+        words = fetch_if_small(self._words, limit)
         return None if words is None else set(words["term"].to_pylist())
 
-    def with_tokens(self, frame: DataFrame, text: str = "text") -> DataFrame:
-        """Add `tokens`."""
-        pieces = split_words(F.col(text))
-        if self._short_list is not None:
-            return frame.withColumn("tokens", without_words(pieces, self._short_list))
-        return self._long_list.add_column(
+    def drop_in_batches(self, frame: DataFrame, pieces: Column) -> DataFrame:
+        """For pieces that a batch function made: Spark chains the two in one Python call."""
+        return self._lookup.add_column(
             frame, "tokens", ArrayType(StringType()), _drop_words, pieces, F.array_distinct
         )
 
+    def drop_by_expression(self, frame: DataFrame, pieces: Column) -> DataFrame:
+        """For pieces that are in the JVM, where they stay unless the list is very long."""
+        if self._literal is None:
+            return self.drop_in_batches(frame, pieces)
+        return frame.withColumn("tokens", without_words(pieces, self._literal))
+
+
+class SpacedTokenizer:
+    """For text whose words stand between white space: splits it and drops the function words."""
+
+    def __init__(self, lexicon: Lexicon):
+        self._function_words = _FunctionWords(lexicon)
+
+    def with_tokens(self, frame: DataFrame, text: str = "text") -> DataFrame:
+        """Add `tokens`."""
+        return self._function_words.drop_by_expression(frame, split_words(F.col(text)))
+
 
 class Preprocessor:
     """For raw Chinese and mixed-script text: cleans, segments, filters and applies synonyms.
@@ -95,29 +108,36 @@ class Preprocessor:
     ):
         self.lexicon = lexicon
         self._segmenter = segmenter or Segmenter(lexicon.entries())
-        self._splitter = SpacedTokenizer(lexicon)
+        self._function_words = _FunctionWords(lexicon)
         self._cleaning_rules = cleaning_rules
         self._dropped_tags = dropped_tags
         self._null_text = null_text
 
-    def _cleaned(self, text: str) -> Column:
-        return clean_text(F.col(text), self._cleaning_rules, self._null_text)
+    def _segment(self, frame: DataFrame, text: str, output: str, form: str) -> DataFrame:
+        cleaned = clean_text(F.col(text), self._cleaning_rules, self._null_text)
+        return self._segmenter.transform(frame, cleaned, output, form, self._dropped_tags)
 
     def with_terms(self, frame: DataFrame, text: str = "text", output: str = "terms") -> DataFrame:
         """Add all the tagged terms of the cleaned text."""
-        return self._segmenter.with_terms(frame, self._cleaned(text), output, self._dropped_tags)
+        return self._segment(frame, text, output, "terms")
 
     def with_words(self, frame: DataFrame, text: str = "text", output: str = "words") -> DataFrame:
         """Add the terms that pass the token rules, joined by spaces."""
-        return self._segmenter.with_words(frame, self._cleaned(text), output, self._dropped_tags)
-
-    def split(self, frame: DataFrame, words: str = "words") -> DataFrame:
-        """Add the `tokens` of a words column. Synonyms may have brought in capitals and spaces."""
-        return self._splitter.with_tokens(frame, words)
+        return self._segment(frame, text, output, "words")
 
     def with_tokens(self, frame: DataFrame, text: str = "text") -> DataFrame:
-        """Add `tokens`."""
-        return self.split(self.with_words(frame, text, "tokens"), "tokens")
+        """Add `tokens`: the words, lower-cased and split again, without the function words."""
+        pieces = self._segment(frame, text, "tokens", "pieces")
+        return self._function_words.drop_in_batches(pieces, F.col("tokens"))
+
+
+def share_tokens(frame: DataFrame) -> DataFrame:
+    """Have `tokens` computed once for a plan that both makes features of them and keeps them.
+
+    Spark chains a batch function onto the one that feeds it, and runs the feeding one again for
+    any other use. An expression between the two, even an idle one, prevents the chaining.
+    """
+    return frame.withColumn("tokens", F.coalesce("tokens", F.array()))
 
 
 def tokenizer_for(lexicon: Lexicon | None) -> Tokenizer:

@@ -28,7 +28,7 @@ from faultsift.functions.tokens import ngrams
 from faultsift.operators import arrays
 from faultsift.operators.lookup import Lookup
 from faultsift.operators.sequences import Matches, SequenceIndex
-from faultsift.operators.token_rules import DROPPED_TAGS, OUTCOMES, TokenRules
+from faultsift.operators.token_rules import DROPPED_TAGS, OUTCOMES, TokenRules, Verdicts
 
 # `start` counts characters from 1. `listed` is true for a dictionary match, and false for a term
 # that a rule made. `stripped` and `outcome` come from the token rules.
@@ -212,6 +212,34 @@ def _possible_openings(text: Column) -> Column:
     return F.array_union(characters, ngrams(characters, 2, separator=""))
 
 
+def _tagged_terms(terms: Terms, verdicts: Verdicts) -> pa.Array:
+    return arrays.pack_structs(
+        **terms._asdict(),
+        stripped=verdicts.stripped.dictionary_decode(),
+        outcome=pa.array(OUTCOMES).take(verdicts.outcomes),
+    )
+
+
+def _joined_words(terms: Terms, verdicts: Verdicts) -> pa.Array:
+    offsets = arrays.offsets_of(verdicts.passed)[terms.offsets]
+    words = verdicts.words.filter(verdicts.passed).dictionary_decode()
+    return pc.binary_join(arrays.pack_lists(offsets, words), " ")
+
+
+def _split_words(terms: Terms, verdicts: Verdicts) -> pa.Array:
+    words = _joined_words(terms, verdicts._replace(words=verdicts.lower_words))
+    offsets, pieces = arrays.unpack_lists(pc.ascii_split_whitespace(words))
+    return arrays.filter_lists(offsets, pieces, pc.binary_length(pieces).to_numpy() > 0)
+
+
+# The forms that a segmented text can take, each with its type and the function that builds it.
+_FORMS = {
+    "terms": (TERMS_TYPE, _tagged_terms),
+    "words": (StringType(), _joined_words),
+    "pieces": (ArrayType(StringType()), _split_words),
+}
+
+
 class Segmenter:
     """Segments a column of cleaned text, which is never null, by the rows of `Lexicon.entries`."""
 
@@ -224,46 +252,26 @@ class Segmenter:
         self._lookup = Lookup(entries, F.substring("term", 1, 2), prepare)
         self._cut = cut
 
-    def with_terms(
+    def transform(
         self,
         frame: DataFrame,
         cleaned: Column,
         output: str = "terms",
+        form: str = "terms",
         dropped_tags: Sequence[str] = DROPPED_TAGS,
     ) -> DataFrame:
-        """Add all the terms, as `TERMS_TYPE`. End to end they equal the text."""
-        cut = self._cut
-
-        def tagged_terms(dictionary: Dictionary, texts: pa.Array) -> pa.Array:
-            terms = cut(dictionary, texts)
-            verdicts = dictionary.rules.judge(terms.term, terms.tag, dropped_tags)
-            return arrays.pack_structs(
-                **terms._asdict(),
-                stripped=verdicts.stripped.dictionary_decode(),
-                outcome=pa.array(OUTCOMES).take(verdicts.outcomes),
-            )
+        """Add the segmented text in one of three forms.
 
-        return self._lookup.add_column(
-            frame, output, TERMS_TYPE, tagged_terms, cleaned, _possible_openings
-        )
-
-    def with_words(
-        self,
-        frame: DataFrame,
-        cleaned: Column,
-        output: str = "words",
-        dropped_tags: Sequence[str] = DROPPED_TAGS,
-    ) -> DataFrame:
-        """Add the words that the token rules make of the terms, joined by spaces."""
-        cut = self._cut
+        `terms`: all the terms, as `TERMS_TYPE`; end to end they equal the text.
+        `words`: what the token rules make of the terms, joined by spaces.
+        `pieces`: those words in lower case, split on ASCII white space.
+        """
+        cut, (data_type, build) = self._cut, _FORMS[form]
 
-        def joined_words(dictionary: Dictionary, texts: pa.Array) -> pa.Array:
+        def segment(dictionary: Dictionary, texts: pa.Array) -> pa.Array:
             terms = cut(dictionary, texts)
-            verdicts = dictionary.rules.judge(terms.term, terms.tag, dropped_tags)
-            offsets = arrays.offsets_of(verdicts.passed)[terms.offsets]
-            words = verdicts.words.filter(verdicts.passed).dictionary_decode()
-            return pc.binary_join(arrays.pack_lists(offsets, words), " ")
+            return build(terms, dictionary.rules.judge(terms.term, terms.tag, dropped_tags))
 
         return self._lookup.add_column(
-            frame, output, StringType(), joined_words, cleaned, _possible_openings
+            frame, output, data_type, segment, cleaned, _possible_openings
         )

@@ -1,7 +1,7 @@
 """The rules that turn segmented terms into words.
 
-They run as Arrow column operations in the task that cut the terms. Two thirds of the cost of
-preprocessing would otherwise go into handing Spark every term as a struct, only to drop half.
+They run as Arrow column operations in the task that cut the terms. Handing Spark every term as a
+struct, only to filter it there, would cost more than the segmenting itself.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ class Verdicts(NamedTuple):
     outcomes: np.ndarray
     stripped: pa.DictionaryArray
     words: pa.DictionaryArray
+    lower_words: pa.DictionaryArray
 
     @property
     def passed(self) -> np.ndarray:
@@ -47,12 +48,15 @@ class TokenRules:
         self._whitelist = entries["term"].filter(entries["whitelisted"]).combine_chunks()
         synonyms = entries.select(["term", "synonym"]).drop_null()
         self._replaced, self._replacements = (c.combine_chunks() for c in synonyms.columns)
+        # Terms come from lower-cased text, so only a synonym can bring capitals back.
+        lowered = [replacement.lower() for replacement in self._replacements.to_pylist()]
+        self._lower_replacements = pa.array(lowered, pa.string())
 
     def judge(self, terms: pa.Array, tags: pa.Array, dropped_tags: Sequence[str]) -> Verdicts:
         """Apply the rules, once per distinct term. A synonym is not filtered or replaced again."""
         encoded = terms.dictionary_encode()
         stripped = pc.ascii_trim(encoded.dictionary, _BLANKS)
-        synonyms = self._replacements.take(pc.index_in(stripped, value_set=self._replaced))
+        synonyms = pc.index_in(stripped, value_set=self._replaced)
         is_short = pc.utf8_length(stripped).to_numpy() < 2
         applies = {
             "stop_word": arrays.positions_in(encoded.dictionary, self._stop_words) >= 0,
@@ -65,8 +69,10 @@ class TokenRules:
         outcomes = by_term[encoded.indices.to_numpy()]
         has_dropped_tag = arrays.positions_in(tags, pa.array(dropped_tags, pa.string())) >= 0
         outcomes[has_dropped_tag] = OUTCOMES.index("part_of_speech")
-        return Verdicts(
-            outcomes,
-            pa.DictionaryArray.from_arrays(encoded.indices, stripped),
-            pa.DictionaryArray.from_arrays(encoded.indices, pc.coalesce(synonyms, stripped)),
+        spellings = (
+            stripped,
+            pc.coalesce(self._replacements.take(synonyms), stripped),
+            pc.coalesce(self._lower_replacements.take(synonyms), stripped),
         )
+        by_place = (pa.DictionaryArray.from_arrays(encoded.indices, each) for each in spellings)
+        return Verdicts(outcomes, *by_place)

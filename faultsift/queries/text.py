@@ -87,7 +87,7 @@ def attach_words(spark: SparkSession, folder: str) -> DataFrame:
 def feature_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's final tokens, and the number of function words dropped from them."""
     desk = Desk(spark, folder)
-    rows = desk.preprocessor.split(desk.preprocessor.with_words(desk.texts("tickets")))
+    rows = desk.splitter.with_tokens(desk.preprocessor.with_words(desk.texts("tickets")), "words")
     dropped = F.size(split_words(F.col("words"))) - F.size("tokens")
     return rows.select("ticket_id", "tokens", dropped.alias("n_english"))
 

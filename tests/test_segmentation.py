@@ -49,7 +49,8 @@ def test_worked_cases(spark, either_way):
             english=["THE"],
         )
     )
-    rows = sorted(preprocessor.split(preprocessor.with_words(text_frame(spark, WORDS))).collect())
+    with_words = preprocessor.with_words(text_frame(spark, WORDS))
+    rows = sorted(preprocessor.with_tokens(with_words).collect())
     assert [row.words for row in rows] == list(WORDS.values())
     assert rows[1].tokens == ["blue", "screen"]
     assert rows[-1].asDict() == {"id": len(WORDS) - 1, "text": None, "words": "", "tokens": []}
@@ -72,7 +73,7 @@ def test_random_texts_match_the_brute_force_segmenter(spark, either_way):
         surname=surnames,
     )
     texts = [random_text(14) for _ in range(3000)]
-    found = Segmenter(words.entries()).with_terms(text_frame(spark, texts), F.col("text"))
+    found = Segmenter(words.entries()).transform(text_frame(spark, texts), F.col("text"))
     for text, terms in zip(texts, column(found, "terms")):
         expected = brute_force.segment(text, preferred, general, surnames)
         assert [(term.term, term.tag) for term in terms] == expected, text
