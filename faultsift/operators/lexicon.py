@@ -9,6 +9,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultsift.operators.partitioning import materialize
 from faultsift.sources import model_folders, tables
 from faultsift.sources.word_lists import read_word_lists, write_word_lists
 
@@ -195,14 +196,14 @@ class WordListFiles:
         return cls(**files, base=lexicon.base)
 
     def load(self, spark: SparkSession) -> Lexicon:
-        """Read the files, and report their malformed lines."""
+        """Read the files, and report their malformed lines. Later edits do not reach the job."""
         paths = {name: getattr(self, name) for name in ALL_LISTS}
         lines = read_word_lists(spark, {n: path for n, path in paths.items() if path is not None})
         if self.english is None:
             words = StopWordsRemover.loadDefaultStopWords("english")
             built_in = [(line_no, ENGLISH, word) for line_no, word in enumerate(words, start=1)]
             lines = lines.union(tables.from_rows(spark, built_in, tables.SCHEMAS["lexicon_lines"]))
-        lexicon = Lexicon.of_lines(lines)
+        lexicon = Lexicon.of_lines(materialize(lines))
         if self.base is not None:
             lexicon = replace(lexicon, base=tables.read_table(spark, self.base))
             tables.require_columns(lexicon.base, "term", "tag", "frequency")

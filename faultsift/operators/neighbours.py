@@ -75,6 +75,18 @@ def _cluster(units: DataFrame, cells: int) -> np.ndarray:
     return centres
 
 
+def _best_per_row(cosines: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (row, column) of each row's `k` highest cosines over its floor; the left wins a tie."""
+    crowded = (cosines >= floors[:, None] - _SLACK).sum(axis=1) > k
+    if crowded.any():
+        floors = floors.copy()
+        floors[crowded] = np.partition(cosines[crowded], -k, axis=1)[:, -k]
+    rows, columns = (cosines >= floors[:, None] - _SLACK).nonzero()
+    order = np.lexsort((np.rint(cosines[rows, columns] * -(10**_DECIMALS)), rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[best], columns[best]
+
+
 def _search_tile(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
     """Each seeker's best `k` other members that reach its `floor`."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -83,14 +95,10 @@ def _search_tile(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
         itself = arrays.positions_in(seekers["term"], members["neighbour"].combine_chunks())
         floors = seekers["floor"].to_numpy()
         for rows, cosines in _products(seekers["unit"], arrays.unpack_matrix(members["member"])):
-            cosines[itself[rows, None] == np.arange(len(members))] = -2.0
-            # One integer orders by rounded cosine, then by term.
-            order = np.rint(cosines * -(10**_DECIMALS)).astype(np.int64) * len(members)
-            order += np.arange(len(members))
-            best = order.argpartition(min(k, len(members)) - 1, axis=1)[:, :k]
-            values = np.take_along_axis(cosines, best, axis=1)
-            kept = values >= floors[rows, None] - _SLACK
-            found.append((kept.nonzero()[0] + rows.start, best[kept], values[kept]))
+            is_member = itself[rows] >= 0
+            cosines[is_member, itself[rows][is_member]] = -np.inf
+            seeker, member = _best_per_row(cosines, floors[rows], k)
+            found.append((seeker + rows.start, member, cosines[seeker, member]))
     seeker, member, cosine = map(np.concatenate, zip(*found))
     return pa.table(
         [seekers["term"].take(seeker), members["neighbour"].take(member), cosine],
