@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,21 @@ import pyarrow.compute as pc
 _VECTOR_FIELDS = ["type", "size", "indices", "values"]
 _SPARSE, _DENSE = 0, 1
 
+_PIECE_BYTES = 1 << 20
+
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
+
+def pieces(rows: Rows, size: int = _PIECE_BYTES) -> Iterator[Rows]:
+    """Cut a batch into pieces of about `size` bytes, so that long texts need little memory."""
+    step = max(1, math.ceil(len(rows) * size / max(rows.nbytes, 1)))
+    return (rows.slice(start, step) for start in range(0, max(len(rows), 1), step))
+
+
+def map_pieces(compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """Apply a function that works row by row to one piece of a batch after another."""
+    return pa.concat_arrays([compute(piece) for piece in pieces(values)])
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""

@@ -152,22 +152,25 @@ class _WeightedTrees(NamedTuple):
 
 @dataclass(frozen=True)
 class _MarginUpdate:
-    """Shrinks the rounds that were hidden, adds the new trees and sums up the next hidden ones."""
+    """Shrinks the rounds that were hidden, adds the new trees and sums up the next hidden ones.
+
+    `trees` holds only those two sets of `_WeightedTrees`, each tree bounded by `max_leaves`.
+    """
 
     cuts: Broadcast
     shrinkage: np.ndarray
-    added: _WeightedTrees
-    next_hidden: _WeightedTrees
+    trees: Broadcast
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        added, next_hidden = self.trees.value
         for batch in batches:
             rows = self.cuts.value, batch["cuts"], len(self.shrinkage)
-            margins = arrays.unpack_matrix(batch["margins"]) + self.added.sums(*rows)
+            margins = arrays.unpack_matrix(batch["margins"]) + added.sums(*rows)
             margins -= (1 - self.shrinkage) * arrays.unpack_matrix(batch["hidden"])
             yield (
                 batch.drop_columns(["margins", "hidden"])
                 .append_column("margins", arrays.pack_matrix(margins))
-                .append_column("hidden", arrays.pack_matrix(self.next_hidden.sums(*rows)))
+                .append_column("hidden", arrays.pack_matrix(next_hidden.sums(*rows)))
             )
 
 
@@ -277,7 +280,8 @@ class Booster:
                     chosen.trees.extend(run.rounds[round_no - 1].trees)
                     chosen.weights.extend([weights[round_no - 1]] * self._classes)
                     chosen.columns.extend(range(index * self._classes, (index + 1) * self._classes))
-        return _MarginUpdate(self._training_set.cuts, shrinkage.ravel(), added, next_hidden)
+        trees = self._rows.sparkSession.sparkContext.broadcast((added, next_hidden))
+        return _MarginUpdate(self._training_set.cuts, shrinkage.ravel(), trees)
 
 
 def classifier_of(training_set: TrainingSet, run: Run) -> TreeClassifier:

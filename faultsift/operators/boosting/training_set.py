@@ -200,7 +200,7 @@ class TrainingSet:
 
         @F.arrow_udf(ArrayType(IntegerType()))
         def binned(vectors: pa.Array) -> pa.Array:
-            return cuts.value.bin(arrays.unpack_vectors(vectors))
+            return arrays.map_pieces(lambda v: cuts.value.bin(arrays.unpack_vectors(v)), vectors)
 
         partitions = max(
             min(math.ceil(size / _MIN_PARTITION_VALUES) + 1, parallelism(spark)),

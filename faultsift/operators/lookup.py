@@ -7,9 +7,8 @@ and give the same result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Generic, TypeVar
 
 import pyarrow as pa
@@ -27,7 +26,6 @@ from faultsift.session import ship_package
 BROADCAST_ROWS_SETTING = "spark.faultsift.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 _ROWS_PER_CHUNK = 4096
-_BYTES_PER_PIECE = 1 << 20
 
 Side = TypeVar("Side")
 
@@ -43,13 +41,6 @@ def fetch_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
     return fetched if fetched.num_rows <= max_rows else None
 
 
-def _by_pieces(compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
-    """Work through a batch in pieces, so that long texts do not blow up the working memory."""
-    rows = max(1, math.ceil(len(values) * _BYTES_PER_PIECE / max(values.nbytes, 1)))
-    starts = range(0, max(len(values), 1), rows)
-    return pa.concat_arrays([compute(values.slice(start, rows)) for start in starts])
-
-
 class Lookup(Generic[Side]):
     """A side table, and the way to turn its entries into something that a task can search.
 
@@ -94,9 +85,9 @@ class Lookup(Generic[Side]):
             return self._add_by_join(frame, output, data_type, compute, value, keys_of)
 
         def look_up(values: pa.Array) -> pa.Array:
-            return _by_pieces(lambda piece: compute(side.value, piece), values)
+            return arrays.map_pieces(partial(compute, side.value), values)
 
-        look_up.__name__ = getattr(compute, "__name__", look_up.__name__)
+        look_up.__name__ = compute.__name__
         return frame.withColumn(output, F.arrow_udf(look_up, data_type)(value))
 
     def _add_by_join(
@@ -113,7 +104,7 @@ class Lookup(Generic[Side]):
         def look_up(chunk: pa.Table, entries: pa.Table) -> pa.Table:
             side = prepare(entries)
             values = chunk["_value"].combine_chunks()
-            result = _by_pieces(lambda piece: compute(side, piece), values)
+            result = arrays.map_pieces(partial(compute, side), values)
             return pa.table({"_id": chunk["_id"], "_result": result.cast(to_arrow_type(data_type))})
 
         # Stored ids stay the same for every reader, also when a task is run again.

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultsift.operators import arrays
 from faultsift.session import ship_package
@@ -23,37 +24,49 @@ MIN_DOC_FREQ = 10
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-_COUNTS = "class_index int, n int, term string, occurrences bigint, doc_freq bigint"
+# Tokens are summed up in pieces of this many bytes before Spark sees any n-gram.
+_PIECE_BYTES = 8 << 20
+
+_COUNTS = pa.schema(
+    {
+        "class_index": pa.int32(),
+        "n": pa.int32(),
+        "term": pa.string(),
+        "occurrences": pa.int64(),
+        "doc_freq": pa.int64(),
+    }
+)
+
+
+def _count_piece(max_n: int, rows: pa.RecordBatch) -> Iterator[list]:
+    """The columns of `_COUNTS` for each n. N-grams are counted as numbers and spelt out once."""
+    classes = rows["class_index"].to_numpy()
+    present, sizes = np.unique(classes, return_counts=True)
+    yield [present, np.zeros_like(present), pa.repeat("", len(present)), sizes, sizes]
+
+    offsets, tokens = arrays.unpack_lists(rows["tokens"])
+    words, text_of = tokens.dictionary_encode().indices.to_numpy(), arrays.owners(offsets)
+    starts, grams = np.arange(len(tokens)), classes[text_of].astype(np.int64)
+    for n in range(1, max_n + 1):
+        fits = starts + n <= offsets[text_of[starts] + 1]
+        starts = starts[fits]
+        grams, distinct = pd.factorize(grams[fits] * len(tokens) + words[starts + n - 1])
+        example = np.empty(len(distinct), np.int64)
+        example[grams] = starts
+        once_per_text = pd.unique(grams * len(rows) + text_of[starts]) // len(rows)
+        yield [
+            classes[text_of[example]],
+            np.full(len(example), n, np.int32),
+            pc.binary_join_element_wise(*(tokens.take(example + i) for i in range(n)), " "),
+            np.bincount(grams),
+            np.bincount(once_per_text),
+        ]
 
 
 def _count_batches(max_n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each batch's n-grams as numbers, and spell out only the distinct ones."""
-
-    def counts(
-        classes: np.ndarray, n: int, terms: pa.Array, *tallies: np.ndarray
-    ) -> pa.RecordBatch:
-        columns = [classes.astype(np.int32), np.full(len(classes), n, np.int32), terms, *tallies]
-        return pa.record_batch(columns, ["class_index", "n", "term", "occurrences", "doc_freq"])
-
     for batch in batches:
-        classes = batch["class_index"].to_numpy()
-        present, sizes = np.unique(classes, return_counts=True)
-        yield counts(present, 0, pa.repeat("", len(present)), sizes, sizes)
-
-        offsets, tokens = arrays.unpack_lists(batch["tokens"])
-        words = tokens.dictionary_encode().indices.to_numpy()
-        starts, texts = np.arange(len(tokens)), arrays.owners(offsets)
-        grams = classes[texts].astype(np.int64)
-        for n in range(1, max_n + 1):
-            fits = starts + n <= offsets[texts + 1]
-            starts, texts = starts[fits], texts[fits]
-            grams, distinct = pd.factorize(grams[fits] * len(tokens) + words[starts + n - 1])
-            example = np.empty(len(distinct), np.int64)
-            example[grams] = starts
-            terms = pc.binary_join_element_wise(*(tokens.take(example + i) for i in range(n)), " ")
-            once_per_text = pd.unique(grams * len(batch) + texts) // len(batch)
-            own_classes = classes[arrays.owners(offsets)[example]]
-            yield counts(own_classes, n, terms, np.bincount(grams), np.bincount(once_per_text))
+        for piece in arrays.pieces(batch, _PIECE_BYTES):
+            yield from (pa.record_batch(c, schema=_COUNTS) for c in _count_piece(max_n, piece))
 
 
 def count_ngrams(
@@ -67,11 +80,10 @@ def count_ngrams(
     """
     ship_package(frame.sparkSession)
     keys = ["n", "term"] if class_index is None else ["class_index", "n", "term"]
+    own_class = F.lit(0) if class_index is None else class_index
     return (
-        frame.select(
-            (F.lit(0) if class_index is None else class_index).alias("class_index"), "tokens"
-        )
-        .mapInArrow(partial(_count_batches, max_n), _COUNTS)
+        frame.select(own_class.alias("class_index"), "tokens")
+        .mapInArrow(partial(_count_batches, max_n), from_arrow_schema(_COUNTS))
         .groupBy(*keys)
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("doc_freq").alias("doc_freq"))
     )

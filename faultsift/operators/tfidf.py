@@ -107,6 +107,11 @@ class TfidfModel:
         terms = materialize(self.terms.withColumn("idf", F.lit(1.0)))
         return TfidfModel(terms, self.width, self._max_n)
 
+    def restricted_to(self, chosen: DataFrame) -> TfidfModel:
+        """The model in which only the `term`s of `chosen`, as from `select_terms`, have weight."""
+        terms = self._weighted.join(chosen, "term", "left_semi")
+        return TfidfModel(materialize(terms), self.width, self._max_n)
+
     def to_rows(self, frame: DataFrame, features: str = "features") -> DataFrame:
         """Unfold the model's vectors to one row per non-zero `value`, with its term's columns."""
         vector = F.unwrap_udt(features)

@@ -130,6 +130,29 @@ def test_chains_save_passes_and_keep_every_leaf_exact(spark, configure, monkeypa
     np.testing.assert_allclose(margins_of(classifier_of(training_set, run), examples), expected)
 
 
+def test_chains_of_overlapping_cuts_obey_every_rule(exact_set, configure):
+    configure(TASK_VALUES_SETTING, 1500)
+    run = Run(replace(EXACT, rounds=1, max_depth=7, chain_length=256))
+    with Booster(exact_set, run) as booster:
+        booster.add_round()
+
+    def check(tree, at, rows, g):
+        """Check the node's subtree against its true rows, and return the node's merit."""
+        node, cover = tree[at], len(rows) * 4 / 9
+        shrunk = np.sign(g[rows].sum()) * max(abs(g[rows].sum()) - 0.01, 0)
+        assert cover >= 3 and node["score"] == pytest.approx(-0.5 * shrunk / (cover + 1))
+        merit = shrunk**2 / (cover + 1)
+        if node["feature"] >= 0:
+            is_below = VALUES[rows, node["feature"]] < node["threshold"]
+            below = check(tree, node["below"], rows[is_below], g)
+            assert below + check(tree, node["above"], rows[~is_below], g) > merit
+        return merit
+
+    assert run.depth == 7
+    for class_index, tree in enumerate(run.rounds[0].trees):
+        check(tree, 0, np.arange(len(VALUES)), 1 / 3 - (CLASSES == class_index))
+
+
 def test_trees_keep_to_the_leaf_limit(exact_set):
     classifier = fit_classifier(exact_set, replace(EXACT, rounds=1, max_depth=300, max_leaves=5))
     assert all(1 < len(tree.nodes) <= 9 for tree in classifier.trees.collect())

@@ -9,6 +9,7 @@ from faultsift.operators.features import feature_mode, load_feature_model
 from faultsift.operators.lookup import BROADCAST_ROWS_SETTING
 from faultsift.operators.ngram_counts import estimate_distinct
 from faultsift.operators.skip_gram import fit_word_vectors
+from faultsift.operators.term_ranking import select_terms
 from faultsift.operators.tfidf import fit_tfidf
 from faultsift.operators.word_vectors import WordVectors
 from faultsift.sources.tables import from_rows
@@ -50,6 +51,13 @@ def test_tfidf_equals_the_stock_stages(spark, configure, tmp_path, broadcast_row
     np.testing.assert_allclose(found, np.hstack(blocks))
 
 
+def test_features_can_be_narrowed_to_selected_terms(spark):
+    texts = [(["the", "disk"], "storage"), (["the", "fan"], "cooling")] * 10 + [([], "power")]
+    rows = from_rows(spark, texts, "tokens array<string>, label string")
+    model = fit_tfidf(rows).restricted_to(select_terms(rows, k=2))
+    assert {row.term for row in model.to_rows(model.transform(rows)).collect()} == {"disk", "fan"}
+
+
 @pytest.mark.parametrize("texts", [[], [[], []]])
 def test_a_corpus_without_tokens(spark, texts):
     rows = token_frame(spark, texts)
