@@ -109,27 +109,38 @@ def _uniform(draws: np.ndarray, salts: np.ndarray) -> np.ndarray:
     return (bits >> 11) * 2.0**-53
 
 
+class _ActiveRun(NamedTuple):
+    """What tasks need to know of a run that is growing trees, and its place among the runs."""
+
+    place: int
+    settings: BoostingSettings
+    holds_out: bool
+    rounds_done: int
+
+
 @dataclass(frozen=True)
 class _SoftmaxDerivatives:
     """Gives g + ih of the log loss by row and tree, and 0 for rows outside a tree's sample."""
 
     classes: int
-    runs: Sequence[tuple[int, BoostingSettings, bool, int]]
+    runs: Sequence[_ActiveRun]
 
     def __call__(self, rows: pa.Table) -> np.ndarray:
         visible = arrays.unpack_matrix(rows["margins"]) - arrays.unpack_matrix(rows["hidden"])
         visible = visible.reshape(len(rows), -1, self.classes)
-        is_own_class = rows["label"].to_numpy()[:, None] == np.arange(self.classes)
+        labels = rows["label"].to_numpy()[:, None]
+        is_own_class = labels == np.arange(self.classes)
         watched, held_out = rows["watched"].to_numpy(), rows["held_out"].to_numpy()
         by_run = []
-        for index, settings, holds_out, round_no in self.runs:
-            odds = np.exp(visible[:, index] - visible[:, index].max(axis=1, keepdims=True))
+        for place, settings, holds_out, rounds_done in self.runs:
+            odds = np.exp(visible[:, place] - visible[:, place].max(axis=1, keepdims=True))
             p = odds / odds.sum(axis=1, keepdims=True)
-            seeds = np.random.SeedSequence((settings.seed, _ROWS, round_no))
+            seeds = np.random.SeedSequence((settings.seed, _ROWS, rounds_done))
             salts = seeds.generate_state(self.classes, np.uint64)
             sampled = _uniform(rows["draw"].to_numpy(), salts) < settings.row_share
             sampled[watched | (held_out & holds_out)] = False
-            by_run.append((p - is_own_class + 2j * p * (1 - p)) * sampled)
+            weights = sampled * np.where(labels == 1, settings.positive_weight, 1.0)
+            by_run.append((p - is_own_class + 2j * p * (1 - p)) * weights)
         return np.hstack(by_run)
 
 
@@ -209,7 +220,8 @@ class Booster:
         """Grow one more tree per class for every unfinished run."""
         active = [(index, run) for index, run in enumerate(self.runs) if not run.finished]
         derivatives = _SoftmaxDerivatives(
-            self._classes, [(i, run.settings, run.holds_out, len(run.rounds)) for i, run in active]
+            self._classes,
+            [_ActiveRun(i, run.settings, run.holds_out, len(run.rounds)) for i, run in active],
         )
         specs = [
             TreeSpec(run.settings, (run.settings.seed, _FEATURES, len(run.rounds), class_index))

@@ -21,6 +21,7 @@ class BoostingSettings:
         l1: The penalty on the size of a leaf score.
         l2: The penalty on the square of a leaf score.
         min_gain: The gain that a split must exceed.
+        positive_weight: How much a row of class 1 counts. Of two classes, that is the rarer.
         row_share: The share of rows that a tree sees, drawn afresh for each tree.
         feature_share: The share of features that a tree sees, drawn afresh for each tree.
         watch_share: The share of rows that never shape a tree and only measure progress.
@@ -42,6 +43,7 @@ class BoostingSettings:
     l1: float = 0.01
     l2: float = 1.0
     min_gain: float = 0.0
+    positive_weight: float = 1.0
     row_share: float = 0.8
     feature_share: float = 0.8
     watch_share: float = 0.1
@@ -56,6 +58,7 @@ class BoostingSettings:
     def __post_init__(self) -> None:
         checks = {
             "learning_rate must be positive": self.learning_rate > 0,
+            "positive_weight must be positive": self.positive_weight > 0,
             "rounds, max_depth, max_bins and max_leaves must be at least 1": (
                 min(self.rounds, self.max_depth, self.max_bins, self.max_leaves) >= 1
             ),

@@ -256,6 +256,14 @@ def test_rows_without_features_learn_the_class_shares(spark):
     assert set(column(classifier.transform(examples), "predicted_label")) == {"1"}
 
 
+def test_a_weighted_row_counts_like_its_copies(examples, exact_set):
+    settings = replace(EXACT, rounds=1, positive_weight=3.0)
+    copies = np.where(CLASSES == 1, 3, 1)
+    _, expected = brute_force.boost(VALUES.repeat(copies, 0), CLASSES.repeat(copies), 3, settings)
+    found = margins_of(fit_classifier(exact_set, settings), examples)
+    np.testing.assert_allclose(found.repeat(copies, 0), expected, atol=1e-9)
+
+
 def test_training_needs_rows_and_sound_settings(examples):
     with pytest.raises(ValueError, match="no labelled row"):
         binned(examples.limit(0), EXACT)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from faultsift.operators import arrays
-from faultsift.operators.boosting.forest import LEAF, NODE, Forest, pack_trees, unpack_trees
+from faultsift.operators.boosting.forest import NODE, Forest, Node, pack_trees, unpack_trees
 from faultsift.operators.boosting.training_set import Cuts
 from tests import brute_force
 
@@ -12,11 +12,11 @@ WIDTH = 40
 def random_tree(random: np.random.Generator, splits: int) -> np.ndarray:
     """A tree whose nodes, but for the root, are stored in no particular order."""
     places = [0, *random.permutation(2 * splits) + 1]
-    tree = np.array([(LEAF, 0, LEAF, LEAF, random.normal(), 0, 0) for _ in places], NODE)
+    tree = np.array([Node(score=random.normal()) for _ in places], NODE)
     leaves = [0]
     for below, above in zip(places[1::2], places[2::2]):
         at = leaves.pop(-1 if random.random() < 0.7 else random.integers(len(leaves)))
-        tree[at] = (random.integers(WIDTH), random.choice([-1, 0, 1, 1, 2]), below, above, 0, 0, 0)
+        tree[at] = Node(random.integers(WIDTH), random.choice([-1, 0, 1, 1, 2]), below, above)
         leaves += [above, below]
     return tree
 
@@ -39,7 +39,7 @@ def test_sparse_and_dense_routing_find_the_true_leaves(density):
 
 
 def test_trees_without_splits_score_every_row():
-    forest = Forest([np.array([(LEAF, 0, LEAF, LEAF, 2.0, 0, 0)], NODE)] * 2)
+    forest = Forest([np.array([Node(score=2.0)], NODE)] * 2)
     sums = forest.sum_by_group(sparse(np.eye(2)), np.array([1.0, 0.5]), np.array([1, 1]), 2)
     assert sums.tolist() == [[0, 3], [0, 3]]
 
