@@ -24,6 +24,10 @@ HISTOGRAMS = pa.schema([*TOTALS, ("part", _INT), ("listed", _BINARY), ("sums", _
 ROWS = pa.schema(dict(slot=_INT, derivatives=_BINARY, lengths=_BINARY, listed=_BINARY))
 SUBTREES = pa.schema(dict(slot=_INT, nodes=_BINARY, size=_LONG, chain=pa.list_(_LONG)))
 
+# The best cuts of dense features are many thresholds of the same few. They peel off the same rows,
+# so trying them as a chain would only add passes.
+_DENSE_LINKS_PER_FEATURE = 8
+
 Derivatives = Callable[[pa.Table], np.ndarray]
 
 
@@ -194,8 +198,10 @@ class Frontier:
         peels = (gains > rule.min_gain) & (above.imag < h / 2)
         ranked = np.flatnonzero(peels & peels[links].any())
         ranked = ranked[np.argsort(-gains[ranked].astype(np.float32), kind="stable")]
-        length = min(settings.chain_length, int(2 * h / rule.min_cover))
-        return {"nodes": nodes.tobytes(), "size": size, "chain": usable[ranked[:length]]}
+        chain = usable[ranked[: min(settings.chain_length, int(2 * h / rule.min_cover))]]
+        if len(chain) >= _DENSE_LINKS_PER_FEATURE * len(np.unique(cuts.features[chain])):
+            chain = chain[:1]
+        return {"nodes": nodes.tobytes(), "size": size, "chain": chain}
 
     def finish(self, at: OpenNode, rows: pa.Table) -> dict:
         """The whole subtree under a node, from its rows."""

@@ -130,8 +130,10 @@ def test_chains_save_passes_and_keep_every_leaf_exact(spark, configure, monkeypa
     np.testing.assert_allclose(margins_of(classifier_of(training_set, run), examples), expected)
 
 
-def test_chains_of_overlapping_cuts_obey_every_rule(exact_set, configure):
+def test_chains_of_overlapping_cuts_obey_every_rule(exact_set, configure, monkeypatch):
     configure(TASK_VALUES_SETTING, 1500)
+    trials, try_chains = [], TreeGrowth._try_chains
+    monkeypatch.setattr(TreeGrowth, "_try_chains", lambda *a: trials.append(1) or try_chains(*a))
     run = Run(replace(EXACT, rounds=1, max_depth=7, chain_length=256))
     with Booster(exact_set, run) as booster:
         booster.add_round()
@@ -148,7 +150,7 @@ def test_chains_of_overlapping_cuts_obey_every_rule(exact_set, configure):
             assert below + check(tree, node["above"], rows[~is_below], g) > merit
         return merit
 
-    assert run.depth == 7
+    assert run.depth == 7 and len(trials) > 1
     for class_index, tree in enumerate(run.rounds[0].trees):
         check(tree, 0, np.arange(len(VALUES)), 1 / 3 - (CLASSES == class_index))
 
