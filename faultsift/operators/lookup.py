@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
 
 from faultsift.operators import arrays
-from faultsift.operators.partitioning import materialize
+from faultsift.operators.partitioning import materialize, salted_join
 from faultsift.session import ship_package
 
 BROADCAST_ROWS_SETTING = "spark.faultsift.broadcastRows"
@@ -31,7 +31,7 @@ Side = TypeVar("Side")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most short rows (terms, tree nodes) that the library broadcasts at once."""
+    """The most short rows, such as terms, that the library broadcasts at once."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
@@ -117,7 +117,8 @@ class Lookup(Generic[Side]):
         wanted = rows.select(
             chunk_id.alias("_for_chunk"), F.explode(keys_of(F.col("_value"))).alias("_key")
         ).distinct()
-        entries = wanted.join(self._table.withColumn("_key", self._key), "_key").drop("_key")
+        keyed = self._table.withColumn("_key", self._key)
+        entries = salted_join(materialize(wanted), keyed, "_key", "_for_chunk").drop("_key")
         results = (
             rows.select(chunk_id.alias("_chunk"), "_id", "_value")
             .groupBy("_chunk")

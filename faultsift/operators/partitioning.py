@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,12 @@ from faultsift.sources import storage
 # The most rows that one task is asked to rank.
 _ROWS_PER_RANKING = 2_000_000
 
+# Only so many keys of a join are salted. Any other key then has at most that fraction of the rows.
+_SALTED_KEYS = 20_000
+_ROWS_PER_SALT = 20_000
+
+_MATERIALIZED: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that keeps every core busy."""
@@ -24,7 +31,52 @@ def materialize(frame: DataFrame) -> DataFrame:
     if frame.isStreaming:
         raise ValueError("A stream cannot be stored halfway; do this step inside foreachBatch")
     storage.shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _MATERIALIZED.add(stored)
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Give back the room of a result of `materialize` that no plan will read again."""
+    _MATERIALIZED.remove(stored)
+    storage.drop_checkpoint(stored)
+
+
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A column name that the frame does not have."""
+    taken, name = {column.lower() for column in frame.columns}, f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    rows_per_salt: int = _ROWS_PER_SALT,
+) -> DataFrame:
+    """Join by shuffle, dealing the rows of each frequent key out to many tasks by `spread_by`.
+
+    Only the frequent keys' entries of `table` are repeated. The keys of `rows` are read twice.
+    """
+    salt = unused_name(rows, f"salt{unused_name(table, 'of')}")
+    frequent = materialize(
+        rows.groupBy(key)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias(salt))
+        .where(F.col(salt) > 1)
+        .orderBy(F.desc(salt))
+        .limit(_SALTED_KEYS)
+    )
+    salts = F.coalesce(salt, F.lit(1))
+    rows, table = (side.join(F.broadcast(frequent), key, "left") for side in (rows, table))
+    # Null keys match nothing, but an outer join shuffles them too.
+    scattered = F.xxhash64(spread_by)
+    own_salt = F.when(F.col(key).isNull(), scattered).otherwise(F.pmod(scattered, salts))
+    table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn(salt, own_salt).join(table, [key, salt], how).drop(salt)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""File operations on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""File operations on any file system that Spark can reach. Nothing here overwrites."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -90,6 +90,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def drop_checkpoint(checkpointed: DataFrame) -> None:
+    """Remove the files that `checkpoint` wrote for this very frame, earlier in this application."""
+    written = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    file_system, hadoop_path = _resolve(checkpointed.sparkSession, written)
+    file_system.delete(hadoop_path, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden sibling of `path` to write to, and rename it to `path` on success.

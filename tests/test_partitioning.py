@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -68,3 +69,14 @@ def test_labels_are_numbered_by_count_then_verbatim(spark, caplog):
     assert "1 rows have a null label" in caplog.text
     indexed = rows.withColumn("class_index", labels.encode(F.col("label")))
     assert column(indexed, "class_index") == [3, 2, 0, 0, 1, None]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_a_salted_join_spreads_hot_and_null_keys_and_changes_no_row(spark, skewed, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    table = from_rows(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "account string, n int")
+    joined = partitioning.salted_join(skewed, table, "account", "id", how, rows_per_salt=10)
+    assert Counter(joined.collect()) == Counter(skewed.join(table, "account", how).collect())
+    tasks = Counter(joined.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 0.25 * tasks.total()
