@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from faultsift.functions import margins as margin_functions
 from faultsift.operators import arrays
-from faultsift.operators.boosting.classifier import TreeClassifier, tree_table
+from faultsift.operators.boosting.classifier import TreeClassifier, require_room, tree_table
 from faultsift.operators.boosting.forest import Forest
 from faultsift.operators.boosting.frontier import TreeSpec
 from faultsift.operators.boosting.growth import TreeGrowth
 from faultsift.operators.boosting.settings import BoostingSettings
 from faultsift.operators.boosting.training_set import Cuts, TrainingSet
-from faultsift.operators.partitioning import materialize
+from faultsift.operators.partitioning import materialize, release
 from faultsift.sources import tables
 
 # A lost executor redoes at most so many margin updates for its partitions.
@@ -165,7 +165,7 @@ class _WeightedTrees(NamedTuple):
 class _MarginUpdate:
     """Shrinks the rounds that were hidden, adds the new trees and sums up the next hidden ones.
 
-    `trees` holds only those two sets of `_WeightedTrees`, each tree bounded by `max_leaves`.
+    `trees` holds only those two sets of `_WeightedTrees`. A tree has at most `max_rows` leaves.
     """
 
     cuts: Broadcast
@@ -189,7 +189,7 @@ class Booster:
     """Boosts one or more runs in step, so that they share every pass over the rows.
 
     Each row carries its margins, and the part of them that the next round hides. They are cached,
-    and checkpointed every few rounds. Use the booster as a context manager to release the cache.
+    and checkpointed every few rounds. Use the booster as a context manager to release all that.
     A run that already has rounds goes on from there.
     """
 
@@ -201,15 +201,25 @@ class Booster:
         self._rows = training_set.rows.withColumns({"margins": zeros, "hidden": zeros})
         self._schema = self._rows.schema.toNullable()
         self._cached: list[DataFrame] = []
-        self._updates = 0
+        # The last checkpoint and the updates since then, from which a lost partition is rebuilt.
+        self._checkpoint: DataFrame | None = None
+        self._updates: list[_MarginUpdate] = []
         self._rounds_in_margins = [0] * len(runs)
 
     def __enter__(self) -> Booster:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self._release_lineage()
+
+    def _release_lineage(self) -> None:
         while self._cached:
             self._cached.pop().unpersist()
+        while self._updates:
+            self._updates.pop().trees.destroy()
+        if self._checkpoint is not None:
+            release(self._checkpoint)
+            self._checkpoint = None
 
     @property
     def finished(self) -> bool:
@@ -233,6 +243,8 @@ class Booster:
             self._cached.pop(0).unpersist()
         for start, (_, run) in zip(range(0, len(trees), self._classes), active):
             run.rounds.append(Round(trees[start : start + self._classes], run.next_hidden()))
+            nodes = sum(len(tree) for grown in run.rounds for tree in grown.trees)
+            require_room(self._rows.sparkSession, nodes)
 
         if any(run.settings.early_stopping_rounds for _, run in active):
             progress = self.measure()
@@ -270,10 +282,12 @@ class Booster:
         """The rows, with every finished round in their margins."""
         if self._rounds_in_margins == [len(run.rounds) for run in self.runs]:
             return self._rows
-        rows = self._rows.mapInArrow(self._margin_update(), self._schema)
-        self._updates += 1
-        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+        self._updates.append(self._margin_update())
+        rows = self._rows.mapInArrow(self._updates[-1], self._schema)
+        if len(self._updates) == _UPDATES_PER_CHECKPOINT:
             rows = materialize(rows)
+            self._release_lineage()
+            self._checkpoint = rows
         self._rows = rows.persist()
         self._cached.append(rows)
         self._rounds_in_margins = [len(run.rounds) for run in self.runs]
@@ -292,7 +306,9 @@ class Booster:
                     chosen.trees.extend(run.rounds[round_no - 1].trees)
                     chosen.weights.extend([weights[round_no - 1]] * self._classes)
                     chosen.columns.extend(range(index * self._classes, (index + 1) * self._classes))
-        trees = self._rows.sparkSession.sparkContext.broadcast((added, next_hidden))
+        spark = self._rows.sparkSession
+        require_room(spark, sum(map(len, added.trees + next_hidden.trees)))
+        trees = spark.sparkContext.broadcast((added, next_hidden))
         return _MarginUpdate(self._training_set.cuts, shrinkage.ravel(), trees)
 
 

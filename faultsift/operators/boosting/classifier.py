@@ -17,14 +17,27 @@ from faultsift.functions import margins as margin_functions
 from faultsift.operators import arrays
 from faultsift.operators.boosting.forest import Forest, pack_trees, unpack_trees
 from faultsift.operators.labels import LabelIndex
-from faultsift.operators.lookup import broadcast_limit
-from faultsift.operators.partitioning import materialize
 from faultsift.session import ship_package
 from faultsift.sources import model_folders
 
+MODEL_BYTES_SETTING = "spark.faultsift.boosting.modelBytes"
+_DEFAULT_MODEL_BYTES = 2 << 30
+# What a `Forest` holds for each node.
+_NODE_BYTES = 100
+
 _COLUMNS = ("round_no", "class_index", "label", "weight", "nodes")
 
 
+def require_room(spark: SparkSession, nodes: int) -> None:
+    """Fail unless trees of so many nodes may be held by the application and by each task."""
+    limit = int(spark.conf.get(MODEL_BYTES_SETTING, str(_DEFAULT_MODEL_BYTES)))
+    if nodes * _NODE_BYTES > limit:
+        raise ValueError(
+            f"The trees take {nodes * _NODE_BYTES} bytes, but {MODEL_BYTES_SETTING} is {limit}; "
+            "raise that, or train with fewer rounds or a lower max_rows"
+        )
+
+
 def tree_table(
     round_no: int, labels: LabelIndex, weight: float, trees: Sequence[np.ndarray]
 ) -> pa.Table:
@@ -39,8 +52,8 @@ def tree_table(
     return pa.table(columns, list(_COLUMNS))
 
 
-class Portion:
-    """As many of a classifier's trees as are broadcast at once."""
+class Ensemble:
+    """A classifier's trees in the form that tasks use."""
 
     def __init__(self, trees: pa.Table):
         trees = trees.sort_by([("round_no", "ascending"), ("class_index", "ascending")])
@@ -50,10 +63,6 @@ class Portion:
         self.weights = trees["weight"].to_numpy()
 
 
-def _add(first: Column, second: Column) -> Column:
-    return F.zip_with(first, second, lambda a, b: a + b)
-
-
 class TreeClassifier:
     """Scores feature vectors. A class's margin is the sum of weight times leaf score of its trees.
 
@@ -91,48 +100,23 @@ class TreeClassifier:
         return sorted({tree.round_no for tree in self._outline})
 
     @cached_property
-    def portions(self) -> list[Broadcast]:
-        """The trees, in broadcasts that each keep to the limit on rows, counting nodes."""
+    def ensemble(self) -> Broadcast:
+        """The broadcast `Ensemble`, whose size is checked before any tree is fetched."""
         spark = self.trees.sparkSession
+        require_room(spark, sum(tree.nodes for tree in self._outline))
         ship_package(spark)
-        limit, room = broadcast_limit(spark), 0
-        stretches: list[list[int]] = []
-        for tree in self._outline:
-            if tree.nodes > room:
-                stretches.append([])
-                room = limit
-            stretches[-1].append(tree.round_no * len(self.labels) + tree.class_index)
-            room -= tree.nodes
-        place = F.col("round_no") * len(self.labels) + F.col("class_index")
-        tables = (self.trees.where(place.between(s[0], s[-1])).toArrow() for s in stretches)
-        return [spark.sparkContext.broadcast(Portion(table)) for table in tables]
-
-    def fold_portions(
-        self,
-        frame: DataFrame,
-        output: str,
-        data_type: DataType,
-        compute: Callable[..., pa.Array],
-        inputs: Sequence[Column | str],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Add `compute(portion, *inputs)`, combined over the portions.
+        return spark.sparkContext.broadcast(Ensemble(self.trees.toArrow()))
 
-        Most classifiers are one portion and need no shuffle or write. A larger one takes a pass
-        per portion, so that an executor works with one at a time.
-        """
+    def apply(
+        self, compute: Callable[..., pa.Array], data_type: DataType, *inputs: Column | str
+    ) -> Column:
+        """The column `compute(ensemble, *inputs)`. It needs no shuffle or write, so streams work."""
+        ensemble = self.ensemble
 
-        def computed(portion: Broadcast) -> Column:
-            def apply_trees(*columns: pa.Array) -> pa.Array:
-                return compute(portion.value, *columns)
+        def apply_trees(*columns: pa.Array) -> pa.Array:
+            return compute(ensemble.value, *columns)
 
-            return F.arrow_udf(apply_trees, data_type)(*inputs)
-
-        first, *others = self.portions
-        frame = frame.withColumn(output, computed(first))
-        for portion in others:
-            frame = materialize(frame).withColumn(output, combine(F.col(output), computed(portion)))
-        return frame
+        return F.arrow_udf(apply_trees, data_type)(*inputs)
 
     def with_margins(
         self, frame: DataFrame, features: str = "features", output: str = "margins"
@@ -140,27 +124,26 @@ class TreeClassifier:
         """Add the array of class margins."""
         classes = len(self.labels)
 
-        def margins(portion: Portion, vectors: pa.Array) -> pa.Array:
+        def margins(ensemble: Ensemble, vectors: pa.Array) -> pa.Array:
             rows = arrays.unpack_vectors(vectors)
-            sums = portion.forest.sum_by_group(rows, portion.weights, portion.classes, classes)
+            sums = ensemble.forest.sum_by_group(rows, ensemble.weights, ensemble.classes, classes)
             return arrays.pack_matrix(sums)
 
-        return self.fold_portions(frame, output, ArrayType(DoubleType()), margins, [features], _add)
+        return frame.withColumn(output, self.apply(margins, ArrayType(DoubleType()), features))
 
     def margins_by_round(self, frame: DataFrame, features: str = "features") -> DataFrame:
         """Repeat each row for every `round_no`, with the `margins` of the trees up to it."""
         classes, round_nos = len(self.labels), self.round_nos
 
-        def running_margins(portion: Portion, vectors: pa.Array) -> pa.Array:
-            groups = np.searchsorted(round_nos, portion.round_nos) * classes + portion.classes
-            sums = portion.forest.sum_by_group(
-                arrays.unpack_vectors(vectors), portion.weights, groups, len(round_nos) * classes
+        def running_margins(ensemble: Ensemble, vectors: pa.Array) -> pa.Array:
+            groups = np.searchsorted(round_nos, ensemble.round_nos) * classes + ensemble.classes
+            sums = ensemble.forest.sum_by_group(
+                arrays.unpack_vectors(vectors), ensemble.weights, groups, len(round_nos) * classes
             )
             return arrays.pack_matrix(sums.reshape(-1, len(round_nos), classes).cumsum(axis=1))
 
-        staged = self.fold_portions(
-            frame, "margins", ArrayType(DoubleType()), running_margins, [features], _add
-        )
+        running = self.apply(running_margins, ArrayType(DoubleType()), features)
+        staged = frame.withColumn("margins", running)
         return (
             staged.select("*", F.posexplode(F.lit(round_nos)).alias("_stage", "round_no"))
             .withColumn("margins", F.slice("margins", F.col("_stage") * classes + 1, classes))

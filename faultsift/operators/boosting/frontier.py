@@ -14,19 +14,16 @@ from pyspark import Broadcast, TaskContext
 from faultsift.operators import arrays
 from faultsift.operators.boosting.forest import Forest
 from faultsift.operators.boosting.settings import BoostingSettings
-from faultsift.operators.boosting.splits import SplitRule, build_chain, grow_subtree, sums_above
+from faultsift.operators.boosting.splits import SplitRule, best_split, grow_subtree, sums_above
 from faultsift.operators.boosting.training_set import Cuts
 
 # `slot` is a node's place in the frontier. Binary columns hold numpy arrays.
 _INT, _LONG, _DOUBLE, _BINARY = pa.int32(), pa.int64(), pa.float64(), pa.binary()
-TOTALS = pa.schema(dict(slot=_INT, g=_DOUBLE, h=_DOUBLE, size=_LONG))
-HISTOGRAMS = pa.schema([*TOTALS, ("part", _INT), ("listed", _BINARY), ("sums", _BINARY)])
+HISTOGRAMS = pa.schema(
+    dict(slot=_INT, g=_DOUBLE, h=_DOUBLE, size=_LONG, part=_INT, listed=_BINARY, sums=_BINARY)
+)
 ROWS = pa.schema(dict(slot=_INT, derivatives=_BINARY, lengths=_BINARY, listed=_BINARY))
-SUBTREES = pa.schema(dict(slot=_INT, nodes=_BINARY, size=_LONG, chain=pa.list_(_LONG)))
-
-# The best cuts of dense features are many thresholds of the same few. They peel off the same rows,
-# so trying them as a chain would only add passes.
-_DENSE_LINKS_PER_FEATURE = 8
+SUBTREES = pa.schema(dict(slot=_INT, nodes=_BINARY, size=_LONG))
 
 Derivatives = Callable[[pa.Table], np.ndarray]
 
@@ -92,10 +89,9 @@ class Frontier:
     _usable: dict[int, np.ndarray] = field(default_factory=dict, init=False)
 
     def rule_and_depth(self, at: OpenNode) -> tuple[SplitRule, int]:
-        """The rule of a node's tree, whose root has been measured, and the node's depth."""
-        tree = self.trees[at.tree]
-        rule = SplitRule.for_tree(self.specs[at.tree].settings, tree["cover"][0])
-        return rule, int(tree["depth"][at.node])
+        """The rule of a node's tree, and the node's depth."""
+        depth = int(self.trees[at.tree]["depth"][at.node])
+        return SplitRule.of(self.specs[at.tree].settings), depth
 
     def _usable_cuts(self, tree: int) -> np.ndarray:
         if tree not in self._usable:
@@ -136,20 +132,18 @@ class Frontier:
                 own = derivatives[rows], offsets[rows], lengths[rows]
                 yield describe(self, _Members(present, arrays.offsets_of(counts), *own, listed))
 
-    def totals(self, members: _Members) -> pa.RecordBatch:
-        """Each node's sum of derivatives, and its size in stored values and rows."""
-        sums = np.add.reduceat(members.derivatives, members.bounds[:-1])
-        sizes = np.add.reduceat(members.lengths + 1, members.bounds[:-1])
-        return pa.record_batch([members.slots, sums.real, sums.imag, sizes], schema=TOTALS)
-
     def histograms(self, members: _Members) -> pa.RecordBatch:
-        """Each node's totals, and its sums of derivatives by listed cut."""
+        """Each node's derivatives in all and by listed cut, and its size in values and rows."""
         count, width, lengths = len(members.slots), max(len(self.cuts.value), 1), members.lengths
         keys = (arrays.owners(members.bounds) * width).repeat(lengths) + members.listed()
         keys, sums = _sum_by_key(keys, members.derivatives.repeat(lengths), count * width)
         edges = np.searchsorted(keys, np.arange(count + 1) * width)
+        totals = np.add.reduceat(members.derivatives, members.bounds[:-1])
         columns = [
-            *self.totals(members).columns,
+            members.slots,
+            totals.real,
+            totals.imag,
+            np.add.reduceat(lengths + 1, members.bounds[:-1]),
             np.full(count, TaskContext.get().partitionId(), np.int32),
             arrays.pack_binary(edges, (keys % width).astype(self._cut_type)),
             arrays.pack_binary(edges, sums),
@@ -180,28 +174,13 @@ class Frontier:
         return pa.Table.from_pylist([added], HISTOGRAMS)
 
     def split_once(self, at: OpenNode, parts: pa.Table) -> dict:
-        """From a node's histograms: its best split, and a chain of the best cuts that peel."""
-        settings, cuts, tree = self.specs[at.tree].settings, self.cuts.value, self.trees[at.tree]
+        """A node's best split and its size, from its histograms."""
+        cuts, usable = self.cuts.value, np.flatnonzero(self._usable_cuts(at.tree))
         g, h, size = (parts[name].to_numpy().sum() for name in ("g", "h", "size"))
-        total, rule = complex(g, h), SplitRule.for_tree(settings, max(h, tree["cover"][0]))
-        usable = np.flatnonzero(self._usable_cuts(at.tree))
         listed = arrays.unpack_binary(parts["listed"], self._cut_type).astype(np.intp)
         above = sums_above(cuts, usable, listed, arrays.unpack_binary(parts["sums"], complex))
-        allowed = rule.allows(above, total)
-        usable, above = usable[allowed], above[allowed]
-        gains = rule.gains(above, total)
-        best = rule.best(gains)
-        links = [] if best is None else [best]
-        sums = [*above[links], total - above[links].sum()]
-        nodes = build_chain(rule, tree["depth"][at.node], cuts, usable[links], sums)
-
-        peels = (gains > rule.min_gain) & (above.imag < h / 2)
-        ranked = np.flatnonzero(peels & peels[links].any())
-        ranked = ranked[np.argsort(-gains[ranked].astype(np.float32), kind="stable")]
-        chain = usable[ranked[: min(settings.chain_length, int(2 * h / rule.min_cover))]]
-        if len(chain) >= _DENSE_LINKS_PER_FEATURE * len(np.unique(cuts.features[chain])):
-            chain = chain[:1]
-        return {"nodes": nodes.tobytes(), "size": size, "chain": chain}
+        nodes = best_split(*self.rule_and_depth(at), cuts, usable, above, complex(g, h))
+        return {"nodes": nodes.tobytes(), "size": size}
 
     def finish(self, at: OpenNode, rows: pa.Table) -> dict:
         """The whole subtree under a node, from its rows."""

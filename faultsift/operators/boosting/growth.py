@@ -1,13 +1,10 @@
 """Grow one round's trees, all at once, with Spark jobs over the binned rows.
 
-How a node is split depends on how much data it holds (after Panda et al., "PLANET", 2009):
+Every node takes its best cut. The amount of data that it holds decides only where that cut is
+found (after Panda et al., "PLANET", 2009):
 
 * Roots and large nodes are split from histograms. Each partition sums its rows' derivatives by
   cut, the sums are added up by node, and no row moves.
-* On text, a split peels off only the few rows that hold a term, and the rest would need another
-  histogram for each of hundreds of terms. A large node therefore tries its best cuts as a chain.
-  Light passes sum the rows that each link peels off, and unsound links are taken out until every
-  one left passes the tests of cover and gain exactly.
 * A node that is known to fit a task has its rows shuffled there, and is finished in one go.
 
 Only tree nodes and their sums come back from the cluster.
@@ -19,7 +16,6 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +23,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from faultsift.operators.boosting import splits
 from faultsift.operators.boosting.forest import NODE, Node
 from faultsift.operators.boosting.frontier import (
     HISTOGRAMS,
     ROWS,
     SUBTREES,
-    TOTALS,
     Derivatives,
     Frontier,
     OpenNode,
@@ -43,13 +37,6 @@ from faultsift.operators.boosting.training_set import TrainingSet, task_values
 from faultsift.operators.partitioning import parallelism
 
 
-class _Chain(NamedTuple):
-    """Cuts to try in a row at a node."""
-
-    at: OpenNode
-    links: np.ndarray
-
-
 def _graft(trees: list[np.ndarray], at: OpenNode, subtree: np.ndarray) -> list[OpenNode]:
     """Put a subtree in place of a leaf, and return where each of its nodes went."""
     tree, subtree = trees[at.tree], subtree.copy()
@@ -88,9 +75,7 @@ class TreeGrowth:
     def run(self) -> list[np.ndarray]:
         """Grow the trees to the end."""
         while self._maybe_large:
-            chains = self._split_from_histograms()
-            while chains:
-                chains = self._try_chains(chains)
+            self._split_from_histograms()
         if self._small:
             frontier = self._heaviest_first(self._small)
             rows = self._scan(frontier, Frontier.rows, ROWS)
@@ -99,8 +84,8 @@ class TreeGrowth:
                 _graft(self._trees, at, np.frombuffer(finished.nodes, NODE))
         return self._trees
 
-    def _split_from_histograms(self) -> list[_Chain]:
-        """Split the nodes that may be large once, or return chains to try for them."""
+    def _split_from_histograms(self) -> None:
+        """Split the nodes that may be large once."""
         frontier, self._maybe_large = self._heaviest_first(self._maybe_large), []
         histograms = self._scan(frontier, Frontier.histograms, HISTOGRAMS)
         # Histograms are added up in stages, so that no task gets one from every partition.
@@ -113,55 +98,13 @@ class TreeGrowth:
                 .groupBy("slot", "part")
                 .applyInArrow(lambda t: frontier.add_histograms(t), from_arrow_schema(HISTOGRAMS))
             )
-        chains = []
         for at, split in self._by_node(frontier, histograms, Frontier.split_once, self._partitions):
             subtree = np.frombuffer(split.nodes, NODE)
-            if split.size > self._task_values and len(split.chain) > 1:
-                self._trees[at.tree]["cover"][at.node] = subtree["cover"][0]
-                chains.append(_Chain(at, np.array(split.chain)))
-            else:
-                self._extend(at, subtree, dict.fromkeys(range(1, len(subtree)), split.size))
-        return chains
-
-    def _try_chains(self, chains: list[_Chain]) -> list[_Chain]:
-        """Add the chains that prove sound, and return the others without their unsound links."""
-        cuts, trial_trees, leaves = self._frontier.cuts.value, list(self._trees), []
-        for at, links in chains:
-            blank = np.zeros(len(links) + 1, complex)
-            trial = splits.build_chain(*self._frontier.rule_and_depth(at), cuts, links, blank)
-            placed = _graft(trial_trees, at, trial)
-            leaves += [placed[leaf] for leaf in splits.chain_leaves(len(links))]
-        ends = np.cumsum([len(chain.links) + 1 for chain in chains])
-        totals = self._totals(replace(self._frontier, nodes=leaves, trees=trial_trees))
-
-        to_retry = []
-        for (at, links), sums, sizes in zip(chains, *(np.split(t, ends) for t in totals)):
-            rule, depth = self._frontier.rule_and_depth(at)
-            sound = splits.sound_links(rule, depth, sums)
-            kept = [*sound, len(links)]
-            if sizes[kept].sum() < sizes.sum():
-                # The rows of the links taken out will now reach later ones.
-                to_retry.append(_Chain(at, links[sound]))
-            else:
-                subtree = splits.build_chain(rule, depth, cuts, links[sound], sums[kept])
-                self._extend(at, subtree, dict(zip(splits.chain_leaves(len(sound)), sizes[kept])))
-        return to_retry
-
-    def _totals(self, frontier: Frontier) -> tuple[np.ndarray, np.ndarray]:
-        """Each open node's sum of derivatives, and its size."""
-        totals = self._scan(frontier, Frontier.totals, TOTALS).groupBy("slot").sum("g", "h", "size")
-        slots, g, h, size = (column.to_numpy() for column in totals.toArrow().columns)
-        g, h, size = (np.bincount(slots, values, len(frontier.nodes)) for values in (g, h, size))
-        return g + 1j * h, size
-
-    def _extend(self, at: OpenNode, subtree: np.ndarray, max_sizes: dict[int, int]) -> None:
-        """Add a subtree, and queue its new leaves by the most data that each can hold."""
-        placed = _graft(self._trees, at, subtree)
-        rule, _ = self._frontier.rule_and_depth(at)
-        for leaf, size in max_sizes.items():
-            if leaf > 0 and rule.may_split(subtree["cover"][leaf], subtree["depth"][leaf]):
-                queue = self._small if size <= self._task_values else self._maybe_large
-                queue.append(placed[leaf])
+            rule, _ = frontier.rule_and_depth(at)
+            queue = self._small if split.size <= self._task_values else self._maybe_large
+            for place, child in zip(_graft(self._trees, at, subtree)[1:], subtree[1:]):
+                if rule.may_split(child["cover"], child["depth"]):
+                    queue.append(place)
 
     def _heaviest_first(self, nodes: list[OpenNode]) -> Frontier:
         """In this order, dealing the nodes out in turn evens the tasks out."""

@@ -29,10 +29,8 @@ class BoostingSettings:
         drop_rate: The chance that an earlier round is hidden while new trees are fitted.
         skip_drop: The chance that a round hides nothing at all.
         max_bins: The most thresholds tried for one feature.
-        max_leaves: Bounds a tree on any amount of data: a child also needs one part in
-            `max_leaves` of its tree's second derivatives.
-        chain_length: How many of its best cuts a node too large for one task tries in a row,
-            from one histogram. With 1, every split is the best of all and takes a pass of its own.
+        max_rows: The most labelled rows to fit on, watched and held-out ones included. From a
+            larger table, so many are drawn by a hash of their key. This bounds time and tree size.
         seed: Fixes every draw.
     """
 
@@ -51,16 +49,15 @@ class BoostingSettings:
     drop_rate: float = 0.1
     skip_drop: float = 0.5
     max_bins: int = 32
-    max_leaves: int = 16_384
-    chain_length: int = 256
+    max_rows: int = 250_000
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         checks = {
             "learning_rate must be positive": self.learning_rate > 0,
             "positive_weight must be positive": self.positive_weight > 0,
-            "rounds, max_depth, max_bins and max_leaves must be at least 1": (
-                min(self.rounds, self.max_depth, self.max_bins, self.max_leaves) >= 1
+            "rounds, max_depth, max_bins and max_rows must be at least 1": (
+                min(self.rounds, self.max_depth, self.max_bins, self.max_rows) >= 1
             ),
             "min_child_weight, l1, l2, min_gain and seed must not be negative": (
                 min(self.min_child_weight, self.l1, self.l2, self.min_gain, self.seed) >= 0
@@ -73,14 +70,13 @@ class BoostingSettings:
             "drop_rate and skip_drop must lie in [0, 1]": (
                 0 <= self.drop_rate <= 1 and 0 <= self.skip_drop <= 1
             ),
-            "chain_length must be at least 1": self.chain_length >= 1,
         }
         broken = [rule for rule, holds in checks.items() if not holds]
         if broken:
             raise ValueError("; ".join(broken))
 
     def exact(self) -> BoostingSettings:
-        """The same settings without sampling, dropout or shortcuts, for trees one can audit."""
+        """The same settings without per-tree sampling or dropout, for trees one can audit."""
         return replace(
             self,
             row_share=1.0,
@@ -88,8 +84,6 @@ class BoostingSettings:
             watch_share=0.0,
             early_stopping_rounds=0,
             drop_rate=0.0,
-            max_leaves=2**62,
-            chain_length=1,
         )
 
 

@@ -6,7 +6,6 @@ as one complex number g + ih, which halves the number of passes over the arrays.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,9 +32,9 @@ class SplitRule:
     min_gain: float
 
     @classmethod
-    def for_tree(cls, settings: BoostingSettings, root_cover: float) -> SplitRule:
-        """The rule for a tree whose rows' second derivatives sum to `root_cover`."""
-        min_cover = max(settings.min_child_weight, root_cover / settings.max_leaves, _NOISE)
+    def of(cls, settings: BoostingSettings) -> SplitRule:
+        """The rule that the settings state, with an allowance for rounding."""
+        min_cover = max(settings.min_child_weight, _NOISE)
         return cls(settings, min_cover * (1 - _TIE), max(settings.min_gain, _NOISE))
 
     def leaf(self, total: complex, depth: int) -> Node:
@@ -85,37 +84,19 @@ def _split_leaf(
     nodes += [rule.leaf(side, nodes[at].depth + 1) for side in sides]
 
 
-def build_chain(
-    rule: SplitRule, depth: int, cuts: Cuts, links: Sequence[int], sums: Sequence[complex]
+def best_split(
+    rule: SplitRule, depth: int, cuts: Cuts, usable: np.ndarray, above: np.ndarray, total: complex
 ) -> np.ndarray:
-    """The subtree in which each linked cut peels off its rows from what the earlier ones left.
-
-    `sums` are the derivatives of each link's rows, and then of the rows left at the end. The leaves
-    that these reach stand at `chain_leaves(len(links))`.
-    """
-    rest = np.cumsum(sums[::-1])[::-1]
-    nodes = [rule.leaf(rest[0], depth)]
-    for place, cut in enumerate(links):
-        _split_leaf(rule, nodes, max(2 * place - 1, 0), cuts, cut, rest[place + 1], sums[place])
+    """A node with the two leaves of its best cut, or alone; from the sums `above` usable cuts."""
+    nodes = [rule.leaf(total, depth)]
+    allowed = rule.allows(above, total)
+    usable, above = usable[allowed], above[allowed]
+    best = rule.best(rule.gains(above, total))
+    if best is not None:
+        _split_leaf(rule, nodes, 0, cuts, usable[best], total - above[best], above[best])
     return np.array(nodes, NODE)
 
 
-def chain_leaves(links: int) -> list[int]:
-    """Where a chain has the leaf of each link, and then the leaf at its end."""
-    return [*range(2, 2 * links + 1, 2), max(2 * links - 1, 0)]
-
-
-def sound_links(rule: SplitRule, depth: int, sums: np.ndarray) -> list[int]:
-    """The places of a chain's links that the rule accepts, given `sums` as for `build_chain`."""
-    rest, sound = sums.sum(), []
-    for place, above in enumerate(sums[:-1]):
-        has_room = depth + len(sound) < rule.settings.max_depth
-        if has_room and rule.allows(above, rest) and rule.gains(above, rest) > rule.min_gain:
-            sound.append(place)
-            rest -= above
-    return sound
-
-
 def grow_subtree(
     rule: SplitRule,
     depth: int,

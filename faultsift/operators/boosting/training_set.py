@@ -18,7 +18,7 @@ from faultsift.operators.arrays import SparseRows
 from faultsift.operators.boosting.settings import BoostingSettings
 from faultsift.operators.labels import LabelIndex
 from faultsift.operators.lookup import fetch_if_small
-from faultsift.operators.partitioning import materialize, parallelism
+from faultsift.operators.partitioning import materialize, number_in_order, parallelism, release
 from faultsift.session import ship_package
 
 TASK_VALUES_SETTING = "spark.faultsift.boosting.valuesPerTask"
@@ -27,13 +27,15 @@ _DEFAULT_TASK_VALUES = 8_000_000
 # Below this, starting a task costs more than its work.
 _MIN_PARTITION_VALUES = 160_000
 
-# All cuts are broadcast, at 24 bytes each. Features get fewer bins until the cuts fit.
+# All cuts are broadcast, at 24 bytes each.
 _MAX_CUTS = 8_000_000
 
 # Thresholds have this many binary digits after the leading one, which bounds the number of
 # different values that are counted for a feature.
 _THRESHOLD_DIGITS = 7
 
+_QUANTILE_ACCURACY = 10_000
+
 
 def task_values(spark: SparkSession) -> int:
     """The most stored feature values that one boosting task holds."""
@@ -107,7 +109,10 @@ def _count_values(vectors: DataFrame) -> DataFrame:
 
 
 def _quantile_cuts(counts: DataFrame, bins: int) -> DataFrame:
-    """Up to `bins` thresholds at each feature's quantiles, and one on either side of zero."""
+    """Up to `bins` thresholds at each feature's quantiles, and one on either side of zero.
+
+    Each lies halfway between two values that occur, which leaves room for new values on both sides.
+    """
     feature = Window.partitionBy("feature")
     ascending = feature.orderBy("threshold")
     threshold, rows = F.col("threshold"), F.col("rows")
@@ -118,9 +123,10 @@ def _quantile_cuts(counts: DataFrame, bins: int) -> DataFrame:
     lower = F.lag(threshold, default=-math.inf).over(ascending)
     higher = F.lead(threshold, default=math.inf).over(ascending)
     opens_bin = F.col("bin") != F.lag("bin").over(ascending)
+    next_lower = F.when(threshold > 0, F.greatest(lower, F.lit(0.0))).otherwise(lower)
     chosen = F.array(
-        F.when(opens_bin | ((lower < 0) & (threshold > 0)), threshold),
-        F.when((threshold < 0) & (higher > 0), 0.0),
+        F.when(opens_bin | ((lower < 0) & (threshold > 0)), (next_lower + threshold) / 2),
+        F.when((threshold < 0) & (higher > 0), threshold / 2),
     )
     return (
         binned.select("feature", chosen.alias("chosen"))
@@ -131,15 +137,25 @@ def _quantile_cuts(counts: DataFrame, bins: int) -> DataFrame:
 
 def find_cuts(vectors: DataFrame, max_bins: int) -> Cuts:
     """Choose the thresholds for the column `features`. Partitioning does not affect them."""
-    counts = _count_values(vectors)
-    while (table := fetch_if_small(_quantile_cuts(counts, max_bins), _MAX_CUTS)) is None:
-        if max_bins == 1:
-            raise ValueError(f"Over {_MAX_CUTS} features are in use; select fewer terms first")
-        max_bins //= 2
+    table = fetch_if_small(_quantile_cuts(_count_values(vectors), max_bins), _MAX_CUTS)
+    if table is None:
+        raise ValueError(
+            f"With max_bins = {max_bins}, the features have over {_MAX_CUTS} thresholds; "
+            "lower max_bins or select fewer terms"
+        )
     table = table.sort_by([("feature", "ascending"), ("threshold", "ascending")])
     return Cuts.of(table["feature"].to_numpy().astype(np.int64), table["threshold"].to_numpy())
 
 
+def _first_by_draw(examples: DataFrame, count: int, max_rows: int) -> DataFrame:
+    """The `max_rows` of `count` examples with the lowest draws. Only those near the cut are sorted."""
+    share = min(1.0, max_rows / count + 2 / _QUANTILE_ACCURACY)
+    near = examples.agg(F.percentile_approx("draw", share, _QUANTILE_ACCURACY)).first()[0]
+    contenders = examples.where(F.col("draw").cast("double") <= float(near))
+    numbered = number_in_order(contenders, [], ["draw", "label"])
+    return numbered.where(F.col("place") <= max_rows).drop("place", "previous")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Binned rows in evenly filled partitions that each fit a task.
@@ -173,7 +189,7 @@ class TrainingSet:
             examples: Rows with `features` and a label. Those with no known label are left out.
             key: Identifies a row for the random draws.
             labels: The classes.
-            settings: Gives `seed`, `watch_share` and `max_bins`.
+            settings: Gives `seed`, `watch_share`, `max_bins` and `max_rows`.
             label: The name of the label column.
             held_out: Marks the rows that tuning runs do not fit, but are scored on.
         """
@@ -181,7 +197,7 @@ class TrainingSet:
         ship_package(spark)
         class_index = labels.encode(F.col(label))
         watched = draws.uniform(key, "watch", settings.seed) < settings.watch_share
-        examples = materialize(
+        examples = labelled = materialize(
             examples.where(class_index.isNotNull()).select(
                 class_index.alias("label"),
                 F.xxhash64(F.lit(f"{settings.seed}:sample"), key).alias("draw"),
@@ -190,10 +206,13 @@ class TrainingSet:
                 "features",
             )
         )
-        stored = F.size(F.unwrap_udt("features")["values"])
-        row_count, size = examples.agg(F.count("*"), F.sum(stored + 1)).first()
+        total_size = F.sum(F.size(F.unwrap_udt("features")["values"]) + 1)
+        row_count, size = examples.agg(F.count("*"), total_size).first()
         if row_count == 0:
             raise ValueError("There is no labelled row to train on")
+        if row_count > settings.max_rows:
+            examples = _first_by_draw(examples, row_count, settings.max_rows)
+            row_count, size = examples.agg(F.count("*"), total_size).first()
         cuts = spark.sparkContext.broadcast(
             find_cuts(examples.where("NOT watched AND NOT held_out"), settings.max_bins)
         )
@@ -207,4 +226,6 @@ class TrainingSet:
             math.ceil((size + 4 * len(labels) * row_count) / max(task_values(spark), 1 << 20)),
         )
         rows = examples.withColumn("cuts", binned("features")).drop("features")
-        return cls(materialize(rows.repartition(partitions)), cuts, labels, size, partitions)
+        rows = materialize(rows.repartition(partitions))
+        release(labelled)
+        return cls(rows, cuts, labels, size, partitions)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from itertools import pairwise
 
 import numpy as np
 import regex
@@ -59,7 +60,7 @@ def boost(
     Returns the nodes by (round_no, class, path), as (feature, threshold) or a leaf score, and the
     rows' margins.
     """
-    cuts = [(f, t) for f in range(values.shape[1]) for t in np.unique(values[:, f])[1:]]
+    cuts = [(f, (a + b) / 2) for f, own in enumerate(values.T) for a, b in pairwise(np.unique(own))]
     is_above = np.array([values[:, f] >= t for f, t in cuts], float)
     margins, nodes = np.zeros((len(values), classes)), {}
 

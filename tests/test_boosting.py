@@ -1,4 +1,5 @@
-from dataclasses import replace
+from dataclasses import asdict, replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,12 +18,9 @@ from faultsift.operators.boosting import (
     tuning,
 )
 from faultsift.operators.boosting.booster import Round, classifier_of
+from faultsift.operators.boosting.classifier import MODEL_BYTES_SETTING
 from faultsift.operators.boosting.growth import TreeGrowth
-from faultsift.operators.boosting.inspection import (
-    feature_importance,
-    list_nodes,
-    top_contributions,
-)
+from faultsift.operators.boosting.inspection import list_nodes
 from faultsift.operators.boosting.resuming import fit_resumably
 from faultsift.operators.boosting.training_set import TASK_VALUES_SETTING, find_cuts
 from faultsift.operators.labels import LabelIndex
@@ -60,6 +58,10 @@ def margins_of(classifier, examples):
     return np.array(column(classifier.transform(examples), "margins"))
 
 
+def checkpoints(spark):
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir())
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     return as_examples(spark, VALUES, CLASSES)
@@ -113,51 +115,28 @@ def test_trees_equal_the_brute_force_ones(examples, exact_set, configure, task_v
     np.testing.assert_allclose(margins_of(classifier, examples), margins, atol=1e-9)
 
 
-def test_chains_save_passes_and_keep_every_leaf_exact(spark, configure, monkeypatch):
-    values = np.eye(90).repeat(8, axis=0)
-    classes = (np.arange(90) % 2).repeat(8)
-    examples = as_examples(spark, values, classes)
-    settings = replace(EXACT, rounds=1, max_depth=300, chain_length=16)
-    training_set = binned(examples, settings)
-    configure(TASK_VALUES_SETTING, 0)
+def test_the_size_of_a_task_does_not_shape_the_trees(spark, configure, monkeypatch):
+    random = np.random.default_rng(1)
+    overlapping_terms = random.integers(1, 3, (400, 30)) * (random.random((400, 30)) < 0.15)
+    classes = (overlapping_terms.reshape(400, 3, 10).sum(axis=2) + random.random((400, 3))).argmax(1)
+    settings = BoostingSettings(rounds=1)
+    training_set = binned(as_examples(spark, overlapping_terms.astype(float), classes), settings)
     passes, scan = [], TreeGrowth._scan
     monkeypatch.setattr(TreeGrowth, "_scan", lambda *args: passes.append(1) or scan(*args))
-    run = Run(settings)
-    with Booster(training_set, run) as booster:
-        booster.add_round()
-    assert run.depth == 45 and len(passes) <= 8
-    expected = brute_force.boost(values, classes, 3, settings)[1]
-    np.testing.assert_allclose(margins_of(classifier_of(training_set, run), examples), expected)
-
-
-def test_chains_of_overlapping_cuts_obey_every_rule(exact_set, configure, monkeypatch):
-    configure(TASK_VALUES_SETTING, 1500)
-    trials, try_chains = [], TreeGrowth._try_chains
-    monkeypatch.setattr(TreeGrowth, "_try_chains", lambda *a: trials.append(1) or try_chains(*a))
-    run = Run(replace(EXACT, rounds=1, max_depth=7, chain_length=256))
-    with Booster(exact_set, run) as booster:
-        booster.add_round()
-
-    def check(tree, at, rows, g):
-        """Check the node's subtree against its true rows, and return the node's merit."""
-        node, cover = tree[at], len(rows) * 4 / 9
-        shrunk = np.sign(g[rows].sum()) * max(abs(g[rows].sum()) - 0.01, 0)
-        assert cover >= 3 and node["score"] == pytest.approx(-0.5 * shrunk / (cover + 1))
-        merit = shrunk**2 / (cover + 1)
-        if node["feature"] >= 0:
-            is_below = VALUES[rows, node["feature"]] < node["threshold"]
-            below = check(tree, node["below"], rows[is_below], g)
-            assert below + check(tree, node["above"], rows[~is_below], g) > merit
-        return merit
-
-    assert run.depth == 7 and len(trials) > 1
-    for class_index, tree in enumerate(run.rounds[0].trees):
-        check(tree, 0, np.arange(len(VALUES)), 1 / 3 - (CLASSES == class_index))
-
-
-def test_trees_keep_to_the_leaf_limit(exact_set):
-    classifier = fit_classifier(exact_set, replace(EXACT, rounds=1, max_depth=300, max_leaves=5))
-    assert all(1 < len(tree.nodes) <= 9 for tree in classifier.trees.collect())
+    in_tasks = sorted(list_nodes(fit_classifier(training_set, settings)).collect())
+    assert len(passes) == 2
+    configure(TASK_VALUES_SETTING, 1)
+    classifier = fit_classifier(training_set, settings)
+    assert len(passes) > 8 and classifier.parameters.items() >= asdict(settings).items()
+    assert sorted(list_nodes(classifier).collect()) == [pytest.approx(tuple(n)) for n in in_tasks]
+
+
+def test_at_most_max_rows_are_fitted_whatever_the_layout(examples, exact_set):
+    bounded = replace(EXACT, max_rows=123)
+    lowest = sorted(row.draw for row in exact_set.rows.collect())[:123]
+    for table in (examples, examples.repartition(3)):
+        assert sorted(row.draw for row in binned(table, bounded).rows.collect()) == lowest
+    assert binned(examples.withColumn("id", F.lit(7)), bounded).rows.count() == 123
 
 
 def test_dropout_weights():
@@ -166,13 +145,15 @@ def test_dropout_weights():
 
 
 def test_running_margins_survive_lost_caches_and_equal_the_model(spark, examples, random_set):
-    run = Run(replace(RANDOM, rounds=12))
+    run, before = Run(replace(RANDOM, rounds=12)), checkpoints(spark)
     with Booster(random_set, run) as booster:
         while not booster.finished:
             booster.add_round()
             if len(run.rounds) % 3 == 0:
                 spark.catalog.clearCache()
         (progress,) = booster.measure()
+        assert len(checkpoints(spark) - before) == 1
+    assert checkpoints(spark) <= before
     assert sum(bool(hidden) for _, hidden in run.rounds) >= 3
     covers = [tree["cover"][0] for tree in run.rounds[0].trees]
     assert covers == pytest.approx([progress.fitted.rows * 0.8 * 4 / 9] * 3, rel=0.1)
@@ -211,7 +192,7 @@ def test_early_stopping(spark):
     assert len(fit_classifier(binned(noise, settings), settings).round_nos) < 10
 
 
-def test_shared_runs_score_candidates_as_runs_of_their_own_would(examples, monkeypatch):
+def test_shared_runs_score_candidates_as_runs_of_their_own_would(examples):
     training_set = binned(examples, RANDOM, held_out=draws.is_drawn(F.col("id"), "validation", 0.3))
     candidates = parameter_grid(RANDOM, rounds=(1, 2), max_depth=(1, 300, 500))
     search = tuning.grid_search(training_set, candidates)
@@ -220,28 +201,30 @@ def test_shared_runs_score_candidates_as_runs_of_their_own_would(examples, monke
         assert search.fits[candidate] == pytest.approx(alone)
     assert search.fits[search.best].accuracy == max(fit.accuracy for fit in search.fits.values())
 
-    monkeypatch.setattr(tuning, "_MAX_SIZE_TO_REFIT_ALONG", 0)
-    refitted = tuning.grid_search(training_set, [search.best]).classifier
+    refitted = fit_classifier(training_set, search.best)
     np.testing.assert_allclose(
         margins_of(search.classifier, examples), margins_of(refitted, examples)
     )
 
 
-def test_a_saved_model_scores_alike_in_several_portions(
+def test_a_saved_model_scores_in_one_pass_or_is_refused_for_its_size(
     spark, examples, random_model, configure, tmp_path
 ):
     random_model.save(str(tmp_path / "model"))
-    assert len(random_model.portions) == 1
-    configure(BROADCAST_ROWS_SETTING, sum(len(t.nodes) for t in random_model.trees.collect()) // 2)
-    loaded = TreeClassifier.load(spark, str(tmp_path / "model"))
-    assert len(loaded.portions) > 1 and loaded.parameters == random_model.parameters
+    configure(BROADCAST_ROWS_SETTING, 10)
+    loaded, before = TreeClassifier.load(spark, str(tmp_path / "model")), checkpoints(spark)
     np.testing.assert_allclose(margins_of(loaded, examples), margins_of(random_model, examples))
+    assert checkpoints(spark) <= before and loaded.parameters == random_model.parameters
+
+    configure(MODEL_BYTES_SETTING, 1000)
+    with pytest.raises(ValueError, match="modelBytes"):
+        TreeClassifier.load(spark, str(tmp_path / "model")).transform(examples)
 
-    def inspected(model):
-        reasons = top_contributions(model, examples).select("id", "rank", "feature_index")
-        return sorted(reasons.collect()), sorted(feature_importance(model, examples).collect())
 
-    assert inspected(loaded) == inspected(random_model)
+def test_too_many_cuts_are_refused_and_not_thinned_out(examples, monkeypatch):
+    monkeypatch.setattr("faultsift.operators.boosting.training_set._MAX_CUTS", 30)
+    with pytest.raises(ValueError, match="max_bins = 32"):
+        find_cuts(examples, max_bins=32)
 
 
 def test_cuts_lie_at_quantiles(spark):
