@@ -1,9 +1,9 @@
 """Each word's nearest words by cosine, without ever forming the pairs.
 
-The vectors are clustered into cells. A word is sent to the cells worth searching, a task compares
-a bounded tile of words with a bounded part of one cell, and only each word's best few come out.
-The exact search visits every cell that could hold a closer word than the word's own cell does; the
-approximate one visits a fixed number of the closest cells.
+A task compares a bounded tile of words with a bounded tile of candidates, and only each word's best
+few come out. The exact search is one pass over all tiles, since word vectors have too many
+dimensions for any bound to rule tiles out. The approximate search clusters the vectors into cells
+and sends a word only to the closest ones.
 """
 
 from __future__ import annotations
@@ -16,15 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsift.functions import draws
 from faultsift.operators import arrays
 from faultsift.operators.partitioning import materialize, parallelism, spread, top_k
 from faultsift.session import ship_package
 from faultsift.sources import tables
 
-# Cosines are compared at so many decimals. The slack covers that and the error of `arccos`.
+# Cosines are compared at so many decimals. The slack covers that.
 _DECIMALS = 9
-_SLACK = 1e-6
+_SLACK = 1e-8
 
 _MAX_CELLS = 4096
 _CLUSTERING_PASSES = 2
@@ -49,10 +48,6 @@ def _products(units: pa.Array, others: np.ndarray) -> Iterator[tuple[slice, np.n
         yield rows, matrix[rows] @ others.T
 
 
-def _angles(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1.0, 1.0))
-
-
 def _cluster(units: DataFrame, cells: int) -> np.ndarray:
     """Centres from a few passes of spherical k-means. Their quality only affects speed."""
     seeds = units.orderBy(F.xxhash64("term")).limit(cells).toArrow()
@@ -75,29 +70,28 @@ def _cluster(units: DataFrame, cells: int) -> np.ndarray:
     return centres
 
 
-def _best_per_row(cosines: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The (row, column) of each row's `k` highest cosines over its floor; the left wins a tie."""
-    crowded = (cosines >= floors[:, None] - _SLACK).sum(axis=1) > k
-    if crowded.any():
-        floors = floors.copy()
-        floors[crowded] = np.partition(cosines[crowded], -k, axis=1)[:, -k]
-    rows, columns = (cosines >= floors[:, None] - _SLACK).nonzero()
+def _best_per_row(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (row, column) of each row's `k` highest cosines; the left wins a tie."""
+    # The k-th highest of some stretches' maxima is a floor that few other cosines reach.
+    stretches = np.arange(0, cosines.shape[1], max(cosines.shape[1] // (4 * k), 1))
+    tops = np.sort(np.maximum.reduceat(cosines, stretches, axis=1))
+    floors = np.maximum(tops[:, -min(k, len(stretches))], -1.0)
+    rows, columns = np.divmod(np.flatnonzero(cosines >= floors[:, None] - _SLACK), cosines.shape[1])
     order = np.lexsort((np.rint(cosines[rows, columns] * -(10**_DECIMALS)), rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
     return rows[best], columns[best]
 
 
 def _search_tile(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
-    """Each seeker's best `k` other members that reach its `floor`."""
+    """Each seeker's best `k` other members."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     members = members.sort_by("neighbour")
     if len(seekers) and len(members):
         itself = arrays.positions_in(seekers["term"], members["neighbour"].combine_chunks())
-        floors = seekers["floor"].to_numpy()
         for rows, cosines in _products(seekers["unit"], arrays.unpack_matrix(members["member"])):
             is_member = itself[rows] >= 0
             cosines[is_member, itself[rows][is_member]] = -np.inf
-            seeker, member = _best_per_row(cosines, floors[rows], k)
+            seeker, member = _best_per_row(cosines, k)
             found.append((seeker + rows.start, member, cosines[seeker, member]))
     seeker, member, cosine = map(np.concatenate, zip(*found))
     return pa.table(
@@ -106,115 +100,68 @@ def _search_tile(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
     )
 
 
-class _CellIndex:
-    """Unit vectors, each with the cell whose centre is closest."""
-
-    def __init__(self, units: DataFrame, cells: int, k: int):
-        self._k = k
-        self._spark = units.sparkSession
-        self._centres = centres = self._spark.sparkContext.broadcast(_cluster(units, cells))
-
-        @F.arrow_udf("struct<cell:bigint,angle:double>")
-        def closest_centre(unit: pa.Array) -> pa.Array:
-            found = [(c.argmax(axis=1), c.max(axis=1)) for _, c in _products(unit, centres.value)]
-            cell, cosine = map(np.concatenate, zip(*found))
-            return pa.StructArray.from_arrays([cell, _angles(cosine)], ["cell", "angle"])
-
-        placed = units.withColumn("home", closest_centre("unit"))
-        self.words = materialize(placed.select("term", "unit", "home.*"))
-        # Of words with one and the same vector, only the first k + 1 can be anyone's neighbours.
-        self._members = materialize(top_k(self.words, ["unit"], ["term"], k + 1))
-        self._sizes, self._radii = np.zeros((2, len(centres.value)))
-        extents = self._members.groupBy("cell").agg(F.count("*"), F.max("angle"))
-        for cell, size, radius in extents.collect():
-            self._sizes[cell], self._radii[cell] = size, radius
-
-    def exact(self, words: DataFrame) -> DataFrame:
-        """The true nearest neighbours of some of the words."""
-        centres, radii = self._centres, self._radii
-
-        @F.arrow_udf("array<bigint>")
-        def cells_in_reach(unit: pa.Array, floor: pa.Array) -> pa.Array:
-            floors = floor.to_numpy()[:, None] - _SLACK
-            reached = np.concatenate(
-                [
-                    np.cos(np.maximum(_angles(cosines) - radii, 0.0)) >= floors[rows]
-                    for rows, cosines in _products(unit, centres.value)
-                ]
-            )
-            return arrays.pack_lists(arrays.offsets_of(reached.sum(axis=1)), reached.nonzero()[1])
-
-        return self._search(self._with_floor(words), cells_in_reach("unit", "floor"))
-
-    def approximate(self, probes: int) -> DataFrame:
-        """Every word's nearest neighbours within its `probes` closest cells."""
-        return self._search(self._with_floor(self.words), self._closest_cells(probes))
-
-    def probes_for(self, recall: float, word_count: int) -> int:
-        """The number of closest cells that holds this share of true neighbours, in a trial run."""
-        share = _CALIBRATION_WORDS / word_count
-        trial = self.words.where(draws.uniform(F.col("term"), "calibration") < share)
-        homes = self.words.select(F.col("term").alias("neighbour"), "cell")
-        routes = trial.select("term", self._closest_cells(len(self._sizes)).alias("route"))
-        needed = self.exact(trial).join(homes, "neighbour").join(routes, "term")
-        probes = needed.agg(F.percentile(F.array_position("route", F.col("cell")), recall))
-        return math.ceil(probes.first()[0] or len(self._sizes))
-
-    def _closest_cells(self, count: int) -> Column:
-        centres = self._centres
-
-        @F.arrow_udf("array<bigint>")
+def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Each seeker's best members in its `cells`. A cell is cut into as many tiles as it needs."""
+    spark = seekers.sparkSession
+    seekers, members = (side.withColumn("cell", F.explode("cells")) for side in (seekers, members))
+    bands, shards = (
+        side.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_ROWS).alias(name))
+        for side, name in ((seekers, "bands"), (members, "shards"))
+    )
+    plan = bands.join(shards, "cell").toArrow()
+    tasks = max(parallelism(spark), int(plan["bands"].to_numpy() @ plan["shards"].to_numpy()) // 64)
+
+    def tiles(frame: DataFrame, own: str, every: str) -> DataFrame:
+        """Put each row in one of its cell's `own` parts, once for each of the `every` parts."""
+        return (
+            frame.join(F.broadcast(spark.createDataFrame(plan)), "cell")
+            .withColumn(own, F.pmod(F.xxhash64(F.lit(own), "term"), F.col(own)))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
+            .select(F.concat_ws(":", "cell", "bands", "shards").alias("tile"), "term", "unit")
+            .repartition(tasks, "tile")
+        )
+
+    candidates = tiles(members, "shards", "bands").toDF("place", "neighbour", "member")
+    found = (
+        tiles(seekers, "bands", "shards")
+        .groupBy("tile")
+        .cogroup(candidates.groupBy("place"))
+        .applyInArrow(
+            lambda left, right: _search_tile(k, left, right),
+            "term string, neighbour string, cosine double",
+        )
+    )
+    order = [F.rint(F.col("cosine") * -(10**_DECIMALS)), "neighbour"]
+    return top_k(found, ["term"], order, k).select("term", "rank", "neighbour", "cosine")
+
+
+def _exact(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    one_cell = F.array(F.lit(0))
+    return _search(seekers.withColumn("cells", one_cell), members.withColumn("cells", one_cell), k)
+
+
+def _approximate(words: DataFrame, members: DataFrame, k: int, recall: float) -> DataFrame:
+    """Search as many of the closest cells as held the share `recall` of some words' neighbours."""
+    count = min(math.ceil(math.sqrt(members.count()) / 2), _MAX_CELLS)
+    centres = words.sparkSession.sparkContext.broadcast(_cluster(members, count))
+
+    def closest(cells: int) -> Column:
         def closest_cells(unit: pa.Array) -> pa.Array:
-            ranked = [(-c).argsort(axis=1)[:, :count] for _, c in _products(unit, centres.value)]
+            ranked = [(-c).argsort(axis=1)[:, :cells] for _, c in _products(unit, centres.value)]
             return arrays.pack_matrix(np.concatenate(ranked))
 
-        return closest_cells("unit")
-
-    def _with_floor(self, words: DataFrame) -> DataFrame:
-        """Add the k-th best cosine in the word's own cell, which every neighbour must reach."""
-        at_home = self._search(words.withColumn("floor", F.lit(-1.0)), F.array("cell"))
-        floors = at_home.where(F.col("rank") == self._k).selectExpr("term", "cosine AS floor")
-        return words.join(floors, "term", "left").fillna({"floor": -1.0})
-
-    def _search(self, words: DataFrame, cells: Column) -> DataFrame:
-        """Each word's best neighbours in its `cells`. Crowded cells are cut into tiles."""
-        routed = materialize(words.select("term", "unit", "floor", cells.alias("cells")))
-        seekers = routed.withColumn("cell", F.explode("cells"))
-        visits = np.zeros(len(self._sizes))
-        for cell, count in seekers.groupBy("cell").count().collect():
-            visits[cell] = count
-        plan = {
-            "cell": np.arange(len(visits)),
-            "bands": visits.astype(np.int64) // _TILE_ROWS + 1,
-            "shards": self._sizes.astype(np.int64) // _TILE_ROWS + 1,
-        }
-        tasks = max(parallelism(self._spark), int(plan["bands"] @ plan["shards"]) // 64)
-
-        def tiles(frame: DataFrame, own: str, every: str) -> DataFrame:
-            """Put each row in one of its cell's `own` parts, once for each of the `every` parts."""
-            return (
-                frame.join(F.broadcast(self._spark.createDataFrame(pa.table(plan))), "cell")
-                .withColumn(own, F.pmod(F.xxhash64(F.lit(own), "term"), F.col(own)))
-                .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-                .withColumn("tile", F.concat_ws(":", "cell", "bands", "shards"))
-            )
-
-        seekers = tiles(seekers, "bands", "shards").select("tile", "term", "unit", "floor")
-        members = tiles(self._members, "shards", "bands").selectExpr(
-            "tile", "term AS neighbour", "unit AS member"
-        )
-        k = self._k
-        found = (
-            seekers.repartition(tasks, "tile")
-            .groupBy("tile")
-            .cogroup(members.repartition(tasks, "tile").groupBy("tile"))
-            .applyInArrow(
-                lambda left, right: _search_tile(k, left, right),
-                "term string, neighbour string, cosine double",
-            )
-        )
-        order = [F.rint(F.col("cosine") * -(10**_DECIMALS)), "neighbour"]
-        return top_k(found, ["term"], order, k).select("term", "rank", "neighbour", "cosine")
+        return F.arrow_udf(closest_cells, "array<bigint>")("unit")
+
+    members = materialize(members.withColumn("cells", closest(1)))
+    trial = materialize(words.orderBy(F.xxhash64("unit")).limit(_CALIBRATION_WORDS))
+    needed = (
+        _exact(trial, members, k)
+        .join(members.selectExpr("term AS neighbour", "cells[0] AS home"), "neighbour")
+        .join(trial.select("term", closest(count).alias("route")), "term")
+        .agg(F.percentile(F.array_position("route", F.col("home")), recall))
+    )
+    probes = math.ceil(needed.first()[0] or count)
+    return _search(materialize(words.withColumn("cells", closest(probes))), members, k)
 
 
 def nearest_words(vectors: DataFrame, k: int = 10, recall: float | None = None) -> DataFrame:
@@ -229,11 +176,11 @@ def nearest_words(vectors: DataFrame, k: int = 10, recall: float | None = None)
     spark = vectors.sparkSession
     ship_package(spark)
     units = materialize(_unit_vectors(spread(vectors.select("term", "vector"))))
-    word_count = units.count()
-    if word_count == 0:
+    if units.isEmpty():
         return tables.from_rows(spark, [], "term string, rank int, neighbour string, cosine double")
-    index = _CellIndex(units, min(math.ceil(math.sqrt(word_count) / 2), _MAX_CELLS), k)
+    # Of words with one and the same vector, only the first k + 1 can be anyone's neighbours.
+    members = materialize(top_k(units, ["unit"], ["term"], k + 1).drop("rank"))
     if recall is None:
-        return index.exact(index.words)
-    found = index.approximate(index.probes_for(recall, word_count))
+        return _exact(units, members, k)
+    found = _approximate(units, members, k, recall)
     return found.withColumn("cosine", F.rint(F.col("cosine") * 10**_DECIMALS) / 10**_DECIMALS)
