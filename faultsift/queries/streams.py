@@ -7,6 +7,7 @@ off what has arrived and stops, as it would under a scheduler.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -67,10 +68,13 @@ def stream_term_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def stream_confirmed_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Track weekly accuracy by matching arriving reports with arriving tickets."""
     desk = Desk(spark, folder)
-    job, scorer = jobs.ConfirmedAccuracy(spark, f"{desk.output}/accuracy"), desk.report_scorer()
+    scored = jobs.ScoredReports(spark, f"{desk.output}/predictions", desk.report_scorer())
+    job = jobs.ConfirmedAccuracy(spark, f"{desk.output}/accuracy")
 
     def start(schedule: Schedule, reports: DataFrame, tickets: DataFrame) -> StreamingQuery:
-        return job.start(schedule, scorer.transform(reports), tickets)
+        scoring = replace(schedule, checkpoint=f"{desk.output}/scoring_progress")
+        scored.start(scoring, reports.where("revision = 1")).awaitTermination()
+        return job.start(schedule, scored.read_stream(), tickets)
 
     _replay(desk, start, "fault_reports", "tickets")
     return job.read()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultsift.sources import storage, tables
 
-_BATCH, _SNAPSHOT = "batch=", "snapshot="
+_SHELF, _BATCH, _SNAPSHOT = "shelf-", "batch=", "snapshot="
+_BATCHES_PER_SHELF = 1000
 
 
 class BatchTable:
@@ -16,7 +18,8 @@ class BatchTable:
 
     A batch writes only its own rows, so its cost does not grow with the table. A table with a
     `merge` function folds the batches together when it is read, and now and then stores the result
-    as a snapshot, from which later reads start. There must be one writer at a time.
+    as a snapshot, from which later reads start. Batches stand on shelves of a thousand, so what a
+    snapshot covers is soon not even listed any more. There must be one writer at a time.
 
     Args:
         spark: The session.
@@ -40,21 +43,23 @@ class BatchTable:
         self._merge = merge
         self._snapshot_every = snapshot_every
 
-    def _numbers(self, prefix: str) -> list[int]:
-        names = storage.list_names(self._spark, self._folder)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        names = (n for n in storage.list_names(self._spark, folder) if n.startswith(prefix))
+        return sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
+
+    def _newest_first(self, prefix: str) -> Iterator[int]:
+        for shelf in self._numbers(self._folder, _SHELF):
+            yield from self._numbers(f"{self._folder}/{_SHELF}{shelf}", prefix)
 
     def _path(self, prefix: str, number: int) -> str:
-        return f"{self._folder}/{prefix}{number}"
+        return f"{self._folder}/{_SHELF}{number // _BATCHES_PER_SHELF}/{prefix}{number}"
 
     def _live_paths(self) -> tuple[list[str], list[str]]:
         """The latest snapshot, if there is one, and the batches after it."""
-        snapshot = self._numbers(_SNAPSHOT)[-1:]
-        batches = [number for number in self._numbers(_BATCH) if number > max(snapshot, default=-1)]
-        return (
-            [self._path(_SNAPSHOT, number) for number in snapshot],
-            [self._path(_BATCH, number) for number in batches],
-        )
+        covered = next(self._newest_first(_SNAPSHOT), -1)
+        batches = takewhile(lambda number: number > covered, self._newest_first(_BATCH))
+        snapshot = [self._path(_SNAPSHOT, covered)] if covered >= 0 else []
+        return snapshot, [self._path(_BATCH, number) for number in batches]
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is stored."""
@@ -63,7 +68,7 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store a new batch under a number higher than any before; by default the next one."""
         if batch_id is None:
-            batch_id = max(self._numbers(_BATCH), default=-1) + 1
+            batch_id = next(self._newest_first(_BATCH), -1) + 1
         tables.write_table(rows, self._path(_BATCH, batch_id))
         if self._merge and len(self._live_paths()[1]) >= self._snapshot_every:
             tables.write_table(self.read(), self._path(_SNAPSHOT, batch_id))
@@ -82,4 +87,5 @@ class BatchTable:
 
     def read_stream(self) -> DataFrame:
         """The rows of each batch, as the batches appear."""
-        return self._spark.readStream.schema(self._schema).parquet(f"{self._folder}/{_BATCH}*")
+        batches = f"{self._folder}/{_SHELF}*/{_BATCH}*"
+        return self._spark.readStream.schema(self._schema).parquet(batches)

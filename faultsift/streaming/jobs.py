@@ -143,11 +143,7 @@ class ConfirmedAccuracy:
         self._table = BatchTable(spark, folder, schema, _sums_by("week"))
 
     def start(self, schedule: Schedule, scored: DataFrame, tickets: DataFrame) -> StreamingQuery:
-        """Start on a stream of scored reports and a stream of tickets.
-
-        `scored` is `Scorer.transform` of a stream of reports or, for models that are too large to
-        broadcast, `ScoredReports.read_stream`.
-        """
+        """Start on scored reports, as `ScoredReports.read_stream` gives them, and on tickets."""
         originals = scored.where(F.col("revision") == 1).select(
             "report_id", week_of("received_at").alias("week"), "predicted_label"
         )

@@ -55,7 +55,8 @@ def test_one_text_file_with_one_line_per_row(spark, tmp_path):
     assert sorted(stored.collect()) == sorted(rows.collect())
 
 
-def test_batches_merge_across_snapshots(spark, tmp_path):
+def test_batches_merge_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("faultsift.sources.batch_table._BATCHES_PER_SHELF", 2)
     schema = "word string, hits bigint"
 
     def add_up(rows):

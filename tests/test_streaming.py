@@ -26,44 +26,61 @@ def reports(spark, *versions):
     return from_rows(spark, rows, schema)
 
 
-@pytest.mark.parametrize("batch_was_stored", [False, True])
-def test_a_crash_neither_loses_nor_repeats_rows(
-    spark, scorer, tmp_path, monkeypatch, batch_was_stored
-):
-    inbox, schedule = str(tmp_path / "inbox"), Schedule(str(tmp_path / "progress"))
-    job, append = jobs.FaultCounts(spark, str(tmp_path / "counts"), scorer), BatchTable.append
+@pytest.fixture(params=["before its batch is stored", "after its batch is stored"])
+def crash(request, monkeypatch):
+    """Runs a stream, and stops it in the middle of its first batch."""
+    append = BatchTable.append
 
-    def crash(*arguments):
-        if batch_was_stored:
+    def fail(*arguments):
+        if request.param.startswith("after"):
             append(*arguments)
         raise OSError("stopped for the test")
 
+    def run(catch_up):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(BatchTable, "append", fail)
+            catch_up()
+
+    return run
+
+
+def test_a_crash_neither_loses_nor_repeats_rows(spark, scorer, tmp_path, crash):
+    inbox, schedule = str(tmp_path / "inbox"), Schedule(str(tmp_path / "progress"))
+    job = jobs.FaultCounts(spark, str(tmp_path / "counts"), scorer)
+
     def catch_up():
         job.start(schedule, read_arrivals(spark, inbox, "fault_reports")).awaitTermination()
 
     reports(spark, (1, 1, 6), (1, 1, 6), (2, 2, 6)).write.parquet(f"{inbox}/first")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchTable, "append", crash)
-        catch_up()
+    crash(catch_up)
     reports(spark, (1, 1, 6), (2, 1, 1)).write.parquet(f"{inbox}/second")
     catch_up()
     counts = {row.day: row.n_reports for row in job.read().collect()}
     assert counts == {date(2024, 6, 5): 1, date(2024, 1, 5): 1}
 
 
-def test_stored_predictions_feed_a_further_stream(spark, scorer, tmp_path):
-    reports(spark, (1, 1, 3), (2, 1, 3)).write.parquet(str(tmp_path / "reports"))
-    labels = [(1, "storage"), (1, "storage"), (1, "power"), (2, None), (3, "storage")]
-    closed = from_rows(spark, labels, "report_id bigint, label string")
-    closed.write.parquet(str(tmp_path / "tickets"))
-    scored = jobs.ScoredReports(spark, str(tmp_path / "scored"), scorer)
-    arriving = read_arrivals(spark, str(tmp_path / "reports"), "fault_reports")
-    scored.start(Schedule(str(tmp_path / "scoring")), arriving).awaitTermination()
-    accuracy = jobs.ConfirmedAccuracy(spark, str(tmp_path / "accuracy"))
-    tickets = read_arrivals(spark, str(tmp_path / "tickets"), "tickets")
-    schedule = Schedule(str(tmp_path / "matching"))
-    accuracy.start(schedule, scored.read_stream(), tickets).awaitTermination()
-    assert accuracy.read().collect() == [(date(2024, 3, 4), 3, 2, 2 / 3)]
+def test_a_crashed_join_neither_loses_nor_repeats_matches(spark, scorer, tmp_path, crash):
+    scored = jobs.ScoredReports(spark, f"{tmp_path}/scored", scorer)
+    accuracy = jobs.ConfirmedAccuracy(spark, f"{tmp_path}/accuracy")
+
+    def deliver(name, versions, labels):
+        reports(spark, *versions).write.parquet(f"{tmp_path}/reports/{name}")
+        closed = from_rows(spark, labels, "report_id bigint, label string")
+        closed.write.parquet(f"{tmp_path}/tickets/{name}")
+        arriving = read_arrivals(spark, f"{tmp_path}/reports", "fault_reports")
+        scored.start(Schedule(f"{tmp_path}/scoring", partitions=2), arriving).awaitTermination()
+
+    def catch_up():
+        tickets = read_arrivals(spark, f"{tmp_path}/tickets", "tickets")
+        schedule = Schedule(f"{tmp_path}/matching", partitions=2)
+        accuracy.start(schedule, scored.read_stream(), tickets).awaitTermination()
+
+    labels = [(1, "storage"), (1, "storage"), (1, "power"), (2, None), (3, "storage"), (4, "power")]
+    deliver("first", [(1, 1, 3), (2, 1, 3)], labels)
+    crash(catch_up)
+    deliver("second", [(1, 1, 3), (3, 1, 3), (4, 2, 3)], [(2, "power")])
+    catch_up()
+    assert accuracy.read().collect() == [(date(2024, 3, 4), 5, 3, 3 / 5)]
 
 
 def test_running_a_load_again_changes_nothing(spark, scorer, tmp_path):
