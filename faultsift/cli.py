@@ -12,6 +12,8 @@ from faultsift.operators.boosting import BoostingSettings, parameter_grid
 from faultsift.operators.boosting.settings import STANDARD_CHOICES
 from faultsift.operators.features import feature_mode
 from faultsift.operators.lexicon import ALL_LISTS, USER_LISTS, WordListFiles
+from faultsift.operators.skip_gram import SkipGramSettings
+from faultsift.plans.lexicons import DICTIONARY, SEGMENTERS
 from faultsift.plans.pretraining import pretrain_embeddings
 from faultsift.plans.scoring import score_table
 from faultsift.plans.training import TrainingPaths, train_classifier
@@ -32,7 +34,8 @@ def _word_lists(options: argparse.Namespace) -> WordListFiles | None:
 
 
 def _candidates(options: argparse.Namespace) -> list[BoostingSettings]:
-    return parameter_grid(**{name: getattr(options, name) for name in STANDARD_CHOICES})
+    base = BoostingSettings(max_rows=options.max_rows)
+    return parameter_grid(base, **{name: getattr(options, name) for name in STANDARD_CHOICES})
 
 
 def _pretrain(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -43,6 +46,10 @@ def _pretrain(spark: SparkSession, options: argparse.Namespace) -> None:
         options.vector_size,
         options.output,
         text=options.text,
+        segmenter=options.segmenter,
+        min_count=options.min_count,
+        partitions=options.partitions,
+        seed=options.seed,
     )
 
 
@@ -58,6 +65,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         key=options.key,
         text=options.text,
         label=options.label,
+        segmenter=options.segmenter,
         candidates=_candidates(options),
         single_file=options.single_file,
     )
@@ -87,6 +95,8 @@ def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
         _word_lists(options),
         options.output,
         vector_size=options.vector_size,
+        partitions=options.partitions,
+        segmenter=options.segmenter,
         candidates=_candidates(options),
         labelled_key=options.labelled_key,
         scored_key=options.scored_key,
@@ -114,6 +124,12 @@ def _add_grid(parser: argparse.ArgumentParser) -> None:
     for name, values in STANDARD_CHOICES.items():
         flag = f"--{name.replace('_', '-')}"
         group.add_argument(flag, nargs="+", type=type(values[0]), default=values, help=f"{values}")
+    group.add_argument(
+        "--max-rows",
+        type=int,
+        default=BoostingSettings.max_rows,
+        help="the most labelled rows that trees are fitted on (%(default)s)",
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -124,6 +140,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     pretrain = commands.add_parser("pretrain", help="learn word vectors from unlabelled text")
     _add_table(pretrain, predictions=False)
+    pretrain.add_argument("--min-count", type=int, default=SkipGramSettings.min_count)
+    pretrain.add_argument("--seed", type=int, default=SkipGramSettings.seed)
     pretrain.set_defaults(run=_pretrain)
 
     train = commands.add_parser("train", help="tune, save and test a classifier")
@@ -150,7 +168,20 @@ def build_parser() -> argparse.ArgumentParser:
     run_all.set_defaults(run=_run_all)
 
     for command in (pretrain, run_all):
-        command.add_argument("--vector-size", type=int, default=64)
+        command.add_argument("--vector-size", type=int, default=SkipGramSettings.size)
+        command.add_argument(
+            "--partitions",
+            type=int,
+            default=SkipGramSettings.partitions,
+            help="how many tasks train word vectors side by side (%(default)s)",
+        )
+    for command in (pretrain, train, run_all):
+        command.add_argument(
+            "--segmenter",
+            choices=SEGMENTERS,
+            default=DICTIONARY,
+            help="statistical learns words from the texts, and needs no general dictionary",
+        )
     for command in (train, run_all):
         _add_grid(command)
     for command in (pretrain, train, score, run_all):

@@ -41,10 +41,13 @@ class Lexicon:
             `whitelist` (single characters to keep), `surname` (characters that start a name) and
             `english` (function words, dropped last).
         base: The general dictionary as (term, tag, frequency).
+        is_learned: Whether `base` holds words and counts learned from a corpus. Texts are then cut
+            into their likeliest words instead of by longest match.
     """
 
     lines: DataFrame
     base: DataFrame
+    is_learned: bool = False
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Lexicon:
@@ -53,12 +56,14 @@ class Lexicon:
 
     def save(self, path: str) -> None:
         """Save the lists and the general dictionary in a new folder."""
-        model_folders.write_model(path, "lexicon", {}, lines=self.lines, base=self.base)
+        settings = {"is_learned": self.is_learned}
+        model_folders.write_model(path, "lexicon", settings, lines=self.lines, base=self.base)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Lexicon:
         """Load what `save` wrote."""
-        return cls(**model_folders.read_model(spark, path, "lexicon")[1])
+        settings, saved = model_folders.read_model(spark, path, "lexicon")
+        return cls(**saved, **settings)
 
     def without(self, *names: str) -> Lexicon:
         """The same lexicon with the named lists left empty."""
@@ -178,7 +183,7 @@ class WordListFiles:
     """Where the word lists are kept as text files, and the general dictionary as a table.
 
     Without an `english` file, Spark's own English stop words are used. Without a `base` table, Han
-    text outside the user's lists falls into single characters.
+    text outside the user's lists falls into single characters, unless a job learns the words.
     """
 
     stop: str

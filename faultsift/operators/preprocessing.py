@@ -20,7 +20,7 @@ from faultsift.functions.tokens import plain_tokens, split_words, without_words
 from faultsift.operators import arrays
 from faultsift.operators.lexicon import Lexicon
 from faultsift.operators.lookup import Lookup, broadcast_limit, fetch_if_small
-from faultsift.operators.segmentation import Segmenter
+from faultsift.operators.statistical_segmentation import segmenter_for
 from faultsift.operators.token_rules import DROPPED_TAGS
 
 # The longest word list that is written into the query plan.
@@ -91,8 +91,7 @@ class Preprocessor:
     """For raw Chinese and mixed-script text: cleans, segments, filters and applies synonyms.
 
     Args:
-        lexicon: The word lists and the general dictionary.
-        segmenter: Replaces longest-match segmentation, for example by a statistical one.
+        lexicon: The word lists and the general dictionary, given or learned.
         cleaning_rules: The patterns to delete, in order.
         dropped_tags: The parts of speech to drop.
         null_text: What a null text is read as.
@@ -101,13 +100,12 @@ class Preprocessor:
     def __init__(
         self,
         lexicon: Lexicon,
-        segmenter: Segmenter | None = None,
         cleaning_rules: Sequence[CleaningRule] = CLEANING_RULES,
         dropped_tags: Sequence[str] = DROPPED_TAGS,
         null_text: str = "",
     ):
         self.lexicon = lexicon
-        self._segmenter = segmenter or Segmenter(lexicon.entries())
+        self._segmenter = segmenter_for(lexicon)
         self._function_words = _FunctionWords(lexicon)
         self._cleaning_rules = cleaning_rules
         self._dropped_tags = dropped_tags

@@ -170,6 +170,11 @@ class Cutting:
         self._taken[self._join(spans, tags)] = True
         self._listed[spans.starts] = spans.entries >= 0
 
+    def take_preferred(self, matches: Matches) -> None:
+        """Make terms of the leftmost-longest matches of the user's dictionary and stop lines."""
+        preferred = matches.where(self._dictionary.preferred[matches.entries])
+        self.take(_leftmost_longest(preferred), USER)
+
     def join_amounts(self) -> None:
         """Join each leftover number with a measure word directly after it."""
         edges = np.flatnonzero(self.opens)
@@ -197,7 +202,7 @@ def cut_by_longest_match(dictionary: Dictionary, texts: pa.Array) -> Terms:
     """Segment a batch of texts by the rules at the top of this module."""
     cutting = Cutting(texts, dictionary)
     matches = cutting.matches()
-    cutting.take(_leftmost_longest(matches.where(dictionary.preferred[matches.entries])), USER)
+    cutting.take_preferred(matches)
     general = matches.where(dictionary.tags[matches.entries] >= 0)
     general = _leftmost_longest(cutting.still_free(general))
     cutting.take(general, dictionary.tags[general.entries])
@@ -206,6 +211,16 @@ def cut_by_longest_match(dictionary: Dictionary, texts: pa.Array) -> Terms:
     return cutting.terms()
 
 
+def unknown_runs(terms: Column) -> Column:
+    """The longest runs of two or more adjacent terms tagged `x`: Han text that nothing matched."""
+    # Line breaks can serve as marks, because no term tagged x holds one.
+    marked = F.transform(
+        terms, lambda t: F.when(t["tag"] == "x", F.concat(t["term"], F.lit("\r"))).otherwise("\n")
+    )
+    runs = F.regexp_extract_all(F.array_join(marked, ""), F.lit(r"(?:[^\r\n]++\r){2,}+"), 0)
+    return F.transform(runs, lambda run: F.replace(run, F.lit("\r")))
+
+
 def _possible_openings(text: Column) -> Column:
     """The first two characters of every term that the text could hold."""
     characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)

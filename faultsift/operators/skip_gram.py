@@ -1,107 +1,212 @@
-"""Learn word vectors from tokenised text."""
+"""Learn word vectors from tokenised text, by skip-gram with negative sampling.
+
+The texts are dealt into chunks of bounded size. In each step, some chunks are joined with the
+vectors of their own words and trained side by side, and each word's results are averaged. The model
+stays a table throughout, so no vocabulary is too large.
+
+MLlib's Word2Vec is not used: it holds the whole model in every process, and tasks that share an
+executor race on it, so that with two partitions or more the same seed gives other vectors each time.
+"""
 
 from __future__ import annotations
 
 import math
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.functions import draws
-from faultsift.operators.lookup import broadcast_limit, look_up_tokens
-from faultsift.operators.partitioning import materialize, parallelism
+from faultsift.operators import arrays
+from faultsift.operators.partitioning import materialize, release
 from faultsift.operators.word_vectors import WordVectors
+from faultsift.session import ship_package
+from faultsift.sources import storage
 
-# Each partition trains a copy of the model, and the copies are averaged. Small partitions learn
-# too little, so more of them are used only as the corpus grows.
-_MIN_PARTITION_TOKENS = 250_000
-_MAX_PARTITION_TOKENS = 100_000_000
-
-# So many numbers of a vector in training count as one row against the broadcast limit.
-_NUMBERS_PER_ROW = 64
-
-
-def _count_to_fit(counts: DataFrame, max_terms: int) -> int:
-    """The lowest minimum count that leaves at most `max_terms` terms."""
-    reached = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy(F.desc("occurrences")))
-    by_count = counts.groupBy("occurrences").count().withColumn("reached", reached)
-    return by_count.where(F.col("reached") > max_terms).agg(F.max("occurrences")).first()[0] + 1
-
-
-def _from_contexts(
-    texts: DataFrame, terms: DataFrame, trained: WordVectors, window: int, seed: int
-) -> DataFrame:
-    """Give each term the mean of the trained vectors around it, plus a small random start."""
-    place = F.col("place")
-    context = F.slice("tokens", F.greatest(place - window, F.lit(0)) + 1, 2 * window + 1)
-    contexts = (
-        look_up_tokens(texts, terms, F.col("term"), "wanted")
-        .select("tokens", F.posexplode_outer("wanted").alias("place", "term"))
-        .where(F.col("term").isNotNull())
-        .select("term", context.alias("tokens"))
-    )
-    means = trained.transform(contexts).groupBy("term")
-    means = means.agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    vector = F.transform(
-        "mean",
-        lambda mean, i: mean
-        + (draws.uniform(F.struct("term", i), "start", seed) - 0.5) / trained.width,
+# So many neighbouring tokens are updated at once, and share as many negative samples (Ji et al.,
+# "Parallelizing Word2Vec in Shared and Distributed Memory", 2016).
+_BATCH = 64
+
+
+@dataclass(frozen=True)
+class SkipGramSettings:
+    """Everything besides the tokens that shapes the vectors.
+
+    Attributes:
+        size: The length of a vector.
+        window: The most tokens to either side that count as context.
+        min_count: How often a token must occur to get a vector.
+        learning_rate: The rate at the start. It falls evenly to 0.
+        passes: How many times the corpus is read.
+        sentence_length: Longer texts are cut into sentences of so many tokens.
+        negatives: How many random words each true context word is told from.
+        partitions: How many chunks are trained side by side. More are faster, but learn less from
+            a small corpus.
+        chunk_tokens: About the most tokens in a chunk.
+        seed: Fixes the order of the texts and every draw.
+    """
+
+    size: int = 64
+    window: int = 5
+    min_count: int = 10
+    learning_rate: float = 0.025
+    passes: int = 1
+    sentence_length: int = 1000
+    negatives: int = 5
+    partitions: int = 4
+    chunk_tokens: int = 1_000_000
+    seed: int = draws.DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        broken = [name for name, value in asdict(self).items() if name != "seed" and value <= 0]
+        if broken:
+            raise ValueError(f"For word vectors, {' and '.join(broken)} must be positive")
+
+
+def _move(vectors: np.ndarray, words: np.ndarray, pulls: np.ndarray, towards: np.ndarray) -> None:
+    """Add up the pulls on each word. Their total is capped, so a flood of one word cannot diverge."""
+    same = (words[:, None] == words).astype(float)
+    loads = np.maximum(same @ np.abs(pulls).sum(axis=1, keepdims=True), 1)
+    vectors[words] += same @ (pulls @ towards) / loads
+
+
+@dataclass(frozen=True)
+class _Step:
+    """One of the `count` steps of training, numbered from 0."""
+
+    settings: SkipGramSettings
+    number: int
+    count: int
+
+    def train(self, texts: pa.Table, model: pa.Table) -> pa.Table:
+        """A chunk's words with their `weights` after its texts, and their `uses` in these."""
+        if not len(model):
+            return model.select(["term", "weights"]).append_column("uses", pa.array([], pa.int64()))
+        settings, model, texts = self.settings, model.sort_by("term"), texts.sort_by("draw")
+        random = np.random.default_rng((settings.seed, self.number, texts["chunk"][0].as_py()))
+        order = random.permutation(np.arange(len(texts)).repeat(texts["copies"].to_numpy()))
+        offsets, tokens = arrays.unpack_lists(texts["tokens"])
+        words = arrays.positions_in(tokens, model["term"].combine_chunks())
+        known = arrays.filter_lists(offsets, pa.array(words), words >= 0)
+        offsets, words = arrays.unpack_lists(known.take(order))
+        places = arrays.ranges(np.zeros_like(offsets[1:]), np.diff(offsets))
+        words, sentences = words.to_numpy(), np.cumsum(places % settings.sentence_length == 0)
+
+        weights = arrays.unpack_matrix(model["weights"]).astype(float)
+        self._descend(weights, words, sentences, random)
+        packed = arrays.pack_matrix(weights.astype(np.float32))
+        return pa.table({"term": model["term"], "weights": packed, "uses": np.bincount(words)})
+
+    def _descend(
+        self,
+        weights: np.ndarray,
+        words: np.ndarray,
+        sentences: np.ndarray,
+        random: np.random.Generator,
+    ) -> None:
+        settings, (vectors, as_context) = self.settings, np.hsplit(weights, 2)
+        noise = np.cumsum(np.bincount(words) ** 0.75)
+        samples = noise.searchsorted(random.random(len(words) + _BATCH) * noise[-1])
+        reaches = random.integers(1, settings.window + 1, (len(words), 1))
+        places = np.arange(len(words))
+        for start in range(0, len(words), _BATCH):
+            own = slice(start, start + _BATCH)
+            near = slice(max(start - settings.window, 0), own.stop + settings.window)
+            gaps = np.abs(places[own, None] - places[near])
+            pairs = (gaps > 0) & (gaps <= reaches[own]) & (sentences[own, None] == sentences[near])
+            others = np.concatenate([samples[own], words[near]])
+            ours, theirs = vectors[words[own]], as_context[others]
+
+            # Most pairs are negative. Without the offset, all vectors would turn one way to say so.
+            pulls = -(1 + np.tanh((ours @ theirs.T - math.log(settings.negatives)) / 2)) / 2
+            pulls[:, :_BATCH] *= pairs.sum(axis=1, keepdims=True) * settings.negatives / _BATCH
+            pulls[:, _BATCH:] = pairs * (1 + pulls[:, _BATCH:])
+            pulls *= settings.learning_rate * (1 - (self.number + start / len(words)) / self.count)
+            _move(vectors, words[own], pulls, theirs)
+            _move(as_context, others, pulls.T, ours)
+
+    def apply(self, texts: DataFrame, model: DataFrame) -> DataFrame:
+        """The model after this step's texts. A word meets each chunk once, so no key is hot."""
+        wanted = texts.select(F.col("chunk").alias("for_chunk"), F.explode("tokens").alias("term"))
+        entries, tasks = wanted.distinct().join(model, "term"), self.settings.partitions
+        trained = (
+            texts.repartitionById(tasks, "chunk")
+            .groupBy("chunk")
+            .cogroup(entries.repartitionById(tasks, "for_chunk").groupBy("for_chunk"))
+            .applyInArrow(
+                lambda rows, words: self.train(rows, words),
+                "term string, weights array<float>, uses bigint",
+            )
+        )
+        mean = Summarizer.mean(array_to_vector("weights"), F.col("uses").cast("double"))
+        means = trained.groupBy("term").agg(vector_to_array(mean, "float32").alias("mean"))
+        weights = F.coalesce("mean", "weights").alias("weights")
+        return model.join(means, "term", "left").select("term", "occurrences", weights)
+
+
+def _first_weights(settings: SkipGramSettings) -> Column:
+    """A term's tiny random vector, followed by a random one of about length 2 for it as a context.
+
+    Words thus move towards their contexts from the first update on, even in a small corpus.
+    """
+    size = settings.size
+
+    def weight(place: Column) -> Column:
+        width = F.when(place <= size, 1 / size).otherwise(math.sqrt(48 / size))
+        return (draws.uniform(F.struct("term", place), "start", settings.seed) - 0.5) * width
+
+    return F.transform(F.sequence(F.lit(1), F.lit(2 * size)), weight).cast("array<float>")
+
+
+def _deal(texts: DataFrame, steps: int, settings: SkipGramSettings) -> DataFrame:
+    """Store the texts by `step` and `chunk`. The `copies` of a text go to the chunks in turn."""
+    chunks, turn, copies = steps * settings.partitions, F.col("turn"), F.col("copies")
+    number = (F.pmod("draw", F.lit(chunks)) + turn) % chunks
+    dealt = (
+        texts.withColumn("draw", F.xxhash64(F.lit(f"{settings.seed}:texts"), "tokens"))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(chunks)) - 1)))
+        .select(
+            "tokens",
+            "draw",
+            F.ceil((copies - turn) / chunks).alias("copies"),
+            F.floor(number / steps).cast("int").alias("chunk"),
+            (number % steps).alias("step"),
+        )
     )
-    return means.select("term", vector.cast("array<float>").alias("vector"))
-
-
-def fit_word_vectors(
-    frame: DataFrame,
-    size: int,
-    window: int = 5,
-    min_count: int = 10,
-    learning_rate: float = 0.025,
-    passes: int = 1,
-    sentence_length: int = 1000,
-    seed: int = draws.DEFAULT_SEED,
-) -> WordVectors:
-    """Learn skip-gram vectors for the `tokens` that occur at least `min_count` times.
-
-    The result's table also holds each term's `occurrences`. MLlib does the training, and for that
-    broadcasts the whole model. If the vocabulary is too large for this, it trains the commonest
-    terms, and the others get their vectors from the trained terms around them.
+    folder = storage.scratch_folder(texts.sparkSession, "chunks")
+    dealt.hint("rebalance", "step", "chunk").write.partitionBy("step").parquet(folder)
+    return texts.sparkSession.read.schema(dealt.schema).parquet(folder)
+
+
+def fit_word_vectors(frame: DataFrame, settings: SkipGramSettings) -> WordVectors:
+    """Learn a vector for each of the `tokens` that occurs often enough.
+
+    The result also holds each term's `occurrences`, and the settings. It depends on nothing but
+    these and the rows: not on cores, memory limits, row order or the table's layout.
     """
-    if size < 1:
-        raise ValueError(f"The vector size must be at least 1, not {size}")
-    spark = frame.sparkSession
-    texts = materialize(frame.select("tokens"))
-    counts = materialize(
-        texts.select(F.explode("tokens").alias("term"))
+    ship_package(frame.sparkSession)
+    texts = materialize(frame.groupBy("tokens").agg(F.count("*").alias("copies")))
+    model = materialize(
+        texts.select(F.explode("tokens").alias("term"), "copies")
         .groupBy("term")
-        .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") >= min_count)
+        .agg(F.sum("copies").alias("occurrences"))
+        .where(F.col("occurrences") >= settings.min_count)
+        .withColumn("weights", _first_weights(settings))
     )
-    term_count, token_count = counts.agg(F.count("*"), F.sum("occurrences")).first()
-    if term_count == 0:
-        raise ValueError(f"No token occurs {min_count} times or more")
-    max_terms = broadcast_limit(spark) // math.ceil(size / _NUMBERS_PER_ROW)
-    trained_from = min_count if term_count <= max_terms else _count_to_fit(counts, max_terms)
-
-    model = Word2Vec(
-        inputCol="tokens",
-        vectorSize=size,
-        windowSize=window,
-        minCount=trained_from,
-        stepSize=learning_rate,
-        maxIter=passes,
-        maxSentenceLength=sentence_length,
-        seed=seed,
-        numPartitions=max(
-            min(token_count // _MIN_PARTITION_TOKENS + 2, parallelism(spark)),
-            math.ceil(token_count / _MAX_PARTITION_TOKENS),
-        ),
-    ).fit(texts)
-    trained = WordVectors.from_stock_model(model)
-    vectors = trained.vectors
-    if trained_from > min_count:
-        rare = counts.where(F.col("occurrences") < trained_from)
-        vectors = vectors.union(_from_contexts(texts, rare, trained, window, seed))
-    return WordVectors(counts.join(vectors, "term"), size)
+    if model.isEmpty():
+        raise ValueError(f"No token occurs {settings.min_count} times or more")
+
+    tokens = texts.agg(F.sum(F.size("tokens") * F.col("copies"))).first()[0]
+    steps = math.ceil(tokens / (settings.partitions * settings.chunk_tokens))
+    chunks = _deal(texts.where(F.size("tokens") > 0), steps, settings)
+    release(texts)
+    for number in range(steps * settings.passes):
+        step, before = _Step(settings, number, steps * settings.passes), model
+        model = materialize(step.apply(chunks.where(F.col("step") == number % steps), before))
+        release(before)
+    vector = F.slice("weights", 1, settings.size).alias("vector")
+    return WordVectors(model.select("term", "occurrences", vector), settings.size, asdict(settings))

@@ -1,8 +1,9 @@
 """Segmentation by word statistics that are learned from the corpus itself.
 
 Longest match cuts `ABC|D` even where `AB|CD` is far likelier, and loses every word that no
-dictionary lists. This segmenter cuts a text into its most probable words instead. It is fitted in
-three steps, each a scan with an aggregation:
+dictionary lists. This segmenter also takes the user's terms first, but cuts the rest of a text into
+its most probable words. It is fitted on the different texts of a corpus, so that copies prove
+nothing, in three steps that are each a scan with an aggregation:
 
 1. Cut the corpus by the dictionary's own frequencies, and collect the Han runs left unexplained
    and the names that were only guessed.
@@ -16,6 +17,7 @@ New words are tagged `nr` if they are short and begin with a surname, else `nw`.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -26,9 +28,15 @@ from pyspark.sql import functions as F
 from faultsift.functions.cleaning import clean_text
 from faultsift.operators.lexicon import Lexicon
 from faultsift.operators.partitioning import materialize
-from faultsift.operators.segmentation import NAME, USER, Cutting, Dictionary, Segmenter, Terms
+from faultsift.operators.segmentation import (
+    NAME,
+    Cutting,
+    Dictionary,
+    Segmenter,
+    Terms,
+    unknown_runs,
+)
 from faultsift.operators.sequences import Matches
-from faultsift.operators.text_audits import unknown_runs
 
 MAX_WORD_LENGTH = 6
 MIN_VARIETY = 3
@@ -44,36 +52,47 @@ class _WeightedDictionary(Dictionary):
 
     def __init__(self, total: float, entries: pa.Table):
         super().__init__(entries)
-        self.is_word = self.preferred | (self.tags >= 0)
         self.costs = np.log(total / np.maximum(entries["frequency"].fill_null(1).to_numpy(), 1))
         self.atom_cost = math.log(total / _UNSEEN_FREQUENCY)
         self.name_character_cost = math.log(total / _NAME_CHARACTER_FREQUENCY)
 
 
 def _cheapest_cover(size: int, spans: Matches, savings: np.ndarray) -> Matches:
-    """Choose spans that do not overlap and together save the most."""
+    """Choose spans that do not overlap and together save the most.
+
+    Spans fall into clusters that do not overlap each other. All clusters are solved at once, one
+    step for each span of the largest.
+    """
     order = np.argsort(spans.ends, kind="stable")
-    spans = spans.where(order)
-    ending_by = np.bincount(spans.ends, minlength=size + 1).cumsum()[spans.starts].tolist()
-    best = [0.0]
-    for compatible, saving in zip(ending_by, savings[order].tolist()):
-        best.append(max(best[-1], best[compatible] + saving))
-    chosen, count = [], len(ending_by)
-    while count:
-        if best[count] > best[count - 1]:
-            chosen.append(count - 1)
-            count = ending_by[count - 1]
-        else:
-            count -= 1
-    return spans.where(np.array(chosen, np.int64))
+    spans, savings, numbers = spans.where(order), savings[order], np.arange(len(order))
+    ending_by = np.bincount(spans.ends, minlength=size + 1).cumsum()[spans.starts]
+    opens = np.minimum.accumulate(ending_by[::-1])[::-1] == numbers
+    closes = np.roll(opens, -1)
+    # best[i + 1] is the most that a cluster's spans up to i can save; best[0] stands for none.
+    if_skipped = np.where(opens, 0, numbers)
+    if_taken = np.where(ending_by > np.maximum.accumulate(numbers * opens), ending_by, 0)
+    best, at = np.zeros(len(order) + 1), numbers[opens]
+    while len(at):
+        best[at + 1] = np.maximum(best[if_skipped[at]], best[if_taken[at]] + savings[at])
+        at = at[~closes[at]] + 1
+
+    pays = best[1:] > best[if_skipped]
+    before = np.where(pays, if_taken, if_skipped) - 1
+    visited, at = np.zeros(len(order), bool), numbers[closes]
+    while len(at):
+        visited[at] = True
+        at = before[at][before[at] >= 0]
+    return spans.where(visited & pays)
 
 
 def cut_by_likelihood(dictionary: _WeightedDictionary, texts: pa.Array) -> Terms:
     """Segment a batch of texts into the words whose probabilities have the highest product."""
     cutting = Cutting(texts, dictionary)
     matches = cutting.matches()
-    words = matches.where(dictionary.is_word[matches.entries])
-    spans = Matches(*map(np.concatenate, zip(words, cutting.possible_names(matches))))
+    cutting.take_preferred(matches)
+    words = cutting.still_free(matches.where(dictionary.tags[matches.entries] >= 0))
+    names = cutting.still_free(cutting.possible_names(matches))
+    spans = Matches(*map(np.concatenate, zip(words, names)))
     atoms_before = cutting.opens.cumsum()
     atoms = atoms_before[spans.ends] - atoms_before[spans.starts]
     costs = atoms * dictionary.name_character_cost
@@ -81,8 +100,7 @@ def cut_by_likelihood(dictionary: _WeightedDictionary, texts: pa.Array) -> Terms
     # Whole numbers add up exactly, so a tie falls the same way wherever a text lies in its batch.
     savings = np.rint((atoms * dictionary.atom_cost - costs) * 2**20)
     chosen = _cheapest_cover(cutting.size, spans, savings)
-    tags = np.append(np.where(dictionary.preferred, USER, dictionary.tags), NAME)
-    cutting.take(chosen, tags[chosen.entries])
+    cutting.take(chosen, np.append(dictionary.tags, NAME)[chosen.entries])
     cutting.join_amounts()
     return cutting.terms()
 
@@ -134,72 +152,55 @@ def discover_words(runs: DataFrame, min_variety: int = MIN_VARIETY) -> DataFrame
     return free.join(compounds, "term", "left_anti")
 
 
-class StatisticalModel:
-    """The words of a lexicon and those found in a corpus, with their frequencies.
+def learn_lexicon(
+    frame: DataFrame, lexicon: Lexicon, text: str = "text", min_variety: int = MIN_VARIETY
+) -> Lexicon:
+    """Learn from the texts of a table, by the steps at the top of this module.
 
-    Attributes:
-        entries: As `Lexicon.entries`, with the new words and the corpus counts worked in.
-        new_words: The words found, as (term, tag, frequency), ready for a general dictionary.
+    The result's general dictionary has the corpus counts worked in, and marks the words found as
+    `is_new`.
     """
-
-    def __init__(self, entries: DataFrame):
-        self.entries = entries.drop("is_new")
-        self.new_words = entries.where("is_new").select("term", "tag", "frequency")
-
-    @classmethod
-    def fit(
-        cls, frame: DataFrame, lexicon: Lexicon, text: str = "text", min_variety: int = MIN_VARIETY
-    ) -> StatisticalModel:
-        """Learn from the texts of a table, by the steps at the top of this module."""
-        cleaned = materialize(frame.select(clean_text(F.col(text)).alias("cleaned")))
-
-        def cut(entries: DataFrame) -> DataFrame:
-            return likelihood_segmenter(entries).transform(cleaned, F.col("cleaned"))
-
-        # The user's terms come without frequencies. They start level with a common general word.
-        common = lexicon.base.agg(F.avg("frequency")).first()[0] or 100
-        frequency = F.col("frequency")
-        floor = F.when(F.col("preferred"), round(10 * common))
-        known = materialize(lexicon.entries().withColumn("frequency", F.greatest(frequency, floor)))
-
-        guessed = F.filter("terms", lambda term: (term["tag"] == "nr") & ~term["listed"])["term"]
-        unexplained = F.concat(unknown_runs(F.col("terms")), guessed)
-        runs = cut(known).select(F.explode(unexplained).alias("run"))
-        surnames = known.where("surname").select(F.col("term").alias("initial"))
-        is_name = F.col("initial").isNotNull() & (F.length("term") <= 3)
-        found = (
-            discover_words(runs, min_variety)
-            .join(surnames, F.substring("term", 1, 1) == F.col("initial"), "left")
-            .select("term", F.when(is_name, "nr").otherwise("nw").alias("guess"), "variety")
-        )
-        is_new = F.col("guess").isNotNull() & F.col("tag").isNull() & ~F.col("preferred")
-        extended = materialize(
-            known.join(found, "term", "full")
-            .fillna(False)
-            .withColumns(
-                {
-                    "is_new": is_new,
-                    "tag": F.coalesce("tag", "guess"),
-                    "frequency": F.coalesce(frequency, "variety"),
-                }
-            )
-            .drop("guess", "variety")
+    cleaned = materialize(frame.select(clean_text(F.col(text)).alias("cleaned")).distinct())
+
+    def cut(entries: DataFrame) -> DataFrame:
+        return likelihood_segmenter(entries).transform(cleaned, F.col("cleaned"))
+
+    known, frequency = materialize(lexicon.entries()), F.col("frequency")
+    guessed = F.filter("terms", lambda term: (term["tag"] == "nr") & ~term["listed"])["term"]
+    unexplained = F.array_union(unknown_runs(F.col("terms")), guessed)
+    runs = cut(known).select(F.explode(unexplained).alias("run"))
+    surnames = known.where("surname").select(F.col("term").alias("initial"))
+    is_name = F.col("initial").isNotNull() & (F.length("term") <= 3)
+    found = (
+        discover_words(runs, min_variety)
+        .join(surnames, F.substring("term", 1, 1) == F.col("initial"), "left")
+        .select("term", F.when(is_name, "nr").otherwise("nw").alias("guess"), "variety")
+    )
+    extended = materialize(
+        known.join(found, "term", "full")
+        .fillna(False)
+        .withColumns(
+            {
+                "is_new": F.col("guess").isNotNull() & F.col("tag").isNull(),
+                "tag": F.coalesce("tag", "guess"),
+                "frequency": F.coalesce(frequency, "variety"),
+            }
         )
+        .drop("guess", "variety")
+    )
+
+    listed = F.filter("terms", lambda term: term["listed"])["term"]
+    counts = cut(extended).select(F.explode(listed).alias("term")).groupBy("term").count()
+    count, is_new = F.coalesce("count", F.lit(0)), F.col("is_new")
+    base = (
+        extended.join(counts, "term", "left")
+        .where(F.col("tag").isNotNull() & (~is_new | (count >= min_variety)))
+        .withColumn("frequency", F.when(is_new, count).otherwise(frequency + count))
+        .select("term", "tag", "frequency", "is_new")
+    )
+    return replace(lexicon, base=materialize(base), is_learned=True)
 
-        listed = F.filter("terms", lambda term: term["listed"])["term"]
-        counts = cut(extended).select(F.explode(listed).alias("term")).groupBy("term").count()
-        count = F.coalesce("count", F.lit(0))
-        return cls(
-            materialize(
-                extended.join(counts, "term", "left")
-                .where(~F.col("is_new") | (count >= min_variety))
-                .withColumn(
-                    "frequency", F.when(F.col("is_new"), count).otherwise(frequency + count)
-                )
-                .drop("count")
-            )
-        )
 
-    def segmenter(self) -> Segmenter:
-        """The segmenter, for use by itself or in a `Preprocessor`."""
-        return likelihood_segmenter(self.entries)
+def segmenter_for(lexicon: Lexicon) -> Segmenter:
+    """The statistical segmenter for a learned lexicon, and that by longest match for any other."""
+    return (likelihood_segmenter if lexicon.is_learned else Segmenter)(lexicon.entries())

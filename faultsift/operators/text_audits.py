@@ -133,16 +133,6 @@ def lexicon_usage(frame: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     return entries.join(used, ["lexicon", "term"], "left").fillna(0)
 
 
-def unknown_runs(terms: Column) -> Column:
-    """The longest runs of two or more adjacent terms tagged `x`: Han text that nothing matched."""
-    # Line breaks can serve as marks, because no term tagged x holds one.
-    marked = F.transform(
-        terms, lambda t: F.when(t["tag"] == "x", F.concat(t["term"], F.lit("\r"))).otherwise("\n")
-    )
-    runs = F.regexp_extract_all(F.array_join(marked, ""), F.lit(r"(?:[^\r\n]++\r){2,}+"), 0)
-    return F.transform(runs, lambda run: F.replace(run, F.lit("\r")))
-
-
 def dictionary_candidates(reports: DataFrame) -> DataFrame:
     """Sum up the column `runs` of `unknown_runs`, with each row's account_id and received_at.
 

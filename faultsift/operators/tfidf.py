@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultsift.functions.tokens import ngrams
@@ -60,23 +60,16 @@ class TfidfModel:
         terms: At least (feature_index, n, term, idf), one row per term.
         width: The length of the feature vectors; by default, taken from `terms`.
         max_n: The length of the longest n-grams.
-        may_weigh: A cheap condition that holds for every term with a weight.
     """
 
     KIND = "tfidf"
 
-    def __init__(
-        self,
-        terms: DataFrame,
-        width: int | None = None,
-        max_n: int = MAX_N,
-        may_weigh: Column | str = "true",
-    ):
+    def __init__(self, terms: DataFrame, width: int | None = None, max_n: int = MAX_N):
         self.terms = terms
         self._given_width = width
         self._max_n = max_n
         # Terms of weight 0, which are most, keep their index but never reach a task.
-        self._weighted = terms.where(may_weigh).where(F.col("idf") != 0)
+        self._weighted = terms.where(F.col("idf") != 0)
         self._lookup = Lookup(
             self._weighted.select("feature_index", "term", "idf"), F.col("term"), _Vocabulary
         )
@@ -104,8 +97,7 @@ class TfidfModel:
 
     def unweighted(self) -> TfidfModel:
         """The model that gives raw counts for the same vocabulary."""
-        terms = materialize(self.terms.withColumn("idf", F.lit(1.0)))
-        return TfidfModel(terms, self.width, self._max_n)
+        return TfidfModel(self.terms.withColumn("idf", F.lit(1.0)), self.width, self._max_n)
 
     def restricted_to(self, chosen: DataFrame) -> TfidfModel:
         """The model in which only the `term`s of `chosen`, as from `select_terms`, have weight."""
@@ -187,7 +179,7 @@ def fit_tfidf(
         "occurrences",
         "doc_freq",
     )
-    return TfidfModel(terms, sum(widths), max_n, F.col("occurrences") >= min_doc_freq)
+    return TfidfModel(materialize(terms), sum(widths), max_n)
 
 
 def fit_word_counts(frame: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> TfidfModel:

@@ -26,12 +26,16 @@ def _terms_and_numbers(entries: pa.Table) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordVectors:
-    """A table of (term, vector), one row per term, all vectors of one size."""
+    """A table of (term, vector), one row per term, all vectors of one size.
+
+    `settings` are those that the vectors were learned with, if they are known.
+    """
 
     KIND = "word2vec"
 
-    def __init__(self, vectors: DataFrame, width: int | None = None):
+    def __init__(self, vectors: DataFrame, width: int | None = None, settings: dict | None = None):
         self.vectors = vectors
+        self.settings = settings
         self._given_width = width
 
     @classmethod
@@ -81,10 +85,11 @@ class WordVectors:
 
     def save(self, path: str) -> None:
         """Save the vectors in a new folder."""
-        model_folders.write_model(path, self.KIND, {"width": self.width}, vectors=self.vectors)
+        description = {"width": self.width, "settings": self.settings}
+        model_folders.write_model(path, self.KIND, description, vectors=self.vectors)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordVectors:
         """Load what `save` wrote."""
-        settings, tables = model_folders.read_model(spark, path, cls.KIND)
-        return cls(tables["vectors"], **settings)
+        description, tables = model_folders.read_model(spark, path, cls.KIND)
+        return cls(tables["vectors"], **description)

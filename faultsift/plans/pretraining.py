@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faultsift.operators.lexicon import WordListFiles
+from faultsift.operators.lexicon import Lexicon, WordListFiles
 from faultsift.operators.partitioning import spread
 from faultsift.operators.preprocessing import tokenizer_for
-from faultsift.operators.skip_gram import fit_word_vectors
+from faultsift.operators.skip_gram import SkipGramSettings, fit_word_vectors
 from faultsift.operators.word_vectors import WordVectors
+from faultsift.plans import lexicons
 from faultsift.sources import storage, tables
 
+log = logging.getLogger(__name__)
+
+
+def _texts(spark: SparkSession, table: str | DataFrame, text: str) -> DataFrame:
+    source = tables.read_table(spark, table)
+    tables.require_columns(source, text)
+    return source.select(F.col(text).alias("text")).dropna()
+
+
+def _fit_and_save(
+    texts: DataFrame, lexicon: Lexicon | None, settings: SkipGramSettings, output: str
+) -> WordVectors:
+    model = fit_word_vectors(tokenizer_for(lexicon).with_tokens(spread(texts)), settings)
+    lexicons.save_with_lexicon(texts.sparkSession, model, lexicon, output)
+    return WordVectors.load(texts.sparkSession, output)
+
 
 def pretrain_embeddings(
     spark: SparkSession,
@@ -20,16 +40,40 @@ def pretrain_embeddings(
     output: str,
     *,
     text: str = "text",
-    min_count: int = 10,
+    segmenter: str = lexicons.DICTIONARY,
+    **settings: float,
 ) -> WordVectors:
     """Learn word vectors from a table's texts, save them in a new folder and return that copy.
 
-    The folder is a feature model: training in mode `word2vec` and scoring both load it.
+    The folder is a feature model: training in mode `word2vec` and scoring both load it. It also
+    holds the lexicon and the settings, which are those of `SkipGramSettings`, such as `seed` and
+    `partitions`.
     """
     storage.require_absent(spark, output)
-    source = tables.read_table(spark, table)
-    tables.require_columns(source, text)
-    tokenizer = tokenizer_for(word_lists and word_lists.load(spark))
-    texts = tokenizer.with_tokens(spread(source.select(text).dropna()), text)
-    fit_word_vectors(texts, vector_size, min_count=min_count).save(output)
-    return WordVectors.load(spark, output)
+    texts, chosen = _texts(spark, table, text), SkipGramSettings(vector_size, **settings)
+    lexicon = word_lists and word_lists.load(spark)
+    lexicon = lexicons.fit_segmenter(texts, "text", lexicon, segmenter)
+    return _fit_and_save(texts, lexicon, chosen, output)
+
+
+def rebuild_embeddings(
+    spark: SparkSession, table: str | DataFrame, saved: str, output: str, *, text: str = "text"
+) -> tuple[DataFrame, float]:
+    """Learn saved vectors anew, from a table and nothing but their saved settings and lexicon.
+
+    Returns each term's `occurrences`, `vector` and `rebuilt_vector`, and the largest difference
+    between two elements, which is infinite if only one model has some term.
+    """
+    storage.require_absent(spark, output)
+    first = WordVectors.load(spark, saved)
+    if not first.settings:
+        raise ValueError(f"The vectors at {saved} were saved without their settings")
+    settings, lexicon = SkipGramSettings(**first.settings), lexicons.saved_lexicon(spark, saved)
+    second = _fit_and_save(_texts(spark, table, text), lexicon, settings, output)
+
+    rebuilt = second.vectors.select("term", F.col("vector").alias("rebuilt_vector"))
+    both = first.vectors.join(rebuilt, "term", "full")
+    gaps = F.zip_with("vector", "rebuilt_vector", lambda ours, theirs: F.abs(ours - theirs))
+    largest = both.agg(F.max(F.coalesce(F.array_max(gaps), F.lit(float("inf"))))).first()[0]
+    log.info("The rebuilt vectors differ from the saved ones by at most %g", largest)
+    return both, largest

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultsift.operators.boosting import TreeClassifier
 from faultsift.operators.features import load_feature_model
-from faultsift.operators.lexicon import Lexicon, WordListFiles
+from faultsift.operators.lexicon import WordListFiles
 from faultsift.operators.partitioning import spread
-from faultsift.operators.preprocessing import tokenizer_for
+from faultsift.operators.preprocessing import Preprocessor, tokenizer_for
 from faultsift.operators.scoring import Scorer
-from faultsift.plans.training import SAVED_LEXICON
+from faultsift.plans import lexicons
 from faultsift.sources import reports, storage, tables
 
 
@@ -23,11 +23,8 @@ def load_scorer(
     word_lists: WordListFiles | None = None,
 ) -> Scorer:
     """Load two saved models. Without word lists, those that training used apply."""
-    lexicon = word_lists and word_lists.load(spark)
-    if lexicon is None and storage.exists(spark, f"{classifier}/{SAVED_LEXICON}"):
-        lexicon = Lexicon.load(spark, f"{classifier}/{SAVED_LEXICON}")
     return Scorer(
-        tokenizer_for(lexicon),
+        tokenizer_for(lexicons.lexicon_for(spark, word_lists, classifier)),
         load_feature_model(spark, feature_model),
         TreeClassifier.load(spark, classifier),
     )
@@ -43,16 +40,25 @@ def score_table(
     *,
     key: Sequence[str] = (),
     text: str = "text",
+    with_terms: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
     """Write every row's key, text, predicted_label and probabilities to a new folder.
 
-    Repeated rows and rows with null text are scored like any other. Returns the rows as written.
+    Repeated rows and rows with null text are scored like any other. `with_terms` adds each text's
+    `terms` before filtering, to show how a lexicon cut it. Returns the rows as written.
     """
     storage.require_absent(spark, output)
     source = tables.read_table(spark, table)
     tables.require_columns(source, *key, text)
     scorer = load_scorer(spark, feature_model, classifier, word_lists)
+    is_segmented = isinstance(scorer.tokenizer, Preprocessor)
+    if with_terms and not is_segmented:
+        raise ValueError("Terms come from word lists, and these models have none")
+    lexicons.warn_of_lost_words(source, text, scorer.tokenizer.lexicon if is_segmented else None)
     scored = scorer.transform(spread(source.select(*key, text)), text)
     predictions = scored.select(*key, text, "predicted_label", "probabilities")
+    if with_terms:
+        predictions = scorer.tokenizer.with_terms(predictions, text)
+        predictions = predictions.withColumn("terms", predictions["terms.term"])
     return reports.write_predictions(predictions, output, single_file)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faultsift.operators.boosting import BoostingSettings
 from faultsift.operators.boosting.settings import STANDARD_GRID
 from faultsift.operators.lexicon import WordListFiles
+from faultsift.operators.skip_gram import SkipGramSettings
+from faultsift.plans.lexicons import DICTIONARY
 from faultsift.plans.pretraining import pretrain_embeddings
 from faultsift.plans.scoring import score_table
 from faultsift.plans.training import TrainingPaths, train_classifier
@@ -23,7 +25,9 @@ def pretrain_train_and_score(
     word_lists: WordListFiles | None,
     folder: str,
     *,
-    vector_size: int = 64,
+    vector_size: int = SkipGramSettings.size,
+    partitions: int = SkipGramSettings.partitions,
+    segmenter: str = DICTIONARY,
     candidates: Sequence[BoostingSettings] = STANDARD_GRID,
     labelled_key: Sequence[str] = (),
     scored_key: Sequence[str] = (),
@@ -35,7 +39,8 @@ def pretrain_train_and_score(
     """
     vectors, training, output = (f"{folder}/{n}" for n in ("vectors", "training", "predictions"))
     if not storage.exists(spark, vectors):
-        pretrain_embeddings(spark, unlabelled, word_lists, vector_size, vectors)
+        options = {"segmenter": segmenter, "partitions": partitions}
+        pretrain_embeddings(spark, unlabelled, word_lists, vector_size, vectors, **options)
     if not storage.exists(spark, training):
         with storage.publishing(spark, training) as draft:
             train_classifier(

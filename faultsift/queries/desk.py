@@ -21,6 +21,7 @@ from faultsift.sources import storage, tables
 TFIDF, WORD2VEC = TfidfModel.KIND, WordVectors.KIND
 
 # For comparisons and first models: few long steps instead of a search over many short ones.
+# Every query that uses these takes other settings as an argument.
 QUICK_SETTINGS = BoostingSettings(learning_rate=0.4, rounds=12)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from faultsift.functions.tokens import ngrams
 from faultsift.operators import neighbours, ngram_counts, term_ranking
 from faultsift.operators.features import estimate_quantiles
+from faultsift.operators.partitioning import materialize
 from faultsift.operators.tfidf import TfidfModel, fit_tfidf
 from faultsift.queries.desk import WORD2VEC, Desk
 
@@ -33,7 +34,7 @@ def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each vocabulary term occurs in each call."""
-    calls = Desk(spark, folder).call_tokens("text")
+    calls = materialize(Desk(spark, folder).call_tokens("text").select("call_id", "tokens"))
     model = fit_tfidf(calls).unweighted()
     counts = model.to_rows(model.transform(calls).select("call_id", "features"))
     occurrences = F.col("value").cast("int").alias("occurrences")
@@ -48,7 +49,7 @@ def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
     """The non-zero entries of each call's TF-IDF vector."""
-    calls = Desk(spark, folder).call_tokens("text")
+    calls = materialize(Desk(spark, folder).call_tokens("text").select("call_id", "tokens"))
     model = fit_tfidf(calls)
     vectors = model.transform(calls).select("call_id", "features")
     return model.to_rows(vectors).select("call_id", "feature_index", "term", "value")

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from faultsift.functions import cleaning
 from faultsift.functions.tokens import split_words
 from faultsift.operators import text_audits
+from faultsift.operators.lexicon import Lexicon
 from faultsift.operators.monitoring import latest_revisions
 from faultsift.operators.preprocessing import PlainTokenizer, Preprocessor
-from faultsift.operators.statistical_segmentation import StatisticalModel
+from faultsift.operators.segmentation import unknown_runs
+from faultsift.operators.segmentation_quality import compare_with_spaces, word_scores
+from faultsift.operators.statistical_segmentation import learn_lexicon, segmenter_for
+from faultsift.plans.lexicons import SEGMENTERS
 from faultsift.queries.desk import Desk
 from faultsift.sources import tables
 
@@ -40,15 +44,35 @@ def segment_text(spark: SparkSession, folder: str) -> DataFrame:
 def segment_text_statistical(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's likeliest terms and their tags, by statistics learned from the tickets."""
     desk = Desk(spark, folder)
-    tickets = desk.texts("tickets")
-    segmenter = StatisticalModel.fit(tickets, desk.lexicon).segmenter()
-    return _terms_and_tags(tickets, Preprocessor(desk.lexicon, segmenter))
+    learned = learn_lexicon(desk.texts("tickets"), desk.lexicon)
+    return _terms_and_tags(desk.texts("tickets"), Preprocessor(learned))
+
+
+def evaluate_segmenters(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each call's spoken words either segmenter finds once the spaces are taken out.
+
+    The statistical one is learned from the tickets. Precision, recall and F1 are written too.
+    """
+    desk = Desk(spark, folder)
+    learn_lexicon(desk.texts("tickets"), desk.lexicon).save(f"{desk.output}/segmenter")
+    lexicons = desk.lexicon, Lexicon.load(spark, f"{desk.output}/segmenter")
+    calls = desk.texts("call_transcripts", "text")
+    by_dictionary, by_statistics = (
+        compare_with_spaces(calls, segmenter_for(lexicon)).select(
+            "call_id", F.lit(name).alias("segmenter"), "terms", "n_true", "n_found", "n_correct"
+        )
+        for name, lexicon in zip(SEGMENTERS, lexicons)
+    )
+    compared = tables.write_table(by_dictionary.union(by_statistics), f"{desk.output}/calls")
+    tables.write_table(word_scores(compared, "segmenter"), f"{desk.output}/scores")
+    return compared
 
 
 def discover_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The words and names in the fault reports that no lexicon lists, as dictionary rows."""
+    """The words and names in current reports that no lexicon lists, as dictionary rows."""
     desk = Desk(spark, folder)
-    return StatisticalModel.fit(desk.texts("fault_reports", "text"), desk.lexicon).new_words
+    reports = latest_revisions(desk.table("fault_reports").select("report_id", "revision", "text"))
+    return learn_lexicon(reports, desk.lexicon).base.where("is_new").drop("is_new")
 
 
 def segment_without_lexicon(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +138,6 @@ def dictionary_candidates(spark: SparkSession, folder: str) -> DataFrame:
         "revision",
         "account_id",
         "received_at",
-        text_audits.unknown_runs(F.col("terms")).alias("runs"),
+        unknown_runs(F.col("terms")).alias("runs"),
     )
     return text_audits.dictionary_candidates(latest_revisions(runs))

@@ -8,7 +8,7 @@ from pyspark.ml.feature import IDF, CountVectorizerModel, NGram
 from faultsift.operators.features import feature_mode, load_feature_model
 from faultsift.operators.lookup import BROADCAST_ROWS_SETTING
 from faultsift.operators.ngram_counts import estimate_distinct
-from faultsift.operators.skip_gram import fit_word_vectors
+from faultsift.operators.skip_gram import SkipGramSettings, fit_word_vectors
 from faultsift.operators.term_ranking import select_terms
 from faultsift.operators.tfidf import fit_tfidf
 from faultsift.operators.word_vectors import WordVectors
@@ -79,16 +79,16 @@ def test_mean_vectors_divide_by_all_tokens(spark, configure, broadcast_rows):
     assert [row.n_known for row in found] == [1, 1, 0, 0, 3]
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 12])
-def test_words_used_alike_lie_closer(spark, configure, broadcast_rows):
-    configure(BROADCAST_ROWS_SETTING, broadcast_rows)
+def test_words_used_alike_lie_closer_whatever_the_layout_and_limits(spark, configure):
     draw = random.Random(2)
     topics = ["abcdefgh", "stuvwxyz"]
     texts = [draw.choices(draw.choice(topics), range(8, 0, -1), k=12) for _ in range(3000)]
     texts += [["rare"] * 9, [], *[["alone"]] * 10]
-    rows = {
-        row.term: row for row in fit_word_vectors(token_frame(spark, texts), 16).vectors.collect()
-    }
+    settings = SkipGramSettings(16, partitions=2, chunk_tokens=10_000)
+    rows = {r.term: r for r in fit_word_vectors(token_frame(spark, texts), settings).vectors.collect()}
+    configure(BROADCAST_ROWS_SETTING, 12)
+    again = fit_word_vectors(token_frame(spark, texts[::-1]).repartition(3), settings)
+    assert {row.term: row for row in again.vectors.collect()} == rows
     assert set(rows) == {*"".join(topics), "alone"}
     assert rows["a"].occurrences == sum(text.count("a") for text in texts)
     assert any(rows["alone"].vector)
@@ -100,7 +100,14 @@ def test_words_used_alike_lie_closer(spark, configure, broadcast_rows):
 
 def test_word_vectors_need_a_frequent_token(spark):
     with pytest.raises(ValueError, match="No token occurs 10 times"):
-        fit_word_vectors(token_frame(spark, TEXTS), 8)
+        fit_word_vectors(token_frame(spark, TEXTS), SkipGramSettings())
+
+
+def test_floods_of_copies_and_of_one_word_leave_the_vectors_small(spark):
+    texts = [["a", "b"]] * 5000 + [["c"] * 50_000, ["rare"]]
+    rows = fit_word_vectors(token_frame(spark, texts), SkipGramSettings(8)).vectors.collect()
+    assert sorted(row[:2] for row in rows) == [("a", 5000), ("b", 5000), ("c", 50_000)]
+    assert all(0 < np.linalg.norm(row.vector) < 10 for row in rows)
 
 
 def test_feature_modes():

@@ -44,6 +44,8 @@ def test_jobs_refuse_bad_arguments_before_they_write(spark, tmp_path):
         (ValueError, "tfidf or word2vec", {"feature_mode": "bert"}),
         (FileNotFoundError, "No saved feature model", {"feature_mode": "word2vec"}),
         (ValueError, "no column fault", {"label": "fault"}),
+        (ValueError, "dictionary or statistical", {"segmenter": "neural"}),
+        (ValueError, "needs the four word lists", {"segmenter": "statistical"}),
         (ValueError, "test share", {"test_share": 1.0}),
         (ValueError, "Expected 8 classes", {"class_count": 8}),
     ]:
@@ -86,6 +88,18 @@ def test_a_stopped_workflow_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     assert run().count() == 3
 
 
+def test_words_learned_in_pretraining_reach_training_and_scoring(spark, tmp_path, caplog):
+    texts, word_lists = fault_texts(spark), fault_word_files(tmp_path)
+    (tmp_path / "dictionary.txt").write_text("")
+    to_score = text_frame(spark, ["硬盘坏道", "屏幕闪屏", "电池鼓包"])
+    options = {"segmenter": "statistical", "candidates": [SHORT], "scored_key": ["id"]}
+    scored = workflow.pretrain_train_and_score(
+        spark, texts, texts, to_score, word_lists, str(tmp_path), **options
+    )
+    assert column(scored, "predicted_label") == ["storage", "display", "power"]
+    assert "general dictionary" not in caplog.text
+
+
 def test_unusable_rows_go_to_quarantine_in_the_catalog(spark):
     fault_texts(spark, 5).write.saveAsTable("raw_texts")
     statuses = column(separate_usable_rows(spark, "raw_texts", "usable", "quarantine"), "status")
@@ -96,12 +110,14 @@ def test_unusable_rows_go_to_quarantine_in_the_catalog(spark):
         separate_usable_rows(spark, "raw_texts", "other", "quarantine")
 
 
-def test_command_line(spark, tmp_path, capsys):
+def test_command_line(spark, tmp_path, capsys, caplog):
     table, models, scored = (str(tmp_path / name) for name in ("texts", "models", "scored"))
     fault_texts(spark).withColumnRenamed("text", "body").write.parquet(table)
-    one_candidate = "--rounds 1 --learning-rate 0.5 --max-depth 4".split()
+    one_candidate = "--rounds 1 --learning-rate 0.5 --max-depth 4 --max-rows 200".split()
     cli.main(["train", table, models, "--text", "body", "--classes", "3", *one_candidate])
     assert capsys.readouterr().out == (tmp_path / "models" / "accuracy.txt").read_text()
+    assert "max_rows = 200\n" in (tmp_path / "models" / "parameters.txt").read_text()
+    assert "neither a general dictionary nor learned words" in caplog.text
     saved = ["--feature-model", f"{models}/features", "--classifier", f"{models}/classifier"]
     cli.main(["score", table, scored, "--text", "body", "--single-file", *saved])
     assert spark.read.json(scored).count() == 303

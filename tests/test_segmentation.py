@@ -1,12 +1,15 @@
 import random
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from faultsift.operators.lookup import BROADCAST_ROWS_SETTING
 from faultsift.operators.preprocessing import Preprocessor
 from faultsift.operators.segmentation import Segmenter
-from faultsift.operators.statistical_segmentation import StatisticalModel
+from faultsift.operators.sequences import Matches
+from faultsift.operators.statistical_segmentation import _cheapest_cover, learn_lexicon
 from tests import brute_force
 from tests.building import column, lexicon, text_frame
 
@@ -94,19 +97,38 @@ def test_a_very_long_text_is_processed_whole(spark):
     assert column(rows, "tokens") == [["硬盘"] * 300_000 + ["坏道"], ["坏道"]]
 
 
-def test_statistics_settle_overlaps_and_find_new_words(spark):
+def test_statistics_settle_overlaps_and_find_new_words_that_copies_cannot_fake(spark):
     frequencies = {"研究": 900, "研究生": 50, "生命": 800, "电脑": 500, "屏幕": 500, "说": 900}
-    words = lexicon(spark, [(term, "n", count) for term, count in frequencies.items()], surname="王")
-    texts = ["研究生命", "电脑掉帧花斑屏幕", "王小明说", "王五说", None]
-    texts += ["电脑掉帧屏幕", "屏幕花斑电脑", "掉帧花斑", "王小明"] * 3
-    rows = text_frame(spark, texts)
-    model = StatisticalModel.fit(rows, words)
-    found = column(Preprocessor(words, model.segmenter()).with_terms(rows), "terms")
-    assert [[(term.term, term.tag) for term in terms] for terms in found[:5]] == [
+    base = [(term, "n", count) for term, count in frequencies.items()]
+    words = lexicon(spark, base, surname="王", dictionary=["脑屏"])
+    texts = ["研究生命", "电脑掉帧花斑屏幕", "王小明说", "王五说", None, "电脑屏幕"]
+    texts += [text + end for text in ("电脑掉帧屏幕", "屏幕花斑电脑", "掉帧花斑", "王小明") for end in ".!?"]
+    rows = text_frame(spark, texts + ["魑魅魍魉", texts[1]] * 100)
+    learned = learn_lexicon(rows, words)
+    found = column(Preprocessor(learned).with_terms(rows), "terms")
+    assert [[(term.term, term.tag) for term in terms] for terms in found[:6]] == [
         [("研究", "n"), ("生命", "n")],
         [("电脑", "n"), ("掉帧", "nw"), ("花斑", "nw"), ("屏幕", "n")],
         [("王小明", "nr"), ("说", "n")],
         [("王五", "nr"), ("说", "n")],
         [],
+        [("电", "x"), ("脑屏", "user"), ("幕", "x")],
     ]
-    assert set(model.new_words.collect()) == {("掉帧", "nw", 7), ("花斑", "nw", 7), ("王小明", "nr", 4)}
+    new_words = learned.base.where("is_new").drop("is_new")
+    assert set(new_words.collect()) == {("掉帧", "nw", 7), ("花斑", "nw", 7), ("王小明", "nr", 4)}
+
+
+def test_the_cheapest_cover_equals_the_best_of_all_choices():
+    draw = np.random.default_rng(0)
+    for count in list(range(9)) * 30:
+        starts, savings = draw.integers(12, size=count), draw.integers(-2, 9, count)
+        ends = starts + draw.integers(1, 4, count)
+
+        def saved(choice):
+            ordered = sorted(choice, key=starts.__getitem__)
+            overlaps = any(ends[a] > starts[b] for a, b in pairwise(ordered))
+            return -1 if overlaps else savings[ordered].sum()
+
+        chosen = _cheapest_cover(15, Matches(starts, ends, np.arange(count)), savings)
+        choices = (c for size in range(count + 1) for c in combinations(range(count), size))
+        assert saved(chosen.entries) == max(map(saved, choices))
