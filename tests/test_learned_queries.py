@@ -2,20 +2,56 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+import regex
 
-from faultsift.functions.tokens import split_words
-from faultsift.operators.preprocessing import Preprocessor
-from faultsift.operators.statistical_segmentation import StatisticalModel
 from faultsift.queries import desk_sql, features, features_sql, jobs, text, text_sql, training
-from faultsift.queries.desk import Desk
 from tests import brute_force
 from tests.comparing import run_sql
 
+HAN = regex.compile(r"(\p{sc=Han}+)")
+
+# The queries that fit models, the longest first, each with the tables that it needs to learn from.
+TRAININGS = {
+    training.grid_search: "sf0.01",
+    jobs.train_classifier_tfidf: "sf0.01",
+    jobs.train_classifier_word2vec: "sf0.01",
+    training.cross_validate: "sf0.01",
+    training.train_boosted_trees: "sf0.01",
+    training.boost_dart: "sf0.01",
+    training.boost_holdout_history: "sf0.01",
+    jobs.pretrain_train_and_score: "sf0.1",
+    jobs.pretrain_embeddings: "sf0.1",
+    text.evaluate_segmenters: "sf0.1",
+    jobs.train_and_score_learned_words: "sf0.01",
+    jobs.train_and_score_tfidf: "sf0.01",
+    jobs.train_classifier_documents: "sf0.01",
+    jobs.rebuild_embeddings: "sf0.01",
+    training.compare_feature_modes: "sf0.01",
+    training.retrain_on_saved_features: "sf0.01",
+    training.train_with_ml_stages: "sf0.01",
+    training.boost_early_stopping: "sf0.01",
+    training.boost_regularized: "sf0.01",
+    training.boost_resume: "sf0.01",
+}
+
+
+@pytest.fixture(scope="module")
+def rows_of(spark, data_dir):
+    """Gives a training's rows. All run side by side, as one alone leaves most cores waiting."""
+
+    def run(query):
+        return query(spark, str(data_dir / TRAININGS[query])).collect()
+
+    pool = ThreadPoolExecutor(6)
+    runs = {query: pool.submit(run, query) for query in TRAININGS}
+    yield lambda query: runs[query].result()
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="module")
 def tables(data_dir):
@@ -99,21 +135,51 @@ def test_statistical_segmentation_keeps_the_whole_text(spark, odd_desk):
     assert all(len(row.terms) == len(row.tags) for row in rows)
 
 
-def test_statistics_recover_more_spoken_words_than_longest_match(spark, tables):
-    desk = Desk(spark, tables)
-    words = F.filter(split_words(F.col("text")), lambda word: word.rlike(r"^\p{IsHan}+$"))
-    calls = desk.table("call_transcripts").select(words.alias("words"))
-    unspaced = calls.withColumn("text", F.array_join("words", ""))
+def test_statistics_recover_more_spoken_words_than_longest_match(rows_of, data_dir):
+    sql = f"SELECT call_id, {desk_sql.cleaned('text')} FROM ({desk_sql.CALLS})"
+    cleaned = dict(zip(*run_sql(sql, data_dir / "sf0.1").to_pydict().values()))
+
+    def han_spans(parts):
+        spans = pairwise(accumulate(map(len, parts), initial=0))
+        return {span for span, part in zip(spans, parts) if HAN.search(part)}
+
+    totals = {"dictionary": np.zeros(3), "statistical": np.zeros(3)}
+    rows = rows_of(text.evaluate_segmenters)
+    assert len(rows) == 2 * len(cleaned)
+    for row in rows:
+        stretches = regex.split(r"(?<=\p{sc=Han})[\t-\r ]+(?=\p{sc=Han})", cleaned[row.call_id])
+        true = han_spans([part for stretch in stretches for part in HAN.split(stretch)])
+        found = han_spans(row.terms)
+        assert "".join(row.terms) == "".join(stretches)
+        assert row[3:] == (len(true), len(found), len(true & found))
+        totals[row.segmenter] += row[3:]
+    plain, learned = (correct / np.array(all_of) for *all_of, correct in totals.values())
+    assert (learned > np.maximum(plain, [0.9, 0.85])).all()
+
+
+def test_words_learned_from_the_four_lists_alone_are_mostly_spoken_words(rows_of, tables):
+    sql = f"{desk_sql.source(desk_sql.CALLS)}, {desk_sql.SPACED_TOKENS} FROM tokens"
+    lines = run_sql("FROM lexicon_lines WHERE lexicon IN ('stop', 'dictionary')", tables)["line"]
+    listed = set(lines.to_pylist())
+
+    def is_unlisted_word(term):
+        return len(term) > 1 and HAN.fullmatch(term) and term not in listed
 
-    def spans(parts):
-        return set(pairwise(accumulate(map(len, parts), initial=0)))
+    spoken = set(filter(is_unlisted_word, run_sql(sql, tables)["term"].to_pylist()))
+    rows = rows_of(jobs.train_and_score_learned_words)
+    found = Counter(term for row in rows for term in row.terms if is_unlisted_word(term))
+    assert sum(found[word] for word in spoken) >= 0.5 * found.total()
+    reports = "\n".join("".join(row.terms) for row in rows)
+    for shortest in (2, 3):
+        words = [word for word in spoken if len(word) >= shortest]
+        assert sum(found[word] for word in words) >= 0.25 * sum(map(reports.count, words))
 
-    def missed(preprocessor):
-        rows = preprocessor.with_terms(unspaced).select("words", "terms.term").collect()
-        return sum(len(spans(row.words) - spans(row.term)) for row in rows)
 
-    model = StatisticalModel.fit(desk.table("tickets"), desk.lexicon)
-    assert missed(Preprocessor(desk.lexicon, model.segmenter())) < 0.7 * missed(desk.preprocessor)
+def test_rebuilt_vectors_equal_the_saved_ones(rows_of):
+    rows = rows_of(jobs.rebuild_embeddings)
+    assert min(row.occurrences for row in rows) == 10
+    saved, rebuilt = (np.array([row[name] for row in rows]) for name in ("vector", "rebuilt_vector"))
+    assert saved.any(axis=1).all() and abs(saved - rebuilt).max() <= 1e-5
 
 
 def test_discovered_words_are_new_and_mostly_spoken_words(spark, tables, data_dir):
@@ -131,7 +197,7 @@ def test_split_sizes(spark, tables):
         assert_share(sizes[name], sizes.total(), share)
 
 
-def test_audit_trees_and_their_resumed_run_equal_brute_force(spark, tables):
+def test_audit_trees_and_their_resumed_run_equal_brute_force(rows_of, tables):
     sql = rf"""SELECT call_id, label, regexp_extract_all(lower(text), '[^\t-\r ]+')
         FROM ({desk_sql.LABELLED_CALLS})"""
     ids, own_labels, texts = run_sql(sql, tables).to_pydict().values()
@@ -147,43 +213,40 @@ def test_audit_trees_and_their_resumed_run_equal_brute_force(spark, tables):
         (row.round_no, labels.index(row.label), row.path): (
             pytest.approx(row.leaf_score, abs=1e-10)
             if row.term is None
-            else (terms.index(row.term), 1)
+            else (terms.index(row.term), 0.5)
         )
-        for row in training.boost_regularized(spark, tables).collect()
+        for row in rows_of(training.boost_regularized)
     }
     confidences = np.exp(margins.max(axis=1)) / np.exp(margins).sum(axis=1)
-    assert {row[0]: row[1:] for row in training.boost_resume(spark, tables).collect()} == {
+    assert {row[0]: row[1:] for row in rows_of(training.boost_resume)} == {
         key: (labels[best], pytest.approx(confidence, abs=1e-10))
         for key, best, confidence in zip(ids, margins.argmax(axis=1), confidences)
     }
 
 
-def test_languages_of_documents(spark, tables):
-    rows = jobs.train_classifier_documents(spark, tables).collect()
+def test_languages_of_documents(rows_of):
+    rows = rows_of(jobs.train_classifier_documents)
     assert_learned(rows, "predicted_label", 0.2)
     assert all(
         0.25 <= row.confidence <= 1 if row.is_test else row.confidence is None for row in rows
     )
 
 
-@pytest.mark.slow
-def test_both_feature_modes_learn(spark, tables):
-    rows = training.compare_feature_modes(spark, tables).collect()
+def test_both_feature_modes_learn(rows_of):
+    rows = rows_of(training.compare_feature_modes)
     for predicted in ("tfidf_label", "word2vec_label"):
         assert_learned(rows, predicted, 0.2)
         assert all((row[predicted] is not None) == row.is_test for row in rows)
 
 
-@pytest.mark.slow
-def test_retraining_on_saved_features(spark, tables):
-    rows = training.retrain_on_saved_features(spark, tables).collect()
+def test_retraining_on_saved_features(rows_of):
+    rows = rows_of(training.retrain_on_saved_features)
     assert_learned(rows, "new_label", 0.2)
     assert all(row.old_label is not None for row in rows)
 
 
-@pytest.mark.slow
-def test_cross_validation(spark, tables):
-    rows = sorted(training.cross_validate(spark, tables).collect())
+def test_cross_validation(rows_of, tables):
+    rows = sorted(rows_of(training.cross_validate))
     assert [row[:2] for row in rows] == [(rate, fold) for rate in (0.08, 0.1) for fold in (1, 2, 3)]
     best = [row for row in rows if row.is_best]
     calls = sum(label_sizes(tables, "call_transcripts").values())
@@ -192,16 +255,14 @@ def test_cross_validation(spark, tables):
     assert best[0].mean_accuracy >= commonest_share(tables, "call_transcripts") + 0.2
 
 
-@pytest.mark.slow
-def test_standard_boosting(spark, tables):
-    rows = training.train_boosted_trees(spark, tables).collect()
+def test_standard_boosting(rows_of, tables):
+    rows = rows_of(training.train_boosted_trees)
     assert_learned(rows, "predicted_label", 0.3)
     assert_likeliest_is_predicted(rows, list(label_sizes(tables, "call_transcripts")))
 
 
-@pytest.mark.slow
-def test_final_weights_follow_from_the_hidden_rounds(spark, tables):
-    rows, weights = sorted(training.boost_dart(spark, tables).collect()), {}
+def test_final_weights_follow_from_the_hidden_rounds(rows_of):
+    rows, weights = sorted(rows_of(training.boost_dart)), {}
     for round_no, hidden, _, _ in rows:
         weights |= {
             earlier: weights[earlier] * len(hidden) / (len(hidden) + 0.1) for earlier in hidden
@@ -212,29 +273,25 @@ def test_final_weights_follow_from_the_hidden_rounds(spark, tables):
     assert rows[-1].log_loss < rows[0].log_loss
 
 
-@pytest.mark.slow
-def test_losses_fall(spark, tables):
-    first, *_, last = sorted(training.boost_holdout_history(spark, tables).collect())
+def test_losses_fall(rows_of, tables):
+    first, *_, last = sorted(rows_of(training.boost_holdout_history))
     assert_share(last.n_watched, last.n_rows, 0.1)
     assert last.round_no == 50
     assert last.fit_loss < first.fit_loss and last.watch_loss < first.watch_loss
     assert 1 - last.watch_error >= commonest_share(tables, "call_transcripts") + 0.2
 
 
-@pytest.mark.slow
-def test_early_stopping_ends_two_steps_after_the_lowest_loss(spark, tables):
-    rows = sorted(training.boost_early_stopping(spark, tables).collect())
+def test_early_stopping_ends_two_steps_after_the_lowest_loss(rows_of):
+    rows = sorted(rows_of(training.boost_early_stopping))
     assert len(rows) < 50 and np.argmin([row.watch_loss for row in rows]) == len(rows) - 3
 
 
-@pytest.mark.slow
-def test_ml_stages_learn(spark, tables):
-    assert_learned(training.train_with_ml_stages(spark, tables).collect(), "predicted_label", 0.3)
+def test_ml_stages_learn(rows_of):
+    assert_learned(rows_of(training.train_with_ml_stages), "predicted_label", 0.3)
 
 
-@pytest.mark.slow
-def test_grid_search(spark, tables):
-    rows = training.grid_search(spark, tables).collect()
+def test_grid_search(rows_of, tables):
+    rows = rows_of(training.grid_search)
     (best,) = (row for row in rows if row.is_best)
     assert len({row[:3] for row in rows}) == 8
     assert_share(best.n_validation, best.n_rows, 0.1)
@@ -242,23 +299,25 @@ def test_grid_search(spark, tables):
     assert best.accuracy >= commonest_share(tables, "call_transcripts") + 0.3
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize("query", [jobs.train_classifier_tfidf, jobs.train_classifier_word2vec])
-def test_training_jobs(spark, tables, query):
-    rows, labels = query(spark, tables).collect(), list(label_sizes(tables, "tickets"))
+def test_training_jobs(rows_of, tables, query):
+    rows, labels = rows_of(query), list(label_sizes(tables, "tickets"))
     assert all(labels[row.label_index] == row.label for row in rows)
     assert_learned(rows, "predicted_label", 0.3)
     assert_likeliest_is_predicted([row for row in rows if row.is_test], labels)
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
-    ("query", "scale", "lead"),
-    [(jobs.train_and_score_tfidf, "sf0.01", 0.2), (jobs.pretrain_train_and_score, "sf0.1", 0.1)],
+    ("query", "lead"),
+    [
+        (jobs.train_and_score_tfidf, 0.2),
+        (jobs.train_and_score_learned_words, 0.2),
+        (jobs.pretrain_train_and_score, 0.1),
+    ],
 )
-def test_reports_are_predicted_as_their_tickets_were_labelled(spark, data_dir, query, scale, lead):
-    tables = str(data_dir / scale)
-    rows = query(spark, tables).collect()
+def test_reports_are_predicted_as_their_tickets_were_labelled(rows_of, data_dir, query, lead):
+    tables = str(data_dir / TRAININGS[query])
+    rows = rows_of(query)
     assert_likeliest_is_predicted(rows, list(label_sizes(tables, "tickets")))
     predicted = {row.report_id: row.predicted_label for row in rows if row.revision == 1}
     tickets = run_sql("FROM tickets WHERE label IS NOT NULL", tables).to_pylist()
@@ -266,10 +325,9 @@ def test_reports_are_predicted_as_their_tickets_were_labelled(spark, data_dir, q
     assert np.mean(hits) >= commonest_share(tables, "tickets") + lead
 
 
-@pytest.mark.slow
-def test_pretrained_words_of_one_fault_lie_closer(spark, data_dir):
+def test_pretrained_words_of_one_fault_lie_closer(rows_of, data_dir):
     tables = str(data_dir / "sf0.1")
-    rows = {row.term: row for row in jobs.pretrain_embeddings(spark, tables).collect()}
+    rows = {row.term: row for row in rows_of(jobs.pretrain_embeddings)}
     counted = f"""{desk_sql.source("FROM repair_notes")}, {desk_sql.raw_tokens()}
         SELECT term, count(*) AS n FROM tokens GROUP BY term HAVING n >= 10"""
     counts = dict(zip(*run_sql(counted, tables).to_pydict().values()))
