@@ -1,10 +1,12 @@
 """Find toxic documents, and the sentences that make them so, from document labels alone.
 
-A document is a bag of sentences and is toxic if any of them is. Each sentence gets a logistic score
-from the cues in it, and the document gets their noisy-or, 1 - Π(1 - score) (Maron and Lozano-Pérez,
-"A Framework for Multiple-Instance Learning", 1997). One insult thus counts as much in a long text
-as in a short one. Cues are runs of four to six bytes of a lower-cased word and the blanks around
-it, so they carry over to inflected forms.
+A document is a bag of sentences and is toxic if any of them is. Each sentence gets a score from the
+cues in it, and the document gets their noisy-or, 1 - Π(1 - score) (Maron and Lozano-Pérez, "A
+Framework for Multiple-Instance Learning", 1997). One insult thus counts as much in a long text as
+in a short one, and harmless sentences add nothing, however many there are.
+
+Cues are lower-cased words and their first three to eight bytes, which carry over to inflected
+forms. Scores are computed as hazards, -ln(1 - score), since under a noisy-or these simply add up.
 """
 
 from __future__ import annotations
@@ -28,89 +30,102 @@ from faultsift.session import ship_package
 
 # A sentence runs up to and including its closing marks and the white space after them.
 _SENTENCE = re.compile(r"(?=.)[^.!?\n。！？]*[.!?。！？\s]*", re.DOTALL)
-_CUE_BYTES = (4, 5, 6)
+_STEM_BYTES = range(3, 9)
+# The first bytes of the characters of scripts without blanks, any of which may start a word.
+_UNSPACED_FROM = 0xE3
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_BITS = 18
+
 _PORTION_BYTES = 1 << 20
-_STEPS = 600
+_STEPS = 400
 _RESULT = (
     "struct<score:double,predicted:int,"
     "offending:array<struct<start:long,stop:long,score:double,sentence:string>>>"
 )
 
 
-def _slots(runs: np.ndarray) -> np.ndarray:
-    """A 20-bit hash of the first four bytes of each run."""
-    return (runs.astype(np.uint32) * np.uint32(0x9E3779B1)) >> 12
+def _slots(cues: np.ndarray) -> np.ndarray:
+    return (cues.view(np.uint64) * _MIXER >> (64 - _SLOT_BITS)).view(np.int64)
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
+def _score(hazards: np.ndarray) -> np.ndarray:
+    return 0.0 - np.expm1(-hazards)
 
 
 class _Sentences:
-    """The sentences of some texts. A run of up to seven bytes is held as one integer."""
+    """The sentences of some texts. Those of text i lie between `offsets[i]` and the next offset."""
 
     def __init__(self, texts: pa.Array):
         found = [_SENTENCE.findall(text.decode(errors="replace")) for text in texts.to_pylist()]
         self.offsets = arrays.offsets_of([len(sentences) for sentences in found])
+        self.owners = arrays.owners(self.offsets)
         self.texts = pa.array(list(chain.from_iterable(found)), pa.string())
+
+    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of the sentences and the codes of their stems by length, then of their words.
+
+        A stem's code is its bytes. A word's is a hash of its length and its first and last eight.
+        """
         plain = pc.replace_substring_regex(pc.utf8_lower(self.texts), r"[^\pL\pM\pN ]+", " ")
-        padded = pc.binary_join_element_wise("", plain, "", " ")
-        self._starts = arrays.offsets_of(pc.binary_length(padded).to_numpy())
-        size = self._starts[-1]
-        self._bytes = np.zeros(size + 8, np.uint8)
-        self._bytes[:size] = np.frombuffer(padded.buffers()[2] or b"", np.uint8, size)
-        self._runs = np.ndarray(size, "<i8", self._bytes, strides=1)
-
-    def candidates(self, text: int) -> np.ndarray:
-        """The different runs of one text that could be cues: those with no blank inside."""
-        start, stop = self._starts[self.offsets[text : text + 2]]
-        blanks = (self._bytes[start:stop] == ord(" ")).cumsum()
-        found = []
-        for length in _CUE_BYTES:
-            count = max(stop - start - length + 1, 0)
-            is_whole = blanks[length - 2 :][:count] == blanks[:count]
-            found.append(self._runs[start : start + count][is_whole] & (256**length - 1))
-        return distinct(np.concatenate(found))
+        padded = pc.binary_join_element_wise("", plain, " ")
+        edges = arrays.offsets_of(pc.binary_length(padded).to_numpy())
+        content = np.full(edges[-1] + 8, ord(" "), np.uint8)
+        content[: edges[-1]] = np.frombuffer(padded.buffers()[2] or b"", np.uint8, edges[-1])
+        eight_from = np.ndarray(edges[-1], "<u8", content, strides=1)
+
+        is_blank = content == ord(" ")
+        starts = np.flatnonzero(is_blank[:-1] & ~is_blank[1:] | (content[1:] >= _UNSPACED_FROM)) + 1
+        blanks = np.flatnonzero(is_blank)
+        stops = blanks[blanks.searchsorted(starts)]
+        sentences, lengths = arrays.owners(starts.searchsorted(edges)), stops - starts
+        heads = eight_from[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+        for length in _STEM_BYTES:
+            long_enough = np.flatnonzero(lengths >= length)
+            yield sentences[long_enough], (heads[long_enough] & _FIRST_BYTES[length]).view(np.int64)
+        tails = eight_from[np.maximum(stops - 8, 0)] * (lengths > 8)
+        yield sentences, ((heads * _MIXER + tails) * _MIXER).view(np.int64) + lengths
 
     def hits(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a sentence and one of the sorted `cues` that it holds, once, by number."""
-        may_start = np.zeros(1 << 20, bool)
-        may_start[_slots(cues)] = True
-        places = np.flatnonzero(may_start.take(_slots(self._runs)))
-        sentences, runs = self._starts.searchsorted(places, "right") - 1, self._runs[places]
+        may_be_cue = np.zeros(1 << _SLOT_BITS, bool)
+        may_be_cue[_slots(cues)] = True
         pairs = []
-        for length in _CUE_BYTES:
-            cue = find_in(cues, runs & (256**length - 1))
-            pairs.append((sentences * len(cues) + cue)[cue >= 0])
+        for sentences, codes in self.features():
+            likely = np.flatnonzero(may_be_cue[_slots(codes)])
+            cue = find_in(cues, codes[likely])
+            pairs.append((sentences[likely] * len(cues) + cue)[cue >= 0])
         return np.divmod(distinct(np.concatenate(pairs)), max(len(cues), 1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds are `bias` plus the `weights` of the `cues` that it holds."""
+    """A sentence's hazard is the sum of the `weights` of the `cues` that it holds.
+
+    `leak` is the hazard of a document by itself: it stands for the labels that no sentence explains.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         sentences = _Sentences(texts)
-        owners = arrays.owners(sentences.offsets)
-        holders, cues = sentences.hits(self.cues)
-        margins = self.bias + np.bincount(holders, self.weights[cues], len(owners))
-        scores = 1 - np.exp(-np.bincount(owners, np.logaddexp(0, margins), len(texts)))
-
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, owners, margins)
-        offends = (scores >= 0.5)[owners] & (margins >= np.minimum(worst, 0)[owners])
-        chosen = np.flatnonzero(offends & (margins > self.bias))
+        owners, (holders, cues) = sentences.owners, sentences.hits(self.cues)
+        hazards = np.bincount(holders, self.weights[cues], len(owners))
+        leaks = self.leak * (np.diff(sentences.offsets) > 0)
+        scores, parts = _score(leaks + np.bincount(owners, hazards, len(texts))), _score(hazards)
+
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, owners, parts)
+        chosen = np.flatnonzero((scores >= 0.5)[owners] & (parts > worst[owners] / 2))
         edges = arrays.offsets_of(pc.utf8_length(sentences.texts).to_numpy())
         origins = edges[sentences.offsets[owners[chosen]]]
         offending = arrays.pack_structs(
             chosen.searchsorted(sentences.offsets),
             start=edges[chosen] - origins,
             stop=edges[chosen + 1] - origins,
-            score=_sigmoid(margins[chosen]),
+            score=parts[chosen],
             sentence=sentences.texts.take(chosen),
         )
         fields = [scores, (scores >= 0.5).astype(np.int32), offending]
@@ -119,10 +134,9 @@ class ToxicityModel:
     def transform(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add `score`, `predicted` (1 from 0.5 up) and the `offending` sentences.
 
-        Offending are the sentences with a cue that score 0.5 or more, or the worst ones of a toxic
-        document that has none such. Each comes with its `start` and `stop` in code points from 0.
-        Each row is scored by its whole text alone, without a shuffle. A null or empty text has no
-        sentences and scores 0.
+        Offending are those sentences of a toxic document that score over half as much as its worst.
+        Each comes with its `score`, and its `start` and `stop` in code points from 0. Each row is
+        scored by its whole text alone, without a shuffle. A null or empty text scores 0.
         """
         ship_package(documents.sparkSession)
 
@@ -135,22 +149,27 @@ class ToxicityModel:
         return with_fields(documents, once(text_bytes(text_column)))
 
 
-def _count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each feature, how many texts hold it and how many of those are toxic."""
     for batch in in_portions(batches, 2 * _PORTION_BYTES):
-        sentences, labels = _Sentences(batch["text"]), batch["label"].to_numpy()
-        for label in distinct(labels):
-            found = [sentences.candidates(text) for text in np.flatnonzero(labels == label)]
-            cues, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch({"cue": cues, "texts": counts, "toxic": counts * label})
+        sentences = _Sentences(batch["text"])
+        holders, codes = map(np.concatenate, zip(*sentences.features()))
+        codes = pa.array(codes).dictionary_encode()
+        pairs = codes.indices.to_numpy().astype(np.int64) * len(batch) + sentences.owners[holders]
+        features, texts = np.divmod(distinct(pairs), len(batch))
+        toxic = np.bincount(features, batch["label"].to_numpy()[texts]).astype(np.int64)
+        yield pa.record_batch(
+            {"cue": codes.dictionary, "texts": np.bincount(features), "toxic": toxic}
+        )
 
 
 def _choose_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The runs whose documents are most surely toxic, by the lower end of Wilson's interval."""
+    """The features whose texts are most surely toxic, by the lower end of Wilson's interval."""
     usual = sample.agg(F.avg("label")).first()[0] or 0.0
     texts, toxic = F.col("texts"), F.col("toxic")
     at_least = (toxic + 2 - 2 * F.sqrt(toxic * (texts - toxic) / texts + 1)) / (texts + 4)
     best = (
-        sample.mapInArrow(_count_candidates, "cue long, texts long, toxic long")
+        sample.mapInArrow(_count_features, "cue long, texts long, toxic long")
         .groupBy("cue")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where((toxic >= 2) & (2 * toxic > texts) & (at_least > usual))
@@ -161,79 +180,60 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
 
 
 def _as_bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each text to its number of sentences and the cues that these hold."""
+    """Reduce each text to the cues that it holds, and the number of its sentences with each."""
     for batch in in_portions(batches, _PORTION_BYTES):
         sentences = _Sentences(batch["text"])
         holders, held = sentences.hits(cues)
-        offsets = holders.searchsorted(sentences.offsets)
-        yield pa.record_batch(
-            {
-                "draw": batch["draw"],
-                "label": batch["label"],
-                "sentences": np.diff(sentences.offsets),
-                "cues": arrays.pack_lists(offsets, held.astype(np.int32)),
-                "opens_sentence": arrays.pack_lists(offsets, np.diff(holders, prepend=-1) > 0),
-            }
-        )
+        pairs, counts = np.unique(sentences.owners[holders] << 32 | held, return_counts=True)
+        offsets = pairs.searchsorted(np.arange(len(batch) + 1) << 32)
+        held = arrays.pack_structs(offsets, cue=pairs.astype("i4"), sentences=counts.astype("i4"))
+        yield batch.select(["draw", "label"]).append_column("held", held)
+
 
+def _maximise_likelihood(
+    bags: pa.Table, cues: np.ndarray, min_blame: float
+) -> tuple[np.ndarray, float]:
+    """Fit the weights and the leak to the labels of the bags by expectation maximisation.
 
-class _Bags:
-    """Labelled bags. Sentences without a cue all score alike, and so are only counted."""
-
-    def __init__(self, bags: pa.Table):
-        offsets, cues = arrays.unpack_lists(bags["cues"])
-        opens = arrays.unpack_lists(bags["opens_sentence"])[1].to_numpy(zero_copy_only=False)
-        self.labels, self.sizes = bags["label"].to_numpy(), bags["sentences"].to_numpy()
-        self._cues, self._holders = cues.to_numpy().astype(np.intp), opens.cumsum() - 1
-        self._owners = arrays.owners(offsets)[opens]
-        self._plain = self.sizes - np.bincount(self._owners, minlength=len(bags))
-
-    def gradient(self, parameters: np.ndarray) -> np.ndarray:
-        """Of the negative log likelihood of the labels, by the weights and, last, by the bias."""
-        weights, bias = parameters[:-1], parameters[-1]
-        margins = bias + np.bincount(self._holders, weights[self._cues], len(self._owners))
-        hazards = self._plain * np.logaddexp(0, bias)
-        hazards += np.bincount(self._owners, np.logaddexp(0, margins), len(self.labels))
-        by_hazard = 1 - self.labels / -np.expm1(-hazards)
-        by_margin = by_hazard[self._owners] * _sigmoid(margins)
-        by_bias = by_margin.sum() + by_hazard @ self._plain * _sigmoid(bias)
-        return np.append(np.bincount(self._cues, by_margin[self._holders], len(weights)), by_bias)
-
-
-def _maximise_likelihood(bags: _Bags, n_cues: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Adam with shrinking steps. Weights stay at 0 or above: no word excuses an insult."""
-    parameters = np.zeros(n_cues + 1)
-    parameters[-1] = np.log((bags.labels.sum() + 1e-6) / (bags.sizes.sum() + 1000))
-    penalties = np.append(np.full(n_cues, penalty), 0)
-    drift, spread = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(_STEPS):
-        gradient = bags.gradient(parameters) + penalties
-        drift += 0.1 * (gradient - drift)
-        spread += 0.05 * (gradient**2 - spread)
-        parameters -= 0.2 * (1 - step / _STEPS) * drift / (np.sqrt(spread) + penalty)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
-
-
-def fit_toxicity(sample: DataFrame, *, max_cues: int = 4096, penalty: float = 0.3) -> ToxicityModel:
+    Each step shares the blame for a toxic document out among its sentences' cues and the leak. A
+    cue's new weight is its blame, less an allowance, over the number of all sentences that hold it.
+    """
+    offsets, held = arrays.unpack_lists(bags["held"])
+    owners, labels = arrays.owners(offsets), bags["label"].to_numpy()
+    places, counts = (field.to_numpy() for field in held.flatten())
+    exposure = np.bincount(places, counts, len(cues)) + 1
+
+    # Of cues that always come together, the longest starts ahead and so outlasts the others.
+    weights, leak = 0.01 * (1 + np.log1p(np.abs(cues.astype(float)))), 0.01
+    for allowance in np.linspace(0, min_blame, _STEPS):
+        hazards = leak + np.bincount(owners, weights[places] * counts, len(labels))
+        surprise = labels / _score(hazards)
+        blame = weights * np.bincount(places, surprise[owners] * counts, len(cues))
+        weights = np.maximum(blame - allowance, 0) / exposure
+        leak = (leak * surprise.sum() + 0.1) / (len(labels) + 10)
+    return weights, float(leak)
+
+
+def fit_toxicity(
+    sample: DataFrame, *, max_cues: int = 4096, min_blame: float = 0.5
+) -> ToxicityModel:
     """Fit sentence scores on a `labelled_sample`, in which 1 means toxic.
 
-    Tasks count the candidates and reduce each text to the cues in its sentences; only that digest
-    of the bounded sample is collected. Unless both labels occur, no cue is found. Without any toxic
-    text, nothing is predicted toxic.
+    Tasks count the features and reduce each text to its cues; only that digest of the bounded
+    sample is collected. Unless both labels occur no cue is found, and all texts get the label that
+    does occur, or 0 without any labels.
 
     Args:
         max_cues: The most features that the model may use.
-        penalty: The L1 cost of a unit of weight, which drops cues that others make needless.
+        min_blame: Cues that account for less than so many toxic documents are dropped as chance.
     """
-    if max_cues < 1 or penalty <= 0:
-        raise ValueError("max_cues and penalty must be positive")
+    if max_cues < 1 or min_blame < 0:
+        raise ValueError("max_cues must be positive, and min_blame must not be negative")
     ship_package(sample.sparkSession)
     sample = sample.where(F.length("text") > 0)
     cues = _choose_cues(sample, max_cues)
     bags = sample.mapInArrow(
-        partial(_as_bags, cues),
-        "draw double, label int, sentences long, cues array<int>, opens_sentence array<boolean>",
+        partial(_as_bags, cues), "draw double, label int, held array<struct<cue:int,sentences:int>>"
     )
-    weights, bias = _maximise_likelihood(_Bags(bags.toArrow().sort_by("draw")), len(cues), penalty)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+    weights, leak = _maximise_likelihood(bags.toArrow().sort_by("draw"), cues, min_blame)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
