@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,12 @@ _BLOCK_BYTES = 768
 _LEVEL = 3
 # A dictionary is built from about this many times its own size, as zstandard advises.
 _TEXT_PER_DICTIONARY_BYTE = 128
+# Every text counts as if it had so many more bytes of the usual advantage.
+_PRIOR_BYTES = 128
 _NEWTON_STEPS = 50
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 
 def _blocks(text: bytes) -> list[bytes]:
     """Cut a whole text into blocks of equal length."""
@@ -44,38 +49,42 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries, and the logistic curve over the advantage of the good one."""
+    """Two dictionaries, the `usual` advantage of the good one, and the logistic curve over it."""
 
     good: bytes
     bad: bytes
+    usual: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
-    def advantage(self, text: Column) -> Column:
-        """The bytes that the good dictionary saves over the bad one, per byte of a binary text."""
+    def saving(self, text: Column) -> Column:
+        """The bytes that the good dictionary saves over the bad one on a binary text."""
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
 
-            def saving(text: bytes) -> float:
-                saved = sum(len(bad(block)) - len(good(block)) for block in _blocks(text))
-                return saved / max(len(text), 1)
+            def saved(text: bytes) -> int:
+                return sum(len(bad(block)) - len(good(block)) for block in _blocks(text))
 
             for texts in batches:
-                yield pa.array([saving(text.as_py()) for text in texts], pa.float64())
+                yield pa.array([saved(text.as_py()) for text in texts], pa.int64())
+
+        return F.arrow_udf(measure, "long")(text)
 
-        return F.arrow_udf(measure, "double")(text)
+    def advantage(self, saving: Numbers, size: Numbers) -> Numbers:
+        """The saving per byte. A very short text proves little, and stays near the usual value."""
+        return (saving + self.usual * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
     def transform(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add `advantage`, `score` (the probability of good) and `predicted` (1 from 0.5 up).
 
-        Each row is scored by its whole text alone, without a shuffle. A null or empty text has an
-        advantage of 0 and the score that goes with that.
+        Each row is scored by its whole text alone, without a shuffle. A null or empty text has the
+        usual advantage and the score that goes with that; rules on length are a separate step.
         """
         ship_package(documents.sparkSession)
-        margin = F.col("advantage") * self.slope + self.intercept
+        text, margin = text_bytes(text_column), F.col("advantage") * self.slope + self.intercept
         return (
-            documents.withColumn("advantage", self.advantage(text_bytes(text_column)))
+            documents.withColumn("advantage", self.advantage(self.saving(text), F.length(text)))
             .withColumn("score", 1 / (1 + F.exp(-margin)))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
         )
@@ -140,11 +149,9 @@ def fit_compression_classifier(
         for label in (1, 0)
     )
     model = CompressionClassifier(good, bad) if good and bad else CompressionClassifier(b"", b"")
-    points = (
-        sample.where(calibrates)
-        .select(model.advantage(F.col("text")).alias("advantage"), "label")
-        .toArrow()
-        .sort_by([("advantage", "ascending"), ("label", "ascending")])
-    )
-    slope, intercept = _fit_curve(points["advantage"].to_numpy(), points["label"].to_numpy())
+    points = sample.where(calibrates).select(model.saving(F.col("text")), F.length("text"), "label")
+    savings, sizes, labels = np.array(sorted(points.collect()), float).reshape(-1, 3).T
+    if len(labels):
+        model = replace(model, usual=float(np.median(savings / np.maximum(sizes, 1))))
+    slope, intercept = _fit_curve(model.advantage(savings, sizes), labels)
     return replace(model, slope=slope, intercept=intercept)
