@@ -14,9 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsift.llm.frames import attach, let, look_up, row_key, unused_name
+from faultsift.llm.frames import attach, let, look_up, row_key
 from faultsift.llm.words import WHITE_SPACE
-from faultsift.operators.partitioning import materialize
+from faultsift.operators.partitioning import materialize, unused_name
 
 # An estimate within this many standard errors of the threshold is checked.
 _STANDARD_ERRORS = 6

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultsift.functions.draws import DEFAULT_SEED, uniform
-from faultsift.llm.frames import attach, look_up, unused_name, with_fields
+from faultsift.llm.frames import attach, look_up, with_fields
 from faultsift.llm.words import words
-from faultsift.operators.partitioning import materialize
+from faultsift.operators.partitioning import materialize, unused_name
 
 
 @dataclass(frozen=True)

@@ -8,19 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.operators.lookup import broadcast_limit
-from faultsift.operators.partitioning import materialize
-
-# Only so many keys are salted. Any other key then has at most that fraction of the rows.
-_SALTED_KEYS = 20_000
-_ROWS_PER_SALT = 20_000
-
-
-def unused_name(frame: DataFrame, stem: str) -> str:
-    """A column name that the frame does not have."""
-    taken, name = {column.lower() for column in frame.columns}, f"_{stem}"
-    while name in taken:
-        name = f"_{name}"
-    return name
+from faultsift.operators.partitioning import salted_join, unused_name
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -36,33 +24,6 @@ def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
     return packed.withColumns(added).drop(name)
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    spread_by: Column | str,
-    how: str = "inner",
-    rows_per_salt: int = _ROWS_PER_SALT,
-) -> DataFrame:
-    """Join by shuffle, dealing the rows of each frequent key out to many tasks by `spread_by`.
-
-    Only the frequent keys' entries of `table` are repeated. The keys of `rows` are read twice.
-    """
-    salt = unused_name(rows, f"salt{unused_name(table, 'of')}")
-    frequent = materialize(
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias(salt))
-        .where(F.col(salt) > 1)
-        .orderBy(F.desc(salt))
-        .limit(_SALTED_KEYS)
-    )
-    salts = F.coalesce(salt, F.lit(1))
-    rows, table = (side.join(F.broadcast(frequent), key, "left") for side in (rows, table))
-    rows = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))
-    table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.join(table, [key, salt], how).drop(salt)
-
-
 def look_up(
     rows: DataFrame,
     table: DataFrame,

@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsift.llm.frames import look_up, salted_join
+from faultsift.llm.frames import look_up
 from faultsift.llm.words import distinct, find_in
 from faultsift.operators import arrays
-from faultsift.operators.partitioning import materialize
+from faultsift.operators.partitioning import materialize, salted_join
 
 _VOTES = 8
 # A group has about this many members or tokens at most, unless a single set is larger.
@@ -247,7 +247,8 @@ def link_sets(sets: DataFrame, threshold: Fraction, all_links: bool) -> DataFram
         all_links: Return every link once. Otherwise, only enough links to connect the same sets.
 
     Returns:
-        Nodes `a` and `b`, and the sizes of their intersection and union, `shared` and `united`.
+        Nodes `a` and `b`. With `all_links`, `shared` and `united` are the sizes of their
+        intersection and union.
     """
     links = partial(_links, threshold=threshold, all_links=all_links)
 
@@ -264,6 +265,8 @@ def link_sets(sets: DataFrame, threshold: Fraction, all_links: bool) -> DataFram
     sides = materialize(_candidate_pairs(groups, threshold).withColumn("group", F.explode("pair")))
     met = salted_join(sides, groups, "group", "pair", rows_per_salt=_PAIRS_PER_SALT)
     unopened = groups.where(~F.col("connected") & (F.size("nodes") > 1))
-    return unopened.mapInArrow(inside, _LINKS).unionByName(
+    opened = unopened.mapInArrow(inside, _LINKS).union(
         met.groupBy("pair").applyInArrow(between, _LINKS)
     )
+    to_leaders = groups.where("connected").select("family", F.explode("nodes")).toDF("a", "b")
+    return opened.unionByName(to_leaders, allowMissingColumns=True)
