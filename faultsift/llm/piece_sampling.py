@@ -218,7 +218,7 @@ class PieceSampler:
         self._pieces = spark.sparkContext.broadcast(_Pieces(model))
 
     def encode(
-        self, text: Column, key: Column, alpha: float = 0.5, seed: int = DEFAULT_SEED
+        self, text: Column | str, key: Column | str, alpha: float = 0.5, seed: int = DEFAULT_SEED
     ) -> Column:
         """The ids of one sampled segmentation of the whole text.
 
@@ -236,10 +236,11 @@ class PieceSampler:
                 for rows in portions(texts, _PORTION_BYTES):
                     yield _encode(pieces.value, texts[rows], seeds[rows].to_numpy(), alpha)
 
+        content = (F.col(text) if isinstance(text, str) else text).cast("binary")
         row_seed = F.xxhash64(F.lit(f"{seed}:pieces"), key)
-        return F.arrow_udf(sample, "array<int>")(text.cast("binary"), row_seed)
+        return F.arrow_udf(sample, "array<int>")(content, row_seed)
 
-    def decode(self, ids: Column) -> Column:
+    def decode(self, ids: Column | str) -> Column:
         """The text that the ids spell, which is byte for byte what `encode` was given.
 
         Null gives null. Null elements and control ids spell nothing; an id that the model lacks
