@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +24,17 @@ SYMBOL = r"[#*$%&|<>]"
 _UNITS = 1_000_000
 
 
-def _column_of_windows(items: Column, width: int, place: int) -> Column:
-    """The item at `place` in every window of `width` neighbouring items."""
-    return F.slice(items, place + 1, F.greatest(F.size(items) - (width - 1), F.lit(0)))
+def _hashes(tokens: Column) -> Column:
+    return F.transform(tokens, lambda word: F.xxhash64(word))
 
 
-def _ngram_hashes(tokens: Column) -> Column:
-    """The hashes of all words and of all pairs of neighbouring words."""
+def _extend(ngram: Column, word: Column) -> Column:
+    """The hash of an n-gram with one more word, from the hashes of both."""
+    return F.shiftrightunsigned(ngram, 21).bitwiseXOR(word)
 
-    def with_pairs(singles: Column) -> Column:
-        firsts, seconds = (_column_of_windows(singles, 2, place) for place in range(2))
-        return F.concat(singles, F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
 
-    return let(F.transform(tokens, lambda word: F.xxhash64(word)), with_pairs)
+def _without_last(items: Column, count: int) -> Column:
+    return F.slice(items, 1, F.greatest(F.size(items) - count, F.lit(0)))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -44,8 +43,30 @@ def _repeated_lines(text: Column) -> Column:
     return let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more."""
+def _suspect_starts(hashes: Column) -> Column:
+    """Where the three-word windows start that share 31 bits of their hash with another one."""
+    low_bits = (1 << 31) - 1
+
+    def packed(first: Column, start: Column) -> Column:
+        window = _extend(_extend(first, hashes[start + 1]), hashes[start + 2])
+        return F.shiftleft(window.bitwiseAND(low_bits), 31) + start
+
+    def suspects(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = (entry.bitwiseXOR(F.get(ordered, at + step)) for step in (-1, 1))
+            return F.least(before, after) <= low_bits
+
+        return F.transform(F.filter(ordered, has_twin), lambda entry: entry.bitwiseAND(low_bits))
+
+    return let(F.sort_array(F.transform(_without_last(hashes, 2), packed)), suspects)
+
+
+def _repeated_words(tokens: Column, hashes: Column) -> Column:
+    """How many words lie in a three-word window that occurs twice or more.
+
+    Sorting brings equal windows together, which keeps the longest texts at n log n. All windows
+    are sorted as numbers, and only the few suspects again by their words.
+    """
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -56,12 +77,11 @@ def _repeated_words(tokens: Column) -> Column:
         spans = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    def entry(first: Column, start: Column) -> Column:
-        window = F.concat_ws(" ", first, tokens[start + 1], tokens[start + 2])
+    def spelt(start: Column) -> Column:
+        window = F.concat_ws(" ", *(tokens[start + step] for step in range(3)))
         return F.struct(window.alias("window"), start.alias("start"))
 
-    # Sorting brings equal windows together, which keeps the longest texts at n log n.
-    return let(F.sort_array(F.transform(_column_of_windows(tokens, 3, 0), entry)), covered)
+    return let(F.sort_array(F.transform(_suspect_starts(hashes), spelt)), covered)
 
 
 @dataclass(frozen=True)
@@ -70,19 +90,23 @@ class LikelihoodRatio:
 
     weights: tuple[int, ...]
 
-    def per_ngram(self, tokens: Column) -> Column:
-        """The mean log ratio over the n-grams of a list of words; 0 for no words."""
+    def per_ngram(self, hashes: Column) -> Column:
+        """The mean log ratio over the n-grams of a list of word hashes; 0 for no words."""
         # One string that the optimizer folds into an array is far cheaper to send than literals.
-        table = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<int>")
+        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<long>")
 
-        def add(total: Column, ngram: Column) -> Column:
-            return total + table[F.pmod(ngram, F.lit(len(self.weights)))]
+        def total(table: Column) -> Column:
+            def weight(ngram: Column) -> Column:
+                return table[F.pmod(ngram, F.lit(len(self.weights)))]
 
-        def mean(ngrams: Column) -> Column:
-            total = F.aggregate(ngrams, F.lit(0).cast("long"), add)
-            return total / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS
+            def ending_at(word: Column, at: Column) -> Column:
+                pair = weight(_extend(F.get(hashes, at - 1), word))
+                return weight(word) + F.coalesce(pair, F.lit(0))
 
-        return let(_ngram_hashes(tokens), mean)
+            zero = F.lit(0).cast("long")
+            return F.aggregate(F.transform(hashes, ending_at), zero, lambda a, b: a + b)
+
+        return let(weights, total) / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _UNITS
 
 
 def fit_likelihood_ratio(
@@ -96,7 +120,7 @@ def fit_likelihood_ratio(
     """Count the hashed n-grams of every trusted and every raw document.
 
     Each task sums its own counts first, so at most `buckets` rows per task are shuffled and per
-    corpus collected. Repeated rows count each time. If either corpus has no words, all ratios are 0.
+    corpus collected. Repeated rows count each time. If a corpus has no words, all ratios are 0.
 
     Args:
         prior: Added to every bucket of both counts, after the raw counts are scaled to the
@@ -106,7 +130,13 @@ def fit_likelihood_ratio(
         raise ValueError("buckets and prior must be positive")
 
     def counts(corpus: DataFrame) -> list[int]:
-        ngrams = corpus.select(F.explode_outer(_ngram_hashes(words(text_column))).alias("ngram"))
+        hashes, word = F.col("hashes"), F.col("word")
+        pairs = F.arrays_zip(hashes, F.slice(hashes, 2, F.size(hashes)))
+        ngrams = (
+            corpus.select(_hashes(words(text_column)).alias("hashes"))
+            .select(F.inline_outer(pairs).alias("word", "next"))
+            .select(F.stack(F.lit(2), word, _extend(word, F.col("next"))).alias("ngram"))
+        )
         found = dict(ngrams.groupBy(F.pmod("ngram", F.lit(buckets))).count().collect())
         return [found.get(bucket, 0) for bucket in range(buckets)]
 
@@ -143,22 +173,23 @@ def judge_quality(
     """
     text = text_or_empty(text_column)
 
-    def measures(tokens: Column) -> Column:
+    def measures(tokens: Column, hashes: Column) -> Column:
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.array_join(tokens, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": _repeated_lines(text),
-            "n_repeat_words": _repeated_words(tokens),
+            "n_repeat_words": _repeated_words(tokens, hashes),
         }
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            ratio.per_ngram(tokens).alias("log_ratio"),
+            ratio.per_ngram(hashes).alias("log_ratio"),
         )
 
+    measured = let(words(text), lambda tokens: let(_hashes(tokens), partial(measures, tokens)))
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return (
-        with_fields(documents, let(words(text), measures))
+        with_fields(documents, measured)
         .withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
     )
