@@ -1,7 +1,8 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to the token ids of a cleaned and mixed training corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given. The training order is that of the
+mixing stage's files, by name.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from faultsift.sources.tables import write_table
 
 
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
-    """Some columns to work on, and the whole `row`, where no operator's columns can replace its own."""
+    """Some columns to work on, and the whole `row`, safe from those that operators add."""
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
@@ -39,7 +40,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     cleaned = remove_boilerplate(_beside_row(docs, "doc_id", "text", "source"), keep_first=True)
     is_unchanged, row = F.col("n_lines_removed") == 0, F.col("row")
-    edited = row.withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long")
+    edited = row.withField("text", F.col("text")).withField("n_chars", n_chars)
     kept = cleaned.where(is_unchanged | F.col("text").rlike(WORD))
     return kept.select(F.when(is_unchanged, row).otherwise(edited).alias("row")).select("row.*")
 
@@ -62,7 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's `doc_id`, `source`, sampled `piece_ids` and `n_pieces`. Null has no pieces."""
+    """Every row's `doc_id`, `source`, sampled `piece_ids` and `n_pieces`. Null has no pieces."""
     ids = piece_sampler(spark).encode(F.coalesce("text", F.lit("")), F.col("doc_id"))
     encoded = docs.select("doc_id", "source", ids.alias("piece_ids"))
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))

@@ -47,8 +47,9 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
     )
     is_doubtful = F.col("n_sites") < min_sites + margin
     doubtful = estimates.where(is_doubtful).select("line")
+    sightings = occurrences.select("line", "site").distinct()
     counted = (
-        look_up(occurrences.select("line", "site").distinct(), doubtful, "line", "semi", spread_by="site")
+        look_up(sightings, doubtful, "line", "semi", spread_by="site")
         .groupBy("line")
         .agg(F.count("*").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)

@@ -64,7 +64,9 @@ def _closest(
     return pa.record_batch({"query": asking, "point": found[best], "score": scores[best]})
 
 
-def _scan_blocks(k: int, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_blocks(
+    k: int, window: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Hold each block's points, which come first, and stream its queries past them."""
     held, current = [], None
     for batch in filter(len, batches):
@@ -96,7 +98,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _points(rows: DataFrame, k: int) -> DataFrame:
-    """One `point` per different vector, with the `k` smallest of its `ids`; no other can be found."""
+    """One `point` per different vector, with its `k` smallest `ids`; no other can be found."""
     with_queries = top_k(rows, ["vector", "asked"], ["id"], k)
     return with_queries.groupBy("vector").agg(
         F.min("id").alias("point"),
@@ -118,11 +120,12 @@ def _with_places(points: DataFrame, curves: Curves) -> DataFrame:
         for batch in filter(len, batches):
             for rows in arrays.pieces(batch):
                 found = curves.keys(_matrix(rows))
+                offsets = np.arange(len(found) + 1) * found.shape[1]
                 yield pa.record_batch(
                     {
                         "point": rows["point"].to_numpy().repeat(count),
                         "curve": np.tile(np.arange(count, dtype=np.int32), len(rows)),
-                        "key": arrays.pack_binary(np.arange(len(found) + 1) * found.shape[1], found),
+                        "key": arrays.pack_binary(offsets, found),
                     }
                 )
 
@@ -154,7 +157,8 @@ def _window_for(index: DataFrame, probes: pa.Table, k: int, recall: float) -> in
 
 def _search(index: DataFrame, k: int, window: int) -> DataFrame:
     """Each asked point's `k` closest points in its windows, itself included."""
-    stands = index.select("point", "vector", "asked", F.posexplode("places").alias("curve", "place"))
+    on_curves = F.posexplode("places").alias("curve", "place")
+    stands = index.select("point", "vector", "asked", on_curves)
     last = index.count() - 1
 
     def block(shift: int) -> Column:

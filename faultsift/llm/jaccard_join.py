@@ -39,15 +39,18 @@ def _shingles(text: bytes, width: int) -> np.ndarray:
     return distinct(hashes)
 
 
-def _describe(width: int, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(
+    width: int, limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, _PORTION_BYTES):
         sets = [_shingles(text, width) for text in batch["text"].to_pylist()]
+        wanted = [tokens[tokens < limit] for tokens in sets]
         yield pa.record_batch(
             {
                 "key": batch["key"],
                 "digest": [xxhash.xxh3_128_digest(tokens) for tokens in sets],
                 "size": [len(tokens) for tokens in sets],
-                "tokens": pa.array([tokens[tokens < limit] for tokens in sets], pa.list_(pa.int64())),
+                "tokens": pa.array(wanted, pa.list_(pa.int64())),
             }
         )
 
@@ -78,8 +81,8 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
 
     def _sets_of(self, documents: DataFrame, share: Fraction | int) -> DataFrame:
-        """Each row's `key`, its set's `digest` and `size`, and its `tokens` in a share of all hashes."""
-        texts = documents.select(self._key.alias("key"), text_bytes(self._text_column).alias("text"))
+        """Each row's `key`, its set's `digest` and `size`, and its `tokens` in a hash range."""
+        texts = documents.select(self._key, text_bytes(self._text_column)).toDF("key", "text")
         return texts.mapInArrow(
             partial(_describe, self._width, int(share * 2**64) - 2**63),
             f"key {texts.dtypes[0][1]}, digest binary, size long, tokens array<long>",
@@ -89,8 +92,8 @@ class JaccardJoin:
     def _rows(self) -> DataFrame:
         """Every row's `key` and `size`, and the `digest` of its set if it can link."""
         can_link = F.col("key.id").isNotNull() & (F.col("size") > 0)
-        rows = self._sets_of(self._documents, 0)
-        return materialize(rows.select("key", "size", F.when(can_link, rows.digest).alias("digest")))
+        digest = F.when(can_link, F.col("digest")).alias("digest")
+        return materialize(self._sets_of(self._documents, 0).select("key", "size", digest))
 
     @cached_property
     def _classes(self) -> DataFrame:

@@ -126,13 +126,13 @@ class MatchedModels:
     def score(
         self, documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
-        """One row per id: `n_tokens`, `target_loss`, `background_loss` and their difference `score`.
+        """Per id: `n_tokens`, `target_loss`, `background_loss` and their difference `score`.
 
         Losses are nats per token over the whole text, and a lower score is more like the target.
         The end of a text is a token, and the only one of a null or empty text. Rows that share an
         id, null included, are averaged together, so repeating a row leaves its losses unchanged.
         """
-        texts = documents.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
+        texts = documents.select(id_column, text_bytes(text_column)).toDF("id", "text")
         first = materialize(
             texts.mapInArrow(
                 partial(_first_losses, self.vocabulary, self.common),

@@ -124,7 +124,8 @@ class _Lattice:
         nodes = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable") + 1
         rank = np.zeros(len(positions), np.int64)
         rank[nodes] = positions[:-1]
-        order = ~np.sort(rank[stops] << 32 | ~np.arange(len(stops), dtype=np.uint32)).astype(np.uint32)
+        last_first = ~np.arange(len(stops), dtype=np.uint32)
+        order = ~np.sort(rank[stops] << 32 | last_first).astype(np.uint32)
         self.starts, self.ids = starts[order], ids[order]
         degrees = np.bincount(stops, minlength=len(positions))[nodes]
         nodes, degrees = nodes[degrees > 0], degrees[degrees > 0]

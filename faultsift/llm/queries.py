@@ -73,7 +73,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's counts, its likeness to the documents labelled good, and whether it stays."""
+    """Every document's counts, its likeness to those labelled good, and whether it stays."""
     documents = load(spark, folder, "documents").select("doc_id", "text")
     ratio = fit_likelihood_ratio(_trusted(documents, load(spark, folder, "labels")), documents)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -82,7 +82,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability of being good, learned without a held-out third of the labels."""
+    """Every document's probability of being good, learned without a third of the labels."""
     documents, held_out = load(spark, folder, "documents"), _fold(3) == 1
     sample = labelled_sample(documents, load(spark, folder, "labels").where(~held_out), "quality")
     scored = fit_compression_classifier(sample).transform(spread(documents))

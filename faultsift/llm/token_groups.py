@@ -227,15 +227,12 @@ def _candidate_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     probes = materialize(
         rarest.select(F.explode("tokens").alias("token"), circle.alias("circle"), "group")
     )
-    others = probes.toDF("token", "other_circle", "other")
-    return (
-        probes.join(others.drop("other").distinct(), "token")
-        .where(F.col("circle") < F.col("other_circle"))
-        .join(others, ["token", "other_circle"])
-        .select("group", "other")
-        .distinct()
-        .select(F.array("group", "other").alias("pair"))
-    )
+    entries = probes.select(F.struct("token", "circle"), "group").toDF("entry", "other")
+    circles = entries.select("entry.token", "entry").distinct()
+    visits = salted_join(probes, circles, "token", "group", rows_per_salt=_PAIRS_PER_SALT)
+    visits = materialize(visits.where(F.col("circle") < F.col("entry.circle")))
+    pairs = salted_join(visits, entries, "entry", "group", rows_per_salt=_PAIRS_PER_SALT)
+    return pairs.select("group", "other").distinct().select(F.array("group", "other").alias("pair"))
 
 
 def link_sets(sets: DataFrame, threshold: Fraction, all_links: bool) -> DataFrame:

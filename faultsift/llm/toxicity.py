@@ -102,7 +102,7 @@ class _Sentences:
 class ToxicityModel:
     """A sentence's hazard is the sum of the `weights` of the `cues` that it holds.
 
-    `leak` is the hazard of a document by itself: it stands for the labels that no sentence explains.
+    `leak` is the hazard of a document by itself: it stands for labels that no sentence explains.
     """
 
     cues: np.ndarray

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -54,7 +55,7 @@ _RECORDS = pa.schema(
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path, which is not percent-encoded."""
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
 def _header_value(value: object) -> str | None:
@@ -98,7 +99,7 @@ def _page_record(page: dict, original: dict | None, payload: bytes, date: str) -
 def _write_part(
     folder: str, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write a task's pages under a hidden name first, so that a failed attempt leaves no archive."""
+    """Write a task's pages under a hidden name first, so a failed attempt leaves no archive."""
     if (first := next(batches, None)) is None:
         return
     files, folder = _locate(folder)
@@ -135,8 +136,9 @@ def write_warc(
     spark = pages.sparkSession
     storage.require_absent(spark, folder)
     ship_package(spark)
+    url = F.make_valid_utf8(url_column).alias("url")
     captures = pages.select(
-        F.struct(F.col(id_column).alias("id"), F.make_valid_utf8(url_column).alias("url")).alias("page"),
+        F.struct(F.col(id_column).alias("id"), url).alias("page"),
         F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = materialize(

@@ -19,7 +19,9 @@ CLASHING = "key _key __key _fields _numbers _slot id size line site pos col row
 def prose(seed: object, count: int) -> str:
     """So many random words."""
     draw = random.Random(str(seed))
-    return " ".join("".join(draw.choices("aeioulmnrst", k=draw.randint(2, 7))) for _ in range(count))
+    return " ".join(
+        "".join(draw.choices("aeioulmnrst", k=draw.randint(2, 7))) for _ in range(count)
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

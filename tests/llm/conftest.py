@@ -30,7 +30,9 @@ def odd_corpus(data_dir, tmp_path_factory) -> str:
         ],
         "labels": [{"doc_id": -1, "quality": 1, "toxic": 1}, {"doc_id": -2}, {"doc_id": 10**9}],
         "pages": [{"page_id": -n, "html": html} for n, html in enumerate(pages, start=1)],
-        "embeddings": [{"vec_id": -100 * n, "embedding": v} for n, v in enumerate(vectors, start=1)],
+        "embeddings": [
+            {"vec_id": -100 * n, "embedding": v} for n, v in enumerate(vectors, start=1)
+        ],
     }
     folder = tmp_path_factory.mktemp("corpus")
     for name in SCHEMAS:

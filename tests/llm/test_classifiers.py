@@ -51,12 +51,18 @@ def toxicity(spark):
 def quality(spark):
     """Trained on labels of which one in ten is wrong."""
     texts = [(prose if n % 2 else shouting)(n, 150) for n in range(1200)]
-    return fit_compression_classifier(sample_of(spark, texts, [n % 2 ^ (n % 20 < 2) for n in range(1200)]))
+    return fit_compression_classifier(
+        sample_of(spark, texts, [n % 2 ^ (n % 20 < 2) for n in range(1200)])
+    )
 
 
 def test_the_sample_keeps_its_bounds_and_only_sound_labels(spark):
-    rows = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, None), (None, "d")])
-    marks = labels(spark, [(1, 1), (1, 1), (2, 1), (3, 0), (3, 1), (4, 7), (4, None), (5, 0), (None, 1)])
+    rows = documents(
+        spark, [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, None), (None, "d")]
+    )
+    marks = labels(
+        spark, [(1, 1), (1, 1), (2, 1), (3, 0), (3, 1), (4, 7), (4, None), (5, 0), (None, 1)]
+    )
     found = labelled_sample(rows, marks, "label").collect()
     assert sorted(row[:2] for row in found) == [(b"", 0), (b"a", 1)]
     texts = [f"{n:010}" for n in range(50)]
@@ -66,7 +72,9 @@ def test_the_sample_keeps_its_bounds_and_only_sound_labels(spark):
 
 
 def test_document_labels_lead_to_the_offending_sentence(spark, toxicity):
-    texts = [f"é𠮷 {story(-n, 30, insult)}" for n, insult in enumerate([*INSULTS, "blockheaded", "大笨蛋啊"])]
+    texts = [
+        f"é𠮷 {story(-n, 30, insult)}" for n, insult in enumerate([*INSULTS, "blockheaded", "大笨蛋啊"])
+    ]
     for row in toxicity.transform(documents(spark, enumerate(texts))).collect():
         (found,) = row.offending
         assert row.predicted == 1 and found.sentence.endswith("! ")

@@ -22,14 +22,20 @@ def test_the_stream_follows_the_schedule(spark):
     total = sum(1 + n % 7 for n in range(1500))
     times = np.linspace(0, 1, 200_001)
     rates = {name: np.interp(times, [0, 0.5, 1], own) for name, own in weights.items()}
-    demand = {name: rate.cumsum() * total / sum(rates.values()).sum() for name, rate in rates.items()}
+    demand = {
+        name: rate.cumsum() * total / sum(rates.values()).sum() for name, rate in rates.items()
+    }
     given = Counter()
     for row in order:
         middle = given[row.key.source] + row.size / 2
-        assert middle == pytest.approx(np.interp(row.progress, times, demand[row.key.source]), abs=0.1)
+        assert middle == pytest.approx(
+            np.interp(row.progress, times, demand[row.key.source]), abs=0.1
+        )
         assert row.position == pytest.approx(given.total(), abs=3 * 7)
         given[row.key.source] += row.size
-    assert given == pytest.approx({"early": total / 4, "late": total / 4, "steady": total / 2}, abs=3.5)
+    assert given == pytest.approx(
+        {"early": total / 4, "late": total / 4, "steady": total / 2}, abs=3.5
+    )
     steady = [row for row in order if row.key.source == "steady"]
     assert len({row.key.id for row in steady[:500]}) == 500 and steady[500].epoch == 1
     assert [row.key for row in steady[:20]] != [row.key for row in steady[500:520]]
@@ -65,12 +71,15 @@ def test_odd_rows_and_sources_that_run_out(spark, either_join):
 
 def test_an_empty_table_and_one_very_long_text(spark):
     assert plan_mix(documents(spark, []), schedule(spark, [])).usage().count() == 0
-    mix = plan_mix(documents(spark, [(0, "w " * 10**6)]), schedule(spark, [(None, [1.0, 1.0])]), share=9)
+    mix = plan_mix(
+        documents(spark, [(0, "w " * 10**6)]), schedule(spark, [(None, [1.0, 1.0])]), share=9
+    )
     assert [row.position for row in mix.order.collect()] == pytest.approx([5e5, 15e5, 25e5], abs=1)
 
 
 @pytest.mark.parametrize(
-    "weights", [[[1.0]], [[1.0, -1.0]], [[1.0, None]], [None], [[1.0, float("nan")]], [[1.0, 1.0]] * 2]
+    "weights",
+    [[[1.0]], [[1.0, -1.0]], [[1.0, None]], [None], [[1.0, float("nan")]], [[1.0, 1.0]] * 2],
 )
 def test_unsound_schedules_are_refused(spark, weights):
     with pytest.raises(ValueError, match="one row per source"):

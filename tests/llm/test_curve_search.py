@@ -44,8 +44,11 @@ def test_a_window_measured_on_some_queries_serves_the_others(spark, configure):
 
 def test_clustered_vectors_need_only_narrow_windows(spark):
     random = np.random.default_rng(1)
-    vectors = random.normal(size=(150, 32)).repeat(20, axis=0) + 0.2 * random.normal(size=(3000, 32))
-    assert recall(search(spark, enumerate(vectors.tolist()), 30, curves=8, window=15), vectors) >= 0.95
+    vectors = random.normal(size=(150, 32)).repeat(20, axis=0)
+    vectors += 0.2 * random.normal(size=(3000, 32))
+    assert recall(
+        search(spark, enumerate(vectors.tolist()), 30, curves=8, window=15), vectors
+    ) >= 0.95
 
 
 def test_odd_vectors_copies_and_ties(spark, either_join):

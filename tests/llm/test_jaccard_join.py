@@ -51,7 +51,9 @@ def test_links_and_components_equal_brute_force(
     texts = [edited(prose("crowd", 70), draw, draw.randint(0, 14)) for _ in range(120)]
     texts += [f"{passage} {prose(n, n % 15)}" for n in range(40)]
     texts += [edited(prose(n // 3, 3 + n // 3), draw, n % 3) for n in range(120)]
-    texts += [" ".join(prose("chain", 150).split()[start : start + 50]) for start in range(0, 99, 3)]
+    texts += [
+        " ".join(prose("chain", 150).split()[start : start + 50]) for start in range(0, 99, 3)
+    ]
     draw.shuffle(texts)
     sets, links, components = brute_force(texts, width, threshold)
 
@@ -60,7 +62,9 @@ def test_links_and_components_equal_brute_force(
     assert sorted(join.components().collect()) == list(zip(range(len(sets)), sizes, components))
     assert sorted(join.members().collect()) == list(zip(range(len(sets)), sizes, classes))
     assert sorted(join.links().collect()) == [
-        (a, b, float(share)) for (a, b), share in links.items() if (classes[a], classes[b]) == (a, b)
+        (a, b, float(share))
+        for (a, b), share in links.items()
+        if (classes[a], classes[b]) == (a, b)
     ]
 
 
@@ -81,11 +85,15 @@ def test_the_groups_of_a_crowd_of_near_copies_never_meet(spark, monkeypatch):
 
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose("long", 200_000)
-    rows = [(1, None), (2, None), (3, " "), (3, " "), (None, "É b"), (4, "É b"), (5, "É\tB"), (6, "é b")]
+    rows = [
+        (1, None), (2, None), (3, " "), (3, " "), (None, "É b"), (4, "É b"), (5, "É\tB"), (6, "é b")
+    ]
     rows += [(7, "1 2 3 4 5 6 7 8"), (7, "1 2 3 4 5 6 7 8"), (8, "1 2 3 4 5 6 7 8 9"), (8, "other")]
     rows += [(9, "1 2 3 4 5 6 7"), (10, long), (11, f"{long} more"), (12, long[: len(long) // 2])]
     join = JaccardJoin(with_clashes(documents(spark, rows), "node", "first"))
-    assert Counter((row.doc_id, row.component_id) for row in join.components().collect()) == Counter(
+    assert Counter(
+        (row.doc_id, row.component_id) for row in join.components().collect()
+    ) == Counter(
         zip([key for key, _ in rows], [1, 2, 3, 3, None, 4, 4, 6, 7, 7, 7, 8, 9, 10, 10, 12])
     )
     kept = join.deduplicate().collect()

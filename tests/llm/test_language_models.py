@@ -56,7 +56,9 @@ def test_losses_equal_the_brute_force_ones(spark, common_share):
         smoothing=SMOOTHING,
         common_share=common_share,
     )
-    texts = dict(enumerate(["b c d b", "x y z x", "never seen", "a x " * 100_000 + "b", *ODD_TEXTS]))
+    texts = dict(
+        enumerate(["b c d b", "x y z x", "never seen", "a x " * 100_000 + "b", *ODD_TEXTS])
+    )
     texts[None] = "a b"
     rows = by_id(models.score(with_clashes(documents(spark, [*texts.items(), (0, texts[0])]))))
     assert rows.keys() == texts.keys()

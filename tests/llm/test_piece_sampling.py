@@ -50,14 +50,18 @@ def test_segmentations_come_with_their_brute_force_chances(spark, sampler, stock
 
     def spellings(rest):
         heads = [rest[:n] for n in range(1, len(rest) + 1) if rest[:n] in chances]
-        return [(head, *tail) for head in heads for tail in spellings(rest[len(head) :])] if rest else [()]
+        return [(head, *tail) for head in heads for tail in spellings(rest[len(head) :])] or [()]
 
     weights = {way: math.prod(chances[p] for p in way) ** alpha for way in spellings("▁then▁then")}
     rows = spark.range(40_000).select(sampler.encode(F.lit("then then"), F.col("id"), alpha))
     seen = Counter(tuple(stock.id_to_piece(ids)) for ids in rows.toArrow()[0].to_pylist())
     assert seen.keys() <= weights.keys() and len(weights) > 100
-    expected = {way: seen.total() * weight / sum(weights.values()) for way, weight in weights.items()}
-    assert all(abs(seen[way] - count) <= 5 * math.sqrt(count + 1) for way, count in expected.items())
+    expected = {
+        way: seen.total() * weight / sum(weights.values()) for way, weight in weights.items()
+    }
+    assert all(
+        abs(seen[way] - count) <= 5 * math.sqrt(count + 1) for way, count in expected.items()
+    )
 
 
 def test_ids_depend_on_the_key_and_the_seed_alone(spark, sampler, configure):
@@ -65,7 +69,9 @@ def test_ids_depend_on_the_key_and_the_seed_alone(spark, sampler, configure):
     rows = documents(spark, [(None, text), (-1, text), *((n, prose(n, 40)) for n in range(60))])
 
     def encoded(table, **options):
-        return by_id(table.select("doc_id", sampler.encode("text", "doc_id", **options).alias("ids")))
+        return by_id(
+            table.select("doc_id", sampler.encode("text", "doc_id", **options).alias("ids"))
+        )
 
     first = encoded(rows.coalesce(1))
     assert first[1].ids != first[-1].ids and first[1] != encoded(rows, seed=2)[1]
@@ -80,4 +86,6 @@ def test_decoding_stock_ids_control_ids_and_no_rows(spark, sampler, stock):
     rows = from_rows(spark, enumerate(lists), "doc_id bigint, ids array<int>")
     decoded = sorted(rows.select("doc_id", sampler.decode("ids")).collect())
     assert [row[1] for row in decoded] == ["  Hello 𠮷\n", "", "", None]
-    assert documents(spark, []).select(sampler.decode(sampler.encode("text", "doc_id"))).collect() == []
+    assert documents(spark, []).select(
+        sampler.decode(sampler.encode("text", "doc_id"))
+    ).collect() == []

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from faultsift.llm.queries import SCHEMAS, piece_sampler
 from faultsift.sources.tables import from_rows
-from tests.llm.building import assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.building import assert_clashes_kept, prose, with_clashes
 
 BANNER = "Accept our cookies"
 
 
 def write_tables(spark, folder, rows, toxic):
-    docs = documents(spark, rows).select(
-        "doc_id", "text", F.lit("en").alias("lang"), "source", F.length("text").cast("long").alias("n_chars")
-    )
+    whole = [(key, text, "en", source, len(text or "")) for key, text, source in rows]
+    docs = from_rows(spark, whole, SCHEMAS["documents"])
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = from_rows(spark, [(key, 1, own) for key, own in toxic.items()], SCHEMAS["labels"])
     labels.write.parquet(f"{folder}/labels.parquet")
@@ -25,15 +24,20 @@ def write_tables(spark, folder, rows, toxic):
 def stages(spark, tmp_path_factory):
     """Each stage's rows, for a corpus made up for the test. `blockhead` marks a toxic text."""
     folder = str(tmp_path_factory.mktemp("pipeline"))
-    rows = [(n, f"{BANNER}\n{prose(n, 60)}" + " blockhead" * (n % 5 == 4), f"s{n % 9}") for n in range(90)]
+    rows = [
+        (n, f"{BANNER}\n{prose(n, 60)}" + " blockhead" * (n % 5 == 4), f"s{n % 9}")
+        for n in range(90)
+    ]
     rows += [(100, prose(1, 60).upper(), "s1"), (101, prose(2, 61), None), rows[3]]
-    rows += [(102, BANNER, "s1"), (103, None, None), (104, "", "s2"), (None, prose("no id", 9), "s3")]
+    rows += [
+        (102, BANNER, "s1"), (103, None, None), (104, "", "s2"), (None, prose("no id", 9), "s3")
+    ]
     docs = write_tables(spark, folder, rows, {n: int(n % 5 == 4) for n in range(60)})
     docs, results = with_clashes(docs, "score", "predicted", "n_lines_removed", "position"), {}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
-        assert name == "sentencepiece" or spark.read.parquet(f"{folder}/{name}").dtypes == docs.dtypes
-        docs = spark.read.parquet(f"{folder}/{name}")
+        given, docs = docs, spark.read.parquet(f"{folder}/{name}")
+        assert name == "sentencepiece" or docs.dtypes == given.dtypes
         results[name] = docs.collect()
     return results
 
@@ -63,7 +67,9 @@ def test_mixing_repeats_and_drops_but_changes_no_row(stages):
 
 
 def test_the_ids_spell_the_mixed_texts(spark, stages):
-    encoded = from_rows(spark, [(row.piece_ids,) for row in stages["sentencepiece"]], "ids array<int>")
+    encoded = from_rows(
+        spark, [(row.piece_ids,) for row in stages["sentencepiece"]], "ids array<int>"
+    )
     texts = encoded.select(piece_sampler(spark).decode(F.col("ids"))).collect()
     assert Counter(text for (text,) in texts) == Counter(row.text for row in stages["mixing"])
 

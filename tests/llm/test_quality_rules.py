@@ -38,7 +38,9 @@ def test_ratios_equal_those_of_unhashed_ngrams(spark):
     def ngrams(text):
         return [*(text or "").split(), *pairwise((text or "").split())]
 
-    seen, usual = (Counter(gram for text in texts for gram in ngrams(text)) for texts in (target, raw))
+    seen, usual = (
+        Counter(gram for text in texts for gram in ngrams(text)) for texts in (target, raw)
+    )
     scale = seen.total() / usual.total()
     trusted, everything = (documents(spark, enumerate(texts)) for texts in (target, raw))
     ratio = fit_likelihood_ratio(trusted, everything, prior=0.5)

@@ -56,10 +56,15 @@ def test_nine_in_ten_true_neighbours_are_found(spark, odd_corpus):
 
 @pytest.mark.parametrize(
     ("query", "label", "folds", "held_out", "floor"),
-    [(queries.quality_scores, "quality", 3, 1, 0.95), (queries.toxicity_scores, "toxic", 5, 0, 0.85)],
+    [
+        (queries.quality_scores, "quality", 3, 1, 0.95),
+        (queries.toxicity_scores, "toxic", 5, 0, 0.85),
+    ],
     ids=["quality", "toxicity"],
 )
-def test_both_held_out_classes_are_recognised(spark, data_dir, query, label, folds, held_out, floor):
+def test_both_held_out_classes_are_recognised(
+    spark, data_dir, query, label, folds, held_out, floor
+):
     folder = str(data_dir / "sf0.1")
     rows, truth = by_id(query(spark, folder)), pairs(f"SELECT doc_id, {label} FROM labels", folder)
     assert len(rows) == len(run_sql("SELECT doc_id FROM documents", folder))
@@ -98,7 +103,9 @@ def test_every_source_comes_near_its_target(spark, odd_corpus):
         del weights[full[0]]
     for name, own in members.items():
         target = left * weights[name] / sum(weights.values()) if name in weights else caps[name]
-        assert all((3 * row.source_size, row.target) == (caps[name], pytest.approx(target)) for row in own)
+        assert all(
+            (3 * row.source_size, row.target) == (caps[name], pytest.approx(target)) for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         assert all(row.taken <= 3 * row.size for row in own)
 

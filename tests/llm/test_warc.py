@@ -29,7 +29,9 @@ def blocks_by_ranges(content, step):
 @pytest.mark.parametrize("step", [1, 2, 7, 100, 10**6])
 def test_every_record_has_one_owner_however_the_file_is_cut(step):
     inner = encode_record({"WARC-Type": "resource"}, b"nested") * 3
-    blocks = [b"", b"plain", b"\x1f\x8b\x08" * 5, inner, gzip.compress(b"other"), b"\r\n\r\nWARC/1.1\r\n"]
+    blocks = [
+        b"", b"plain", b"\x1f\x8b\x08" * 5, inner, gzip.compress(b"other"), b"\r\n\r\nWARC/1.1\r\n"
+    ]
     assert blocks_by_ranges(b"".join(map(stored, blocks)), step) == blocks
 
 
@@ -61,7 +63,9 @@ def test_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path, eith
     folder, date = tmp_path / "a b%20c", datetime(2024, 5, 6, tzinfo=UTC)
     pages = with_clashes(from_rows(spark, rows, PAGES), "payload", "content")
     assert write_warc(pages, str(folder), date=date) == len(rows)
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\n") for f in folder.iterdir())
+    assert all(
+        gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\n") for f in folder.iterdir()
+    )
 
     records = read_warc(spark, str(folder), split_bytes=1000).collect()
     assert sorted(records) == sorted(read_warc(spark, str(folder)).collect())
@@ -72,9 +76,11 @@ def test_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path, eith
         assert row.headers["warc-payload-digest"] == source.headers["warc-payload-digest"]
         assert row.headers["warc-date"] == "2024-05-06T00:00:00Z"
         assert row.record_type == "response" or (row.record_type, row.payload) == ("revisit", b"")
-        found[row.headers.get("warc-page-id", "None"), source.headers["warc-page-id"], source.payload] += 1
+        ids = (record.headers.get("warc-page-id", "None") for record in (row, source))
+        found[*ids, source.payload] += 1
     assert found == Counter(
-        (str(key), str(39 if html == large else key), (html or "").encode()) for key, _, html in rows
+        (str(key), str(39 if html == large else key), (html or "").encode())
+        for key, _, html in rows
     )
     assert "http://%C3%A9/a%20b%0D%0AWARC-Type:%20forged" in {row.url for row in records}
     with pytest.raises(FileExistsError):
