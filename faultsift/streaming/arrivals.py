@@ -29,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task holds so many of its most copied rows back until its end, and passes the others on.
+_HELD_ROWS = 1000
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000
@@ -42,14 +45,21 @@ def read_arrivals(
 
 
 def _count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
     for batch in batches:
         names = batch.schema.names
-        groups = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
-        yield from groups.rename_columns([*names, "copies"]).to_batches()
+        new = pa.table(batch).append_column("copies", pa.repeat(1, len(batch)))
+        rows = pa.concat_tables([*held, new], promote_options="default")
+        groups = rows.group_by(names, use_threads=False).aggregate([("copies", "sum")])
+        groups = groups.rename_columns([*names, "copies"]).sort_by([("copies", "descending")])
+        held = [groups[:_HELD_ROWS]]
+        yield from groups[_HELD_ROWS:].to_batches()
+    for groups in held:
+        yield from groups.to_batches()
 
 
 def fold_copies(stream: DataFrame) -> DataFrame:
-    """Fold equal rows that lie near each other into one, with their number in `copies`.
+    """Fold equal rows of a partition into one, with their number in `copies`.
 
     Streaming joins and deduplication shuffle rows as they come. This does for them what partial
     aggregation does for `groupBy`: a flood of copies shrinks before it reaches its one partition.
