@@ -110,7 +110,7 @@ class TreeClassifier:
     def apply(
         self, compute: Callable[..., pa.Array], data_type: DataType, *inputs: Column | str
     ) -> Column:
-        """The column `compute(ensemble, *inputs)`. It needs no shuffle or write, so streams work."""
+        """The column `compute(ensemble, *inputs)`, which needs no shuffle or write."""
         ensemble = self.ensemble
 
         def apply_trees(*columns: pa.Array) -> pa.Array:

@@ -148,7 +148,7 @@ def find_cuts(vectors: DataFrame, max_bins: int) -> Cuts:
 
 
 def _first_by_draw(examples: DataFrame, count: int, max_rows: int) -> DataFrame:
-    """The `max_rows` of `count` examples with the lowest draws. Only those near the cut are sorted."""
+    """The `max_rows` of `count` examples with the lowest draws. Most others are never sorted."""
     share = min(1.0, max_rows / count + 2 / _QUANTILE_ACCURACY)
     near = examples.agg(F.percentile_approx("draw", share, _QUANTILE_ACCURACY)).first()[0]
     contenders = examples.where(F.col("draw").cast("double") <= float(near))

@@ -5,7 +5,7 @@ vectors of their own words and trained side by side, and each word's results are
 stays a table throughout, so no vocabulary is too large.
 
 MLlib's Word2Vec is not used: it holds the whole model in every process, and tasks that share an
-executor race on it, so that with two partitions or more the same seed gives other vectors each time.
+executor race on it, so with several partitions the same seed gives other vectors each time.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ class SkipGramSettings:
 
 
 def _move(vectors: np.ndarray, words: np.ndarray, pulls: np.ndarray, towards: np.ndarray) -> None:
-    """Add up the pulls on each word. Their total is capped, so a flood of one word cannot diverge."""
+    """Add up the pulls on each word. The total is capped, so a flood of one cannot diverge."""
     same = (words[:, None] == words).astype(float)
     loads = np.maximum(same @ np.abs(pulls).sum(axis=1, keepdims=True), 1)
     vectors[words] += same @ (pulls @ towards) / loads

@@ -118,7 +118,9 @@ def test_trees_equal_the_brute_force_ones(examples, exact_set, configure, task_v
 def test_the_size_of_a_task_does_not_shape_the_trees(spark, configure, monkeypatch):
     random = np.random.default_rng(1)
     overlapping_terms = random.integers(1, 3, (400, 30)) * (random.random((400, 30)) < 0.15)
-    classes = (overlapping_terms.reshape(400, 3, 10).sum(axis=2) + random.random((400, 3))).argmax(1)
+    classes = (
+        overlapping_terms.reshape(400, 3, 10).sum(axis=2) + random.random((400, 3))
+    ).argmax(1)
     settings = BoostingSettings(rounds=1)
     training_set = binned(as_examples(spark, overlapping_terms.astype(float), classes), settings)
     passes, scan = [], TreeGrowth._scan

@@ -85,7 +85,9 @@ def test_words_used_alike_lie_closer_whatever_the_layout_and_limits(spark, confi
     texts = [draw.choices(draw.choice(topics), range(8, 0, -1), k=12) for _ in range(3000)]
     texts += [["rare"] * 9, [], *[["alone"]] * 10]
     settings = SkipGramSettings(16, partitions=2, chunk_tokens=10_000)
-    rows = {r.term: r for r in fit_word_vectors(token_frame(spark, texts), settings).vectors.collect()}
+    rows = {
+        r.term: r for r in fit_word_vectors(token_frame(spark, texts), settings).vectors.collect()
+    }
     configure(BROADCAST_ROWS_SETTING, 12)
     again = fit_word_vectors(token_frame(spark, texts[::-1]).repartition(3), settings)
     assert {row.term: row for row in again.vectors.collect()} == rows

@@ -9,17 +9,21 @@ import numpy as np
 import pytest
 import regex
 
+from faultsift.operators.boosting import parameter_grid
+from faultsift.operators.boosting.settings import STANDARD_GRID
 from faultsift.queries import desk_sql, features, features_sql, jobs, text, text_sql, training
 from tests import brute_force
 from tests.comparing import run_sql
 
 HAN = regex.compile(r"(\p{sc=Han}+)")
 
+# Eight candidates like the standard ones, with a fifth of the steps at five times their length.
+SHORT_GRID = parameter_grid(learning_rate=(0.4, 0.5), rounds=(10, 20), max_depth=(300, 500))
+SEARCHES = [training.grid_search, jobs.train_classifier_tfidf, jobs.train_classifier_word2vec]
+
 # The queries that fit models, the longest first, each with the tables that it needs to learn from.
 TRAININGS = {
-    training.grid_search: "sf0.01",
-    jobs.train_classifier_tfidf: "sf0.01",
-    jobs.train_classifier_word2vec: "sf0.01",
+    **dict.fromkeys(SEARCHES, "sf0.01"),
     training.cross_validate: "sf0.01",
     training.train_boosted_trees: "sf0.01",
     training.boost_dart: "sf0.01",
@@ -41,11 +45,13 @@ TRAININGS = {
 
 
 @pytest.fixture(scope="module")
-def rows_of(spark, data_dir):
+def rows_of(spark, data_dir, pytestconfig):
     """Gives a training's rows. All run side by side, as one alone leaves most cores waiting."""
+    grid = STANDARD_GRID if pytestconfig.getoption("--standard-grid") else SHORT_GRID
 
     def run(query):
-        return query(spark, str(data_dir / TRAININGS[query])).collect()
+        options = {"grid": grid} if query in SEARCHES else {}
+        return query(spark, str(data_dir / TRAININGS[query]), **options).collect()
 
     pool = ThreadPoolExecutor(6)
     runs = {query: pool.submit(run, query) for query in TRAININGS}
@@ -178,7 +184,9 @@ def test_words_learned_from_the_four_lists_alone_are_mostly_spoken_words(rows_of
 def test_rebuilt_vectors_equal_the_saved_ones(rows_of):
     rows = rows_of(jobs.rebuild_embeddings)
     assert min(row.occurrences for row in rows) == 10
-    saved, rebuilt = (np.array([row[name] for row in rows]) for name in ("vector", "rebuilt_vector"))
+    saved, rebuilt = (
+        np.array([row[name] for row in rows]) for name in ("vector", "rebuilt_vector")
+    )
     assert saved.any(axis=1).all() and abs(saved - rebuilt).max() <= 1e-5
 
 
