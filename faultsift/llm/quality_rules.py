@@ -9,6 +9,7 @@ verdict involves no chance. Everything is a column expression, and judging needs
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,8 +34,10 @@ def _extend(ngram: Column, word: Column) -> Column:
     return F.shiftrightunsigned(ngram, 21).bitwiseXOR(word)
 
 
-def _without_last(items: Column, count: int) -> Column:
-    return F.slice(items, 1, F.greatest(F.size(items) - count, F.lit(0)))
+def _with_next(items: Column, later: Column, skip: int, join: Callable[..., Column]) -> Column:
+    """`join` of each item and the one `skip` places further on in `later`, where there is one."""
+    count = F.greatest(F.size(later) - skip, F.lit(0))
+    return F.zip_with(F.slice(items, 1, count), F.slice(later, skip + 1, count), join)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -43,29 +46,28 @@ def _repeated_lines(text: Column) -> Column:
     return let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _suspect_starts(hashes: Column) -> Column:
-    """Where the three-word windows start that share 31 bits of their hash with another one."""
+def _suspect_starts(windows: Column) -> Column:
+    """The places of the hashes that share 31 bits with another one, if any two are equal."""
     low_bits = (1 << 31) - 1
 
-    def packed(first: Column, start: Column) -> Column:
-        window = _extend(_extend(first, hashes[start + 1]), hashes[start + 2])
+    def packed(window: Column, start: Column) -> Column:
         return F.shiftleft(window.bitwiseAND(low_bits), 31) + start
 
-    def suspects(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (entry.bitwiseXOR(F.get(ordered, at + step)) for step in (-1, 1))
-            return F.least(before, after) <= low_bits
-
-        return F.transform(F.filter(ordered, has_twin), lambda entry: entry.bitwiseAND(low_bits))
+    def if_twins(first: Column, second: Column) -> Column:
+        return F.when(first.bitwiseXOR(second) <= low_bits, F.array(first, second))
 
-    return let(F.sort_array(F.transform(_without_last(hashes, 2), packed)), suspects)
+    ordered = F.sort_array(F.transform(windows, packed))
+    twins = F.array_compact(let(ordered, lambda entries: _with_next(entries, entries, 1, if_twins)))
+    starts = F.transform(F.flatten(twins), lambda entry: entry.bitwiseAND(low_bits))
+    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    return F.when(all_differ, F.array()).otherwise(F.array_distinct(starts))
 
 
-def _repeated_words(tokens: Column, hashes: Column) -> Column:
+def _repeated_words(tokens: Column, windows: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more.
 
-    Sorting brings equal windows together, which keeps the longest texts at n log n. All windows
-    are sorted as numbers, and only the few suspects again by their words.
+    Sorting brings equal windows together, which keeps the longest texts at n log n. The `windows`
+    are sorted as hashes, and only the few suspects again by their words.
     """
 
     def covered(ordered: Column) -> Column:
@@ -81,7 +83,7 @@ def _repeated_words(tokens: Column, hashes: Column) -> Column:
         window = F.concat_ws(" ", *(tokens[start + step] for step in range(3)))
         return F.struct(window.alias("window"), start.alias("start"))
 
-    return let(F.sort_array(F.transform(_suspect_starts(hashes), spelt)), covered)
+    return let(F.sort_array(F.transform(let(windows, _suspect_starts), spelt)), covered)
 
 
 @dataclass(frozen=True)
@@ -90,23 +92,16 @@ class LikelihoodRatio:
 
     weights: tuple[int, ...]
 
-    def per_ngram(self, hashes: Column) -> Column:
-        """The mean log ratio over the n-grams of a list of word hashes; 0 for no words."""
+    def per_ngram(self, ngrams: Column) -> Column:
+        """The mean log ratio of a list of n-gram hashes; 0 if it is empty."""
         # One string that the optimizer folds into an array is far cheaper to send than literals.
         weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<long>")
 
-        def total(table: Column) -> Column:
-            def weight(ngram: Column) -> Column:
-                return table[F.pmod(ngram, F.lit(len(self.weights)))]
-
-            def ending_at(word: Column, at: Column) -> Column:
-                pair = weight(_extend(F.get(hashes, at - 1), word))
-                return weight(word) + F.coalesce(pair, F.lit(0))
+        def add(total: Column, ngram: Column) -> Column:
+            return total + weights[ngram.bitwiseAND(len(self.weights) - 1)]
 
-            zero = F.lit(0).cast("long")
-            return F.aggregate(F.transform(hashes, ending_at), zero, lambda a, b: a + b)
-
-        return let(weights, total) / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _UNITS
+        total = F.aggregate(ngrams, F.lit(0).cast("long"), add)
+        return total / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS
 
 
 def fit_likelihood_ratio(
@@ -126,8 +121,8 @@ def fit_likelihood_ratio(
         prior: Added to every bucket of both counts, after the raw counts are scaled to the
             target's total. It keeps the ratio of thinly filled buckets near 0.
     """
-    if buckets < 1 or prior <= 0:
-        raise ValueError("buckets and prior must be positive")
+    if buckets < 1 or buckets.bit_count() > 1 or prior <= 0:
+        raise ValueError("buckets must be a power of two, and prior must be positive")
 
     def counts(corpus: DataFrame) -> list[int]:
         hashes, word = F.col("hashes"), F.col("word")
@@ -137,7 +132,7 @@ def fit_likelihood_ratio(
             .select(F.inline_outer(pairs).alias("word", "next"))
             .select(F.stack(F.lit(2), word, _extend(word, F.col("next"))).alias("ngram"))
         )
-        found = dict(ngrams.groupBy(F.pmod("ngram", F.lit(buckets))).count().collect())
+        found = dict(ngrams.groupBy(F.col("ngram").bitwiseAND(buckets - 1)).count().collect())
         return [found.get(bucket, 0) for bucket in range(buckets)]
 
     in_target, in_raw = counts(target), counts(raw)
@@ -173,20 +168,23 @@ def judge_quality(
     """
     text = text_or_empty(text_column)
 
-    def measures(tokens: Column, hashes: Column) -> Column:
+    def measures(tokens: Column, hashes: Column, pairs: Column) -> Column:
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.array_join(tokens, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": _repeated_lines(text),
-            "n_repeat_words": _repeated_words(tokens, hashes),
+            "n_repeat_words": _repeated_words(tokens, _with_next(pairs, hashes, 2, _extend)),
         }
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            ratio.per_ngram(hashes).alias("log_ratio"),
+            let(F.concat(hashes, pairs), ratio.per_ngram).alias("log_ratio"),
         )
 
-    measured = let(words(text), lambda tokens: let(_hashes(tokens), partial(measures, tokens)))
+    def with_pairs(tokens: Column, hashes: Column) -> Column:
+        return let(_with_next(hashes, hashes, 1, _extend), partial(measures, tokens, hashes))
+
+    measured = let(words(text), lambda tokens: let(_hashes(tokens), partial(with_pairs, tokens)))
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return (
         with_fields(documents, measured)
