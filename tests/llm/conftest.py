@@ -11,6 +11,17 @@ from faultsift.operators.lookup import BROADCAST_ROWS_SETTING
 from tests.llm.building import ODD_TEXTS, prose
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """The tables are tiny, so more tasks would only cost time."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", 3)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, configure):
     if request.param == "shuffle":
