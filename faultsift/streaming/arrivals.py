@@ -6,6 +6,7 @@ for good; it holds keys and labels, never text, and lives in RocksDB rather than
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 # A task holds so many of its most copied rows back until its end, and passes the others on.
 _HELD_ROWS = 1000
@@ -113,7 +115,7 @@ class Schedule:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-        with _session_settings(spark, settings):
+        with _STARTING, _session_settings(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def start_appending(
