@@ -63,3 +63,5 @@ def in_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
     """The batches again, cut by the size of their `text` column."""
     for batch in filter(len, batches):
         yield from (batch[rows] for rows in portions(batch["text"], size))
+        # Workers are reused, and would otherwise keep their largest batch's memory while idle.
+        pa.default_memory_pool().release_unused()
