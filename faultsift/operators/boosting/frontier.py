@@ -23,7 +23,8 @@ HISTOGRAMS = pa.schema(
     dict(slot=_INT, g=_DOUBLE, h=_DOUBLE, size=_LONG, part=_INT, listed=_BINARY, sums=_BINARY)
 )
 ROWS = pa.schema(dict(slot=_INT, derivatives=_BINARY, lengths=_BINARY, listed=_BINARY))
-SUBTREES = pa.schema(dict(slot=_INT, nodes=_BINARY, size=_LONG))
+SUBTREES = pa.schema(dict(slot=_INT, nodes=_BINARY))
+SPLITS = pa.unify_schemas([HISTOGRAMS, SUBTREES])
 
 Derivatives = Callable[[pa.Table], np.ndarray]
 
@@ -173,6 +174,13 @@ class Frontier:
         added |= {"listed": listed.astype(self._cut_type).tobytes(), "sums": sums.tobytes()}
         return pa.Table.from_pylist([added], HISTOGRAMS)
 
+    def subtract_histograms(self, parent: pa.Table, parts: pa.Table) -> pa.Table:
+        """The histogram of one child: that of its `parent`, less the `parts` of the other child."""
+        (other,) = self.add_histograms(parts).to_pylist()
+        other |= {name: -other[name] for name in ("g", "h", "size")}
+        other["sums"] = (-np.frombuffer(other["sums"], complex)).tobytes()
+        return self.add_histograms(pa.Table.from_pylist([*parent.to_pylist(), other], HISTOGRAMS))
+
     def split_once(self, at: OpenNode, parts: pa.Table) -> dict:
         """A node's best split and its size, from its histograms."""
         cuts, usable = self.cuts.value, np.flatnonzero(self._usable_cuts(at.tree))

@@ -4,7 +4,8 @@ Every node takes its best cut. The amount of data that it holds decides only whe
 found (after Panda et al., "PLANET", 2009):
 
 * Roots and large nodes are split from histograms. Each partition sums its rows' derivatives by
-  cut, the sums are added up by node, and no row moves.
+  cut, the sums are added up by node, and no row moves. A large node's histogram is stored, so that
+  only its lighter child is summed; the heavier one gets the difference.
 * A node that is known to fit a task has its rows shuffled there, and is finished in one go.
 
 Only tree nodes and their sums come back from the cluster.
@@ -16,10 +17,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +29,7 @@ from faultsift.operators.boosting.forest import NODE, Node
 from faultsift.operators.boosting.frontier import (
     HISTOGRAMS,
     ROWS,
+    SPLITS,
     SUBTREES,
     Derivatives,
     Frontier,
@@ -34,7 +37,19 @@ from faultsift.operators.boosting.frontier import (
     TreeSpec,
 )
 from faultsift.operators.boosting.training_set import TrainingSet, task_values
-from faultsift.operators.partitioning import parallelism
+from faultsift.operators.partitioning import materialize, parallelism, release
+
+# The `part` of a stored histogram. Those summed from rows have the number of their partition.
+_PARENT = -1
+
+
+class _Level(NamedTuple):
+    """The nodes that one pass splits. Below the roots, `derived[i]` is the sibling of `summed[i]`,
+    and slot i of `parents` is the histogram of both together."""
+
+    summed: list[OpenNode]
+    derived: list[OpenNode]
+    parents: DataFrame | None = None
 
 
 def _graft(trees: list[np.ndarray], at: OpenNode, subtree: np.ndarray) -> list[OpenNode]:
@@ -47,6 +62,39 @@ def _graft(trees: list[np.ndarray], at: OpenNode, subtree: np.ndarray) -> list[O
     return [at, *(OpenNode(at.tree, node) for node in range(len(tree), len(trees[at.tree])))]
 
 
+def _by_slot(
+    parts: DataFrame, work: Callable[[int, pa.Table], list[dict]], schema: pa.Schema, tasks: int
+) -> DataFrame:
+    """Bring each slot's parts together, and return the rows that `work` makes of them."""
+
+    def rows_of(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(work(group["slot"][0].as_py(), group), schema)
+
+    grouped = parts.repartitionById(tasks, "slot").groupBy("slot")
+    return grouped.applyInArrow(rows_of, from_arrow_schema(schema))
+
+
+def _split_siblings(frontier: Frontier, task_size: int, slot: int, parts: pa.Table) -> list[dict]:
+    """Split a summed node and its sibling, if it has one. Large ones keep their histogram."""
+    of_parent = parts["part"].to_numpy() == _PARENT
+    histograms = {slot: parts}
+    if of_parent.any():
+        own, sibling = parts.filter(~of_parent), slot + len(frontier.nodes) // 2
+        rest = frontier.subtract_histograms(parts.filter(of_parent), own)
+        histograms = {slot: own, sibling: rest}
+    splits = []
+    for place, histogram in histograms.items():
+        split = frontier.split_once(frontier.nodes[place], histogram)
+        if split["size"] > task_size:
+            split |= frontier.add_histograms(histogram).to_pylist()[0]
+        splits.append(split | {"slot": place, "part": _PARENT})
+    return splits
+
+
+def _finish(frontier: Frontier, slot: int, rows: pa.Table) -> list[dict]:
+    return [{"slot": slot, **frontier.finish(frontier.nodes[slot], rows)}]
+
+
 class TreeGrowth:
     """The trees of one round while they grow.
 
@@ -69,24 +117,35 @@ class TreeGrowth:
         self._task_values = task_values(rows.sparkSession)
         self._trees = [np.array([Node()], NODE) for _ in specs]
         self._frontier = Frontier([], self._trees, specs, training_set.cuts, derivatives)
-        self._maybe_large = [OpenNode(tree, 0) for tree in range(len(specs))]
+        self._may_have_large_nodes = training_set.size > self._task_values
         self._small: list[OpenNode] = []
 
     def run(self) -> list[np.ndarray]:
         """Grow the trees to the end."""
-        while self._maybe_large:
-            self._split_from_histograms()
+        self._split_large_nodes()
         if self._small:
-            frontier = self._heaviest_first(self._small)
-            rows = self._scan(frontier, Frontier.rows, ROWS)
-            tasks = max(parallelism(rows.sparkSession), self._partitions)
-            for at, finished in self._by_node(frontier, rows, Frontier.finish, tasks):
-                _graft(self._trees, at, np.frombuffer(finished.nodes, NODE))
+            self._finish_small_nodes()
         return self._trees
 
-    def _split_from_histograms(self) -> None:
-        """Split the nodes that may be large once."""
-        frontier, self._maybe_large = self._heaviest_first(self._maybe_large), []
+    def _split_large_nodes(self) -> None:
+        """Split the roots, and then the children of large nodes, one level per pass."""
+        level = _Level([OpenNode(tree, 0) for tree in range(len(self._trees))], [])
+        stored: list[DataFrame] = []
+        while level.summed:
+            frontier = replace(self._frontier, nodes=level.summed + level.derived)
+            split = partial(_split_siblings, frontier, self._task_values)
+            tasks = min(self._partitions, len(level.summed))
+            splits = _by_slot(self._histograms(level), split, SPLITS, tasks)
+            if self._may_have_large_nodes:
+                splits = materialize(splits)
+                stored.append(splits)
+            level = self._next_level(frontier, splits)
+            while len(stored) > (1 if level.summed else 0):
+                release(stored.pop(0))
+
+    def _histograms(self, level: _Level) -> DataFrame:
+        """A few partial histograms for each summed node, and those of their parents."""
+        frontier = replace(self._frontier, nodes=level.summed)
         histograms = self._scan(frontier, Frontier.histograms, HISTOGRAMS)
         # Histograms are added up in stages, so that no task gets one from every partition.
         parts = self._partitions
@@ -98,35 +157,38 @@ class TreeGrowth:
                 .groupBy("slot", "part")
                 .applyInArrow(lambda t: frontier.add_histograms(t), from_arrow_schema(HISTOGRAMS))
             )
-        for at, split in self._by_node(frontier, histograms, Frontier.split_once, self._partitions):
-            subtree = np.frombuffer(split.nodes, NODE)
-            rule, _ = frontier.rule_and_depth(at)
-            queue = self._small if split.size <= self._task_values else self._maybe_large
-            for place, child in zip(_graft(self._trees, at, subtree)[1:], subtree[1:]):
-                if rule.may_split(child["cover"], child["depth"]):
-                    queue.append(place)
-
-    def _heaviest_first(self, nodes: list[OpenNode]) -> Frontier:
-        """In this order, dealing the nodes out in turn evens the tasks out."""
-        nodes = sorted(nodes, key=lambda at: -self._trees[at.tree]["cover"][at.node])
-        return replace(self._frontier, nodes=nodes)
+        return histograms if level.parents is None else histograms.unionByName(level.parents)
+
+    def _next_level(self, frontier: Frontier, splits: DataFrame) -> _Level:
+        """Add the splits to the trees. The children of small nodes are set aside."""
+        summed, derived, next_slots = [], [], [-1] * len(frontier.nodes)
+        for slot, nodes, size in sorted(splits.select("slot", "nodes", "size").collect()):
+            at, subtree = frontier.nodes[slot], np.frombuffer(nodes, NODE)
+            rule, depth = frontier.rule_and_depth(at)
+            children = sorted(_graft(self._trees, at, subtree)[1:], key=self._cover)
+            growing = [child for child in children if rule.may_split(self._cover(child), depth + 1)]
+            if size <= self._task_values:
+                self._small += growing
+            elif growing:
+                next_slots[slot] = len(summed)
+                summed.append(children[0])
+                derived.append(children[1])
+        if not summed:
+            return _Level([], [])
+        parents = splits.drop("nodes").withColumn("slot", F.get(F.lit(next_slots), "slot"))
+        return _Level(summed, derived, parents.where(F.col("slot") >= 0))
+
+    def _finish_small_nodes(self) -> None:
+        """Finish each small node in a task. Dealing the heaviest out first evens the tasks out."""
+        frontier = replace(self._frontier, nodes=sorted(self._small, key=self._cover, reverse=True))
+        rows = self._scan(frontier, Frontier.rows, ROWS)
+        tasks = min(max(parallelism(rows.sparkSession), self._partitions), len(self._small))
+        subtrees = _by_slot(rows, partial(_finish, frontier), SUBTREES, tasks)
+        for slot, nodes in sorted(subtrees.collect()):
+            _graft(self._trees, frontier.nodes[slot], np.frombuffer(nodes, NODE))
+
+    def _cover(self, at: OpenNode) -> float:
+        return self._trees[at.tree]["cover"][at.node]
 
     def _scan(self, frontier: Frontier, describe: Callable, schema: pa.Schema) -> DataFrame:
         return self._rows.mapInArrow(partial(frontier.scan, describe), from_arrow_schema(schema))
-
-    def _by_node(
-        self, frontier: Frontier, parts: DataFrame, split: Callable[..., dict], tasks: int
-    ) -> list[tuple[OpenNode, Row]]:
-        """Bring each node's parts together, and collect the subtree that `split` makes of them."""
-
-        def subtree(group: pa.Table) -> pa.Table:
-            slot = group["slot"][0].as_py()
-            found = split(frontier, frontier.nodes[slot], group)
-            return pa.Table.from_pylist([{"slot": slot, **found}], SUBTREES)
-
-        subtrees = (
-            parts.repartitionById(min(tasks, len(frontier.nodes)), "slot")
-            .groupBy("slot")
-            .applyInArrow(subtree, from_arrow_schema(SUBTREES))
-        )
-        return [(frontier.nodes[row.slot], row) for row in sorted(subtrees.collect())]

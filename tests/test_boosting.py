@@ -133,6 +133,19 @@ def test_the_size_of_a_task_does_not_shape_the_trees(spark, configure, monkeypat
     assert sorted(list_nodes(classifier).collect()) == [pytest.approx(tuple(n)) for n in in_tasks]
 
 
+def test_only_the_lighter_child_of_a_large_node_is_summed(spark, exact_set, configure, monkeypatch):
+    configure(TASK_VALUES_SETTING, 1)
+    passes, scan, before = [], TreeGrowth._scan, checkpoints(spark)
+    monkeypatch.setattr(TreeGrowth, "_scan", lambda *args: passes.append(args[1]) or scan(*args))
+    run = Run(replace(EXACT, max_depth=2, rounds=1))
+    with Booster(exact_set, run) as booster:
+        booster.add_round()
+    trees = run.rounds[0].trees
+    lighter = [(number, 1 + tree["cover"][1:3].argmin()) for number, tree in enumerate(trees)]
+    assert [frontier.nodes for frontier in passes] == [[(0, 0), (1, 0), (2, 0)], lighter]
+    assert max(map(len, trees)) == 7 and checkpoints(spark) <= before
+
+
 def test_at_most_max_rows_are_fitted_whatever_the_layout(examples, exact_set):
     bounded = replace(EXACT, max_rows=123)
     lowest = sorted(row.draw for row in exact_set.rows.collect())[:123]
