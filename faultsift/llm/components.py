@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.llm.frames import look_up
-from faultsift.operators.partitioning import materialize
+from faultsift.operators.partitioning import materialize, release
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def _stored(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes, each `node` with the `root`, the least of its component.
 
-    Roots have no row of their own.
+    Roots have no row of their own. At most two steps' edges are stored at any time.
     """
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = _stored(links.select(F.greatest("a", "b"), F.least("a", "b")))
@@ -57,4 +57,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         ).first()
         if not unsettled:
             return edges
-        edges = _stored(_small_star(_stored(_large_star(edges, n_edges)), n_edges))
+        for step in (_large_star, _small_star):
+            earlier, edges = edges, _stored(step(edges, n_edges))
+            release(earlier)
