@@ -10,6 +10,7 @@ Everything is a column expression. The plan is made on ids and sizes; texts move
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -79,22 +80,23 @@ def _count_knots(schedule: DataFrame) -> int:
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Share the words out by `weight`; what a source cannot supply goes to the others.
 
-    Sources fill up in the order of size over weight. Supposing that those before a row are full
-    gives a level of words per weight for the rest, and the highest of these levels is the true one.
+    Each pass over the stored sources raises the level of words per weight to what the full ones
+    leave for the rest, until no more fill up. This is Newton's method, so a few passes do.
     """
-    supply = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
-    filling = Window.orderBy(F.try_divide(supply, F.col("weight")), "origin")
-    so_far = filling.rowsBetween(Window.unboundedPreceding, -1)
-    whole = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def before(amount: Column) -> Column:
-        return F.coalesce(F.sum(amount).over(so_far), F.lit(0))
-
-    words_left = F.sum("source_size").over(whole) * share - before(supply)
-    weight_left = F.sum("weight").over(whole) - before(F.col("weight"))
-    levels = sources.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.least(supply.cast("double"), F.max("level").over(whole) * F.col("weight"))
-    return levels.withColumn("target", target).drop("level")
+    weight = F.col("weight")
+    supply = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
+    # Weights are summed as decimal fractions of a power of two, so their order does not matter.
+    unit = 2.0 ** math.frexp(sources.agg(F.max(weight)).first()[0] or 0.0)[1]
+    fraction = (weight / unit).cast("decimal(38, 26)")
+    level = 0.0
+    while True:
+        is_full = supply <= weight * level
+        words_left = F.sum("source_size") * share - F.sum(F.when(is_full, supply).otherwise(0))
+        weight_left = F.sum(F.when(~is_full, fraction)).cast("double") * unit
+        raised = sources.agg(F.try_divide(words_left, weight_left)).first()[0]
+        if raised is None or raised <= level:
+            return sources.withColumn("target", F.least(supply.cast("double"), weight * level))
+        level = raised
 
 
 def _with_words_before(copies: DataFrame, seed: int) -> DataFrame:
@@ -191,7 +193,7 @@ def plan_mix(
     curves = schedule.select(
         F.struct("source").alias("origin"), F.col("weights").cast("array<double>")
     )
-    weighted = (
+    weighted = materialize(
         sizes.groupBy(origin)
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
         .join(curves, "origin", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsift.llm.boilerplate import remove_boilerplate
@@ -19,7 +19,7 @@ from faultsift.llm.piece_sampling import PieceSampler
 from faultsift.llm.quality_rules import fit_likelihood_ratio, judge_quality
 from faultsift.llm.toxicity import fit_toxicity
 from faultsift.llm.warc import PAGE_ID_HEADER, read_warc, write_warc
-from faultsift.operators.partitioning import materialize, spread
+from faultsift.operators.partitioning import materialize, number_in_order, spread
 from faultsift.sources import storage
 
 SCHEMAS = {
@@ -30,6 +30,8 @@ SCHEMAS = {
 }
 PIECE_MODEL = "piece_bpe_32k.model"
 
+_SOURCES_PER_TASK = 1_000_000
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the corpus tables."""
@@ -50,11 +52,13 @@ def rotating_schedule(documents: DataFrame) -> DataFrame:
     In the course of training the light sources fade from 1.5 times their mean weight to half of
     it, and the heavy ones gain as much.
     """
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    means = documents.select("source").distinct().withColumn("mean", (number - 1) % 3 + 1)
-    mean = F.col("mean")
+    sources = materialize(documents.select("source", F.isnull("source").alias("last")).distinct())
+    slices = sources.count() // _SOURCES_PER_TASK + 1
+    numbered = number_in_order(sources, [], ["last", "source"], slices)
+    mean = (F.col("place") - 1) % 3 + 1
     swing = mean * (mean - 2) / 2
-    return materialize(means.select("source", F.array(mean - swing, mean + swing).alias("weights")))
+    weights = F.array(mean - swing, mean + swing)
+    return materialize(numbered.select("source", weights.alias("weights")))
 
 
 def _fold(folds: int) -> Column:

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from faultsift.llm import queries
 from faultsift.llm.curriculum import plan_mix
 from faultsift.sources.tables import from_rows
 from tests.llm.building import assert_clashes_kept, documents, plan_of, with_clashes
@@ -69,6 +70,28 @@ def test_odd_rows_and_sources_that_run_out(spark, either_join):
     assert "rangepartitioning" in plan_of(arranged) and "Python" not in plan_of(arranged)
 
 
+def test_many_sources_fill_up_one_after_another(spark):
+    random = np.random.default_rng(0)
+    sizes, weights = random.integers(1, 30, 400), 1e-30 * random.lognormal(0, 3, 400)
+    is_full = np.zeros(400, bool)
+    for _ in sizes:
+        left = 2 * sizes.sum() - 3 * sizes[is_full].sum()
+        targets = np.where(is_full, 3 * sizes, left * weights / weights[~is_full].sum())
+        is_full |= targets > 3 * sizes
+    rows = documents(spark, [(n, "w " * size, f"{n:03}") for n, size in enumerate(sizes)])
+    steady = schedule(spark, [(f"{n:03}", [own, own]) for n, own in enumerate(weights.tolist())])
+    found = sorted(plan_mix(rows, steady, share=2).sources.collect())
+    assert 100 < is_full.sum() < 400 and [row.target for row in found] == pytest.approx(targets)
+
+
+def test_weights_rotate_across_the_tasks_that_number_the_sources(spark, monkeypatch):
+    monkeypatch.setattr(queries, "_SOURCES_PER_TASK", 4)
+    names = ["", "Z", *"abcdefghij", "é", "\uffff", "\U00010000", None]
+    rows = documents(spark, [(n, "w", name) for n, name in enumerate(names[::-1] * 2)])
+    means = {row.source: np.mean(row.weights) for row in queries.rotating_schedule(rows).collect()}
+    assert means == {name: n % 3 + 1 for n, name in enumerate(names)}
+
+
 def test_an_empty_table_and_one_very_long_text(spark):
     assert plan_mix(documents(spark, []), schedule(spark, [])).usage().count() == 0
     mix = plan_mix(
