@@ -8,8 +8,10 @@ larger corpus are scaled to the size of the smaller, so that smoothing weighs on
 
 `kept` is a bigram's count less one, so that no document vouches for itself, and `spare` is all the
 mass that is not kept. A token's loss is then a cost per word, less a gain if its bigram was kept.
-Costs and the gains of common bigrams are broadcast. The other gains, which grow with the corpus,
-stay in a table that is joined; since the common bigrams are not in it, that join has no hot key.
+
+The vocabulary and the bigrams grow with the corpus, so only the frequent words and their common
+bigrams are broadcast. Their other bigrams are joined, and that join has no hot key. A bigram with
+any other word is open: it takes a join with the rare words to tell which tokens it consists of.
 """
 
 from __future__ import annotations
@@ -17,26 +19,33 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsift.llm.words import find_in, in_portions, text_bytes, word_hashes
 from faultsift.operators import arrays
-from faultsift.operators.partitioning import materialize
+from faultsift.operators.lookup import broadcast_limit
+from faultsift.operators.partitioning import materialize, number_in_order, release, salted_join
 from faultsift.session import ship_package
 
 _MODELS = ("target", "background")
-# Tokens 0 and 1; the words of the vocabulary follow. The edge token both starts and ends a text.
+# Tokens 0 and 1; the frequent words follow, then the rare. The edge token starts and ends a text.
 _EDGE, _UNKNOWN = 0, 1
 _TOKEN_BITS = 31
+_LAST_TOKEN = (1 << _TOKEN_BITS) - 1
+_SHIFTS = {"before": _TOKEN_BITS, "after": 0}
 # Losses are kept as whole millionths of a nat, whose sums do not depend on their order.
 _UNITS = 1_000_000
 _PORTION_BYTES = 4 << 20
+_TOKENS_PER_BUCKET = 500_000
+_PER_KEY = "key long, target long, background long"
+
+_Numbers = TypeVar("_Numbers", np.ndarray, Column)
 
 
 def _per_model(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -52,32 +61,131 @@ def _in_units(nats: np.ndarray) -> np.ndarray:
     return np.rint(nats * _UNITS).astype(np.int64)
 
 
-def _words(texts: pa.Array) -> np.ndarray:
-    return np.concatenate([word_hashes(text) for text in texts.to_pylist()])
+def _token(side: str) -> Column:
+    """The token `before` or `after` in a bigram's `key`."""
+    return F.shiftright("key", _SHIFTS[side]).bitwiseAND(_LAST_TOKEN)
+
+
+class _Bigrams(NamedTuple):
+    """Every token with the one before it in one integer, and the offsets of the texts.
+
+    Words that are not frequent stand as unknown in `keys`. `open` has the `key` of each bigram with
+    such a word, and the hashes to look up for the token `before` and the one `after`.
+    """
+
+    keys: np.ndarray
+    offsets: np.ndarray
+    is_open: np.ndarray
+    open: dict[str, np.ndarray]
 
 
-def _bigrams(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every token with the one before it in one integer, and the offsets of the texts."""
+def _bigrams(frequent: np.ndarray, texts: pa.Array) -> _Bigrams:
     hashes = [word_hashes(text) for text in texts.to_pylist()]
     lengths = np.array([len(found) for found in hashes])
-    tokens = find_in(vocabulary, np.concatenate(hashes)) + _UNKNOWN + 1
-    tokens = np.insert(tokens, arrays.offsets_of(lengths), _EDGE)
-    return tokens[:-1] << _TOKEN_BITS | tokens[1:], arrays.offsets_of(lengths + 1)
+    words, edges = np.concatenate(hashes), arrays.offsets_of(lengths)
+    coded = pa.array(words).dictionary_encode()
+    places = find_in(frequent, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+    tokens, words = np.insert(places + _UNKNOWN + 1, edges, _EDGE), np.insert(words, edges, 0)
+    keys, is_missing = tokens[:-1] << _TOKEN_BITS | tokens[1:], tokens == _UNKNOWN
+    is_open = is_missing[:-1] | is_missing[1:]
+    at = np.flatnonzero(is_open)
+    # A frequent word would be a hot key, so its neighbour's hash stands in for it.
+    before, after = words[at + ~is_missing[at]], words[at + is_missing[at + 1]]
+    opened = {"key": keys[at], "before": before, "after": after}
+    return _Bigrams(keys, arrays.offsets_of(lengths + 1), is_open, opened)
+
+
+def _settle(opened: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """Put the tokens of rare words into the `key` of open bigrams. Other words stay unknown."""
+    for side, shift in _SHIFTS.items():
+        step = F.when(_token(side) == _UNKNOWN, F.shiftleft(F.col("token") - _UNKNOWN, shift))
+        opened = (
+            opened.join(rare_words.select(F.col("word").alias(side), "token"), side, "left")
+            .withColumn("key", F.col("key") + F.coalesce(step, F.lit(0)))
+            .drop(side, "token")
+        )
+    return opened
 
 
-def _count(corpora: list[DataFrame], keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often each `key` occurs in the `target` and in the `background`."""
+def _bucket_count(spark: SparkSession, n_tokens: int) -> int:
+    """Enough buckets to keep each small. With an odd number, both tokens decide the bucket."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_tokens // _TOKENS_PER_BUCKET, 4 * tasks) | 1
+
+
+def _into_buckets(buckets: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """One row of lists per bucket of `key`. Spark shuffles these far faster than single keys."""
+    own = columns["key"] % buckets
+    order = np.argsort(own.astype(np.min_scalar_type(buckets)), kind="stable")
+    rows, sizes = pa.record_batch(columns).take(order), np.bincount(own)
+    offsets = arrays.offsets_of(sizes[sizes > 0])
+    lists = {name: arrays.pack_lists(offsets, rows[name]) for name in columns}
+    return pa.record_batch({"bucket": np.flatnonzero(sizes), **lists})
 
-    def count(corpus: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, _PORTION_BYTES):
-            keys, counts = np.unique(keys_of(batch["text"]), return_counts=True)
-            yield pa.record_batch({"key": keys, **{m: counts * (m == corpus) for m in _MODELS}})
 
+def _out_of_bucket(rows: pa.Table) -> pa.Table:
+    names = rows.drop_columns("bucket").column_names
+    return pa.table({name: arrays.unpack_lists(rows[name])[1] for name in names})
+
+
+def _count_words(corpus: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, _PORTION_BYTES):
+        words = np.concatenate([word_hashes(text) for text in batch["text"].to_pylist()])
+        keys, counts = np.unique(words, return_counts=True)
+        yield pa.record_batch({"key": keys, **{m: counts * (m == corpus) for m in _MODELS}})
+
+
+def _from_both(corpora: list[DataFrame], read: Callable, schema: str) -> DataFrame:
+    """The rows that `read` makes of each corpus's name and batches."""
     target, background = (
-        texts.mapInArrow(partial(count, corpus), "key long, target long, background long")
-        for corpus, texts in zip(_MODELS, corpora)
+        texts.mapInArrow(partial(read, corpus), schema) for corpus, texts in zip(_MODELS, corpora)
     )
-    return target.unionByName(background).groupBy("key").agg(*_sums())
+    return target.unionByName(background)
+
+
+def _closed_bigrams(corpora: list[DataFrame], frequent: Broadcast, buckets: int) -> DataFrame:
+    """The counts of the repeated bigrams that are not open."""
+
+    def count(corpus: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, _PORTION_BYTES):
+            found = _bigrams(frequent.value, batch["text"])
+            keys, counts = np.unique(found.keys[~found.is_open], return_counts=True)
+            yield _into_buckets(buckets, key=keys, **{m: counts * (m == corpus) for m in _MODELS})
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        by_key = _out_of_bucket(bucket).group_by("key", use_threads=False)
+        sums = by_key.aggregate([(model, "sum") for model in _MODELS])
+        sums = sums.rename_columns({f"{model}_sum": model for model in _MODELS})
+        return sums.filter(_per_model(sums).max(axis=0) > 1)
+
+    schema = "bucket long, key array<long>, target array<long>, background array<long>"
+    return _from_both(corpora, count, schema).groupBy("bucket").applyInArrow(add_up, _PER_KEY)
+
+
+def _open_bigrams(corpora: list[DataFrame], frequent: Broadcast, rare: DataFrame) -> DataFrame:
+    """The counts of the repeated bigrams that have a rare or an unknown word."""
+
+    def find(corpus: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, _PORTION_BYTES):
+            opened = _bigrams(frequent.value, batch["text"]).open
+            counts = {model: np.full_like(opened["key"], model == corpus) for model in _MODELS}
+            yield pa.record_batch(opened | counts)
+
+    schema = "key long, before long, after long, target long, background long"
+    counted = _settle(_from_both(corpora, find, schema), rare).groupBy("key").agg(*_sums())
+    return counted.where(F.greatest(*_MODELS) > 1)
+
+
+def _highest_rare_count(vocabulary: DataFrame) -> int:
+    """The lowest count such that the words above it can be broadcast."""
+    room = broadcast_limit(vocabulary.sparkSession)
+    # Among n tokens, there are fewer than the root of 2n different counts.
+    by_count = vocabulary.groupBy(F.greatest(*_MODELS)).count().collect()
+    for count, n_words in sorted(by_count, reverse=True):
+        room -= n_words
+        if room < 0:
+            return count
+    return 0
 
 
 def _is_frequent(totals: np.ndarray, share: float) -> Column:
@@ -86,6 +194,34 @@ def _is_frequent(totals: np.ndarray, share: float) -> Column:
     return (F.col("target") >= target) | (F.col("background") >= background)
 
 
+def _weights(
+    smoothing: float, mass: int, count: _Numbers, kept: _Numbers, scale: _Numbers
+) -> tuple[_Numbers, _Numbers, _Numbers]:
+    """A word's spare mass, its unigram chance, and the chance that its cost stands for."""
+    spare, unigram = (count - kept) * scale + smoothing, (count * scale + 1) / mass
+    return spare, unigram, unigram * spare / (count * scale + smoothing)
+
+
+def _weigh_rare(
+    words: DataFrame, contexts: DataFrame, weigh: Callable, scales: np.ndarray, unknown: np.ndarray
+) -> DataFrame:
+    """Each word's gains over the `unknown` costs, and its back-off on either side of a bigram."""
+    kept = contexts.select("token", F.struct(*_MODELS).alias("kept"))
+    spare, unigrams, chances = zip(
+        *(
+            weigh(F.col(model), F.coalesce(F.col("kept")[model], F.lit(0)), F.lit(scale))
+            for model, scale in zip(_MODELS, scales.tolist())
+        )
+    )
+    gains = (
+        (cost - F.rint(-F.log(chance) * _UNITS).cast("long")).alias(model)
+        for model, cost, chance in zip(_MODELS, unknown.tolist(), chances)
+    )
+    return words.join(kept, "token", "left").select(
+        "word", "token", F.array(*spare).alias("before"), F.array(*unigrams).alias("after"), *gains
+    )
+
+
 class _Common(NamedTuple):
     """The part of both models that every task holds."""
 
@@ -95,33 +231,67 @@ class _Common(NamedTuple):
 
 
 def _first_losses(
-    vocabulary: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]
+    frequent: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's losses without the gains of its `rare` bigrams, which it lists."""
+    """Each text's losses by the broadcast part of the models alone, and its `open` bigrams."""
     costs, known, gains = common.value
     for batch in in_portions(batches, _PORTION_BYTES):
-        bigrams, offsets = _bigrams(vocabulary.value, batch["text"])
-        places = find_in(known, bigrams)
+        bigrams, offsets, is_open, opened = _bigrams(frequent.value, batch["text"])
+        places = arrays.positions_in(pa.array(bigrams), pa.array(known))
         is_common = places >= 0
-        losses = costs[:, bigrams & ((1 << _TOKEN_BITS) - 1)]
+        losses = costs[:, bigrams & _LAST_TOKEN]
         losses[:, is_common] -= gains[:, places[is_common]]
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "n_tokens": np.diff(offsets),
                 **dict(zip(_MODELS, np.add.reduceat(losses, offsets[:-1], axis=1))),
-                "rare": arrays.filter_lists(offsets, pa.array(bigrams), ~is_common),
+                "open": arrays.pack_structs(arrays.offsets_of(is_open)[offsets], **opened),
             }
         )
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """A target and a background model; see `fit_matched_models`."""
+    """A target and a background model; see `fit_matched_models`.
+
+    Attributes:
+        frequent: The sorted hashes of the frequent words.
+        common: The broadcast `_Common`.
+        rare_words: Each other `word` of the vocabulary, its `token`, and its gains over an unknown.
+        rare_gains: The gains of the bigrams that are neither common nor open.
+        open_gains: The gains of the open bigrams.
+    """
 
-    vocabulary: Broadcast
+    frequent: Broadcast
     common: Broadcast
+    rare_words: DataFrame
     rare_gains: DataFrame
+    open_gains: DataFrame
+
+    def _rare_gains_in(self, texts: DataFrame, n_tokens: int) -> DataFrame:
+        """The `id` and the gains for every place where a text has a bigram of `rare_gains`."""
+        frequent, common, id_type = self.frequent, self.common, texts.dtypes[0][1]
+        buckets = _bucket_count(texts.sparkSession, n_tokens)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_portions(batches, _PORTION_BYTES):
+                keys, offsets, is_open, _ = _bigrams(frequent.value, batch["text"])
+                places = arrays.positions_in(pa.array(keys), pa.array(common.value.bigrams))
+                is_rare = ~is_open & (places < 0)
+                ids = batch["id"].take(arrays.owners(offsets)[is_rare])
+                yield _into_buckets(buckets, key=keys[is_rare], id=ids)
+
+        def answer(bucket: pa.Table, gains: pa.Table) -> pa.Table:
+            asked = _out_of_bucket(bucket)
+            places = arrays.positions_in(asked["key"], gains["key"].combine_chunks())
+            found = gains.select(_MODELS).take(places[places >= 0])
+            return found.add_column(0, "id", asked["id"].filter(places >= 0))
+
+        wanted = texts.mapInArrow(ask, f"bucket long, key array<long>, id array<{id_type}>")
+        known = self.rare_gains.withColumn("bucket", F.col("key") % buckets)
+        together = wanted.groupBy("bucket").cogroup(known.groupBy("bucket"))
+        return together.applyInArrow(answer, f"id {id_type}, target long, background long")
 
     def score(
         self, documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
@@ -135,17 +305,23 @@ class MatchedModels:
         texts = documents.select(id_column, text_bytes(text_column)).toDF("id", "text")
         first = materialize(
             texts.mapInArrow(
-                partial(_first_losses, self.vocabulary, self.common),
+                partial(_first_losses, self.frequent, self.common),
                 f"id {texts.dtypes[0][1]}, n_tokens long, target long, background long, "
-                "rare array<long>",
+                "open array<struct<key: long, before: long, after: long>>",
             )
         )
-        gains = (
-            first.select("id", F.explode("rare").alias("key"))
-            .join(self.rare_gains, "key")
-            .select("id", F.lit(0).alias("n_tokens"), *((-F.col(m)).alias(m) for m in _MODELS))
-        )
-        totals = first.drop("rare").unionByName(gains).groupBy("id")
+        opened = first.select("id", F.inline("open"))
+        words = opened.where(_token("after") == _UNKNOWN).withColumnRenamed("after", "word")
+        settled = materialize(_settle(opened, self.rare_words))
+        parts = first.drop("open")
+        for gains in (
+            self._rare_gains_in(texts, first.agg(F.sum("n_tokens")).first()[0] or 0),
+            words.join(self.rare_words, "word"),
+            salted_join(settled, self.open_gains, "key", "id"),
+        ):
+            losses = ((-F.col(model)).alias(model) for model in _MODELS)
+            parts = parts.unionByName(gains.select("id", F.lit(0).alias("n_tokens"), *losses))
+        totals = parts.groupBy("id")
         per_token = F.col("n_tokens") * float(_UNITS)
         return totals.agg(F.sum("n_tokens").alias("n_tokens"), *_sums()).select(
             F.col("id").alias(id_column),
@@ -160,7 +336,7 @@ def fit_matched_models(
     background: DataFrame,
     *,
     text_column: str = "text",
-    min_word_share: float = 1e-5,
+    min_word_count: int = 2,
     smoothing: float = 100.0,
     common_share: float = 2e-6,
 ) -> MatchedModels:
@@ -170,55 +346,85 @@ def fit_matched_models(
     time. If either corpus has no rows, both models are uniform and all scores are 0.
 
     Args:
-        min_word_share: The vocabulary is the words that occur twice or more and make up this share
-            of either corpus. Both models count every other word as the same unknown token.
+        min_word_count: The vocabulary is all words that occur so often in the two corpora together.
+            Both models count every other word as the same unknown token. The most frequent words
+            are broadcast, up to the session's limit, and the others joined. Scores do not change.
         smoothing: How many tokens' worth of each context follow the unigram distribution.
         common_share: Bigrams of this share are broadcast instead of joined. Scores do not change.
     """
-    if min(min_word_share, smoothing, common_share) <= 0:
-        raise ValueError("min_word_share, smoothing and common_share must be positive")
-    ship_package(target.sparkSession)
-    context = target.sparkSession.sparkContext
+    if min(min_word_count, smoothing, common_share) <= 0:
+        raise ValueError("min_word_count, smoothing and common_share must be positive")
+    spark = target.sparkSession
+    ship_package(spark)
+    context = spark.sparkContext
     corpora = [rows.select(text_bytes(text_column).alias("text")) for rows in (target, background)]
 
-    words = materialize(_count(corpora, _words))
+    words = materialize(_from_both(corpora, _count_words, _PER_KEY).groupBy("key").agg(*_sums()))
     n_words = np.array([total or 0 for total in words.agg(*_sums()).first()])
     n_texts = np.array([corpus.count() for corpus in corpora])
-    known = words.where(_is_frequent(n_words, min_word_share)).toArrow().sort_by("key")
-    vocabulary = context.broadcast(known["key"].to_numpy())
-    counts = _per_model(known)
-    counts = np.column_stack([n_texts, n_words - counts.sum(axis=1), counts])
-
-    bigrams = _count(corpora, lambda texts: _bigrams(vocabulary.value, texts)[0])
-    bigrams = materialize(bigrams.where(F.greatest(*_MODELS) > 1))
-    contexts = (
-        bigrams.groupBy(F.shiftright("key", _TOKEN_BITS).alias("token"))
+    n_tokens = n_words + n_texts
+    vocabulary = words.where(F.col("target") + F.col("background") >= min_word_count)
+    size, *n_known = (total or 0 for total in vocabulary.agg(F.count("*"), *_sums()).first())
+    if size + _UNKNOWN > _LAST_TOKEN:
+        raise ValueError(f"{size} words are too many to number; raise min_word_count")
+
+    is_rare = F.greatest(*_MODELS) <= _highest_rare_count(vocabulary)
+    known = vocabulary.where(~is_rare).toArrow().sort_by("key")
+    frequent = context.broadcast(known["key"].to_numpy())
+    counts = np.column_stack([n_texts, n_words - n_known, _per_model(known)])
+    first_rare = counts.shape[1]
+    rare = materialize(
+        number_in_order(vocabulary.where(is_rare), [], ["key"]).select(
+            F.col("key").alias("word"), (F.col("place") + first_rare - 1).alias("token"), *_MODELS
+        )
+    )
+    release(words)
+
+    buckets = _bucket_count(spark, int(n_tokens.sum()))
+    closed = materialize(_closed_bigrams(corpora, frequent, buckets))
+    opened = materialize(_open_bigrams(corpora, frequent, rare))
+    contexts = materialize(
+        closed.unionByName(opened)
+        .groupBy(_token("before").alias("token"))
         .agg(*(F.sum(F.greatest(F.col(model) - 1, F.lit(0))).alias(model) for model in _MODELS))
-        .toArrow()
     )
+    frequent_contexts = contexts.where(F.col("token") < first_rare).toArrow()
     kept = np.zeros_like(counts)
-    kept[:, contexts["token"].to_numpy()] = _per_model(contexts)
+    kept[:, frequent_contexts["token"].to_numpy()] = _per_model(frequent_contexts)
 
-    n_tokens = n_words + n_texts
     scales = (n_tokens.min() / np.maximum(n_tokens, 1))[:, None]
-    unigrams = (counts * scales + 1) / (n_tokens.min() + counts.shape[1])
-    spare = (counts - kept) * scales + smoothing
-    costs = _in_units(-np.log(unigrams * spare / (counts * scales + smoothing)))
-    backoff = context.broadcast((spare, unigrams))
+    weigh = partial(_weights, smoothing, int(n_tokens.min()) + size + _UNKNOWN + 1)
+    spare, unigrams, chances = weigh(counts, kept, scales)
+    costs = _in_units(-np.log(chances))
+    backoff = context.broadcast({"before": spare, "after": unigrams})
+    rare_words = materialize(_weigh_rare(rare, contexts, weigh, scales[:, 0], costs[:, _UNKNOWN]))
+    release(rare)
+    release(contexts)
 
     def gains_of(counted: pa.Table | pa.RecordBatch) -> np.ndarray:
-        before, token = np.divmod(counted["key"].to_numpy(), 1 << _TOKEN_BITS)
-        otherwise = backoff.value[0][:, before] * backoff.value[1][:, token]
+        otherwise = 1.0
+        for side, shift in _SHIFTS.items():
+            tokens = counted["key"].to_numpy() >> shift & _LAST_TOKEN
+            is_joined = tokens >= first_rare
+            factors = backoff.value[side][:, np.where(is_joined, _UNKNOWN, tokens)]
+            if is_joined.any():
+                factors[:, is_joined] = arrays.unpack_matrix(counted[side].filter(is_joined)).T
+            otherwise = otherwise * factors
         return _in_units(np.log1p(np.maximum(_per_model(counted) - 1, 0) * scales / otherwise))
 
     def as_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"key": batch["key"], **dict(zip(_MODELS, gains_of(batch)))})
 
+    for side in _SHIFTS:
+        keyed = opened.withColumn("token", _token(side))
+        opened = salted_join(keyed, rare_words.select("token", side), "token", "key", "left")
     is_common = _is_frequent(n_tokens, common_share)
-    common = bigrams.where(is_common).toArrow().sort_by("key")
+    common = closed.where(is_common).toArrow().sort_by("key")
     return MatchedModels(
-        vocabulary,
+        frequent,
         context.broadcast(_Common(costs, common["key"].to_numpy(), gains_of(common))),
-        bigrams.where(~is_common).mapInArrow(as_gains, bigrams.schema),
+        rare_words.drop(*_SHIFTS),
+        closed.where(~is_common).mapInArrow(as_gains, _PER_KEY),
+        opened.mapInArrow(as_gains, _PER_KEY),
     )

@@ -6,6 +6,7 @@ from itertools import pairwise
 import pytest
 
 from faultsift.llm.language_models import fit_matched_models
+from faultsift.operators.lookup import BROADCAST_ROWS_SETTING
 from tests.llm.building import ODD_TEXTS, by_id, documents, with_clashes
 
 SMOOTHING = 2.0
@@ -39,20 +40,24 @@ class BruteForce:
         return -sum(n * math.log(self.chance(*pair)) for pair, n in pairs.items()) / pairs.total()
 
 
-@pytest.mark.parametrize("common_share", [1e-9, 0.01, 1.0], ids=["broadcast", "both", "joined"])
-def test_losses_equal_the_brute_force_ones(spark, common_share):
+@pytest.mark.parametrize(
+    ("common_share", "broadcast_words"),
+    [(1e-9, 1000), (0.01, 1000), (1.0, 1000), (0.01, 4), (1.0, 0)],
+    ids=["broadcast", "both", "joined", "some words joined", "all words joined"],
+)
+def test_losses_equal_the_brute_force_ones(spark, configure, common_share, broadcast_words):
+    configure(BROADCAST_ROWS_SETTING, broadcast_words)
     draw = random.Random(4)
     target = [" ".join(draw.choices("abcdE", k=draw.randint(0, 12))) for _ in range(30)]
     other = [" ".join(draw.choices("aexyz", k=draw.randint(5, 20))) for _ in range(60)]
     corpora = [target, [*target, *other, *ODD_TEXTS, "rare rare"]]
     counts = [Counter(word for text in texts for word in words(text)) for texts in corpora]
-    vocabulary = {word for own in counts for word, n in own.items() if n >= 0.02 * own.total()}
+    vocabulary = {word for word, n in (counts[0] + counts[1]).items() if n >= 2}
     truth = [BruteForce(texts, vocabulary, counts[0].total() + len(target)) for texts in corpora]
     assert sum(truth[1].chance(b"a", token) for token in truth[1].tokens) == pytest.approx(1)
 
     models = fit_matched_models(
         *(with_clashes(documents(spark, enumerate(texts)), "target") for texts in corpora),
-        min_word_share=0.02,
         smoothing=SMOOTHING,
         common_share=common_share,
     )
@@ -60,6 +65,7 @@ def test_losses_equal_the_brute_force_ones(spark, common_share):
         enumerate(["b c d b", "x y z x", "never seen", "a x " * 100_000 + "b", *ODD_TEXTS])
     )
     texts[None] = "a b"
+    texts[-1] = "rare rare never a rare one"
     rows = by_id(models.score(with_clashes(documents(spark, [*texts.items(), (0, texts[0])]))))
     assert rows.keys() == texts.keys()
     for key, row in rows.items():
@@ -69,6 +75,15 @@ def test_losses_equal_the_brute_force_ones(spark, common_share):
     assert rows[0].score < 0 < rows[1].score
 
 
+def test_a_repeated_word_is_known_however_large_the_corpus(spark):
+    filler = (0, "a " * 300_000)
+    target = documents(spark, [filler, (1, "ours ours")])
+    background = documents(spark, [filler, (1, "theirs theirs")])
+    texts = documents(spark, enumerate(["ours", "theirs"]))
+    rows = by_id(fit_matched_models(target, background).score(texts))
+    assert rows[0].score < 0 < rows[1].score
+
+
 def test_an_empty_corpus_gives_uniform_models(spark):
     empty, some = documents(spark, []), documents(spark, [(0, "a b a b")])
     assert fit_matched_models(empty, some).score(some).first()[2:] == pytest.approx(
