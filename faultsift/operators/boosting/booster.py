@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -51,7 +52,7 @@ class Fit(NamedTuple):
 
 
 class Progress(NamedTuple):
-    """The fit on the rows that shape a run's trees, on its watched and on its held-out rows."""
+    """The fit on all rows that a run may fit, drawn or not, on all watched and all held-out."""
 
     fitted: Fit
     watched: Fit
@@ -131,6 +132,7 @@ class _SoftmaxDerivatives:
         labels = rows["label"].to_numpy()[:, None]
         is_own_class = labels == np.arange(self.classes)
         watched, held_out = rows["watched"].to_numpy(), rows["held_out"].to_numpy()
+        stands_in = rows["stands_in"].to_numpy()
         by_run = []
         for place, settings, holds_out, rounds_done in self.runs:
             odds = np.exp(visible[:, place] - visible[:, place].max(axis=1, keepdims=True))
@@ -138,7 +140,7 @@ class _SoftmaxDerivatives:
             seeds = np.random.SeedSequence((settings.seed, _ROWS, rounds_done))
             salts = seeds.generate_state(self.classes, np.uint64)
             sampled = _uniform(rows["draw"].to_numpy(), salts) < settings.row_share
-            sampled[watched | (held_out & holds_out)] = False
+            sampled[watched | (held_out if holds_out else stands_in)] = False
             weights = sampled * np.where(labels == 1, settings.positive_weight, 1.0)
             by_run.append((p - is_own_class + 2j * p * (1 - p)) * weights)
         return np.hstack(by_run)
@@ -185,34 +187,40 @@ class _MarginUpdate:
             )
 
 
-class Booster:
-    """Boosts one or more runs in step, so that they share every pass over the rows.
+class _RunningMargins:
+    """Rows with their margins, cached, and checkpointed every few updates.
 
-    Each row carries its margins, and the part of them that the next round hides. They are cached,
-    and checkpointed every few rounds. Use the booster as a context manager to release all that.
-    A run that already has rounds goes on from there.
+    `weights` has, for each run, what its rounds weigh in the margins.
     """
 
-    def __init__(self, training_set: TrainingSet, *runs: Run):
-        self.runs = runs
-        self._training_set = training_set
-        self._classes = len(training_set.labels)
-        zeros = F.array_repeat(F.lit(0.0), len(runs) * self._classes)
-        self._rows = training_set.rows.withColumns({"margins": zeros, "hidden": zeros})
-        self._schema = self._rows.schema.toNullable()
+    def __init__(self, rows: DataFrame, runs: int, classes: int):
+        zeros = F.array_repeat(F.lit(0.0), runs * classes)
+        self.rows = rows.withColumns({"margins": zeros, "hidden": zeros})
+        self.weights: list[list[float]] = [[] for _ in range(runs)]
+        self._schema = self.rows.schema.toNullable()
         self._cached: list[DataFrame] = []
         # The last checkpoint and the updates since then, from which a lost partition is rebuilt.
         self._checkpoint: DataFrame | None = None
         self._updates: list[_MarginUpdate] = []
-        self._rounds_in_margins = [0] * len(runs)
 
-    def __enter__(self) -> Booster:
-        return self
+    def apply(self, update: _MarginUpdate, weights: list[list[float]]) -> None:
+        """Bring the margins to these weights."""
+        self._updates.append(update)
+        rows = self.rows.mapInArrow(update, self._schema)
+        if len(self._updates) == _UPDATES_PER_CHECKPOINT:
+            rows = materialize(rows)
+            self.release_lineage()
+            self._checkpoint = rows
+        self.rows, self.weights = rows.persist(), weights
+        self._cached.append(rows)
 
-    def __exit__(self, *_: object) -> None:
-        self._release_lineage()
+    def release_old_caches(self) -> None:
+        """Keep only the latest rows cached, once a job has read them."""
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
 
-    def _release_lineage(self) -> None:
+    def release_lineage(self) -> None:
+        """Release all caches and updates, and the checkpoint."""
         while self._cached:
             self._cached.pop().unpersist()
         while self._updates:
@@ -221,6 +229,31 @@ class Booster:
             release(self._checkpoint)
             self._checkpoint = None
 
+
+class Booster:
+    """Boosts one or more runs in step, so that they share every pass over the rows.
+
+    Each row carries its margins, and the part of them that the next round hides. They are cached,
+    and checkpointed every few rounds. Use the booster as a context manager to release all that.
+    A run that already has rounds goes on from there.
+    """
+
+    def __init__(self, training_set: TrainingSet, *runs: Run):
+        self.runs = runs
+        self._training_set = training_set
+        self._classes = len(training_set.labels)
+        self._spark = training_set.rows.sparkSession
+        self._fitted = self._measured = _RunningMargins(training_set.rows, len(runs), self._classes)
+        if training_set.all_rows is not None:
+            self._measured = _RunningMargins(training_set.all_rows, len(runs), self._classes)
+
+    def __enter__(self) -> Booster:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._fitted.release_lineage()
+        self._measured.release_lineage()
+
     @property
     def finished(self) -> bool:
         """Whether every run is finished."""
@@ -239,12 +272,11 @@ class Booster:
             for class_index in range(self._classes)
         ]
         trees = TreeGrowth(self._training_set, self._current_rows(), derivatives, specs).run()
-        while len(self._cached) > 1:
-            self._cached.pop(0).unpersist()
+        self._fitted.release_old_caches()
         for start, (_, run) in zip(range(0, len(trees), self._classes), active):
             run.rounds.append(Round(trees[start : start + self._classes], run.next_hidden()))
             nodes = sum(len(tree) for grown in run.rounds for tree in grown.trees)
-            require_room(self._rows.sparkSession, nodes)
+            require_room(self._spark, nodes)
 
         if any(run.settings.early_stopping_rounds for _, run in active):
             progress = self.measure()
@@ -253,7 +285,7 @@ class Booster:
                     run.watched_losses.append(progress[index].watched.loss)
 
     def measure(self) -> list[Progress]:
-        """Each run's loss and error as it stands."""
+        """Each run's loss and error as it stands, over all labelled rows."""
         run, label = F.col("run"), F.col("label")
         holds_out = F.get(F.lit([each.holds_out for each in self.runs]), run)
         side = (
@@ -262,7 +294,7 @@ class Booster:
             .otherwise("fitted")
         )
         fits = (
-            self._current_rows()
+            self._measured_rows()
             .withColumn("run", F.explode(F.lit(list(range(len(self.runs))))))
             .withColumn("margins", F.slice("margins", run * self._classes + 1, self._classes))
             .groupBy("run", side)
@@ -273,31 +305,45 @@ class Booster:
             )
         )
         found = {row[:2]: Fit(*row[2:]) for row in fits.collect()}
+        self._measured.release_old_caches()
         return [
             Progress(*(found.get((index, name), Fit()) for name in Progress._fields))
             for index in range(len(self.runs))
         ]
 
     def _current_rows(self) -> DataFrame:
-        """The rows, with every finished round in their margins."""
-        if self._rounds_in_margins == [len(run.rounds) for run in self.runs]:
-            return self._rows
-        self._updates.append(self._margin_update())
-        rows = self._rows.mapInArrow(self._updates[-1], self._schema)
-        if len(self._updates) == _UPDATES_PER_CHECKPOINT:
-            rows = materialize(rows)
-            self._release_lineage()
-            self._checkpoint = rows
-        self._rows = rows.persist()
-        self._cached.append(rows)
-        self._rounds_in_margins = [len(run.rounds) for run in self.runs]
-        return rows
+        """The rows to fit on, with every finished round in their margins."""
+        weights = [run.weights() for run in self.runs]
+        if self._fitted.weights != weights:
+            self._fitted.apply(self._margin_update(), weights)
+        return self._fitted.rows
+
+    def _measured_rows(self) -> DataFrame:
+        """All labelled rows, with every finished round in their margins."""
+        if self._measured is self._fitted:
+            return self._current_rows()
+        weights = [run.weights() for run in self.runs]
+        if self._measured.weights != weights:
+            self._measured.apply(self._catch_up(weights), weights)
+        return self._measured.rows
+
+    def _catch_up(self, weights: list[list[float]]) -> _MarginUpdate:
+        """Adds each round by the weight that it has gained or lost since the last measurement."""
+        added, hidden = _WeightedTrees([], [], []), _WeightedTrees([], [], [])
+        for index, run in enumerate(self.runs):
+            changes = zip_longest(weights[index], self._measured.weights[index], fillvalue=0.0)
+            for (trees, _), (now, before) in zip(run.rounds, changes):
+                if now != before:
+                    added.trees.extend(trees)
+                    added.weights.extend([now - before] * self._classes)
+                    added.columns.extend(range(index * self._classes, (index + 1) * self._classes))
+        return self._update_of(added, hidden, np.ones((len(self.runs), self._classes)))
 
     def _margin_update(self) -> _MarginUpdate:
         added, next_hidden = _WeightedTrees([], [], []), _WeightedTrees([], [], [])
         shrinkage = np.ones((len(self.runs), self._classes))
         for index, run in enumerate(self.runs):
-            new_rounds = range(self._rounds_in_margins[index] + 1, len(run.rounds) + 1)
+            new_rounds = range(len(self._fitted.weights[index]) + 1, len(run.rounds) + 1)
             if new_rounds:
                 shrinkage[index] = run.shrinkage(run.rounds[-1].hidden)
             weights = run.weights()
@@ -306,9 +352,13 @@ class Booster:
                     chosen.trees.extend(run.rounds[round_no - 1].trees)
                     chosen.weights.extend([weights[round_no - 1]] * self._classes)
                     chosen.columns.extend(range(index * self._classes, (index + 1) * self._classes))
-        spark = self._rows.sparkSession
-        require_room(spark, sum(map(len, added.trees + next_hidden.trees)))
-        trees = spark.sparkContext.broadcast((added, next_hidden))
+        return self._update_of(added, next_hidden, shrinkage)
+
+    def _update_of(
+        self, added: _WeightedTrees, next_hidden: _WeightedTrees, shrinkage: np.ndarray
+    ) -> _MarginUpdate:
+        require_room(self._spark, sum(map(len, added.trees + next_hidden.trees)))
+        trees = self._spark.sparkContext.broadcast((added, next_hidden))
         return _MarginUpdate(self._training_set.cuts, shrinkage.ravel(), trees)
 
 

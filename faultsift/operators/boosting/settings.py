@@ -29,8 +29,8 @@ class BoostingSettings:
         drop_rate: The chance that an earlier round is hidden while new trees are fitted.
         skip_drop: The chance that a round hides nothing at all.
         max_bins: The most thresholds tried for one feature.
-        max_rows: The most labelled rows to fit on, watched and held-out ones included. From a
-            larger table, so many are drawn by a hash of their key. This bounds time and tree size.
+        max_rows: The most rows that shape a model's trees, which bounds time and tree size. From a
+            larger table, so many are drawn by a hash of their key. All rows are still measured.
         seed: Fixes every draw.
     """
 

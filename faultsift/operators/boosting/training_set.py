@@ -147,13 +147,26 @@ def find_cuts(vectors: DataFrame, max_bins: int) -> Cuts:
     return Cuts.of(table["feature"].to_numpy().astype(np.int64), table["threshold"].to_numpy())
 
 
-def _first_by_draw(examples: DataFrame, count: int, max_rows: int) -> DataFrame:
-    """The `max_rows` of `count` examples with the lowest draws. Most others are never sorted."""
-    share = min(1.0, max_rows / count + 2 / _QUANTILE_ACCURACY)
-    near = examples.agg(F.percentile_approx("draw", share, _QUANTILE_ACCURACY)).first()[0]
-    contenders = examples.where(F.col("draw").cast("double") <= float(near))
-    numbered = number_in_order(contenders, [], ["draw", "label"])
-    return numbered.where(F.col("place") <= max_rows).drop("place", "previous")
+def _first_by_draw(examples: DataFrame, max_rows: int) -> DataFrame:
+    """The `max_rows` examples with the lowest draws, by `place`. Most others are never sorted."""
+    count = examples.count()
+    if count > max_rows:
+        share = min(1.0, max_rows / count + 2 / _QUANTILE_ACCURACY)
+        near = examples.agg(F.percentile_approx("draw", share, _QUANTILE_ACCURACY)).first()[0]
+        examples = examples.where(F.col("draw").cast("double") <= float(near))
+    numbered = number_in_order(examples, [], ["draw", "label"])
+    return numbered.where(F.col("place") <= max_rows).drop("previous")
+
+
+def _sample_to_fit(examples: DataFrame, max_rows: int) -> DataFrame:
+    """`max_rows` examples that are not watched, and a stand-in for each held-out one of them."""
+    eligible = examples.where("NOT watched")
+    sample = _first_by_draw(eligible, max_rows)
+    if held_out := sample.where("held_out").count():
+        others = _first_by_draw(eligible.where("NOT held_out"), max_rows)
+        stand_ins = others.where(F.col("place") > max_rows - held_out)
+        sample = sample.unionByName(stand_ins.withColumn("stands_in", F.lit(True)))
+    return sample.drop("place")
 
 
 @dataclass(frozen=True)
@@ -161,10 +174,12 @@ class TrainingSet:
     """Binned rows in evenly filled partitions that each fit a task.
 
     Attributes:
-        rows: (label, draw, watched, held_out, cuts); `draw` seeds the row's per-tree sampling.
+        rows: (label, draw, watched, held_out, stands_in, cuts); `draw` seeds the row's per-tree
+            sampling. A row that stands in is fitted only by runs that leave the held-out ones out.
         cuts: The broadcast `Cuts`.
         labels: The classes.
         size: The number of stored feature values plus the number of rows.
+        all_rows: If `rows` is a sample, all labelled rows, on which progress is measured.
     """
 
     rows: DataFrame
@@ -172,6 +187,7 @@ class TrainingSet:
     labels: LabelIndex
     size: int
     partitions: int
+    all_rows: DataFrame | None = None
 
     @classmethod
     def build(
@@ -203,15 +219,17 @@ class TrainingSet:
                 F.xxhash64(F.lit(f"{settings.seed}:sample"), key).alias("draw"),
                 watched.alias("watched"),
                 (F.lit(False) if held_out is None else held_out).alias("held_out"),
+                F.lit(False).alias("stands_in"),
                 "features",
             )
         )
         total_size = F.sum(F.size(F.unwrap_udt("features")["values"]) + 1)
-        row_count, size = examples.agg(F.count("*"), total_size).first()
+        not_watched = F.count_if(~F.col("watched"))
+        row_count, size, eligible = examples.agg(F.count("*"), total_size, not_watched).first()
         if row_count == 0:
             raise ValueError("There is no labelled row to train on")
-        if row_count > settings.max_rows:
-            examples = _first_by_draw(examples, row_count, settings.max_rows)
+        if eligible > settings.max_rows:
+            examples = _sample_to_fit(examples, settings.max_rows)
             row_count, size = examples.agg(F.count("*"), total_size).first()
         cuts = spark.sparkContext.broadcast(
             find_cuts(examples.where("NOT watched AND NOT held_out"), settings.max_bins)
@@ -227,5 +245,8 @@ class TrainingSet:
         )
         rows = examples.withColumn("cuts", binned("features")).drop("features")
         rows = materialize(rows.repartition(partitions))
+        if examples is not labelled:
+            all_rows = labelled.withColumn("cuts", binned("features")).drop("features")
+            return cls(rows, cuts, labels, size, partitions, all_rows)
         release(labelled)
         return cls(rows, cuts, labels, size, partitions)

@@ -154,6 +154,32 @@ def test_at_most_max_rows_are_fitted_whatever_the_layout(examples, exact_set):
     assert binned(examples.withColumn("id", F.lit(7)), bounded).rows.count() == 123
 
 
+def test_max_rows_bounds_the_fitted_rows_but_not_the_measured_ones(examples):
+    settings = replace(RANDOM, max_rows=90, row_share=1.0, drop_rate=1.0, skip_drop=0.0, rounds=3)
+    training_set = binned(examples, settings, held_out=F.col("id") % 3 == 0)
+    runs = Run(settings, holds_out=True), Run(settings)
+    with Booster(training_set, *runs) as booster:
+        booster.add_round()
+        booster.measure()
+        while not booster.finished:
+            booster.add_round()
+        measured = booster.measure()
+
+    drawn = examples.where(draws.is_drawn(F.col("id"), "watch", settings.watch_share))
+    ids = np.arange(len(CLASSES))
+    watched = np.isin(ids, column(drawn, "id"))
+    for run, progress in zip(runs, measured):
+        held_out = (ids % 3 == 0) & run.holds_out
+        margins = margins_of(classifier_of(training_set, run), examples)
+        losses = np.log(np.exp(margins).sum(axis=1)) - margins[ids, CLASSES]
+        wrong = margins.argmax(axis=1) != CLASSES
+        for fit, side in zip(progress, (~watched & ~held_out, watched & ~held_out, held_out)):
+            assert fit.rows == side.sum()
+            if side.any():
+                assert fit[1:] == pytest.approx((losses[side].mean(), wrong[side].mean()))
+        assert run.rounds[0].trees[0]["cover"][0] == pytest.approx(90 * 4 / 9)
+
+
 def test_dropout_weights():
     run = Run(BoostingSettings(), rounds=[Round([], hidden) for hidden in ([], [1], [], [1, 2])])
     assert run.weights() == pytest.approx([1 / 1.1 * 2 / 2.1, 1 / 1.1 * 2 / 2.1, 1, 1 / 2.1])
