@@ -72,7 +72,7 @@ def remove_boilerplate(
     id_column: str = "doc_id",
     text_column: str = "text",
     site: Column | str = "source",
-    min_sites: int = 8,
+    min_sites: int = 4,
     keep_first: bool = False,
     sketch_bits: int = 12,
 ) -> DataFrame:

@@ -161,6 +161,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without the lines that eight or more sources share."""
+    """Every document's text without the lines that four or more sources share."""
     cleaned = remove_boilerplate(load(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "n_lines_removed")

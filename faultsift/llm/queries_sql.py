@@ -76,7 +76,7 @@ WITH lines AS (
     FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)
 ), judged AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content,
-        content <> '' AND count(DISTINCT [source]) OVER (PARTITION BY content) >= 8 AS goes
+        content <> '' AND count(DISTINCT [source]) OVER (PARTITION BY content) >= 4 AS goes
     FROM lines
 ), rebuilt AS (
     SELECT doc_id, count(*) FILTER (goes) AS n,

@@ -29,6 +29,12 @@ def test_lines_worked_by_hand(spark, either_join):
     assert_clashes_kept(rows[0])
 
 
+def test_by_default_four_sites_make_a_line_boilerplate(spark):
+    rows = [(n, f"licence\nown {n}" + "\nquote" * (n < 3), f"s{n}") for n in range(4)]
+    cleaned = sorted(remove_boilerplate(documents(spark, rows)).collect())
+    assert [row.text for row in cleaned] == [*(f"own {n}\nquote" for n in range(3)), "own 3"]
+
+
 def test_the_first_document_can_keep_its_lines(spark):
     table = documents(spark, [(n, f"story\nby {n}", f"http://{n}.example/x") for n in (3, 1, 2)])
     host = F.parse_url("source", F.lit("HOST"))
