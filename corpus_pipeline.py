@@ -64,10 +64,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's `doc_id`, `source`, sampled `piece_ids` and `n_pieces`. Null has no pieces."""
-    ids = piece_sampler(spark).encode(F.coalesce("text", F.lit("")), F.col("doc_id"))
-    encoded = docs.select("doc_id", "source", ids.alias("piece_ids"))
-    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
+    """Every row's `doc_id`, `source`, sampled `piece_ids`, `n_pieces` and `is_lossless`.
+
+    The last tells whether the ids decode to the text. Null counts as empty, and has no pieces.
+    """
+    sampler, text, ids = piece_sampler(spark), F.coalesce("text", F.lit("")), F.col("piece_ids")
+    return docs.withColumn("piece_ids", sampler.encode(text, F.col("doc_id"))).select(
+        "doc_id",
+        "source",
+        "piece_ids",
+        F.size(ids).cast("long").alias("n_pieces"),
+        sampler.decode(ids).eqNullSafe(text).alias("is_lossless"),
+    )
 
 
 STAGES = [

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from faultsift.llm.piece_sampling import PieceSampler
 from faultsift.llm.queries import SCHEMAS, piece_sampler
 from faultsift.sources.tables import from_rows
-from tests.llm.building import assert_clashes_kept, prose, with_clashes
+from tests.llm.building import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes
 
 BANNER = "Accept our cookies"
 
@@ -74,7 +75,20 @@ def test_the_ids_spell_the_mixed_texts(spark, stages):
     assert Counter(text for (text,) in texts) == Counter(row.text for row in stages["mixing"])
 
 
+def test_the_last_stage_tells_whether_the_ids_decode_to_the_text(spark, monkeypatch):
+    docs = documents(spark, enumerate(ODD_TEXTS))
+
+    def flags():
+        rows = corpus_pipeline.encode_pieces(spark, docs, "").collect()
+        return [row.is_lossless for row in sorted(rows)]
+
+    assert flags() == [True] * len(ODD_TEXTS)
+    monkeypatch.setattr(PieceSampler, "decode", lambda self, ids: F.lit("one"))
+    assert flags() == [text == "one" for text in ODD_TEXTS]
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     write_tables(spark, tmp_path, [], {})
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert (result.columns, result.count()) == (["doc_id", "source", "piece_ids", "n_pieces"], 0)
+    columns = ["doc_id", "source", "piece_ids", "n_pieces", "is_lossless"]
+    assert (result.columns, result.count()) == (columns, 0)
