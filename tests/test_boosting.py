@@ -146,6 +146,24 @@ def test_only_the_lighter_child_of_a_large_node_is_summed(spark, exact_set, conf
     assert max(map(len, trees)) == 7 and checkpoints(spark) <= before
 
 
+def test_a_chain_of_large_nodes_does_not_take_a_pass_per_split(spark, configure, monkeypatch):
+    terms = np.arange(60).repeat(10)
+    common = np.ones((len(terms), 20))
+    values = np.hstack([np.eye(60)[terms][:, :40], common])
+    classes = np.minimum(terms // 20, 2)
+    settings = BoostingSettings(rounds=1).exact()
+    training_set = binned(as_examples(spark, values, classes), settings)
+    in_tasks = sorted(list_nodes(fit_classifier(training_set, settings)).collect())
+    assert max(len(node.path) for node in in_tasks) >= 20
+
+    configure(TASK_VALUES_SETTING, training_set.size // 2)
+    passes, scan = [], TreeGrowth._scan
+    monkeypatch.setattr(TreeGrowth, "_scan", lambda *args: passes.append(1) or scan(*args))
+    nodes = sorted(list_nodes(fit_classifier(training_set, settings)).collect())
+    assert nodes == [pytest.approx(tuple(node)) for node in in_tasks]
+    assert len(passes) <= 8
+
+
 def test_at_most_max_rows_are_fitted_whatever_the_layout(examples, exact_set):
     bounded = replace(EXACT, max_rows=123)
     lowest = sorted(row.draw for row in exact_set.rows.collect())[:123]
