@@ -164,6 +164,16 @@ def test_a_chain_of_large_nodes_does_not_take_a_pass_per_split(spark, configure,
     assert len(passes) <= 8
 
 
+def test_undrawn_features_do_not_make_a_node_large(spark, configure, monkeypatch):
+    settings = replace(EXACT, rounds=1, feature_share=0.25)
+    training_set = binned(as_examples(spark, VALUES + 3, CLASSES), settings)
+    configure(TASK_VALUES_SETTING, training_set.size // 2)
+    passes, scan = [], TreeGrowth._scan
+    monkeypatch.setattr(TreeGrowth, "_scan", lambda *args: passes.append(1) or scan(*args))
+    fit_classifier(training_set, settings)
+    assert len(passes) == 2
+
+
 def test_at_most_max_rows_are_fitted_whatever_the_layout(examples, exact_set):
     bounded = replace(EXACT, max_rows=123)
     lowest = sorted(row.draw for row in exact_set.rows.collect())[:123]
