@@ -10,245 +10,193 @@ larger corpus are scaled to the size of the smaller, so that smoothing weighs on
 mass that is not kept. A token's loss is then a cost per word, less a gain if its bigram was kept.
 
 The vocabulary and the bigrams grow with the corpus, so only the frequent words and their common
-bigrams are broadcast. Their other bigrams are joined, and that join has no hot key. A bigram with
-any other word is open: it takes a join with the rare words to tell which tokens it consists of.
+bigrams are broadcast. Texts are read once into chunks of token numbers, and each chunk looks up its
+other words and bigrams by a shuffle in which it names each of them once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultsift.llm.words import find_in, in_portions, text_bytes, word_hashes
+from faultsift.llm import packets
+from faultsift.llm.words import coded_words, distinct, find_in, in_portions, text_bytes
 from faultsift.operators import arrays
 from faultsift.operators.lookup import broadcast_limit
-from faultsift.operators.partitioning import materialize, number_in_order, release, salted_join
+from faultsift.operators.partitioning import materialize, release
 from faultsift.session import ship_package
 
 _MODELS = ("target", "background")
+# What is known of a token: its count in each corpus, and the kept counts of the bigrams it opens.
+_TALLIES = (*_MODELS, "target_kept", "background_kept")
 # Tokens 0 and 1; the frequent words follow, then the rare. The edge token starts and ends a text.
 _EDGE, _UNKNOWN = 0, 1
-_TOKEN_BITS = 31
-_LAST_TOKEN = (1 << _TOKEN_BITS) - 1
-_SHIFTS = {"before": _TOKEN_BITS, "after": 0}
+_TOKEN_BITS = 32
+_LAST_TOKEN = (1 << 31) - 1
 # Losses are kept as whole millionths of a nat, whose sums do not depend on their order.
 _UNITS = 1_000_000
 _PORTION_BYTES = 4 << 20
-_TOKENS_PER_BUCKET = 500_000
-_PER_KEY = "key long, target long, background long"
 
-_Numbers = TypeVar("_Numbers", np.ndarray, Column)
 
+def _matrix(rows: pa.Table | pa.RecordBatch, names: tuple[str, ...]) -> np.ndarray:
+    """Some columns as the rows of a matrix."""
+    return np.stack([rows[name].to_numpy() for name in names])
 
-def _per_model(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The `target` and the `background` column as the two rows of a matrix."""
-    return np.stack([rows[model].to_numpy() for model in _MODELS])
 
+def _longs(*names: str) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
-def _sums() -> list[Column]:
-    return [F.sum(model).alias(model) for model in _MODELS]
+
+def _sums(names: tuple[str, ...] = _MODELS) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 
 
 def _in_units(nats: np.ndarray) -> np.ndarray:
     return np.rint(nats * _UNITS).astype(np.int64)
 
 
-def _token(side: str) -> Column:
-    """The token `before` or `after` in a bigram's `key`."""
-    return F.shiftright("key", _SHIFTS[side]).bitwiseAND(_LAST_TOKEN)
+def _bigrams(tokens: np.ndarray) -> np.ndarray:
+    """Every token with the one before it in one integer."""
+    return tokens[:-1] << _TOKEN_BITS | tokens[1:]
 
 
-class _Bigrams(NamedTuple):
-    """Every token with the one before it in one integer, and the offsets of the texts.
+def _sides(bigrams: np.ndarray) -> np.ndarray:
+    """The tokens before and the tokens after, as the rows of a matrix."""
+    return np.stack([bigrams >> _TOKEN_BITS, bigrams & _LAST_TOKEN])
 
-    Words that are not frequent stand as unknown in `keys`. `open` has the `key` of each bigram with
-    such a word, and the hashes to look up for the token `before` and the one `after`.
-    """
 
-    keys: np.ndarray
-    offsets: np.ndarray
-    is_open: np.ndarray
-    open: dict[str, np.ndarray]
-
-
-def _bigrams(frequent: np.ndarray, texts: pa.Array) -> _Bigrams:
-    hashes = [word_hashes(text) for text in texts.to_pylist()]
-    lengths = np.array([len(found) for found in hashes])
-    words, edges = np.concatenate(hashes), arrays.offsets_of(lengths)
-    coded = pa.array(words).dictionary_encode()
-    places = find_in(frequent, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-    tokens, words = np.insert(places + _UNKNOWN + 1, edges, _EDGE), np.insert(words, edges, 0)
-    keys, is_missing = tokens[:-1] << _TOKEN_BITS | tokens[1:], tokens == _UNKNOWN
-    is_open = is_missing[:-1] | is_missing[1:]
-    at = np.flatnonzero(is_open)
-    # A frequent word would be a hot key, so its neighbour's hash stands in for it.
-    before, after = words[at + ~is_missing[at]], words[at + is_missing[at + 1]]
-    opened = {"key": keys[at], "before": before, "after": after}
-    return _Bigrams(keys, arrays.offsets_of(lengths + 1), is_open, opened)
-
-
-def _settle(opened: DataFrame, rare_words: DataFrame) -> DataFrame:
-    """Put the tokens of rare words into the `key` of open bigrams. Other words stay unknown."""
-    for side, shift in _SHIFTS.items():
-        step = F.when(_token(side) == _UNKNOWN, F.shiftleft(F.col("token") - _UNKNOWN, shift))
-        opened = (
-            opened.join(rare_words.select(F.col("word").alias(side), "token"), side, "left")
-            .withColumn("key", F.col("key") + F.coalesce(step, F.lit(0)))
-            .drop(side, "token")
-        )
-    return opened
+def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct keys, and for each row of `values` the sum under each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.stack([np.add.reduceat(row[order], starts) for row in values])
 
 
-def _bucket_count(spark: SparkSession, n_tokens: int) -> int:
-    """Enough buckets to keep each small. With an odd number, both tokens decide the bucket."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(n_tokens // _TOKENS_PER_BUCKET, 4 * tasks) | 1
+class _Frequent(NamedTuple):
+    """The sorted hashes of the words that every task knows, and their tokens."""
 
+    hashes: np.ndarray
+    tokens: np.ndarray
 
-def _into_buckets(buckets: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """One row of lists per bucket of `key`. Spark shuffles these far faster than single keys."""
-    own = columns["key"] % buckets
-    order = np.argsort(own.astype(np.min_scalar_type(buckets)), kind="stable")
-    rows, sizes = pa.record_batch(columns).take(order), np.bincount(own)
-    offsets = arrays.offsets_of(sizes[sizes > 0])
-    lists = {name: arrays.pack_lists(offsets, rows[name]) for name in columns}
-    return pa.record_batch({"bucket": np.flatnonzero(sizes), **lists})
+    @property
+    def first_rare(self) -> int:
+        return len(self.tokens) + _UNKNOWN + 1
 
 
-def _out_of_bucket(rows: pa.Table) -> pa.Table:
-    names = rows.drop_columns("bucket").column_names
-    return pa.table({name: arrays.unpack_lists(rows[name])[1] for name in names})
+class _Formula(NamedTuple):
+    """The arithmetic of both models, on matrices with a row for each of `_TALLIES`."""
 
+    smoothing: float
+    mass: int
+    scales: np.ndarray
 
-def _count_words(corpus: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, _PORTION_BYTES):
-        words = np.concatenate([word_hashes(text) for text in batch["text"].to_pylist()])
-        keys, counts = np.unique(words, return_counts=True)
-        yield pa.record_batch({"key": keys, **{m: counts * (m == corpus) for m in _MODELS}})
+    def spare(self, tallies: np.ndarray) -> np.ndarray:
+        return (tallies[:2] - tallies[2:]) * self.scales + self.smoothing
 
+    def unigram(self, tallies: np.ndarray) -> np.ndarray:
+        return (tallies[:2] * self.scales + 1) / self.mass
 
-def _from_both(corpora: list[DataFrame], read: Callable, schema: str) -> DataFrame:
-    """The rows that `read` makes of each corpus's name and batches."""
-    target, background = (
-        texts.mapInArrow(partial(read, corpus), schema) for corpus, texts in zip(_MODELS, corpora)
-    )
-    return target.unionByName(background)
+    def costs(self, tallies: np.ndarray) -> np.ndarray:
+        whole = tallies[:2] * self.scales + self.smoothing
+        return _in_units(-np.log(self.unigram(tallies) * self.spare(tallies) / whole))
 
+    def gains(self, counts: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        otherwise = self.spare(before) * self.unigram(after)
+        return _in_units(np.log1p(np.maximum(counts - 1, 0) * self.scales / otherwise))
 
-def _closed_bigrams(corpora: list[DataFrame], frequent: Broadcast, buckets: int) -> DataFrame:
-    """The counts of the repeated bigrams that are not open."""
 
-    def count(corpus: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, _PORTION_BYTES):
-            found = _bigrams(frequent.value, batch["text"])
-            keys, counts = np.unique(found.keys[~found.is_open], return_counts=True)
-            yield _into_buckets(buckets, key=keys, **{m: counts * (m == corpus) for m in _MODELS})
+class _Common(NamedTuple):
+    """The part of both models that every task holds."""
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        by_key = _out_of_bucket(bucket).group_by("key", use_threads=False)
-        sums = by_key.aggregate([(model, "sum") for model in _MODELS])
-        sums = sums.rename_columns({f"{model}_sum": model for model in _MODELS})
-        return sums.filter(_per_model(sums).max(axis=0) > 1)
+    costs: np.ndarray
+    bigrams: np.ndarray
+    gains: np.ndarray
 
-    schema = "bucket long, key array<long>, target array<long>, background array<long>"
-    return _from_both(corpora, count, schema).groupBy("bucket").applyInArrow(add_up, _PER_KEY)
 
+def _chunks(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Store the texts in numbered chunks, with their `ids` and their tokens as `codes`.
 
-def _open_bigrams(corpora: list[DataFrame], frequent: Broadcast, rare: DataFrame) -> DataFrame:
-    """The counts of the repeated bigrams that have a rare or an unknown word."""
+    Words that are not frequent are `wanted` by their hash, and numbered within the chunk.
+    """
 
-    def find(corpus: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent.value
         for batch in in_portions(batches, _PORTION_BYTES):
-            opened = _bigrams(frequent.value, batch["text"]).open
-            counts = {model: np.full_like(opened["key"], model == corpus) for model in _MODELS}
-            yield pa.record_batch(opened | counts)
-
-    schema = "key long, before long, after long, target long, background long"
-    counted = _settle(_from_both(corpora, find, schema), rare).groupBy("key").agg(*_sums())
-    return counted.where(F.greatest(*_MODELS) > 1)
-
-
-def _highest_rare_count(vocabulary: DataFrame) -> int:
-    """The lowest count such that the words above it can be broadcast."""
-    room = broadcast_limit(vocabulary.sparkSession)
-    # Among n tokens, there are fewer than the root of 2n different counts.
-    by_count = vocabulary.groupBy(F.greatest(*_MODELS)).count().collect()
-    for count, n_words in sorted(by_count, reverse=True):
-        room -= n_words
-        if room < 0:
-            return count
-    return 0
+            hashes, words, offsets = coded_words(batch["text"])
+            order = np.argsort(hashes)
+            places, codes = find_in(known.hashes, hashes[order]), np.empty_like(hashes)
+            others = order[places < 0]
+            codes[order[places >= 0]] = known.tokens[places[places >= 0]]
+            codes[others] = known.first_rare + np.arange(len(others))
+            yield pa.record_batch(
+                {
+                    "ids": arrays.pack_lists(np.array([0, len(batch)]), batch["id"]),
+                    "n_tokens": [len(words) + len(batch)],
+                    "codes": [packets.pack(np.insert(codes[words], offsets, _EDGE))],
+                    "wanted": [packets.pack(hashes[others])],
+                }
+            )
 
+    schema = f"ids array<{texts.dtypes[0][1]}>, n_tokens long, codes binary, wanted binary"
+    chunks = texts.mapInArrow(encode, schema)
+    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
-def _is_frequent(totals: np.ndarray, share: float) -> Column:
-    """True for repeated keys that make up `share` of either corpus: at most 2 / `share` keys."""
-    target, background = (max(2.0, float(total) * share) for total in totals)
-    return (F.col("target") >= target) | (F.col("background") >= background)
 
+def _tokens(codes: np.ndarray, first_rare: int, found: np.ndarray) -> np.ndarray:
+    """A chunk's tokens, given those `found` for its wanted words. Words not found are unknown."""
+    tokens, is_wanted = codes.copy(), codes >= first_rare
+    tokens[is_wanted] = np.maximum(found, _UNKNOWN)[codes[is_wanted] - first_rare]
+    return tokens
 
-def _weights(
-    smoothing: float, mass: int, count: _Numbers, kept: _Numbers, scale: _Numbers
-) -> tuple[_Numbers, _Numbers, _Numbers]:
-    """A word's spare mass, its unigram chance, and the chance that its cost stands for."""
-    spare, unigram = (count - kept) * scale + smoothing, (count * scale + 1) / mass
-    return spare, unigram, unigram * spare / (count * scale + smoothing)
 
+def _first_losses(common: Broadcast, buckets: int, chunk: pa.Table, found: np.ndarray) -> pa.Table:
+    """A chunk's `sums` by text, but for the gains of the `wanted` bigrams.
 
-def _weigh_rare(
-    words: DataFrame, contexts: DataFrame, weigh: Callable, scales: np.ndarray, unknown: np.ndarray
-) -> DataFrame:
-    """Each word's gains over the `unknown` costs, and its back-off on either side of a bigram."""
-    kept = contexts.select("token", F.struct(*_MODELS).alias("kept"))
-    spare, unigrams, chances = zip(
-        *(
-            weigh(F.col(model), F.coalesce(F.col("kept")[model], F.lit(0)), F.lit(scale))
-            for model, scale in zip(_MODELS, scales.tolist())
-        )
-    )
-    gains = (
-        (cost - F.rint(-F.log(chance) * _UNITS).cast("long")).alias(model)
-        for model, cost, chance in zip(_MODELS, unknown.tolist(), chances)
-    )
-    return words.join(kept, "token", "left").select(
-        "word", "token", F.array(*spare).alias("before"), F.array(*unigrams).alias("after"), *gains
+    Each of these has its `repeats`, and `texts` tells for each repeat which text it is in.
+    """
+    costs, known, gains = common.value
+    (codes,), first_rare = packets.unpack(chunk["codes"][0], 1), costs.shape[1]
+    bigrams = _bigrams(_tokens(codes, first_rare, found[0]))
+    offsets = np.flatnonzero(codes == _EDGE)
+    places = arrays.positions_in(pa.array(bigrams), pa.array(known))
+    found_costs = np.where(found[0] > 0, found[1:], costs[:, [_UNKNOWN]])
+    losses = [
+        np.add.reduceat(np.append(own, more)[codes[1:]] - np.append(gain, 0)[places], offsets[:-1])
+        for own, more, gain in zip(costs, found_costs, gains)
+    ]
+    others, texts = bigrams[places < 0], arrays.owners(offsets)[places < 0]
+    order = np.argsort(others)
+    order = order[packets.bucket_order(others[order], buckets)]
+    starts = np.flatnonzero(np.diff(others[order], prepend=-1))
+    return pa.table(
+        {
+            "chunk": chunk["chunk"],
+            "ids": chunk["ids"],
+            "sums": [packets.pack(np.diff(offsets), *losses)],
+            "wanted": [packets.pack(others[order[starts]])],
+            "repeats": [packets.pack(np.diff(starts, append=len(order)))],
+            "texts": [packets.pack(texts[order])],
+        }
     )
 
 
-class _Common(NamedTuple):
-    """The part of both models that every task holds."""
-
-    costs: np.ndarray
-    bigrams: np.ndarray
-    gains: np.ndarray
-
-
-def _first_losses(
-    frequent: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each text's losses by the broadcast part of the models alone, and its `open` bigrams."""
-    costs, known, gains = common.value
-    for batch in in_portions(batches, _PORTION_BYTES):
-        bigrams, offsets, is_open, opened = _bigrams(frequent.value, batch["text"])
-        places = arrays.positions_in(pa.array(bigrams), pa.array(known))
-        is_common = places >= 0
-        losses = costs[:, bigrams & _LAST_TOKEN]
-        losses[:, is_common] -= gains[:, places[is_common]]
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "n_tokens": np.diff(offsets),
-                **dict(zip(_MODELS, np.add.reduceat(losses, offsets[:-1], axis=1))),
-                "open": arrays.pack_structs(arrays.offsets_of(is_open)[offsets], **opened),
-            }
-        )
+def _whole_losses(chunk: pa.Table, gains: np.ndarray) -> pa.Table:
+    """One row per text of a chunk from `_first_losses`, given the gains of its wanted bigrams."""
+    n_tokens, *losses = packets.unpack(chunk["sums"][0], 3)
+    (repeats,), (texts,) = (packets.unpack(chunk[name][0], 1) for name in ("repeats", "texts"))
+    for loss, gain in zip(losses, gains):
+        np.subtract.at(loss, texts, gain.repeat(repeats))
+    ids = arrays.unpack_lists(chunk["ids"])[1]
+    return pa.table({"id": ids, "n_tokens": n_tokens, **dict(zip(_MODELS, losses))})
 
 
 @dataclass(frozen=True)
@@ -256,42 +204,16 @@ class MatchedModels:
     """A target and a background model; see `fit_matched_models`.
 
     Attributes:
-        frequent: The sorted hashes of the frequent words.
+        frequent: The broadcast `_Frequent`.
         common: The broadcast `_Common`.
-        rare_words: Each other `word` of the vocabulary, its `token`, and its gains over an unknown.
-        rare_gains: The gains of the bigrams that are neither common nor open.
-        open_gains: The gains of the open bigrams.
+        rare_words: The token and the costs of every other known word, by its hash.
+        rare_gains: The gains of the bigrams that are not common.
     """
 
     frequent: Broadcast
     common: Broadcast
-    rare_words: DataFrame
-    rare_gains: DataFrame
-    open_gains: DataFrame
-
-    def _rare_gains_in(self, texts: DataFrame, n_tokens: int) -> DataFrame:
-        """The `id` and the gains for every place where a text has a bigram of `rare_gains`."""
-        frequent, common, id_type = self.frequent, self.common, texts.dtypes[0][1]
-        buckets = _bucket_count(texts.sparkSession, n_tokens)
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_portions(batches, _PORTION_BYTES):
-                keys, offsets, is_open, _ = _bigrams(frequent.value, batch["text"])
-                places = arrays.positions_in(pa.array(keys), pa.array(common.value.bigrams))
-                is_rare = ~is_open & (places < 0)
-                ids = batch["id"].take(arrays.owners(offsets)[is_rare])
-                yield _into_buckets(buckets, key=keys[is_rare], id=ids)
-
-        def answer(bucket: pa.Table, gains: pa.Table) -> pa.Table:
-            asked = _out_of_bucket(bucket)
-            places = arrays.positions_in(asked["key"], gains["key"].combine_chunks())
-            found = gains.select(_MODELS).take(places[places >= 0])
-            return found.add_column(0, "id", asked["id"].filter(places >= 0))
-
-        wanted = texts.mapInArrow(ask, f"bucket long, key array<long>, id array<{id_type}>")
-        known = self.rare_gains.withColumn("bucket", F.col("key") % buckets)
-        together = wanted.groupBy("bucket").cogroup(known.groupBy("bucket"))
-        return together.applyInArrow(answer, f"id {id_type}, target long, background long")
+    rare_words: packets.PackedTable
+    rare_gains: packets.PackedTable
 
     def score(
         self, documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
@@ -303,25 +225,20 @@ class MatchedModels:
         id, null included, are averaged together, so repeating a row leaves its losses unchanged.
         """
         texts = documents.select(id_column, text_bytes(text_column)).toDF("id", "text")
+        id_type, chunks = texts.dtypes[0][1], _chunks(texts, self.frequent)
+        n_tokens = chunks.agg(*_sums(("n_tokens",))).first()[0]
+        rare_gains = self.rare_gains.for_keys(n_tokens)
         first = materialize(
-            texts.mapInArrow(
-                partial(_first_losses, self.frequent, self.common),
-                f"id {texts.dtypes[0][1]}, n_tokens long, target long, background long, "
-                "open array<struct<key: long, before: long, after: long>>",
+            self.rare_words.for_keys(n_tokens).look_up(
+                chunks,
+                partial(_first_losses, self.common, rare_gains.buckets),
+                f"chunk long, ids array<{id_type}>, sums binary, wanted binary, repeats binary, "
+                "texts binary",
             )
         )
-        opened = first.select("id", F.inline("open"))
-        words = opened.where(_token("after") == _UNKNOWN).withColumnRenamed("after", "word")
-        settled = materialize(_settle(opened, self.rare_words))
-        parts = first.drop("open")
-        for gains in (
-            self._rare_gains_in(texts, first.agg(F.sum("n_tokens")).first()[0] or 0),
-            words.join(self.rare_words, "word"),
-            salted_join(settled, self.open_gains, "key", "id"),
-        ):
-            losses = ((-F.col(model)).alias(model) for model in _MODELS)
-            parts = parts.unionByName(gains.select("id", F.lit(0).alias("n_tokens"), *losses))
-        totals = parts.groupBy("id")
+        release(chunks)
+        schema = f"id {id_type}, {_longs('n_tokens', *_MODELS)}"
+        totals = rare_gains.look_up(first, _whole_losses, schema, ordered=True).groupBy("id")
         per_token = F.col("n_tokens") * float(_UNITS)
         return totals.agg(F.sum("n_tokens").alias("n_tokens"), *_sums()).select(
             F.col("id").alias(id_column),
@@ -331,6 +248,110 @@ class MatchedModels:
         )
 
 
+def _counts_by_corpus(keys: np.ndarray, corpora: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For each corpus that has any, its ascending distinct keys and a column of counts by model."""
+    for corpus in np.flatnonzero(np.bincount(corpora)):
+        own, counts = np.unique(keys[corpora == corpus], return_counts=True)
+        yield [own, *(counts * (model == corpus) for model in range(len(_MODELS)))]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, _PORTION_BYTES):
+        hashes, words, offsets = coded_words(batch["text"])
+        corpora = batch["corpus"].to_numpy().repeat(np.diff(offsets))
+        for own, *counts in _counts_by_corpus(words, corpora):
+            yield pa.record_batch([hashes[own], *counts], ["key", *_MODELS])
+
+
+def _highest_rare_count(vocabulary: DataFrame) -> int:
+    """The lowest count such that the words above it can be broadcast."""
+    room = broadcast_limit(vocabulary.sparkSession)
+    # Among n tokens, there are fewer than the root of 2n different counts.
+    by_count = vocabulary.groupBy(F.greatest(*_MODELS)).count().collect()
+    for count, n_words in sorted(by_count, reverse=True):
+        room -= n_words
+        if room < 0:
+            return count
+    return 0
+
+
+def _number_rare(words: DataFrame, first_rare: int, buckets: int) -> DataFrame:
+    """Store the words with a `token` each. Every bucket numbers its own, which leaves some gaps."""
+    bucket = F.pmod("key", F.lit(buckets))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("key")).cast("long") - 1
+    numbered = materialize(words.withColumn("token", first_rare + place * buckets + bucket))
+    if (numbered.agg(F.max("token")).first()[0] or first_rare) > _LAST_TOKEN:
+        raise ValueError("The words are too many to number; raise min_word_count")
+    return numbered
+
+
+def _count_bigrams(texts: DataFrame, frequent: Broadcast, rare: packets.PackedTable) -> DataFrame:
+    """Store the `counts` of repeated bigrams, a chunk per bucket, with their rare tokens wanted."""
+    first_rare, buckets = frequent.value.first_rare, rare.buckets
+
+    def count(chunk: pa.Table, found: np.ndarray) -> pa.Table:
+        tokens = _tokens(packets.unpack(chunk["codes"][0], 1)[0], first_rare, found[0])
+        lengths = np.diff(np.flatnonzero(tokens == _EDGE))
+        corpora = arrays.unpack_lists(chunk["ids"])[1].to_numpy().repeat(lengths)
+        counted = _counts_by_corpus(_bigrams(tokens), corpora)
+        return pa.concat_tables(packets.deal(buckets, *columns) for columns in counted)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        entries = packets.unpack_all(bucket["packet"], 3)
+        bigrams, counts = _sum_by_key(entries[0], entries[1:])
+        repeated = counts.max(axis=0) > 1
+        tokens = _sides(bigrams[repeated])
+        return pa.table(
+            {
+                "chunk": bucket["bucket"][:1],
+                "counts": [packets.pack(bigrams[repeated], *counts[:, repeated])],
+                "wanted": [packets.pack(distinct(tokens[tokens >= first_rare]))],
+            }
+        )
+
+    chunks = _chunks(texts.withColumnRenamed("corpus", "id"), frequent)
+    dealt = rare.look_up(chunks, count, packets.BY_BUCKET).groupBy("bucket")
+    counted = materialize(dealt.applyInArrow(add_up, "chunk long, counts binary, wanted binary"))
+    release(chunks)
+    return counted
+
+
+def _kept_by_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in arrays.pieces(batch):
+            entries = packets.unpack_all(piece["counts"], 3)
+            tokens, kept = _sum_by_key(entries[0] >> _TOKEN_BITS, np.maximum(entries[1:] - 1, 0))
+            yield pa.record_batch([tokens, *kept], ["token", *_TALLIES[2:]])
+
+
+def _word_costs(formula: _Formula, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        costs = formula.costs(_matrix(batch, _TALLIES))
+        yield pa.record_batch([batch["key"], batch["token"], *costs], ["key", "token", *_MODELS])
+
+
+def _bigram_gains(
+    formula: _Formula, tallies: Broadcast, least: np.ndarray, chunk: pa.Table, found: np.ndarray
+) -> pa.Table:
+    """The gains of a chunk of counts. Those with the `least` count of either model are `common`."""
+    entries = packets.unpack(chunk["counts"][0], 3)
+    (wanted,) = packets.unpack(chunk["wanted"][0], 1)
+    bigrams, counts, sides = entries[0], entries[1:], []
+    for tokens in _sides(bigrams):
+        is_rare = tokens >= tallies.value.shape[1]
+        sides.append(tallies.value[:, np.where(is_rare, _UNKNOWN, tokens)])
+        sides[-1][:, is_rare] = found[:, wanted.searchsorted(tokens[is_rare])]
+    gains = np.vstack([bigrams, formula.gains(counts, *sides)])
+    is_common = (counts >= least).any(axis=0)
+    return pa.table(
+        {
+            "bucket": chunk["chunk"],
+            "packet": [packets.pack(*gains[:, ~is_common])],
+            "common": [packets.pack(*gains[:, is_common])],
+        }
+    )
+
+
 def fit_matched_models(
     target: DataFrame,
     background: DataFrame,
@@ -357,74 +378,61 @@ def fit_matched_models(
     spark = target.sparkSession
     ship_package(spark)
     context = spark.sparkContext
-    corpora = [rows.select(text_bytes(text_column).alias("text")) for rows in (target, background)]
-
-    words = materialize(_from_both(corpora, _count_words, _PER_KEY).groupBy("key").agg(*_sums()))
-    n_words = np.array([total or 0 for total in words.agg(*_sums()).first()])
+    corpora = [
+        rows.select(F.lit(corpus).alias("corpus"), text_bytes(text_column).alias("text"))
+        for corpus, rows in enumerate((target, background))
+    ]
+    texts = corpora[0].union(corpora[1])
+
+    words = texts.mapInArrow(_count_words, _longs("key", *_MODELS))
+    words = materialize(words.groupBy("key").agg(*_sums()))
+    n_words = np.array(words.agg(*_sums()).first())
     n_texts = np.array([corpus.count() for corpus in corpora])
     n_tokens = n_words + n_texts
     vocabulary = words.where(F.col("target") + F.col("background") >= min_word_count)
-    size, *n_known = (total or 0 for total in vocabulary.agg(F.count("*"), *_sums()).first())
-    if size + _UNKNOWN > _LAST_TOKEN:
-        raise ValueError(f"{size} words are too many to number; raise min_word_count")
+    size, *n_known = vocabulary.agg(F.count("*"), *_sums()).first()
+    scales = (n_tokens.min() / np.maximum(n_tokens, 1))[:, None]
+    formula = _Formula(smoothing, int(n_tokens.min()) + size + _UNKNOWN + 1, scales)
+    buckets = packets.bucket_count(spark, int(n_tokens.sum()))
 
+    # The commonest words get the smallest tokens, which pack best.
     is_rare = F.greatest(*_MODELS) <= _highest_rare_count(vocabulary)
-    known = vocabulary.where(~is_rare).toArrow().sort_by("key")
-    frequent = context.broadcast(known["key"].to_numpy())
-    counts = np.column_stack([n_texts, n_words - n_known, _per_model(known)])
-    first_rare = counts.shape[1]
-    rare = materialize(
-        number_in_order(vocabulary.where(is_rare), [], ["key"]).select(
-            F.col("key").alias("word"), (F.col("place") + first_rare - 1).alias("token"), *_MODELS
-        )
-    )
+    known = vocabulary.where(~is_rare).toArrow().sort_by([("background", "descending")])
+    order = np.argsort(known["key"].to_numpy()).astype(np.int32)
+    frequent = context.broadcast(_Frequent(known["key"].to_numpy()[order], order + _UNKNOWN + 1))
+    first_rare = frequent.value.first_rare
+    numbered = _number_rare(vocabulary.where(is_rare), first_rare, buckets)
     release(words)
 
-    buckets = _bucket_count(spark, int(n_tokens.sum()))
-    closed = materialize(_closed_bigrams(corpora, frequent, buckets))
-    opened = materialize(_open_bigrams(corpora, frequent, rare))
-    contexts = materialize(
-        closed.unionByName(opened)
-        .groupBy(_token("before").alias("token"))
-        .agg(*(F.sum(F.greatest(F.col(model) - 1, F.lit(0))).alias(model) for model in _MODELS))
+    rare_tokens = packets.PackedTable.of(numbered.select("key", "token"), buckets)
+    counted = _count_bigrams(texts, frequent, rare_tokens)
+    kept = counted.select("counts").mapInArrow(_kept_by_token, _longs("token", *_TALLIES[2:]))
+    by_token = materialize(
+        numbered.unionByName(kept, allowMissingColumns=True)
+        .groupBy("token")
+        .agg(F.max("key").alias("key"), *_sums(_TALLIES))
     )
-    frequent_contexts = contexts.where(F.col("token") < first_rare).toArrow()
-    kept = np.zeros_like(counts)
-    kept[:, frequent_contexts["token"].to_numpy()] = _per_model(frequent_contexts)
-
-    scales = (n_tokens.min() / np.maximum(n_tokens, 1))[:, None]
-    weigh = partial(_weights, smoothing, int(n_tokens.min()) + size + _UNKNOWN + 1)
-    spare, unigrams, chances = weigh(counts, kept, scales)
-    costs = _in_units(-np.log(chances))
-    backoff = context.broadcast({"before": spare, "after": unigrams})
-    rare_words = materialize(_weigh_rare(rare, contexts, weigh, scales[:, 0], costs[:, _UNKNOWN]))
-    release(rare)
-    release(contexts)
-
-    def gains_of(counted: pa.Table | pa.RecordBatch) -> np.ndarray:
-        otherwise = 1.0
-        for side, shift in _SHIFTS.items():
-            tokens = counted["key"].to_numpy() >> shift & _LAST_TOKEN
-            is_joined = tokens >= first_rare
-            factors = backoff.value[side][:, np.where(is_joined, _UNKNOWN, tokens)]
-            if is_joined.any():
-                factors[:, is_joined] = arrays.unpack_matrix(counted[side].filter(is_joined)).T
-            otherwise = otherwise * factors
-        return _in_units(np.log1p(np.maximum(_per_model(counted) - 1, 0) * scales / otherwise))
-
-    def as_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"key": batch["key"], **dict(zip(_MODELS, gains_of(batch)))})
-
-    for side in _SHIFTS:
-        keyed = opened.withColumn("token", _token(side))
-        opened = salted_join(keyed, rare_words.select("token", side), "token", "key", "left")
-    is_common = _is_frequent(n_tokens, common_share)
-    common = closed.where(is_common).toArrow().sort_by("key")
+    release(numbered)
+    contexts = by_token.where(F.col("token") < first_rare).select("token", *_TALLIES[2:]).toArrow()
+    tallies = np.zeros((len(_TALLIES), first_rare), np.int64)
+    tallies[:2] = np.column_stack([n_texts, n_words - n_known, _matrix(known, _MODELS)])
+    tallies[2:, contexts["token"].to_numpy()] = _matrix(contexts, _TALLIES[2:])
+
+    rare = by_token.where(F.col("token") >= first_rare)
+    costs = rare.mapInArrow(partial(_word_costs, formula), _longs("key", "token", *_MODELS))
+    rare_words = packets.PackedTable.of(costs, buckets).stored()
+    # At most 2 / `common_share` bigrams reach these counts.
+    least = np.maximum(2.0, n_tokens * common_share)[:, None]
+    weigh = partial(_bigram_gains, formula, context.broadcast(tallies), least)
+    rare_tallies = packets.PackedTable.of(rare.select("token", *_TALLIES), buckets)
+    gains = materialize(rare_tallies.look_up(counted, weigh, f"{packets.BY_BUCKET}, common binary"))
+    release(by_token)
+    release(counted)
+
+    common = packets.unpack_all(gains.select("common").toArrow()["common"], 3)
     return MatchedModels(
         frequent,
-        context.broadcast(_Common(costs, common["key"].to_numpy(), gains_of(common))),
-        rare_words.drop(*_SHIFTS),
-        closed.where(~is_common).mapInArrow(as_gains, _PER_KEY),
-        opened.mapInArrow(as_gains, _PER_KEY),
+        context.broadcast(_Common(formula.costs(tallies), common[0], common[1:])),
+        rare_words,
+        packets.PackedTable(gains.drop("common"), buckets, len(_MODELS)),
     )

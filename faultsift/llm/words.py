@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faultsift.operators import arrays
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -36,6 +38,20 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64)
 
 
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`word_hashes` for many texts, which hashes each different word once.
+
+    Returns those hashes, every word's position among them, and the offsets of the texts.
+    """
+    lowered = pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()))
+    offsets, found = arrays.unpack_lists(pc.ascii_split_whitespace(lowered))
+    is_word = pc.binary_length(found).to_numpy() > 0
+    coded = found.view(pa.binary()).filter(is_word).dictionary_encode()
+    different = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, different), np.uint64, len(different))
+    return hashes.view(np.int64), coded.indices.to_numpy(), arrays.offsets_of(is_word)[offsets]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values in rising order. For integers this is far faster than `np.unique`."""
     values = np.sort(values)

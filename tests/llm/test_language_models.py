@@ -90,3 +90,21 @@ def test_an_empty_corpus_gives_uniform_models(spark):
         (math.log(4), math.log(4), 0)
     )
     assert fit_matched_models(empty, empty).score(empty).count() == 0
+
+
+def test_rare_words_are_looked_up_without_a_joined_row_per_occurrence(spark, configure, capsys):
+    configure(BROADCAST_ROWS_SETTING, 0)
+    texts = documents(spark, [(0, "a b c " * 1000), (1, "c b a")])
+    fit_matched_models(texts, texts).score(texts).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Generate" not in plan
+
+
+def test_scores_are_the_same_when_more_text_needs_more_buckets(spark, configure, monkeypatch):
+    configure(BROADCAST_ROWS_SETTING, 0)
+    target, texts = documents(spark, [(0, "a b a b")]), documents(spark, [(0, "a b c d " * 100)])
+    models = fit_matched_models(target, texts, common_share=1.0)
+    expected = models.score(texts).collect()
+    monkeypatch.setattr("faultsift.llm.packets._KEYS_PER_BUCKET", 1)
+    assert models.rare_gains.for_keys(401).buckets > models.rare_gains.buckets
+    assert models.score(texts).collect() == expected
