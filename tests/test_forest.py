@@ -51,3 +51,27 @@ def test_binned_rows_pass_the_same_cuts_as_their_values():
     restored = cuts.unbin(offsets, listed.to_numpy(), cuts.features).dense(np.arange(5), -np.inf)
     passes = matrix[:, cuts.features] >= cuts.thresholds
     assert ((restored[:, cuts.features] >= cuts.thresholds) == passes).all()
+
+
+@pytest.mark.parametrize("height", [0, 1, 64, 333])
+def test_routing_does_not_depend_on_stretches_or_groves(monkeypatch, height):
+    monkeypatch.setattr("faultsift.operators.boosting.forest._WORDS_PER_STRETCH", 1000)
+    monkeypatch.setattr("faultsift.operators.boosting.forest._NODES_PER_GROVE", 1)
+    random = np.random.default_rng(2)
+    trees = [random_tree(random, splits) for splits in (150, 0, 90, 3, 200, 0)]
+    values = [0, 0, 0, -2, -1, 0.5, 1, 3, np.nan, np.inf, -np.inf]
+    matrix, weights = random.choice(values, (height, WIDTH)), random.random(len(trees))
+    sums = Forest(trees).sum_by_group(sparse(matrix), weights, np.arange(len(trees)), len(trees))
+    scores = [[tree["score"][brute_force.leaf_of(tree, row)] for tree in trees] for row in matrix]
+    assert sums.tolist() == [(weights * row).tolist() for row in scores]
+
+
+def test_binned_rows_are_routed_like_their_values():
+    random = np.random.default_rng(3)
+    trees = [random_tree(random, splits) for splits in (0, 7, 120)]
+    cuts = Cuts.of(np.arange(WIDTH).repeat(4), np.tile([-1.0, 0.0, 1.0, 2.0], WIDTH))
+    matrix = random.integers(-2, 4, (200, WIDTH)).astype(float)
+    rows = cuts.coded(*arrays.unpack_runs(cuts.bin_packed(sparse(matrix)), cuts.number_type))
+    forest = Forest(trees, absent=-np.inf)
+    found = np.concatenate([leaves for _, leaves in forest.walk(rows)]) - forest.roots
+    assert found.tolist() == [[brute_force.leaf_of(tree, row) for tree in trees] for row in matrix]
