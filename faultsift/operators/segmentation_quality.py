@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsift.functions.cleaning import clean_text
-from faultsift.operators import arrays
 from faultsift.operators.segmentation import Segmenter
 
 _HAN = r"\p{IsHan}"
@@ -17,18 +13,31 @@ _HAN = r"\p{IsHan}"
 _PART = r"(\p{IsHan}++|\P{IsHan}++)(?:[\t-\r ]++(?=\p{IsHan}))?"
 
 
-def _spans(part_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each part's row, and its start and length as one number, with the texts laid end to end."""
-    offsets, parts = arrays.unpack_lists(part_lists)
-    lengths = pc.utf8_length(parts).to_numpy()
-    return arrays.owners(offsets), arrays.offsets_of(lengths)[:-1] << 32 | lengths
+def _word_marks(word: Column) -> Column:
+    """A letter for each character: `S` if single, else `B`, `I` and `E` for begin, inside, end."""
+    length = F.length(word)
+    several = F.concat(F.lit("B"), F.repeat(F.lit("I"), length - 2), F.lit("E"))
+    return F.when(length == 1, "S").otherwise(several)
 
 
-def _count_correct(terms: pa.Array, parts: pa.Array, is_word: pa.Array) -> pa.Array:
-    rows, true_spans = _spans(parts)
-    is_found = np.isin(true_spans, _spans(terms)[1], assume_unique=True)
-    is_correct = is_found & is_word.flatten().to_numpy(zero_copy_only=False)
-    return pa.array(np.bincount(rows[is_correct], minlength=len(terms)), pa.int32())
+def _part_marks(part: Column) -> Column:
+    return F.when(part.rlike(_HAN), _word_marks(part)).otherwise(
+        F.repeat(F.lit("O"), F.length(part))
+    )
+
+
+def _count_correct(terms: Column, true_marks: Column) -> Column:
+    """The terms that are marked as one word. In Python, this would take a second worker a task."""
+
+    def count(marks: Column) -> Column:
+        def is_correct(term: Column) -> Column:
+            own = marks.substr(term["start"], F.length(term["term"]))
+            return own == _word_marks(term["term"]).cast("binary")
+
+        return F.size(F.filter(terms, is_correct))
+
+    # As bytes bound to a variable, the marks are neither built nor scanned again for each term.
+    return F.transform(F.array(true_marks.cast("binary")), count)[0]
 
 
 def compare_with_spaces(frame: DataFrame, segmenter: Segmenter, text: str = "text") -> DataFrame:
@@ -38,14 +47,16 @@ def compare_with_spaces(frame: DataFrame, segmenter: Segmenter, text: str = "tex
     a Han character; and `n_correct`, the terms that start and end where such a run did.
     """
     parts = F.regexp_extract_all(clean_text(F.col(text)), F.lit(_PART), 1)
-    cut = segmenter.transform(frame.withColumn("_parts", parts), F.array_join("_parts", ""))
-    terms, is_word = F.col("terms.term"), F.transform("_parts", lambda part: part.rlike(_HAN))
+    joined = F.array_join("_parts", "")
+    cut = segmenter.transform(frame.withColumn("_parts", parts), joined, "_terms")
+    cut = cut.withColumn("_marks", F.array_join(F.transform("_parts", _part_marks), ""))
+    terms = F.col("_terms.term")
     return cut.select(
         *frame.columns,
         terms.alias("terms"),
-        F.size(F.array_remove(is_word, False)).alias("n_true"),
+        F.regexp_count("_marks", F.lit("[BS]")).alias("n_true"),
         F.size(F.filter(terms, lambda term: term.rlike(_HAN))).alias("n_found"),
-        F.arrow_udf(_count_correct, "int")(terms, "_parts", is_word).alias("n_correct"),
+        _count_correct(F.col("_terms"), F.col("_marks")).alias("n_correct"),
     )
 
 
