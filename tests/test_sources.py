@@ -68,3 +68,15 @@ def test_batches_merge_across_snapshots(spark, tmp_path, monkeypatch):
         table.append(from_rows(spark, [("a", 1), (f"w{number % 2}", number)], schema))
     assert dict(table.read().collect()) == {"a": 5, "w0": 6, "w1": 4}
     assert table.read_unmerged().count() == 5
+
+
+@pytest.mark.parametrize("count", [0, 25_000])
+def test_each_partition_writes_its_own_part_of_the_one_file(spark, tmp_path, monkeypatch, count):
+    rows = spark.range(0, 50_000, 1, 4).where(F.col("id") < count)
+    rows = rows.withColumn("text", F.repeat(F.lit("硬\n"), (F.col("id") % 5).cast("int")))
+    for gathering in ("repartition", "coalesce"):
+        monkeypatch.setattr(type(rows), gathering, None)
+    stored = reports.write_single_file(rows, str(tmp_path / "an output"))
+    (file,) = (tmp_path / "an output").iterdir()
+    assert len(file.read_bytes().splitlines()) == count
+    assert sorted(stored.collect()) == rows.collect()
