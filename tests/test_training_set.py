@@ -2,6 +2,7 @@ import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
+from faultsift import ml
 from faultsift.operators.boosting import BoostingSettings, TrainingSet
 from faultsift.operators.labels import LabelIndex
 
@@ -27,3 +28,17 @@ def test_features_of_undrawn_rows_wait_until_they_are_measured(spark, held_out):
     expected = eligible[:100] + [row for row in eligible if not row.held_out][:100]
     assert len(everything) == 2000
     assert sorted(row.draw for row in built.rows.collect()) == sorted({r.draw for r in expected})
+
+
+@pytest.mark.parametrize(("key", "most"), [("id", 200), ("features", 2000)])
+def test_the_boosting_stage_runs_earlier_stages_at_most_once(spark, key, most):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf(returnType=VectorUDT())
+    def features(number):
+        computed.add(1)
+        return Vectors.dense([number])
+
+    examples = spark.range(2000).withColumns({"features": features("id"), "label": F.col("id") % 2})
+    ml.BoostedTrees(key=key, rounds=1, max_rows=100).fit(examples)
+    assert computed.value <= most
