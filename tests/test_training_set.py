@@ -1,9 +1,10 @@
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
 from faultsift import ml
-from faultsift.operators.boosting import BoostingSettings, TrainingSet
+from faultsift.operators.boosting import BoostingSettings, TrainingSet, training_set
 from faultsift.operators.labels import LabelIndex
 
 
@@ -42,3 +43,20 @@ def test_the_boosting_stage_runs_earlier_stages_at_most_once(spark, key, most):
     examples = spark.range(2000).withColumns({"features": features("id"), "label": F.col("id") % 2})
     ml.BoostedTrees(key=key, rounds=1, max_rows=100).fit(examples)
     assert computed.value <= most
+
+
+def test_the_sample_is_ranked_once_and_not_again_for_its_cuts(spark, monkeypatch, capsys):
+    find_cuts = training_set.find_cuts
+
+    def explaining(vectors, max_bins):
+        vectors.explain()
+        return find_cuts(vectors, max_bins)
+
+    monkeypatch.setattr(training_set, "find_cuts", explaining)
+    features = array_to_vector(F.array(F.col("id") % 7))
+    examples = spark.range(500).withColumns({"features": features, "label": F.lit("a")})
+    settings = BoostingSettings(max_rows=100)
+    built = TrainingSet.build(examples, F.col("id"), LabelIndex(["a"]), settings)
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Window" not in plan
+    assert (built.rows.count(), built.all_rows.count()) == (100, 500)
